@@ -3,7 +3,7 @@
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import land
+from tests.support import land, sample_dir
 from tickbook.session import build_session
 
 
@@ -28,3 +28,8 @@ def odd_rows():
 @pytest.fixture(scope="session")
 def odd_dir(odd_rows, tmp_path_factory):
     return land(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(params=["odd", "sample"])
+def data_dir(request, odd_dir):
+    return odd_dir if request.param == "odd" else sample_dir("sf0.01")

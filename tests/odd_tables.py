@@ -8,14 +8,14 @@ import csv
 import io
 import json
 import random
-import zlib
 from datetime import datetime, timedelta
 
+from tests.support import match_id_of
 from tickbook.operators.ordered import BLOCK_TICKS
 from tickbook.schemas import MATCH_START, TABLE_FIELDS
 
 PLAYERS = [70_000_000_000_000_001 + number for number in range(9)]
-NAMES = ["ash", "ash", "Ash", " a, b ", 'say "hi"', "back\\slash", "null", "1e5", "", "﻿ｗ😀/"]
+NAMES = ["ash", "ash", "Ash", " a, b ", 'say "hi"', "back\\slash", "null", "1e5", "", "\ufeffｗ😀/"]
 WEAPONS = ["ak47", "AK47", "m4a1", "awp", "smg9", "hegrenade", "inferno"]
 DATES = ["2023-12-31", "2024-01-05", "2024-01-05", "2024-03-09", "2024-11-02", "2024-02-30", "2024-1-5", "junk"]
 MARKERS = [MATCH_START, "begin_new_match", "round_freeze_end", "round_freeze_end", "round_start", "cs_round_start_beep"]
@@ -142,7 +142,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """The rows of every table of a data folder."""
     dice = _Dice(seed)
     tables = {name: [] for name in TABLE_FIELDS} | _recordings_and_logs(dice)
-    ids = ["00000012", "1234e567", f"{zlib.crc32(b'first'):08x}", *(f"{dice.getrandbits(30):08x}" for _ in range(27))]
+    ids = ["00000012", "1234e567", match_id_of(b"first"), *(f"{dice.getrandbits(30):08x}" for _ in range(27))]
     for number, match_id in enumerate(ids):
         for name, rows in _match(dice, match_id, 60 if number else 600).items():
             tables[name] += rows

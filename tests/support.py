@@ -1,8 +1,11 @@
 """Helpers shared by the tests."""
 
+import json
 import math
 import os
+import zlib
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -50,6 +53,25 @@ def land(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def event(event_name: str, **fields) -> str:
+    """One line of a decoded log."""
+    return json.dumps({"event_name": event_name, **fields})
+
+
+def logged(file_name: str, content: bytes, lines: Sequence[str]) -> dict[str, list[tuple]]:
+    """A recording and its log, as rows for :func:`land`."""
+    moment = datetime(2024, 1, 1)
+    return {
+        "recordings": [(file_name, moment, content)],
+        "event_log": [(f"{file_name}.jsonl", seq, line, moment) for seq, line in enumerate(lines)],
+    }
+
+
+def match_id_of(content: bytes) -> str:
+    """The id of the match with this recording."""
+    return f"{zlib.crc32(content):08x}"
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -60,6 +82,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows of a plain SQL statement over a data folder."""
+    return duck(data_dir).execute(plain_sql.statement(name)).fetchall()
+
+
 def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order, with nulls last. Timestamps are naive and in UTC."""
     if isinstance(result, DataFrame):

@@ -25,7 +25,7 @@ def event_log_scan(lines: DataFrame) -> DataFrame:
 def event_types(lines: DataFrame) -> DataFrame:
     """The event types of each log with their counts, numbered in the order in which they first appear."""
     return (
-        select_events(lines)
+        select_events(lines, only=[])
         .where(f"event_name NOT IN ('{ROSTER}', '{HEADER}')")
         .groupBy("file_name", "event_name")
         .agg(*named(first_seq="min(seq)", events="count(*)"))
@@ -40,7 +40,7 @@ def event_types(lines: DataFrame) -> DataFrame:
 
 
 def field_verdicts(events: DataFrame, *table: str) -> DataFrame:
-    """For each field of each table of events: where it occurs, how often filled and zero, and whether it is kept.
+    """For each field of each table of events: how often it is filled and zero, and whether pruning keeps it.
 
     A field is dropped if it is never filled, or zero in every row. One that mixes zero and missing is kept.
     """
@@ -50,25 +50,17 @@ def field_verdicts(events: DataFrame, *table: str) -> DataFrame:
     # Every event has a name, so the count of that field is the size of the table.
     row_count = f"max(if(field = 'event_name', filled_rows, 0)) OVER (PARTITION BY {', '.join(table)}) AS row_count"
     return (
-        events.selectExpr(*table, "seq", "explode(fields) AS (field, value)")
+        events.selectExpr(*table, "explode(fields) AS (field, value)")
         .groupBy(*table, "field")
-        .agg(
-            *named(
-                filled_rows="count(value)",
-                zero_rows=f"count_if({reads_as_zero('value')})",
-                first_seq="min(seq)",
-                last_seq="max(seq)",
-            )
-        )
-        .selectExpr("*", row_count)
+        .agg(*named(filled_rows="count(value)", zero_rows=f"count_if({reads_as_zero('value')})"))
+        .selectExpr(*table, "field", row_count, "filled_rows", "zero_rows")
         .selectExpr("*", verdict)
     )
 
 
 def event_field_profile(lines: DataFrame) -> DataFrame:
     """:func:`field_verdicts` per event type, over all logs together."""
-    fields = field_verdicts(select_events(lines), "event_name").where("field != 'event_name'")
-    return fields.select("event_name", "field", "row_count", "filled_rows", "zero_rows", "verdict")
+    return field_verdicts(select_events(lines), "event_name").where("field != 'event_name'")
 
 
 def csv_schema_drift(files: DataFrame) -> DataFrame:

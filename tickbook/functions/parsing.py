@@ -1,4 +1,7 @@
-"""SQL expressions that read JSON lines, CSV lines and the values in them. Bad input gives null, never an error."""
+"""SQL expressions that read JSON lines, CSV lines and the values in them. Bad input gives null, never an error.
+
+Regular expressions cost several times as much as the rest, so each is kept behind a cheap test for the usual case.
+"""
 
 from tickbook.schemas import Fields
 
@@ -8,27 +11,30 @@ _JSON_FRACTION = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*[,}\]])"
 )
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_CSV_CELL = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+_CSV_CELL = r'\G(?:"((?:[^"]++|"")*+)"|((?!")[^,]*+)),'
 _WHOLE_NUMBER = r"^-?\d++(?=(?:\.0)?\z)"
 _REAL_NUMBER = r"^-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?\z"
 
 
-def json_values(line: str) -> str:
-    """The objects on a line as an array of text maps, followed by one null if the whole line was read.
+def json_objects(line: str, object_type: str) -> str:
+    """The objects on a line as an array, followed by one null if the whole line was read.
 
     Spark would pass ``70400000000000001.0`` through a double, so such numbers are quoted first. It would
     also ignore whatever follows the first object, so the line is read as the start of an array.
     """
-    exact = rf"""if({line} RLIKE r'\d[.eE]', regexp_replace({line}, r'{_JSON_FRACTION}', '$1"$2"'), {line})"""
-    return f"from_json(concat('[', {exact}, ',null]'), 'array<map<string,string>>', {_STRICT_JSON})"
+    exact = f"""if(contains({line}, '.'), regexp_replace({line}, r'{_JSON_FRACTION}', '$1"$2"'), {line})"""
+    return f"from_json(concat('[', {exact}, ',null]'), 'array<{object_type}>', {_STRICT_JSON})"
 
 
 def csv_cells(line: str) -> str:
-    """The cells of one CSV line with their quoting undone; null if a quoted cell is left open."""
-    raw = f"regexp_extract_all(concat({line}, ','), r'{_CSV_CELL}', 1)"
-    unquoted = """if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                    WHEN array_join({raw}, ',') = {line} THEN transform({raw}, cell -> {unquoted}) END"""
+    """The cells of one CSV line with their quoting undone; null if a quoted cell is left open.
+
+    A line holds no line break, so one can stand in for each comma that ends a cell.
+    """
+    separated = rf"""replace(regexp_replace(concat({line}, ','), r'{_CSV_CELL}', '$1$2\n'), '""', '"')"""
+    return rf"""if(contains({line}, '"'),
+                   split(regexp_substr({separated}, r'(?s)^.*(?=\n\z)'), '\n'),
+                   split({line}, ','))"""
 
 
 def typed_value(text: str, data_type: str) -> str:
@@ -40,23 +46,30 @@ def typed_value(text: str, data_type: str) -> str:
         return text
     if data_type == "boolean":
         return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
-    pattern = _REAL_NUMBER if data_type == "double" else _WHOLE_NUMBER
-    return f"try_cast(regexp_substr({text}, r'{pattern}') AS {data_type})"
+    if data_type == "double":
+        return f"try_cast(regexp_substr({text}, r'{_REAL_NUMBER}') AS double)"
+    if data_type.startswith("decimal"):
+        return f"try_cast(regexp_substr({text}, r'{_WHOLE_NUMBER}') AS {data_type})"
+    # The cast is strict except about a plus sign and white space at the edges, all of which sort below a minus.
+    digits = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+    return f"if({text} >= '-' AND right({digits}, 1) >= '-', try_cast({digits} AS {data_type}), NULL)"
 
 
-def typed_fields(declared: Fields, absent_is_zero: bool = False) -> list[str]:
+def typed_fields(declared: Fields, from_csv: bool = False) -> list[str]:
     """One typed column per declared field, read from the text map ``fields``.
 
-    CSV exports leave out columns that are all zero, so for them an absent number or flag is 0 or false.
+    In CSV exports an empty cell is null, and a number or flag column is absent because it was all 0 or false.
     """
 
     def column(name: str, data_type: str) -> str:
-        value = typed_value(f"fields['{name}']", data_type)
-        if absent_is_zero and data_type != "string":
-            value = f"if(map_contains_key(fields, '{name}'), {value}, cast(0 AS {data_type}))"
-        return f"{value} AS `{name}`"
-
-    return [column(name, data_type) for name, data_type in declared.items()]
+        text = f"fields['{name}']"
+        if from_csv and data_type == "string":
+            text = f"nullif({text}, '')"
+        elif from_csv:
+            text = f"coalesce({text}, '{'false' if data_type == 'boolean' else 0}')"
+        return typed_value(text, data_type)
+
+    return [f"{column(name, data_type)} AS `{name}`" for name, data_type in declared.items()]
 
 
 def reads_as_zero(text: str) -> str:

@@ -1,13 +1,16 @@
 """Ratings from the graph of who killed whom. A duel is a live death between two different human players."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.functions.expressions import named, totals
 from tickbook.operators.filters import after_warmup, between_players
+from tickbook.operators.graph import TASK_ROWS, message_passing
 from tickbook.operators.joins import lookup, union_all
 from tickbook.sources.tables import read_tables
-from tickbook.storage import checkpoint, scratch_folder, stage
+from tickbook.storage import checkpoint
 
 DAMPING = 0.85
 SWEEPS_PER_CYCLE = 10
@@ -27,82 +30,90 @@ def rivalries(deaths: DataFrame, markers: DataFrame) -> DataFrame:
     )
 
 
-def duel_strength(deaths: DataFrame, markers: DataFrame, updates: int = STRENGTH_UPDATES) -> DataFrame:
+def _pairs_and_players(deaths: DataFrame, markers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    pairs = checkpoint(rivalries(deaths, markers))
+    return pairs, checkpoint(pairs.groupBy("steamid").agg(*totals("wins", "losses")))
+
+
+def duel_strength(
+    deaths: DataFrame, markers: DataFrame, updates: int = STRENGTH_UPDATES, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Each player's Bradley-Terry strength, under which ``a`` beats ``b`` with the chance ``a / (a + b)``.
 
     All strengths start at 1 and are updated together. One imagined win and one loss against a player of
     strength 1 keep the unbeaten and the winless finite, and fix the scale.
     """
-    with scratch_folder(deaths.sparkSession, "strength") as scratch:
-        pairs = stage(rivalries(deaths, markers), f"{scratch}/pairs")
-        rated = pairs.selectExpr("*", "1D AS own", "1D AS other")
-        for update in range(1, updates + 1):
-            exposure = "2 / (max(own) + 1) + sum((wins + losses) / (own + other))"
-            players = rated.groupBy("steamid").agg(
-                *totals("wins", "losses"), *named(strength=f"(sum(wins) + 1) / ({exposure})")
-            )
-            if update == updates:
-                return checkpoint(players)
-            strengths = stage(players.select("steamid", "strength"), f"{scratch}/{update}")
-            with_own = lookup(pairs, strengths.toDF("steamid", "own"), ["steamid"])
-            rated = lookup(with_own, strengths.toDF("opponent", "other"), ["opponent"])
-    raise ValueError("at least one update is needed")
-
-
-def _sweeps(scores: DataFrame, links: DataFrame) -> DataFrame:
-    """Several power iterations in one plan. Each player keeps all results, as ``score_0``, ``score_1`` and so on."""
-    for sweep in range(SWEEPS_PER_CYCLE):
-        kept = {f"score_{past}": f"max(if(steamid = killer, score_{past}, NULL))" for past in range(sweep + 1)}
-        scores = (
-            lookup(links, scores, ["steamid"])
-            .groupBy("killer")
-            .agg(*named(**kept, **{f"score_{sweep + 1}": f"{1 - DAMPING} + {DAMPING} * sum(share * score_{sweep})"}))
-            .withColumnRenamed("killer", "steamid")
-        )
-    return scores
-
-
-def _extrapolate(history: DataFrame) -> tuple[DataFrame, float]:
-    """The blend of a cycle's scores whose steps cancel best, and the largest relative step of its last sweep.
+    pairs, players = _pairs_and_players(deaths, markers)
+    nodes = players.count()
+    # A player's opponents report to inboxes of limited size, and a link from oneself brings one's own strength to each.
+    met = pairs.selectExpr(
+        "opponent AS source",
+        "steamid AS target",
+        f"pmod(hash(opponent), {math.ceil(nodes / task_rows) or 1}) AS inbox",
+        "wins",
+        "wins + losses AS duels",
+    )
+    links = union_all(met, met.selectExpr("target AS source", "target", "inbox").distinct())
+    own = "max(if(source = target, value, NULL)) OVER (PARTITION BY target, inbox) AS own"
+    updated = named(strength="(sum(wins) + 1) / (2 / (max(own) + 1) + sum(duels / (own + value)))")
+    strengths = players.selectExpr("steamid", "1D")
+    with message_passing(links, nodes, task_rows) as send:
+        for _ in range(updates):
+            strengths = checkpoint(send(strengths).selectExpr("*", own).groupBy("target").agg(*updated))
+    return players.join(strengths.toDF("steamid", "strength"), "steamid")
+
+
+def _extrapolate(sweeps: list[DataFrame]) -> tuple[DataFrame, float]:
+    """The blend of successive scores whose steps cancel best, and the largest relative step of the last sweep.
 
     This is reduced rank extrapolation. It needs only the steps' inner products, and saves half of the sweeps.
     """
-    steps = [f"(score_{sweep + 1} - score_{sweep})" for sweep in range(SWEEPS_PER_CYCLE)]
-    rows, columns = np.triu_indices(SWEEPS_PER_CYCLE)
-    products = ", ".join(f"sum({steps[row]} * {steps[column]})" for row, column in zip(rows, columns))
-    sums, change = history.selectExpr(f"array({products})", f"max(abs({steps[-1]}) / score_{SWEEPS_PER_CYCLE})").first()
+    columns = [f"score_{at}" for at in range(len(sweeps))]
+    side_by_side = union_all(*(scores.toDF("steamid", column) for scores, column in zip(sweeps, columns)))
+    history = checkpoint(side_by_side.groupBy("steamid").agg(*totals(*columns)))
+    steps = [f"({after} - {before})" for before, after in zip(columns, columns[1:])]
+    left, right = np.triu_indices(len(steps))
+    products = ", ".join(f"sum({steps[one]} * {steps[other]})" for one, other in zip(left, right))
+    sums, change = history.selectExpr(f"array({products})", f"max(abs({steps[-1]}) / {columns[-1]})").first()
     if not change:
-        return history.selectExpr("steamid", f"score_{SWEEPS_PER_CYCLE} AS score_0"), 0.0
-    gram = np.zeros((SWEEPS_PER_CYCLE, SWEEPS_PER_CYCLE))
-    gram[rows, columns] = gram[columns, rows] = sums
+        return sweeps[-1], 0.0
+    gram = np.zeros((len(steps), len(steps)))
+    gram[left, right] = gram[right, left] = sums
     scale = 1 / np.sqrt(gram.diagonal())
-    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-12 * np.eye(SWEEPS_PER_CYCLE), scale)
-    blend = " + ".join(f"{weight!r}D * score_{at}" for at, weight in enumerate((weights / weights.sum()).tolist(), 1))
-    return history.selectExpr("steamid", f"greatest({blend}, {1 - DAMPING}) AS score_0"), change
+    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-12 * np.eye(len(steps)), scale)
+    blend = " + ".join(f"{weight!r}D * {name}" for weight, name in zip((weights / weights.sum()).tolist(), columns[1:]))
+    return history.selectExpr("steamid", f"greatest({blend}, {1 - DAMPING})"), change
 
 
-def kill_graph_rank(deaths: DataFrame, markers: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def kill_graph_rank(
+    deaths: DataFrame, markers: DataFrame, tolerance: float = 1e-6, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Each player's PageRank, where victims pass their score to their killers in proportion to the kills.
 
     Sweeps go on until no score moves by more than ``tolerance`` of itself. Players who never died would spread
     their score evenly, which only scales the result, so that step is replaced by one division at the end.
     """
-    with scratch_folder(deaths.sparkSession, "pagerank") as scratch:
-        pairs = stage(rivalries(deaths, markers), f"{scratch}/pairs")
-        players = pairs.groupBy("steamid").agg(*named(kills="sum(wins)", deaths="sum(losses)"))
-        passed_on = lookup(pairs.where("losses > 0"), players, ["steamid"]).selectExpr(
-            "steamid", "opponent AS killer", "losses / deaths AS share"
-        )
-        # An idle link to oneself carries the earlier scores along, and keeps players without a kill in the result.
-        idle = players.selectExpr("steamid", "steamid AS killer", "0D AS share")
-        links = stage(union_all(passed_on, idle), f"{scratch}/links")
-        scores = links.where("steamid = killer").selectExpr("steamid", "1D AS score_0")
-        for cycle in range(MAX_CYCLES):
-            scores, change = _extrapolate(stage(_sweeps(scores, links), f"{scratch}/{cycle}"))
+    pairs, players = _pairs_and_players(deaths, markers)
+    players = players.toDF("steamid", "kills", "deaths")
+    # Links with a share of 0 stay, so that players without a kill still get their score.
+    links = lookup(pairs, players, ["steamid"]).selectExpr(
+        "steamid AS source", "opponent AS target", "losses / greatest(deaths, 1) AS share"
+    )
+    received = named(score=f"{1 - DAMPING} + {DAMPING} * sum(share * value)")
+    scores = players.selectExpr("steamid", "1D")
+    with message_passing(links, players.count(), task_rows) as send:
+        for _ in range(MAX_CYCLES):
+            sweeps = [scores]
+            while len(sweeps) <= SWEEPS_PER_CYCLE:
+                sweeps.append(checkpoint(send(sweeps[-1]).groupBy("target").agg(*received)))
+            scores, change = _extrapolate(sweeps)
             if change <= tolerance:
-                total = scores.selectExpr("coalesce(sum(score_0), 1)").first()[0]
-                return checkpoint(players.join(scores.selectExpr("steamid", f"score_0 / {total!r}D AS score"), "steamid"))
-    raise RuntimeError(f"scores still moved by {change:.1e} after {MAX_CYCLES * SWEEPS_PER_CYCLE} sweeps")
+                break
+        else:
+            raise RuntimeError(f"scores still moved by {change:.1e} after {MAX_CYCLES * SWEEPS_PER_CYCLE} sweeps")
+    scores = scores.toDF("steamid", "score")
+    total = scores.selectExpr("coalesce(sum(score), 1)").first()[0]
+    return players.join(scores.selectExpr("steamid", f"score / {total!r}D AS score"), "steamid")
 
 
 def duel_strength_query(spark: SparkSession, data_dir: str) -> DataFrame:

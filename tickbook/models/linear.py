@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
+from tickbook.session import cached
 from tickbook.sinks.tables import read_parameters, write_parameters
 
 
@@ -43,10 +44,7 @@ def fit(examples: DataFrame, features: Sequence[str], logistic: bool, penalty: f
     columns = [*features, "label", "weight"]
     neutral = examples.sparkSession.range(0, 1, 1, 1).selectExpr(*["0D"] * len(features), f"{prior}D", "1D")
     training = examples.selectExpr(*(f"double({name}) AS {name}" for name in columns)).union(neutral)
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training).persist()
     family = "binomial" if logistic else "gaussian"
-    try:
+    with cached(VectorAssembler(inputCols=list(features), outputCol="features").transform(training)) as vectors:
         fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty).fit(vectors)
-    finally:
-        vectors.unpersist()
     return LinearModel(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept, logistic)

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.analytics.profiles import field_verdicts
 from tickbook.functions.expressions import named
 from tickbook.functions.parsing import typed_value
-from tickbook.operators.joins import lookup
 from tickbook.sinks.event_store import EventStore
 from tickbook.sinks.match_folders import FILE_ROWS, write_match_folders
 from tickbook.sources.admission import IS_ACCEPTED, log_admission, tag_match_id
-from tickbook.sources.logs import distinct_lines, parse_lines, read_log_lines
+from tickbook.sources.logs import parse_lines, read_log_lines
 from tickbook.sources.recordings import read_fingerprints
-from tickbook.storage import checkpoint, new_folder
+from tickbook.storage import checkpoint, new_folder, stage
 
 
 def log_store(spark: SparkSession, output_dir: str) -> EventStore:
@@ -25,12 +24,12 @@ def log_store(spark: SparkSession, output_dir: str) -> EventStore:
 def admit_logs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     """The lines of an input folder, and the admission of its logs."""
     lines = read_log_lines(spark, input_dir)
-    return lines, checkpoint(log_admission(lines, read_fingerprints(spark, input_dir)))
+    return lines, stage(log_admission(lines, read_fingerprints(spark, input_dir)))
 
 
 def sift_lines(lines: DataFrame, admission: DataFrame) -> DataFrame:
     """Turn lines into records for the store: an event of an accepted log, or else the ``reason`` why it is none."""
-    return parse_lines(lookup(distinct_lines(lines), admission, ["file_name"])).selectExpr(
+    return parse_lines(tag_match_id(lines, admission)).selectExpr(
         "*",
         "event_name AS table_name",
         f"""CASE WHEN NOT {IS_ACCEPTED} THEN status
@@ -73,24 +72,13 @@ def export_match_csv(spark: SparkSession, input_dir: str, output_dir: str, file_
     Each table of each match loses the columns that are empty or zero throughout, and gains ``match_id``.
     Returns the rows and the column names that were written per match and table.
     """
-    lines, admission = admit_logs(spark, input_dir)
-    records = (
-        parse_lines(tag_match_id(distinct_lines(lines), admission))
-        .where("event_name IS NOT NULL")
-        .selectExpr("match_id", "event_name AS table_name", "seq", "fields")
-    )
+    events = sift_lines(*admit_logs(spark, input_dir)).where("reason IS NULL")
+    records = checkpoint(events.select("match_id", "table_name", "seq", "fields"))
     kept = "sort_array(collect_list(field) FILTER (WHERE verdict = 'keep' AND field != 'match_id'))"
     layouts = checkpoint(
         field_verdicts(records, "match_id", "table_name")
         .groupBy("match_id", "table_name")
-        .agg(
-            *named(
-                columns=f"array_append({kept}, 'match_id')",
-                row_count="max(row_count)",
-                first_seq="min(first_seq)",
-                last_seq="max(last_seq)",
-            )
-        )
+        .agg(*named(columns=f"array_append({kept}, 'match_id')", row_count="max(row_count)"))
     )
     written = write_match_folders(records, layouts, f"{output_dir}/matches", file_rows)
     headers = layouts.selectExpr("match_id", "table_name", "array_join(sort_array(columns), ',') AS column_names")

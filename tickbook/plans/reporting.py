@@ -17,7 +17,7 @@ from tickbook.sinks.documents import deliver_documents, read_documents
 from tickbook.sinks.tables import write_table
 from tickbook.sources.csv_folders import folder_matches, read_csv_folders, sift_rows
 from tickbook.sources.logs import first_header
-from tickbook.storage import checkpoint, new_folder, scratch_folder, stage
+from tickbook.storage import new_folder, scratch_folder, stage
 
 REPORT_SCHEMA = """match_id string, report string, score_first_half string, score_second_half string,
                    match_map string, match_date string, data string"""
@@ -76,7 +76,7 @@ def analyze_csv_folders(
     so reports have one only if ``dates`` gives one row of ``match_id, match_date`` for their match.
     """
     folders = read_csv_folders(spark, input_dir)
-    matches = checkpoint(folder_matches(folders))
+    matches = stage(folder_matches(folders))
     rows = sift_rows(folders.lines.where(F.col("table_name").isin(HEADER, *_REPORTED_TABLES)), matches).selectExpr(
         "folder",
         "table_name",
@@ -96,7 +96,7 @@ def analyze_csv_folders(
 
         # Two folders may claim one match, so the folder stands in for the match id until the reports are built.
         def table(name: str) -> DataFrame:
-            columns = typed_fields(EVENT_FIELDS[name], absent_is_zero=True)
+            columns = typed_fields(EVENT_FIELDS[name], from_csv=True)
             return staged.where(f"destination = '{name}'").selectExpr("folder AS match_id", "seq", *columns)
 
         tables = _match_tables(dated.selectExpr("folder AS match_id", "match_map", "match_date"), table, STORED_ORDER)

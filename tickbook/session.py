@@ -40,6 +40,15 @@ def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' cache for the length of a ``with`` block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Run ``job`` on each item from a few threads, so that small Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

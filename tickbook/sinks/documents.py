@@ -15,28 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.functions.formatting import safe_name
 from tickbook.operators.columns import KEEP_NULLS
-from tickbook.sources.files import READ_BYTES, open_location
+from tickbook.sources.files import open_location
 from tickbook.storage import exists, no_rows, qualified
 
 DELIVERY_TRIES = 3
 DELIVERY_PAUSE_SECONDS = 1.0
 
 
-def put_file(file_system: fs.FileSystem, path: str, lines: Iterable[str]) -> int:
-    """Write lines to a hidden file and move it into place, so that nobody sees half a file. Returns their number.
+def put_file(file_system: fs.FileSystem, path: str, chunks: Iterable[bytes]) -> None:
+    """Write to a hidden file and move it into place, so that nobody sees half a file.
 
-    A task that runs twice puts the same text in the same place.
+    A task that runs twice puts the same bytes in the same place.
     """
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     file_system.create_dir(folder)
-    written = 0
-    with file_system.open_output_stream(draft, buffer_size=READ_BYTES) as sink:
-        for line in lines:
-            sink.write(f"{line}\n".encode())
-            written += 1
+    with file_system.open_output_stream(draft) as sink:
+        for chunk in chunks:
+            sink.write(chunk)
     file_system.move(draft, path)
-    return written
 
 
 def with_retries(deliver: Callable[[], object], tries: int, pause_seconds: float) -> None:
@@ -68,7 +65,8 @@ def deliver_documents(
         file_system, root = open_location(location)
         for batch in batches:
             for name, text in zip(batch["name"].to_pylist(), batch["text"].to_pylist()):
-                with_retries(partial(put_file, file_system, f"{root}/{name}.json", [text]), tries, pause_seconds)
+                deliver = partial(put_file, file_system, f"{root}/{name}.json", [f"{text}\n".encode()])
+                with_retries(deliver, tries, pause_seconds)
             yield batch.select(["name"])
 
     name = f"concat_ws('/', {', '.join(safe_name(column) for column in name_by)}) AS name"

@@ -10,6 +10,7 @@ A run with new matches only adds folders. One that takes a source in again first
 hold its old rows, which ``sources`` tells without a look at the rest of the store.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -25,9 +26,11 @@ from tickbook.operators.joins import lookup, union_all
 from tickbook.schemas import EVENT_FIELDS, Fields, ddl
 from tickbook.session import collect_bounded, run_concurrently
 from tickbook.sinks.journal import finish_rewrites_within, overwrite_partitions, rewrite
-from tickbook.storage import exists, no_rows, read_parquet, scratch_folder, stage
+from tickbook.storage import no_rows, read_parquet, scratch_folder, size_of
 
 MAX_FOLDERS = 1_000_000
+# A rare event type is written by few tasks, so that it does not end up in as many files as the input has partitions.
+MIN_TASK_BYTES = 512 * 1024
 
 # Event types with equal fields share a layout and are written by one job. Undeclared types have no fields.
 _LAYOUTS: list[Fields] = [{}, *{ddl(fields): fields for fields in EVENT_FIELDS.values()}.values()]
@@ -41,11 +44,11 @@ class EventStore:
     The first stamp names the row's source: a log or a folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stamps: Fields, absent_is_zero: bool = False):
+    def __init__(self, spark: SparkSession, root: str, stamps: Fields, from_csv: bool = False):
         self.spark = spark
         self.root = root
         self.stamps = stamps
-        self.absent_is_zero = absent_is_zero
+        self.from_csv = from_csv
         self.source = next(iter(stamps))
         self._common = {**stamps, "table_name": "string", "seq": "bigint"}
 
@@ -89,11 +92,12 @@ class EventStore:
         )
         # The input is parsed once and sorted into folders, so each typed write reads its own rows alone.
         with scratch_folder(self.spark, "fanout") as scratch:
-            stage(routed, scratch, "layout")
+            routed.write.partitionBy("layout").parquet(scratch)
 
             def write_layout(layout: int) -> None:
-                if exists(self.spark, folder := f"{scratch}/layout={layout}"):
-                    self._write(self.spark.read.schema(routed.schema).parquet(folder), layout, load)
+                folder = f"{scratch}/layout={layout}"
+                if tasks := math.ceil(size_of(self.spark, folder) / MIN_TASK_BYTES):
+                    self._write(self.spark.read.schema(routed.schema).parquet(folder).coalesce(tasks), layout, load)
 
             run_concurrently(self.spark, write_layout, range(_QUARANTINE + 1))
         return load
@@ -123,14 +127,16 @@ class EventStore:
         declared = _LAYOUTS[layout]
         known = ", ".join(f"'{name}'" for name in ("match_id", *declared))
         is_extra = f"name NOT IN ({known}) AND NOT (name = 'event_name' AND value <=> table_name)"
+        if self.from_csv:
+            is_extra += " AND value != ''"
         typed = records.selectExpr(
             *self._common,
-            *typed_fields(declared, self.absent_is_zero),
+            *typed_fields(declared, self.from_csv),
             f"map_filter(fields, (name, value) -> {is_extra}) AS extra",
-            f"{safe_name('table_name')} AS event",
+            f"{'table_name' if declared else safe_name('table_name')} AS event",
             f"'{load}' AS load",
         )
-        overwrite_partitions(typed.hint("rebalance", "event"), f"{self.root}/tables", "event", "load")
+        overwrite_partitions(typed, f"{self.root}/tables", "event", "load")
 
     def _read(self, area: str, table: str, fields: Fields, loads: Sequence[str] | None) -> DataFrame:
         schema = ddl({**fields, "load": "string"})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
 from tickbook.schemas import Fields, ddl
+from tickbook.session import cached
 from tickbook.sinks.journal import finish_rewrite, overwrite_partitions, rewrite
 from tickbook.sources.tables import table_path
 from tickbook.storage import matching, read_parquet
@@ -48,14 +49,11 @@ class KeyedTable:
         if not existing:
             overwrite_partitions(self._complete(changes), location, "bucket")
             return
-        changes.persist()
-        try:
+        with cached(changes):
             if touched := [row.bucket for row in changes.select("bucket").distinct().collect()]:
                 stored = read_parquet(spark, location, f"{ddl(self.fields)}, batch_id bigint, bucket string")
                 merged = self._combine(stored.where(F.col("bucket").isin(touched)), changes, batch_id)
                 rewrite(self._complete(merged), location, "bucket")
-        finally:
-            changes.unpersist()
 
     def _combine(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
         unapplied = changes.join(stored.where(f"batch_id >= {batch_id}"), list(self.keys), "left_anti")

@@ -1,62 +1,75 @@
 """One folder of CSV tables per match, for tools that work on a single match."""
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickbook.functions.expressions import named
 from tickbook.functions.formatting import csv_line, safe_name
-from tickbook.operators.joins import lookup
+from tickbook.operators.joins import lookup, union_all
 from tickbook.sinks.documents import put_file
 from tickbook.sources.files import open_location
-from tickbook.storage import checkpoint, qualified
+from tickbook.storage import checkpoint, qualified, stage
 
-FILE_ROWS = 1_000_000
+FILE_ROWS = 250_000
 _TABLE = ["match_id", "table_name"]
 
 
-def write_match_folders(records: DataFrame, layouts: DataFrame, folder: str, file_rows: int = FILE_ROWS) -> DataFrame:
-    """Write ``<folder>/match_id=<id>/<table>.csv``, and return the ``row_count`` written per match and table.
+def _plan_files(records: DataFrame, layouts: DataFrame, file_rows: int) -> DataFrame:
+    """The ``path`` of the file for each block of each table. Neighbouring blocks share a part until it is full."""
+    rows_before = "sum(count(*)) OVER (PARTITION BY match_id, table_name ORDER BY block) - count(*)"
+    part = f"if(row_count > {file_rows}, format_string('/part-%09d.csv', rows_before DIV {file_rows}), '')"
+    path = f"concat('match_id=', {safe_name('match_id')}, '/', {safe_name('table_name')}, '.csv', {part}) AS path"
+    blocks = records.groupBy(*_TABLE, "block").agg(*named(rows_before=rows_before))
+    return blocks.join(layouts, _TABLE).selectExpr(*_TABLE, "block", "columns", path)
 
-    ``records`` has ``match_id, table_name, seq, fields``. For each match and table, ``layouts`` has its ``columns``,
-    its ``row_count``, and its ``first_seq`` and ``last_seq``. A table of more than ``file_rows`` rows becomes a
-    folder of parts, numbered in ``seq`` order and each with the header, so that many tasks can write it.
-    """
-    location = qualified(records.sparkSession, folder)
+
+def _write_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Write each ``path`` with its lines in ``seq`` order, a batch at a time. Returns how many ``lines`` each got."""
+    location = qualified(lines.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_location(location)
-        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
-        receipts = []
-        for (match_id, table_name, path, header), lines in groupby(rows, itemgetter(0, 1, 2, 3)):
-            written = put_file(file_system, f"{root}/{path}", chain([header], map(itemgetter(4), lines)))
-            receipts.append({"match_id": match_id, "table_name": table_name, "row_count": written - 1})
-        if receipts:
-            yield pa.RecordBatch.from_pylist(receipts)
-
-    # A match's folder is a partition of the table of contents, so this write starts the folder afresh.
-    contents = layouts.select(*_TABLE, "row_count", "columns").hint("rebalance", "match_id")
+        written = Counter()
+
+        def runs_of_one_file(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+            runs, texts = pc.run_end_encode(batch["path"]), batch["line"].to_numpy(zero_copy_only=False)
+            ends = runs.run_ends.to_pylist()
+            for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+                written[path] += end - start
+                yield path, b"".join(texts[start:end])
+
+        for path, runs in groupby((run for batch in batches for run in runs_of_one_file(batch)), itemgetter(0)):
+            put_file(file_system, f"{root}/{path}", map(itemgetter(1), runs))
+        if written:
+            yield pa.record_batch({"path": list(written), "lines": list(written.values())})
+
+    in_order = lines.repartition("path").sortWithinPartitions("path", "seq").selectExpr("path", "binary(line) AS line")
+    return checkpoint(in_order.mapInArrow(write_partition, "path string, lines bigint"))
+
+
+def write_match_folders(records: DataFrame, layouts: DataFrame, folder: str, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Write ``<folder>/match_id=<id>/<table>.csv``, and return the ``row_count`` written per match and table.
+
+    ``records`` has ``match_id, table_name, seq, fields``, and ``layouts`` has the ``columns`` and ``row_count`` of
+    each match and table. A table of more than ``file_rows`` rows becomes a folder of parts, numbered in ``seq``
+    order and each with the header. No part has twice that many rows, so no task has to write a huge table alone.
+    """
+    # A match's folder is one partition of the table of contents, so this write starts the folder afresh.
+    contents = layouts.repartition(records.sparkSession.sparkContext.defaultParallelism, "match_id")
     contents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("match_id").json(folder)
 
-    files = layouts.selectExpr(
-        *_TABLE,
-        "columns",
-        "first_seq",
-        f"{csv_line('columns')} AS header",
-        f"concat('match_id=', {safe_name('match_id')}, '/', {safe_name('table_name')}, '.csv') AS path",
-        f"if(row_count > {file_rows}, ceil((last_seq - first_seq + 1) / row_count * {file_rows}), NULL) AS part_span",
-    )
-    part = "if(part_span IS NULL, '', format_string('/part-%09d.csv', (seq - first_seq) DIV part_span))"
-    line = csv_line("columns", "if(item = 'match_id', match_id, fields[item])")
-    receipts = (
-        lookup(records, files, _TABLE)
-        .selectExpr(*_TABLE, f"concat(path, {part}) AS path", "header", f"{line} AS line", "seq")
-        .repartition("path")
-        .sortWithinPartitions("path", "seq")
-        .drop("seq")
-        .mapInArrow(write_partition, "match_id string, table_name string, row_count bigint")
+    records = records.selectExpr("*", f"(seq - pmod(seq, {file_rows})) AS block")
+    files = stage(_plan_files(records, layouts, file_rows))
+    rows = lookup(records, files, [*_TABLE, "block"]).selectExpr(
+        "path", "seq", "transform(columns, name -> if(name = 'match_id', match_id, fields[name])) AS cells"
     )
-    return checkpoint(receipts).groupBy(*_TABLE).agg(*named(row_count="sum(row_count)"))
+    # A header has no seq, and so comes first.
+    headers = files.selectExpr(*_TABLE, "path", "columns AS cells").distinct()
+    written = _write_lines(union_all(rows, headers).selectExpr("path", "seq", f"{csv_line('cells')} AS line"), folder)
+    return written.join(headers, "path").groupBy(*_TABLE).agg(*named(row_count="sum(lines - 1)"))

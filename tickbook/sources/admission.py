@@ -10,6 +10,8 @@ from tickbook.sources.recordings import read_fingerprints
 from tickbook.storage import checkpoint
 
 IS_ACCEPTED = "status = 'accepted'"
+# A stretch of a log has at most 65,536 lines.
+_STRETCH_BITS = 16
 
 
 def log_admission(logs: DataFrame, fingerprints: DataFrame) -> DataFrame:
@@ -36,10 +38,16 @@ def log_admission(logs: DataFrame, fingerprints: DataFrame) -> DataFrame:
     return lookup(files.where("has_log"), claims, ["match_id"]).selectExpr("file_name", "match_id", "match_date", status)
 
 
-def tag_match_id(rows: DataFrame, admission: DataFrame) -> DataFrame:
-    """Keep the rows of accepted logs, and give them their ``match_id`` and ``match_date`` in place of any other."""
-    accepted = admission.where(IS_ACCEPTED).select("file_name", "match_id", "match_date")
-    return lookup(rows.drop("match_id", "match_date"), accepted, ["file_name"], "inner")
+def tag_match_id(lines: DataFrame, admission: DataFrame) -> DataFrame:
+    """Each distinct line with its log's ``match_id``, ``match_date`` and ``status``.
+
+    Lines are shuffled once, by stretches of their log. That serves both to drop repeats and to join, keeps an
+    ordinary match together, and spreads an endless one over the cluster.
+    """
+    stretch = ["file_name", "_stretch"]
+    placed = lines.selectExpr("file_name", "seq", "line", f"shiftright(seq, {_STRETCH_BITS}) AS _stretch")
+    stretches = lookup(placed.select(*stretch).distinct(), admission, ["file_name"])
+    return placed.repartition(*stretch).distinct().join(stretches, stretch, "left").drop("_stretch")
 
 
 def log_admission_query(spark: SparkSession, data_dir: str) -> DataFrame:

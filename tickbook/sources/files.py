@@ -52,7 +52,7 @@ def visit_paths(
 def _entries(file_system: fs.FileSystem, folder: dict) -> Iterator[dict]:
     for entry in file_system.get_file_info(fs.FileSelector(folder["path"])):
         yield {
-            "names": [*folder["names"], entry.base_name],
+            "steps": [*folder["steps"], entry.base_name],
             "path": entry.path,
             "is_file": entry.is_file,
             "size_bytes": entry.size,
@@ -62,15 +62,15 @@ def _entries(file_system: fs.FileSystem, folder: dict) -> Iterator[dict]:
 
 def list_inside(folders: DataFrame, location: str) -> DataFrame:
     """The entries of those folders that a listing of ``location`` has found."""
-    schema = "names array<string>, path string, is_file boolean, size_bytes bigint, modified_at timestamp"
-    return visit_paths(folders.where("NOT is_file").select("names", "path"), location, _entries, schema)
+    schema = "steps array<string>, path string, is_file boolean, size_bytes bigint, modified_at timestamp"
+    return visit_paths(folders.where("NOT is_file").select("steps", "path"), location, _entries, schema)
 
 
 def list_folder(spark: SparkSession, location: str) -> DataFrame:
-    """The files and folders directly in a folder. ``names`` holds the steps from there to the entry."""
+    """The files and folders directly in a folder. ``steps`` holds the steps from there to the entry."""
     _, path = open_location(qualified(spark, location))
     top = spark.range(1).select(F.lit(path).alias("path")).selectExpr(
-        "path", "cast(array() AS array<string>) AS names", "false AS is_file"
+        "path", "cast(array() AS array<string>) AS steps", "false AS is_file"
     )
     return list_inside(top, location)
 
@@ -84,18 +84,18 @@ def _lines(file_system: fs.FileSystem, piece: dict) -> Iterator[dict]:
             offset += len(source.readline()) - 1
         while offset < piece["end"] and (raw := source.readline()):
             text = raw[:-2] if raw.endswith(b"\r\n") else raw.removesuffix(b"\n")
-            yield {"names": piece["names"], "seq": offset, "line": text.decode(errors="replace")}
+            yield {"steps": piece["steps"], "seq": offset, "line": text.decode(errors="replace")}
             offset += len(raw)
 
 
 def read_lines(files: DataFrame, location: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The lines of listed files as ``names, seq, line``, where ``seq`` is the line's offset in bytes.
+    """The lines of listed files as ``steps, seq, line``, where ``seq`` is the line's offset in bytes.
 
     A large file is read in pieces by many tasks, and a line keeps its ``seq`` when the file grows.
     """
     pieces = (
         files.where("is_file AND size_bytes > 0")
         .selectExpr("*", f"explode(sequence(0, size_bytes - 1, {split_bytes})) AS start")
-        .selectExpr("names", "path", "start", f"least(start + {split_bytes}, size_bytes) AS `end`")
+        .selectExpr("steps", "path", "start", f"least(start + {split_bytes}, size_bytes) AS `end`")
     )
-    return visit_paths(pieces, location, _lines, "names array<string>, seq bigint, line string")
+    return visit_paths(pieces, location, _lines, "steps array<string>, seq bigint, line string")

@@ -3,16 +3,16 @@
 *Lines* have ``file_name, seq, line``. *Events* have ``event_name`` and the text map ``fields`` instead of ``line``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
-from tickbook.functions.parsing import json_values, typed_fields, typed_value
+from tickbook.functions.parsing import json_objects, typed_fields, typed_value
 from tickbook.operators.joins import lookup
-from tickbook.schemas import EVENT_FIELDS, HEADER, ROSTER, Fields
+from tickbook.schemas import EVENT_FIELDS, HEADER, ROSTER, Fields, ddl
 from tickbook.sources.files import list_folder, read_lines
 from tickbook.sources.tables import has_table, read_table
 
@@ -22,8 +22,8 @@ TICK = typed_value("fields['tick']", "bigint")
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the logs that lie directly in a folder."""
-    logs = list_folder(spark, folder).where(f"endswith(names[0], '{LOG_SUFFIX}')")
-    return read_lines(logs, folder).selectExpr("names[0] AS file_name", "seq", "line")
+    logs = list_folder(spark, folder).where(f"endswith(steps[0], '{LOG_SUFFIX}')")
+    return read_lines(logs, folder).selectExpr("steps[0] AS file_name", "seq", "line")
 
 
 def read_log_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -38,12 +38,17 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "seq", "line").distinct()
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, null unless the line is one JSON object, and ``event_name``, null unless that names an event."""
+def parse_lines(lines: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
+    """Add ``fields``, null unless the line is one JSON object, and ``event_name``, null unless that names an event.
+
+    With ``only``, the whole line is still checked, but just the named fields are kept, which is faster.
+    """
+    shape = "map<string,string>" if only is None else f"struct<{ddl(dict.fromkeys(['event_name', *only], 'string'))}>"
+    lone_object = "if(size(_objects) = 2 AND _objects[1] IS NULL, _objects[0], NULL)"
     # Filters cannot be pushed through a generator, so each line is parsed once whatever follows.
     return (
-        lines.selectExpr("*", f"{json_values('line')} AS _values")
-        .selectExpr("* EXCEPT (_values)", "explode(array(if(size(_values) = 2, _values[0], NULL))) AS fields")
+        lines.selectExpr("*", f"{json_objects('line', shape)} AS _objects")
+        .selectExpr("* EXCEPT (_objects)", f"stack(1, {lone_object}) AS fields")
         .selectExpr("*", "nullif(fields['event_name'], '') AS event_name")
     )
 
@@ -52,26 +57,32 @@ def _any_of(conditions: Sequence[Column]) -> Column:
     return reduce(lambda left, right: left | right, conditions)
 
 
-def select_events(lines: DataFrame, *patterns: str, match: str = "exact") -> DataFrame:
+def lines_mentioning(lines: DataFrame, texts: Iterable[str]) -> DataFrame:
+    """Spare most lines the shuffle and the parser: a name stands in the raw text, unless an escape hides it."""
+    return lines.where(_any_of([F.col("line").contains(text) for text in (*texts, "\\")]))
+
+
+def select_events(
+    lines: DataFrame, *patterns: str, match: str = "exact", only: Iterable[str] | None = None
+) -> DataFrame:
     """The events whose name equals one of the patterns or, with ``match="contains"``, contains one.
 
-    No pattern, or an empty one, selects every event.
+    No pattern, or an empty one, selects every event. ``only`` is passed on to :func:`parse_lines`.
     """
     if match not in ("exact", "contains"):
         raise ValueError(f"match must be 'exact' or 'contains', not {match!r}")
-    name, line = F.col("event_name"), F.col("line")
+    name = F.col("event_name")
     wanted = name.isNotNull()
     if patterns and all(patterns):
-        # Most lines need be neither shuffled nor parsed: a name stands in the raw text, unless an escape hides it.
-        lines = lines.where(_any_of([line.contains(text) for text in (*patterns, "\\")]))
+        lines = lines_mentioning(lines, patterns)
         wanted = name.isin(*patterns) if match == "exact" else _any_of([name.contains(text) for text in patterns])
-    return parse_lines(distinct_lines(lines)).where(wanted).drop("line")
+    return parse_lines(distinct_lines(lines), only).where(wanted).drop("line")
 
 
 def select_events_containing(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """The events that each pattern finds as part of a name, with ``is_exact`` where it is the whole name."""
     return (
-        select_events(lines, *patterns, match="contains")
+        select_events(lines, *patterns, match="contains", only=["tick"])
         .selectExpr("file_name", "seq", "event_name", f"{TICK} AS tick")
         .select(F.explode(F.lit(list(dict.fromkeys(patterns)))).alias("pattern"), "*")
         .where("contains(event_name, pattern)")
@@ -84,7 +95,8 @@ def event_table(lines: DataFrame, name: str, declared: Fields | None = None) ->
 
     A value that is missing or does not fit its column is null and leaves the rest of the row intact.
     """
-    return select_events(lines, name).selectExpr("file_name", "seq", *typed_fields(declared or EVENT_FIELDS[name]))
+    declared = declared or EVENT_FIELDS[name]
+    return select_events(lines, name, only=declared).selectExpr("file_name", "seq", *typed_fields(declared))
 
 
 def first_header(headers: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

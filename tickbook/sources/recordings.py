@@ -32,7 +32,7 @@ def match_fingerprint(recordings: DataFrame) -> DataFrame:
 def list_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """The recordings directly in a folder, empty and hidden ones included, without reading them."""
     files = list_folder(spark, folder).where("is_file")
-    return files.selectExpr("names[0] AS file_name", "modified_at", "size_bytes", "path").where(IS_RECORDING)
+    return files.selectExpr("steps[0] AS file_name", "modified_at", "size_bytes", "path").where(IS_RECORDING)
 
 
 def _fingerprint_file(file_system: fs.FileSystem, recording: dict) -> Iterator[dict]:

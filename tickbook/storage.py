@@ -38,6 +38,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return any(matching(spark, pattern))
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of all files under a location, 0 if there is none."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
 def set_flag(spark: SparkSession, location: str, raised: bool) -> None:
     """Record a yes or a no in a marker file, which is empty for no."""
     file_system, path = _resolve(spark, location)
@@ -100,11 +106,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
-    """Cut lineage with a written table.
+def stage(rows: DataFrame, location: str | None = None, *partition_by: str) -> DataFrame:
+    """Cut lineage with a written table, by default in a new part of the shared folder.
 
     Unlike a checkpoint, the table can be read by column and by partition, and Spark knows its true size
-    when it chooses how to join it.
+    when it decides whether to broadcast it.
     """
+    location = location or new_folder(rows.sparkSession, "stage")
     rows.write.partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -15,7 +15,7 @@ from tickbook.sinks.keyed_table import KeyedTable
 from tickbook.sources.admission import log_admission
 from tickbook.sources.recordings import read_fingerprints
 from tickbook.sources.tables import read_table, stream_table
-from tickbook.storage import checkpoint
+from tickbook.storage import checkpoint, stage
 from tickbook.streaming.runner import catch_up
 
 ADMISSIONS = KeyedTable(
@@ -27,8 +27,11 @@ ADMISSIONS = KeyedTable(
 
 def _touched_logs(batch: DataFrame, known: DataFrame, fingerprints: DataFrame) -> DataFrame:
     """The admission of the logs that have new lines, and of those whose earlier admission is ``revised``."""
-    logs = union_all(batch.selectExpr("file_name", "true AS arrived").distinct(), known.selectExpr("file_name", "struct(match_id, status) AS before"))
-    logs = checkpoint(logs.groupBy("file_name").agg(*named(arrived="bool_or(arrived)", before="max(before)")))
+    mentions = union_all(
+        batch.selectExpr("file_name", "true AS arrived").distinct(),
+        known.selectExpr("file_name", "struct(match_id, status) AS before"),
+    )
+    logs = checkpoint(mentions.groupBy("file_name").agg(*named(arrived="bool_or(arrived)", before="max(before)")))
     return (
         log_admission(logs, fingerprints)
         .join(logs, "file_name")
@@ -43,7 +46,8 @@ def _store_new_lines(store: EventStore, lines: DataFrame, touched: DataFrame) ->
     loads = store.loads_of(touched)
     place = ["file_name", "seq"]
     held = union_all(store.all_rows(loads).select(*place), store.quarantine(loads).select(*place))
-    return [*loads, store.append(sift_lines(lines.join(held, place, "left_anti"), touched), log_sources(touched))]
+    unseen = lines.join(held, place, "left_anti")
+    return [*loads, store.append(sift_lines(unseen, touched), log_sources(touched))]
 
 
 def incremental_ingest(spark: SparkSession, landing_dir: str, archive_dir: str, output_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, archive_dir: str,
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
         ADMISSIONS.recover(spark, output_dir)
-        touched = checkpoint(_touched_logs(lines, ADMISSIONS.read(spark, output_dir), fingerprints()))
+        touched = stage(_touched_logs(lines, ADMISSIONS.read(spark, output_dir), fingerprints()))
         revised = touched.where("revised").select("file_name")
         if not revised.isEmpty():
             store.remove(store.sources().join(revised, "file_name", "left_semi"))

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.functions.expressions import named
 from tickbook.operators.joins import lookup, union_all
 from tickbook.plans.sync import held_recordings
+from tickbook.session import cached
 from tickbook.sinks.keyed_table import KeyedTable, summed
 from tickbook.sources.logs import LOG_SUFFIX, parse_lines
 from tickbook.sources.recordings import IS_RECORDING
 from tickbook.sources.tables import stream_table
-from tickbook.storage import new_folder
-from tickbook.streaming.runner import keep_current
+from tickbook.storage import new_folder, read_parquet
+from tickbook.streaming.runner import catch_up, keep_current
 
 # Time is reckoned in microseconds, so that the session's time zone plays no part.
 HOUR = 3_600_000_000
-# The lines of one log are spread over this many keys of a join's state.
-JOIN_SALTS = 32
 
 FETCH_QUEUE = KeyedTable(
     "fetch_queue",
@@ -87,39 +86,58 @@ def stream_ingest_volume(spark: SparkSession, data_dir: str, output_dir: str) ->
         .dropDuplicates(["file_name", "hour_start", "seq"])
     )
     volume = (
-        parse_lines(new_lines)
+        parse_lines(new_lines, only=[])
         .groupBy("hour_start")
         .agg(*named(lines="count(seq)", invalid_lines="count(seq) - count(event_name)", logs="count_if(seq IS NULL)"))
     )
     return keep_current(volume, INGEST_VOLUME, output_dir)
 
 
+def _match_arrivals(arrivals: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Join one micro-batch of recordings and lines, both with each other and with those that came before."""
+    spark = arrivals.sparkSession
+    DECODE_BACKLOG.recover(spark, output_dir)
+    recordings = arrivals.where("modified_at IS NOT NULL").select("file_name", "modified_at")
+    lines = arrivals.where("modified_at IS NULL").select("file_name", "landed_at", "lines")
+    held = DECODE_BACKLOG.read(spark, output_dir).select(*recordings.columns).union(recordings).distinct()
+
+    waiting_dir = f"{output_dir}/_waiting_lines"
+    schema = "file_name string, landed_at timestamp, lines bigint, batch_id bigint"
+    waiting = read_parquet(spark, waiting_dir, schema).where(f"batch_id < {batch_id}")
+    lookup(lines, held, ["file_name"], "left_anti").write.mode("overwrite").parquet(f"{waiting_dir}/batch_id={batch_id}")
+
+    timely = union_all(lookup(lines, held, ["file_name"]), lookup(waiting, recordings, ["file_name"])).where(
+        f"unix_micros(landed_at) - unix_micros(modified_at) BETWEEN {-HOUR} AND {24 * HOUR}"
+    )
+    changes = (
+        union_all(recordings, timely)
+        .groupBy("file_name", "modified_at")
+        .agg(*named(timely_lines="coalesce(sum(lines), 0)", first_line_at="min(landed_at)"))
+    )
+    DECODE_BACKLOG.merge(changes, batch_id, output_dir)
+
+
 def stream_decode_backlog(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Keep the table ``decode_backlog``: for each recording, the lines of its log that landed in time.
 
     In time is from an hour before the recording was stored until a day after. Without such a line a recording is
-    ``overdue``. Recordings and lines are joined as two streams, so either may come first.
+    ``overdue``. Either stream may be ahead. A stream-stream join without a watermark would keep every line for
+    ever, so here the table itself stands for the recordings, and only lines that come before theirs are kept.
     """
-    recordings = stream_table(spark, data_dir, "recordings").where(IS_RECORDING).select("file_name", "modified_at")
-    awaited = recordings.selectExpr(
-        "*", f"concat(file_name, '{LOG_SUFFIX}') AS log_name", f"explode(sequence(0, {JOIN_SALTS - 1})) AS salt"
-    )
+    recordings = stream_table(spark, data_dir, "recordings").select("file_name", "modified_at")
     lines = (
         stream_table(spark, data_dir, "event_log")
-        .selectExpr("file_name AS log_name", "seq", "landed_at")
-        .dropDuplicates(["log_name", "seq"])
-        .selectExpr("log_name", "landed_at", f"pmod(hash(seq), {JOIN_SALTS}) AS salt")
-    )
-    timely = lines.join(awaited, ["log_name", "salt"]).where(
-        f"unix_micros(landed_at) - unix_micros(modified_at) BETWEEN {-HOUR} AND {24 * HOUR}"
+        .where(f"endswith(file_name, '{LOG_SUFFIX}')")
+        .selectExpr(f"left(file_name, length(file_name) - {len(LOG_SUFFIX)}) AS file_name", "seq", "landed_at")
     )
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("file_name", "modified_at").agg(
-            *named(timely_lines="count(landed_at)", first_line_at="min(landed_at)")
-        )
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.groupBy("file_name", "modified_at", "landed_at").agg(*named(lines="count(*)"))) as arrivals:
+            _match_arrivals(arrivals, batch_id, output_dir)
 
-    return keep_current(union_all(recordings, timely), DECODE_BACKLOG, output_dir, summarize)
+    both = union_all(recordings, lines).where(IS_RECORDING).dropDuplicates(["file_name", "seq"])
+    catch_up(both, take_in, output_dir, DECODE_BACKLOG.name)
+    return DECODE_BACKLOG.read(spark, output_dir)
 
 
 def stream_fetch_queue_query(spark: SparkSession, data_dir: str) -> DataFrame:
