@@ -99,7 +99,7 @@ def test_a_large_table_is_exported_in_parts_and_read_back_in_order(spark, tmp_pa
     assert export_match_csv(spark, data_dir, f"{tmp_path}/out", file_rows=10).first().row_count == 95
     assert len(list(tmp_path.glob("out/matches/*/round_end.csv/part-*.csv"))) == 10
     read_back = read_csv_tree(spark, f"{tmp_path}/out/matches")
-    assert [int(row.line.split(",")[1]) for row in read_back.lines.orderBy("seq").collect()] == list(range(95))
+    assert [int(row.line.split(",")[1]) for row in read_back.lines().orderBy("seq").collect()] == list(range(95))
     assert csv_table(read_back, "round_end").count() == 95
 
 

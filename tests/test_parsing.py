@@ -5,11 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_rows, table
+from tests.support import assert_rows, event, table
 from tickbook.functions.dates import date_text, match_date
 from tickbook.functions.parsing import csv_cells, typed_value
 from tickbook.sources.csv_folders import csv_table, unpack_csv_files
-from tickbook.sources.logs import event_table, parse_lines, select_events
+from tickbook.sources.logs import event_table, parse_lines, pruned_event_table, select_events
 
 
 def evaluate(spark, expression, texts):
@@ -86,6 +86,13 @@ def test_selection_is_exact_unless_asked_otherwise(spark):
         select_events(lines, "round", match="prefix")
 
 
+def test_a_pruned_table_keeps_fields_that_mix_zero_and_missing(spark):
+    lines = [event("hltv_status", tick=4, clients=0, proxies=proxies, master="") for proxies in (0, None)]
+    pruned = pruned_event_table(log(spark, [*lines, event("hltv_chase", slots=1), "{"]), "hltv_status")
+    assert pruned.columns == ["file_name", "seq", "tick", "proxies", "master"]
+    assert_rows(pruned, [("log", 0, 4, 0, ""), ("log", 1, 4, None, "")])
+
+
 def test_csv_cells_bind_by_name_and_pruned_columns_return(spark):
     files = [
         ("a", "bomb_begindefuse.csv", "tick,haskit,match_id\r\n5.0,True,00000012\r\n,,\r\n6,cut off"),

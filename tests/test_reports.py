@@ -9,6 +9,8 @@ import pytest
 from tests.by_hand import reports_from_csv, reports_from_logs
 from tests.support import assert_matches_sql, assert_rows, land, sample_dir
 from tickbook.plans import reporting
+from tickbook.plans.extract import extract_event_tables
+from tickbook.plans.match_tables import build_match_tables
 from tickbook.sinks import documents
 
 
@@ -18,6 +20,15 @@ def test_logs_to_reports(spark, data_dir):
     assert_rows(reporting.logs_to_reports_query(spark, data_dir), expected)
 
 
+def test_tables_built_from_logs_give_the_same_statistics(spark, tmp_path):
+    data_dir = sample_dir("sf0.01")
+    extract_event_tables(spark, data_dir, f"{tmp_path}/store")
+    build_match_tables(spark, f"{tmp_path}/store", f"{tmp_path}/data")
+    reports = reporting.analyze_matches(spark, f"{tmp_path}/data", str(tmp_path))
+    expected = [(*row[:2], *row[4:7]) for row in reports_from_logs(data_dir)]
+    assert_rows(reports.drop("score_first_half", "score_second_half"), expected)
+
+
 def test_csv_folders_to_reports(spark, data_dir):
     expected = reports_from_csv(data_dir)
     assert expected
@@ -47,7 +58,8 @@ def test_a_match_run_alone_replaces_only_its_own_reports(spark, odd_rows, odd_di
     document.write_text("{}")
     alone = {name: [row for row in rows if row[0] == match_id] for name, rows in odd_rows.items()}
     assert reporting.analyze_matches(spark, land(tmp_path / "alone", **alone), str(output)).count() == 3
-    assert_matches_sql(reporting.read_reports(spark, str(output)), "analyze_matches", odd_dir)
+    delivered = spark.read.schema(reporting.REPORT_SCHEMA).json(f"{output}/reports/*")
+    assert_matches_sql(delivered, "analyze_matches", odd_dir)
 
 
 def test_delivering_twice_gives_the_same_rows(spark, tmp_path):
@@ -59,9 +71,10 @@ def test_delivering_twice_gives_the_same_rows(spark, tmp_path):
 def test_hostile_names_stay_inside_the_folder(spark, tmp_path):
     names = [("../up",), ("_hidden",), (".",), ("",), ("a/b",), ("ab",), ("é" * 300,)]
     folder = tmp_path / "a folder"
-    assert documents.deliver_documents(spark.createDataFrame(names, "id string"), str(folder), ["id"]) == len(names)
+    keys = spark.createDataFrame(names, "id string")
+    assert documents.deliver_documents(keys, str(folder), ["id"]) == len(names)
     assert len(list(folder.glob("*.json"))) == len(list(tmp_path.rglob("*.*"))) == len(names)
-    assert_rows(documents.read_documents(spark, str(folder), "id string"), names)
+    assert_rows(documents.read_documents(keys, str(folder), "id string"), names)
 
 
 def test_a_delivery_is_tried_three_times_a_second_apart(monkeypatch):

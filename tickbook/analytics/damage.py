@@ -164,3 +164,13 @@ def friendly_fire_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def damage_quantiles_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`damage_quantiles` of a data folder."""
     return damage_quantiles(*read_tables(spark, data_dir, "player_hurt"))
+
+
+def health_damage_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`health_damage` of a data folder."""
+    return health_damage(*read_tables(spark, data_dir, "player_hurt", "round_markers"))
+
+
+def armor_damage_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`armor_damage` of a data folder."""
+    return armor_damage(*read_tables(spark, data_dir, "player_hurt", "round_markers"))

@@ -14,6 +14,7 @@ from tickbook.operators.headers import match_map
 from tickbook.operators.rounds import STORED_ORDER
 from tickbook.sources.tables import read_tables
 
+REPORTS = ("scoreboard", "health_damage", "armor_damage")
 KDA_FIELDS = ("steamid", "name", "user_id", "kills", "death", "assist")
 _CONTEXT = ("score_first_half", "score_second_half", "match_map", "match_date")
 
@@ -69,15 +70,15 @@ def standard_reports(tables: MatchTables) -> DataFrame:
         .groupBy("match_id")
         .agg(
             *named(
-                health=json_array(["attacker_steamid", "tot_dmg_health"], ["attacker_steamid"]),
-                armor=json_array(["attacker_steamid", "tot_dmg_armor"], ["attacker_steamid"]),
+                health_damage=json_array(["attacker_steamid", "tot_dmg_health"], ["attacker_steamid"]),
+                armor_damage=json_array(["attacker_steamid", "tot_dmg_armor"], ["attacker_steamid"]),
             )
         )
     )
-    three_reports = "stack(3, 'scoreboard', data, 'health_damage', health, 'armor_damage', armor) AS (report, data)"
+    one_row_each = ", ".join(f"'{report}', {report}" for report in REPORTS)
     return (
-        match_report(tables, board, damage)
-        .selectExpr("match_id", *_CONTEXT, three_reports)
+        match_report(tables, board.withColumnRenamed("data", "scoreboard"), damage)
+        .selectExpr("match_id", *_CONTEXT, f"stack({len(REPORTS)}, {one_row_each}) AS (report, data)")
         .select("match_id", "report", *_CONTEXT, "data")
     )
 

@@ -179,3 +179,28 @@ def death_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def assist_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`assist_counts` of a data folder."""
     return assist_counts(*read_tables(spark, data_dir, "player_death", "round_markers"))
+
+
+def gross_kills_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`gross_kills` of a data folder."""
+    return gross_kills(*read_tables(spark, data_dir, "player_death", "round_markers"))
+
+
+def headshot_kills_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`headshot_kills` of a data folder."""
+    return headshot_kills(*read_tables(spark, data_dir, "player_death", "round_markers"))
+
+
+def team_kills_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`team_kills` of a data folder."""
+    return team_kills(*read_tables(spark, data_dir, *SCOREBOARD_INPUTS))
+
+
+def death_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`death_counts` of a data folder."""
+    return death_counts(*read_tables(spark, data_dir, "player_death", "round_markers"))
+
+
+def headshot_deaths_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`headshot_deaths` of a data folder."""
+    return headshot_deaths(*read_tables(spark, data_dir, "player_death", "round_markers"))

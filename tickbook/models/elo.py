@@ -6,6 +6,7 @@ from tickbook.analytics.scores import RESULT_INPUTS, player_match_results
 from tickbook.functions.expressions import named, totals
 from tickbook.operators.headers import dated_only
 from tickbook.operators.joins import lookup
+from tickbook.session import collect_bounded
 from tickbook.sources.tables import read_table, read_tables
 from tickbook.storage import checkpoint, no_rows, scratch_folder, stage
 
@@ -13,6 +14,7 @@ START_RATING = 1500
 K_FACTOR = 64
 # A team that is this many points ahead is expected to win ten times as often as it loses.
 TENFOLD_GAP = 400
+MAX_MONTHS = 12 * 9999
 
 
 def _rate_month(standings: DataFrame, seats: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def player_elo(results: DataFrame, header: DataFrame) -> DataFrame:
     with scratch_folder(spark, "elo") as scratch:
         seats = stage(dated, f"{scratch}/seats", "period")
         standings = no_rows(spark, "steamid bigint, matches bigint, months int, gain double")
-        for period in sorted(row.period for row in seats.select("period").distinct().collect()):
+        for (period,) in sorted(collect_bounded(seats.select("period").distinct(), MAX_MONTHS, "months")):
             standings = stage(_rate_month(standings, seats.where(f"period = {period}")), f"{scratch}/{period}")
         return checkpoint(standings.selectExpr("steamid", "matches", "months", f"{START_RATING} + gain AS rating"))
 

@@ -1,5 +1,7 @@
 """Look-alikes: players with the same taste in weapons, and games that were stored twice."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tickbook.operators.joins import lookup, union_all
 from tickbook.operators.neighbours import nearest_neighbours
 from tickbook.operators.pairs import tiled_pairs, with_group_size
 from tickbook.sources.tables import read_table, read_tables
-from tickbook.storage import checkpoint
+from tickbook.storage import checkpoint, stage
 
 # Sets with a similarity of 0.8 share a band 999 times in 1000; at 0.1, twice in 10,000.
 BANDS = 18
@@ -38,12 +40,14 @@ def similar_players(
     return nearest_neighbours(profiles, count, tolerance).toDF("steamid", "place", "neighbour_steamid", "similarity")
 
 
+def _distinct_kills(deaths: DataFrame) -> DataFrame:
+    return deaths.select("match_id", *_KILL).dropna().where("attacker_steamid != 0 AND player_steamid != 0").distinct()
+
+
 def _min_hash_signatures(kills: DataFrame, min_size: int) -> DataFrame:
     """Per match: the ``size`` of its set of kills, a ``digest`` of the whole set, and its MinHash ``bands``."""
-    bands = ", ".join(
-        f"xxhash64({band}, {', '.join(f'min(xxhash64(token, {band * BAND_HASHES + row}))' for row in range(BAND_HASHES))})"
-        for band in range(BANDS)
-    )
+    minima = [f"min(xxhash64(token, {seed}))" for seed in range(BANDS * BAND_HASHES)]
+    bands = ", ".join(f"xxhash64({', '.join(band)})" for band in batched(minima, BAND_HASHES))
     return (
         kills.selectExpr("*", f"xxhash64({', '.join(_KILL)}) AS token")
         .groupBy("match_id")
@@ -64,14 +68,15 @@ def near_duplicate_matches(deaths: DataFrame, min_similarity: float = 0.7, min_s
     Matches with equal sets are searched as one, so a game that was stored many times costs no extra comparisons.
     MinHash bands propose pairs among the distinct sets, and each is then checked against the kills themselves.
     """
-    kills = deaths.select("match_id", *_KILL).dropna().where("attacker_steamid != 0 AND player_steamid != 0").distinct()
-    signatures = checkpoint(_min_hash_signatures(kills, min_size))
+    signatures = checkpoint(_min_hash_signatures(_distinct_kills(deaths), min_size))
     first_copies = signatures.groupBy("digest").agg(*named(match_id="min(match_id)"))
     buckets = signatures.join(first_copies, "match_id", "left_semi").selectExpr(
         "struct(match_id, digest, size) AS game", "explode(bands) AS band"
     )
-    candidates = checkpoint(tiled_pairs(with_group_size(buckets, ["band"]), ["band"], "game").drop("band").distinct())
+    candidates = stage(tiled_pairs(with_group_size(buckets, ["band"]), ["band"], "game").drop("band").distinct())
 
+    involved = candidates.selectExpr("explode(array(game_a.match_id, game_b.match_id)) AS match_id").distinct()
+    kills = _distinct_kills(lookup(deaths, involved, ["match_id"], "left_semi"))
     first_kills = lookup(candidates.selectExpr("*", "game_a.match_id"), kills, ["match_id"], "inner")
     alike = (
         lookup(first_kills.withColumn("match_id", F.col("game_b.match_id")), kills, ["match_id", *_KILL], "inner")

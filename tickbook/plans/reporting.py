@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.analytics.reports import MatchTables, kda_documents, standard_reports, stored_matches
+from tickbook.analytics.reports import REPORTS, MatchTables, kda_documents, standard_reports, stored_matches
 from tickbook.functions.parsing import typed_fields
 from tickbook.operators.rounds import LOGGED_ORDER, STORED_ORDER
 from tickbook.plans.extract import admit_logs, log_store, store_logs
@@ -26,9 +26,11 @@ _KDA_DATA = "array<struct<steamid bigint, name string, user_id bigint, kills big
 _REPORTED_TABLES = (ROSTER, "player_death", "player_hurt", "round_end", MATCH_START)
 
 
-def read_reports(spark: SparkSession, output_dir: str, schema: str = REPORT_SCHEMA) -> DataFrame:
-    """All reports that have been delivered to an output folder."""
-    return read_documents(spark, f"{output_dir}/reports", schema)
+def read_reports(matches: DataFrame, output_dir: str, name_by: str = "match_id") -> DataFrame:
+    """The reports that were delivered for the given matches, or for the given CSV folders."""
+    schema = REPORT_SCHEMA if name_by == "match_id" else f"{name_by} string, {REPORT_SCHEMA}"
+    keys = matches.selectExpr(f"explode(array{REPORTS}) AS report", name_by)
+    return read_documents(keys, f"{output_dir}/reports", schema)
 
 
 def deliver_reports(reports: DataFrame, output_dir: str, name_by: str = "match_id") -> None:
@@ -36,9 +38,9 @@ def deliver_reports(reports: DataFrame, output_dir: str, name_by: str = "match_i
     deliver_documents(reports, f"{output_dir}/reports", ["report", name_by])
 
 
-def _publish(spark: SparkSession, tables: MatchTables, output_dir: str) -> DataFrame:
+def _publish(tables: MatchTables, output_dir: str) -> DataFrame:
     deliver_reports(standard_reports(tables), output_dir)
-    return read_reports(spark, output_dir).join(tables.matches, "match_id", "left_semi")
+    return read_reports(tables.matches, output_dir)
 
 
 def _match_tables(matches: DataFrame, table: Callable[[str], DataFrame], round_order: str) -> MatchTables:
@@ -54,7 +56,7 @@ def logged_matches(table: Callable[[str], DataFrame]) -> MatchTables:
 
 def analyze_matches(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Deliver the three reports of every stored match that has a header, and return them as delivered."""
-    return _publish(spark, stored_matches(spark, data_dir), output_dir)
+    return _publish(stored_matches(spark, data_dir), output_dir)
 
 
 def logs_to_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def logs_to_reports(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     """
     store = log_store(spark, output_dir)
     load = store_logs(store, *admit_logs(spark, input_dir))
-    return _publish(spark, logged_matches(lambda name: store.table(name, [load])), output_dir)
+    return _publish(logged_matches(lambda name: store.table(name, [load])), output_dir)
 
 
 def analyze_csv_folders(
@@ -77,7 +79,7 @@ def analyze_csv_folders(
     """
     folders = read_csv_folders(spark, input_dir)
     matches = stage(folder_matches(folders))
-    rows = sift_rows(folders.lines.where(F.col("table_name").isin(HEADER, *_REPORTED_TABLES)), matches).selectExpr(
+    rows = sift_rows(folders.lines(HEADER, *_REPORTED_TABLES), matches).selectExpr(
         "folder",
         "table_name",
         "seq",
@@ -104,7 +106,7 @@ def analyze_csv_folders(
         deliver_reports(matches.select("folder", "match_id").join(reports, "folder"), output_dir, "folder")
         set_aside = staged.where("destination = 'set_aside'").select("folder", "table_name", "seq", "line", "reason")
         write_table(set_aside, output_dir, "set_aside")
-    return read_reports(spark, output_dir, f"folder string, {REPORT_SCHEMA}").join(matches, "folder", "left_semi")
+    return read_reports(matches, output_dir, "folder")
 
 
 def kda_report_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -114,11 +116,8 @@ def kda_report_delivery(spark: SparkSession, data_dir: str, output_dir: str) ->
     """
     tables, folder = stored_matches(spark, data_dir), f"{output_dir}/kda"
     deliver_documents(kda_documents(tables), folder, ["match_id"])
-    return (
-        read_documents(spark, folder, _KDA_SCHEMA)
-        .join(tables.matches, "match_id", "left_semi")
-        .selectExpr("match_id", "match_date", f"inline(from_json(data, '{_KDA_DATA}'))")
-    )
+    delivered = read_documents(tables.matches.select("match_id"), folder, _KDA_SCHEMA)
+    return delivered.selectExpr("match_id", "match_date", f"inline(from_json(data, '{_KDA_DATA}'))")
 
 
 def analyze_matches_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,27 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.analytics.archive import new_recordings
-from tickbook.sources.recordings import list_recordings
-from tickbook.sources.tables import has_table, read_table, table_path
+from tickbook.sources.recordings import read_archive
+from tickbook.sources.tables import read_table, table_path
 from tickbook.storage import new_folder, read_parquet
 
 _FETCH_LIST_SCHEMA = "file_name string, server_name string, first_listed_at timestamp"
 
 
-def held_recordings(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The names in a data folder's ``recordings`` table or, if there is none, of the recordings in the folder."""
-    if has_table(spark, archive_dir, "recordings"):
-        return read_table(spark, archive_dir, "recordings").select("file_name")
-    return list_recordings(spark, archive_dir).select("file_name")
-
-
 def recording_sync(spark: SparkSession, listing_dir: str, archive_dir: str, output_dir: str) -> DataFrame:
     """Add to the table ``fetch_list`` the recordings that servers offer and that are neither held nor on it yet.
 
     ``listing_dir`` holds the table ``server_listing``. Returns the entries of the list that are still to be fetched.
     """
     location = table_path(output_dir, "fetch_list")
-    held = held_recordings(spark, archive_dir)
+    held = read_archive(spark, archive_dir).select("file_name")
     known = held.unionByName(read_parquet(spark, location, _FETCH_LIST_SCHEMA).select("file_name"))
     new_recordings(read_table(spark, listing_dir, "server_listing"), known).write.mode("append").parquet(location)
     return read_parquet(spark, location, _FETCH_LIST_SCHEMA).join(held, "file_name", "left_anti")

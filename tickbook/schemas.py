@@ -133,6 +133,23 @@ TABLE_FIELDS: dict[str, Fields] = {
     "grenade_events": {**_MIXED_EVENTS, **_PLAYER, **_POSITION},
 }
 
+# The record types that make up each match table of a data folder.
+EVENTS_BY_TABLE: dict[str, tuple[str, ...]] = {
+    **{name: (name,) for name in (HEADER, ROSTER, "player_death", "player_hurt", "round_end")},
+    "round_markers": (*_MARKERS, "round_start"),
+    "player_events": (
+        *_PLAYER_ACTIONS,
+        *_BOMB_SITE_ACTIONS,
+        "bomb_begindefuse",
+        "bomb_dropped",
+        "player_connect_full",
+        "player_disconnect",
+        "player_team",
+        "round_mvp",
+    ),
+    "grenade_events": (*_FIRES, *_GRENADES),
+}
+
 
 def ddl(fields: Fields) -> str:
     """A schema in the form that Spark's readers accept."""

@@ -1,7 +1,7 @@
 """Delivery of one JSON document per row, under a name that a consumer can predict.
 
-Tasks write the files themselves. A partitioned write would make a folder for every document and then move
-them into place one at a time, which does not carry to millions of matches.
+Tasks write and read the files themselves. A partitioned write would make a folder for every document and then
+move them into place one at a time, and a file scan would first list them all. Neither carries to millions of matches.
 """
 
 import time
@@ -11,12 +11,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickbook.functions.formatting import safe_name
 from tickbook.operators.columns import KEEP_NULLS
-from tickbook.sources.files import open_location
-from tickbook.storage import exists, no_rows, qualified
+from tickbook.sources.files import open_location, visit_paths
+from tickbook.storage import qualified
 
 DELIVERY_TRIES = 3
 DELIVERY_PAUSE_SECONDS = 1.0
@@ -48,6 +48,10 @@ def with_retries(deliver: Callable[[], object], tries: int, pause_seconds: float
             time.sleep(pause_seconds)
 
 
+def _file_name(name_by: Sequence[str]) -> str:
+    return f"concat(concat_ws('/', {', '.join(map(safe_name, name_by))}), '.json') AS name"
+
+
 def deliver_documents(
     documents: DataFrame,
     folder: str,
@@ -65,20 +69,21 @@ def deliver_documents(
         file_system, root = open_location(location)
         for batch in batches:
             for name, text in zip(batch["name"].to_pylist(), batch["text"].to_pylist()):
-                deliver = partial(put_file, file_system, f"{root}/{name}.json", [f"{text}\n".encode()])
+                deliver = partial(put_file, file_system, f"{root}/{name}", [f"{text}\n".encode()])
                 with_retries(deliver, tries, pause_seconds)
             yield batch.select(["name"])
 
-    name = f"concat_ws('/', {', '.join(safe_name(column) for column in name_by)}) AS name"
-    return (
-        documents.selectExpr(name, f"to_json(struct(*), {KEEP_NULLS}) AS text")
-        .mapInArrow(deliver_partition, "name string")
-        .count()
-    )
+    files = documents.selectExpr(_file_name(name_by), f"to_json(struct(*), {KEEP_NULLS}) AS text")
+    return files.mapInArrow(deliver_partition, "name string").count()
+
+
+def read_documents(keys: DataFrame, folder: str, schema: str) -> DataFrame:
+    """The documents that the rows of ``keys`` name. One that is missing or does not fit the schema is an error."""
+    _, root = open_location(qualified(keys.sparkSession, folder))
 
+    def fetch(file_system: fs.FileSystem, document: dict) -> Iterator[dict]:
+        with file_system.open_input_file(f"{root}/{document['name']}") as source:
+            yield {"text": source.read()}
 
-def read_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The documents delivered to a folder. One that does not fit the schema is an error."""
-    if not exists(spark, folder):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).options(recursiveFileLookup=True, mode="FAILFAST").json(folder)
+    texts = visit_paths(keys.selectExpr(_file_name(keys.columns)), folder, fetch, "text string")
+    return texts.selectExpr(f"inline(array(from_json(text, '{schema}', map('mode', 'FAILFAST'))))")

@@ -20,6 +20,7 @@ from tickbook.storage import qualified
 SPLIT_BYTES = 32 * 1024**2
 READ_BYTES = 1024**2
 _BATCH_ROWS = 10_000
+_LINE_SCHEMA = "steps array<string>, seq bigint, line string"
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
@@ -88,6 +89,16 @@ def _lines(file_system: fs.FileSystem, piece: dict) -> Iterator[dict]:
             offset += len(raw)
 
 
+def _first_line(file_system: fs.FileSystem, file: dict) -> Iterator[dict]:
+    lines = _lines(file_system, {**file, "start": 0, "end": file["size_bytes"]})
+    return islice((found for found in lines if found["line"]), 1)
+
+
+def read_first_lines(files: DataFrame, location: str) -> DataFrame:
+    """The first line of each listed file that is not empty, as :func:`read_lines` would give it."""
+    return visit_paths(files.where("is_file").select("steps", "path", "size_bytes"), location, _first_line, _LINE_SCHEMA)
+
+
 def read_lines(files: DataFrame, location: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The lines of listed files as ``steps, seq, line``, where ``seq`` is the line's offset in bytes.
 
@@ -98,4 +109,4 @@ def read_lines(files: DataFrame, location: str, split_bytes: int = SPLIT_BYTES)
         .selectExpr("*", f"explode(sequence(0, size_bytes - 1, {split_bytes})) AS start")
         .selectExpr("steps", "path", "start", f"least(start + {split_bytes}, size_bytes) AS `end`")
     )
-    return visit_paths(pieces, location, _lines, "steps array<string>, seq bigint, line string")
+    return visit_paths(pieces, location, _lines, _LINE_SCHEMA)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
 from tickbook.functions.parsing import json_objects, typed_fields, typed_value
+from tickbook.operators.columns import drop_null_columns, drop_zero_columns
 from tickbook.operators.joins import lookup
 from tickbook.schemas import EVENT_FIELDS, HEADER, ROSTER, Fields, ddl
 from tickbook.sources.files import list_folder, read_lines
 from tickbook.sources.tables import has_table, read_table
+from tickbook.storage import stage
 
 LOG_SUFFIX = ".jsonl"
 TICK = typed_value("fields['tick']", "bigint")
@@ -99,6 +101,13 @@ def event_table(lines: DataFrame, name: str, declared: Fields | None = None) ->
     return select_events(lines, name, only=declared).selectExpr("file_name", "seq", *typed_fields(declared))
 
 
+def pruned_event_table(lines: DataFrame, name: str) -> DataFrame:
+    """:func:`event_table` without the fields that are missing, zero or false in all logs."""
+    typed = stage(event_table(lines, name))
+    informative = drop_zero_columns(drop_null_columns(typed.drop("file_name", "seq")))
+    return typed.select("file_name", "seq", *informative.columns)
+
+
 def first_header(headers: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The given columns of the header record with the lowest ``seq`` for each key."""
     return headers.groupBy(key).agg(*named(**{name: f"min_by({name}, seq)" for name in columns}))
@@ -130,6 +139,11 @@ def other_death_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_table(read_log_lines(spark, data_dir), "other_death")
 
 
+def relay_status_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`pruned_event_table` of the broadcast relay's status messages, which carry several idle counters."""
+    return pruned_event_table(read_log_lines(spark, data_dir), "hltv_status")
+
+
 def header_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`header_table` of a folder's logs."""
     return header_table(read_log_lines(spark, data_dir))

@@ -13,6 +13,7 @@ from tickbook.sources.tables import has_table, read_table
 
 RECORDING_SUFFIX = ".dem"
 IS_RECORDING = f"endswith(file_name, '{RECORDING_SUFFIX}')"
+FINGERPRINT_SCHEMA = "file_name string, modified_at timestamp, size_bytes bigint, match_id string, sha256 string"
 
 
 def match_fingerprint(recordings: DataFrame) -> DataFrame:
@@ -29,10 +30,15 @@ def match_fingerprint(recordings: DataFrame) -> DataFrame:
     )
 
 
-def list_recordings(spark: SparkSession, folder: str) -> DataFrame:
-    """The recordings directly in a folder, empty and hidden ones included, without reading them."""
-    files = list_folder(spark, folder).where("is_file")
-    return files.selectExpr("steps[0] AS file_name", "modified_at", "size_bytes", "path").where(IS_RECORDING)
+def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The recordings in a data folder's table ``recordings`` or, if there is none, directly in the folder.
+
+    Each has ``file_name`` and ``modified_at``, and its ``content`` or the ``path`` to it. Files are not read yet.
+    """
+    if has_table(spark, archive_dir, "recordings"):
+        return read_table(spark, archive_dir, "recordings").where(IS_RECORDING)
+    files = list_folder(spark, archive_dir).where("is_file")
+    return files.selectExpr("steps[0] AS file_name", "modified_at", "path").where(IS_RECORDING)
 
 
 def _fingerprint_file(file_system: fs.FileSystem, recording: dict) -> Iterator[dict]:
@@ -45,17 +51,15 @@ def _fingerprint_file(file_system: fs.FileSystem, recording: dict) -> Iterator[d
     yield {**recording, "size_bytes": size, "match_id": f"{checksum:08x}", "sha256": digest.hexdigest()}
 
 
-def fingerprint_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`match_fingerprint` for a folder of files. They are streamed, so they may outgrow a row's 2 GiB."""
-    schema = "file_name string, modified_at timestamp, size_bytes bigint, match_id string, sha256 string"
-    return visit_paths(list_recordings(spark, folder), folder, _fingerprint_file, schema)
-
+def read_fingerprints(spark: SparkSession, archive_dir: str, where: str = "true") -> DataFrame:
+    """:func:`match_fingerprint` of an archive, or of those recordings in it that meet a condition.
 
-def read_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fingerprint the ``recordings`` table of a data folder or, if there is none, the files in the folder."""
-    if has_table(spark, input_dir, "recordings"):
-        return match_fingerprint(read_table(spark, input_dir, "recordings"))
-    return fingerprint_folder(spark, input_dir)
+    Plain files are streamed through the hashes, so they may be larger than the 2 GiB that a row can hold.
+    """
+    recordings = read_archive(spark, archive_dir).where(where)
+    if "content" in recordings.columns:
+        return match_fingerprint(recordings)
+    return visit_paths(recordings, archive_dir, _fingerprint_file, FINGERPRINT_SCHEMA)
 
 
 def recording_catalog(fingerprints: DataFrame) -> DataFrame:
@@ -70,6 +74,11 @@ def recording_catalog(fingerprints: DataFrame) -> DataFrame:
     )
 
 
+def match_fingerprint_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`match_fingerprint` of a data folder, or of a folder of recordings."""
+    return read_fingerprints(spark, data_dir)
+
+
 def recording_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`recording_catalog` of a data folder, or of a folder of recordings."""
     return recording_catalog(read_fingerprints(spark, data_dir))

@@ -1,6 +1,6 @@
 """Taking in log lines as they land, into the same tables and reports as the batch job."""
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +13,9 @@ from tickbook.schemas import HEADER
 from tickbook.sinks.event_store import EventStore
 from tickbook.sinks.keyed_table import KeyedTable
 from tickbook.sources.admission import log_admission
-from tickbook.sources.recordings import read_fingerprints
-from tickbook.sources.tables import read_table, stream_table
-from tickbook.storage import checkpoint, stage
+from tickbook.sources.recordings import FINGERPRINT_SCHEMA, read_archive, read_fingerprints
+from tickbook.sources.tables import read_table, stream_table, table_path
+from tickbook.storage import checkpoint, read_parquet, stage
 from tickbook.streaming.runner import catch_up
 
 ADMISSIONS = KeyedTable(
@@ -25,6 +25,21 @@ ADMISSIONS = KeyedTable(
 )
 
 
+def _current_fingerprints(spark: SparkSession, archive_dir: str, output_dir: str) -> DataFrame:
+    """The archive's fingerprints. They are kept from run to run, so that old recordings are not read again."""
+    location, version = table_path(output_dir, "fingerprints"), ["file_name", "modified_at"]
+    held, known = read_archive(spark, archive_dir), read_parquet(spark, location, FINGERPRINT_SCHEMA)
+    since = held.join(known, version, "left_anti").selectExpr("min(unix_micros(modified_at))").first()[0]
+    if since is not None:
+        recent = read_fingerprints(spark, archive_dir, f"modified_at >= timestamp_micros({since})")
+        recent.join(known, version, "left_anti").write.mode("append").parquet(location)
+    return read_parquet(spark, location, FINGERPRINT_SCHEMA).join(held, version, "left_semi")
+
+
+def _of_logs(rows: DataFrame, logs: DataFrame) -> DataFrame:
+    return lookup(rows, logs.select("file_name"), ["file_name"], "left_semi")
+
+
 def _touched_logs(batch: DataFrame, known: DataFrame, fingerprints: DataFrame) -> DataFrame:
     """The admission of the logs that have new lines, and of those whose earlier admission is ``revised``."""
     mentions = union_all(
@@ -46,7 +61,7 @@ def _store_new_lines(store: EventStore, lines: DataFrame, touched: DataFrame) ->
     loads = store.loads_of(touched)
     place = ["file_name", "seq"]
     held = union_all(store.all_rows(loads).select(*place), store.quarantine(loads).select(*place))
-    unseen = lines.join(held, place, "left_anti")
+    unseen = lines.join(_of_logs(held, touched), place, "left_anti")
     return [*loads, store.append(sift_lines(unseen, touched), log_sources(touched))]
 
 
@@ -60,10 +75,7 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, archive_dir: str,
     Returns all current reports, each with the number of rows stored for its match.
     """
     store = log_store(spark, output_dir)
-
-    @cache
-    def fingerprints() -> DataFrame:
-        return checkpoint(read_fingerprints(spark, archive_dir))
+    fingerprints = cache(partial(_current_fingerprints, spark, archive_dir, output_dir))
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
         ADMISSIONS.recover(spark, output_dir)
@@ -71,14 +83,10 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, archive_dir: str,
         revised = touched.where("revised").select("file_name")
         if not revised.isEmpty():
             store.remove(store.sources().join(revised, "file_name", "left_semi"))
-            landed = read_table(spark, landing_dir, "event_log")
-            lines = lines.unionByName(lookup(landed, revised, ["file_name"], "left_semi"))
+            lines = lines.unionByName(_of_logs(read_table(spark, landing_dir, "event_log"), revised))
         loads = _store_new_lines(store, lines, touched)
-
-        def table(name: str) -> DataFrame:
-            return lookup(store.table(name, loads), touched.select("file_name"), ["file_name"], "left_semi")
-
-        deliver_reports(standard_reports(logged_matches(table)), output_dir)
+        matches = logged_matches(lambda name: _of_logs(store.table(name, loads), touched))
+        deliver_reports(standard_reports(matches), output_dir)
         # Recorded last, so that a replay still sees which admissions this batch revises.
         ADMISSIONS.merge(touched.drop("revised"), batch_id, output_dir)
 
@@ -87,5 +95,7 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, archive_dir: str,
         store.all_rows()
         .groupBy("match_id")
         .agg(*named(event_rows="count(*)", has_header=f"bool_or(table_name = '{HEADER}')"))
+        .where("has_header")
+        .drop("has_header")
     )
-    return read_reports(spark, output_dir).join(stored.where("has_header").drop("has_header"), "match_id")
+    return read_reports(stored, output_dir).join(stored, "match_id")

@@ -1,21 +1,18 @@
 """Monitors of the way in: what is ready to fetch, what the decoder puts out, and what it has left undone.
 
-Sources deliver rows twice, so these streams remember what they have seen. A stream cannot count distinct values;
-instead a row gets a twin in which the finer column is null, and the twins left after deduplication are counted.
+Sources deliver rows twice, so these streams remember the keys of the rows that they have seen.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbook.functions.expressions import named
+from tickbook.functions.expressions import named, totals
 from tickbook.operators.joins import lookup, union_all
-from tickbook.plans.sync import held_recordings
-from tickbook.session import cached
 from tickbook.sinks.keyed_table import KeyedTable, summed
 from tickbook.sources.logs import LOG_SUFFIX, parse_lines
-from tickbook.sources.recordings import IS_RECORDING
+from tickbook.sources.recordings import IS_RECORDING, read_archive
 from tickbook.sources.tables import stream_table
-from tickbook.storage import new_folder, read_parquet
-from tickbook.streaming.runner import catch_up, keep_current
+from tickbook.storage import new_folder, scratch_folder, stage
+from tickbook.streaming.runner import add_to_ledger, catch_up, keep_current
 
 # Time is reckoned in microseconds, so that the session's time zone plays no part.
 HOUR = 3_600_000_000
@@ -59,8 +56,9 @@ def stream_fetch_queue(spark: SparkSession, data_dir: str, output_dir: str) -> D
     have shown its largest size.
     """
     offered = stream_table(spark, data_dir, "server_listing").where(IS_RECORDING)
+    # A stream cannot count distinct values. Each row gets a twin without a size, of which one per poll is left.
     sightings = (
-        lookup(offered, held_recordings(spark, data_dir), ["file_name"], "left_anti")
+        lookup(offered, read_archive(spark, data_dir), ["file_name"], "left_anti")
         .selectExpr("server_name", "file_name", "listed_at", "explode(array(size_bytes, NULL)) AS size_bytes")
         .dropDuplicates()
     )
@@ -79,18 +77,26 @@ def stream_fetch_queue(spark: SparkSession, data_dir: str, output_dir: str) -> D
 
 def stream_ingest_volume(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Keep the table ``ingest_volume``: lines, broken lines and active logs by the UTC hour in which they landed."""
-    hour_start = f"timestamp_micros(unix_micros(landed_at) - pmod(unix_micros(landed_at), {HOUR})) AS hour_start"
-    new_lines = (
-        stream_table(spark, data_dir, "event_log")
-        .selectExpr("file_name", hour_start, "stack(2, seq, line, NULL, NULL) AS (seq, line)")
-        .dropDuplicates(["file_name", "hour_start", "seq"])
-    )
-    volume = (
-        parse_lines(new_lines, only=[])
-        .groupBy("hour_start")
-        .agg(*named(lines="count(seq)", invalid_lines="count(seq) - count(event_name)", logs="count_if(seq IS NULL)"))
-    )
-    return keep_current(volume, INGEST_VOLUME, output_dir)
+    hour_start = f"timestamp_micros(unix_micros(landed_at) - pmod(unix_micros(landed_at), {HOUR}))"
+
+    def take_in(lines: DataFrame, batch_id: int) -> None:
+        per_log = (
+            parse_lines(lines, only=[])
+            .groupBy(*named(hour_start=hour_start), "file_name")
+            .agg(*named(lines="count(*)", invalid_lines="count_if(event_name IS NULL)"))
+        )
+        ledger = add_to_ledger(per_log, batch_id, output_dir, "log_hours")
+        touched = ledger.where(f"batch_id = {batch_id}").select("hour_start").distinct()
+        hours = (
+            lookup(ledger, touched, ["hour_start"], "left_semi")
+            .groupBy("hour_start")
+            .agg(*totals("lines", "invalid_lines"), *named(logs="count(DISTINCT file_name)"))
+        )
+        INGEST_VOLUME.merge(hours, batch_id, output_dir)
+
+    new_lines = stream_table(spark, data_dir, "event_log").dropDuplicates(["file_name", "seq"])
+    catch_up(new_lines, take_in, output_dir, INGEST_VOLUME.name)
+    return INGEST_VOLUME.read(spark, output_dir)
 
 
 def _match_arrivals(arrivals: DataFrame, batch_id: int, output_dir: str) -> None:
@@ -101,11 +107,8 @@ def _match_arrivals(arrivals: DataFrame, batch_id: int, output_dir: str) -> None
     lines = arrivals.where("modified_at IS NULL").select("file_name", "landed_at", "lines")
     held = DECODE_BACKLOG.read(spark, output_dir).select(*recordings.columns).union(recordings).distinct()
 
-    waiting_dir = f"{output_dir}/_waiting_lines"
-    schema = "file_name string, landed_at timestamp, lines bigint, batch_id bigint"
-    waiting = read_parquet(spark, waiting_dir, schema).where(f"batch_id < {batch_id}")
-    lookup(lines, held, ["file_name"], "left_anti").write.mode("overwrite").parquet(f"{waiting_dir}/batch_id={batch_id}")
-
+    early = lookup(lines, held, ["file_name"], "left_anti")
+    waiting = add_to_ledger(early, batch_id, output_dir, "early_lines")
     timely = union_all(lookup(lines, held, ["file_name"]), lookup(waiting, recordings, ["file_name"])).where(
         f"unix_micros(landed_at) - unix_micros(modified_at) BETWEEN {-HOUR} AND {24 * HOUR}"
     )
@@ -132,8 +135,9 @@ def stream_decode_backlog(spark: SparkSession, data_dir: str, output_dir: str) -
     )
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy("file_name", "modified_at", "landed_at").agg(*named(lines="count(*)"))) as arrivals:
-            _match_arrivals(arrivals, batch_id, output_dir)
+        arrivals = batch.groupBy("file_name", "modified_at", "landed_at").agg(*named(lines="count(*)"))
+        with scratch_folder(spark, "arrivals") as scratch:
+            _match_arrivals(stage(arrivals, scratch), batch_id, output_dir)
 
     both = union_all(recordings, lines).where(IS_RECORDING).dropDuplicates(["file_name", "seq"])
     catch_up(both, take_in, output_dir, DECODE_BACKLOG.name)

@@ -36,6 +36,16 @@ def catch_up(
     query.awaitTermination()
 
 
+def add_to_ledger(rows: DataFrame, batch_id: int, output_dir: str, name: str) -> DataFrame:
+    """Keep a micro-batch's rows for later ones, and return all that were kept, each with its ``batch_id``.
+
+    Each batch has a folder of its own, so a replay replaces its rows and earlier ones are never rewritten.
+    """
+    location = f"{output_dir}/_ledgers/{name}"
+    rows.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
+    return rows.sparkSession.read.schema(f"{rows.schema.toDDL()}, batch_id bigint").parquet(location)
+
+
 def keep_current(
     stream: DataFrame,
     table: KeyedTable,
