@@ -68,7 +68,7 @@ def _match(dice: _Dice, match_id: str, size: int) -> dict[str, list[tuple]]:
             match_id, size, lambda: (player(), player(), maybe(range(14)), maybe([True, False]), maybe(WEAPONS))
         ),
         "player_hurt": dice.events(
-            match_id, 4 * size, lambda: (player(), player(), maybe(WEAPONS), maybe([1, 2]), maybe(damage), maybe(damage))
+            match_id, 4 * size, lambda: (player(), player(), maybe(WEAPONS), maybe([1, 2]), *map(maybe, [damage] * 2))
         ),
         "round_end": dice.events(match_id, 42, lambda: (maybe([0, 1, *[2, 3] * 6]), maybe([1, 7, 8, 9, 10, 12]))),
         "round_markers": dice.events(match_id, 24, lambda: (dice.choice(MARKERS),)),
@@ -77,7 +77,9 @@ def _match(dice: _Dice, match_id: str, size: int) -> dict[str, list[tuple]]:
             *dice.events(match_id, 60, lambda: ("player_team", player(), None, None, None, maybe([1, 2, 2, 3, 3]))),
         ],
         "grenade_events": dice.events(
-            match_id, 300, lambda: (dice.choice(GRENADES), player(), None, maybe([1, 2]), maybe(places), maybe(places[:6]))
+            match_id,
+            300,
+            lambda: (dice.choice(GRENADES), player(), None, maybe([1, 2]), maybe(places), maybe(places[:6])),
         ),
     }
 
@@ -90,9 +92,11 @@ def _records(dice: _Dice) -> list[dict]:
             record = {"event_name": name, **dict(zip(TABLE_FIELDS[name], row))}
             record = {key: value for key, value in record.items() if key not in ("match_id", "match_date", "x", "y")}
             for key in [key for key in ("tick", "steamid", "user_id", "attacker_steamid") if record.get(key)]:
-                record[key] = dice.choice([*[record[key]] * 12, str(record[key]), f"{record[key]}.0", "n/a", "7.04e+16"])
+                number = record[key]
+                record[key] = dice.choice([*[number] * 12, str(number), f"{number}.0", "n/a", "7.04e+16"])
             records.append(record)
-    records += [{"event_name": "addon/../notice", "tick": 5.0, "zero": 0, "mixed": gap, "blank": ""} for gap in (0, None)]
+    notice = {"event_name": "addon/../notice", "tick": 5.0, "zero": 0, "blank": ""}
+    records += [notice | {"mixed": gap} for gap in (0, None)]
     records += [{"event_name": "other_death", "otherid": 2**40, "weapon_fauxitemid": 18_000_000_000_000_000_001}]
     records += [{"event_name": "parse_header", "map_name": "second header"}] * dice.randint(0, 1)
     return dice.sample(records, len(records))
@@ -109,7 +113,8 @@ def _recordings_and_logs(dice: _Dice) -> dict[str, list[tuple]]:
         "upper_2024-01-01_01.DEM": b"third",
     }
     unlogged = {"older copy.dem": b"second", "other clash.dem": b"buckeroo"}
-    recordings = [(name, NOON + timedelta(hours=at), data) for at, (name, data) in enumerate((unlogged | contents).items())]
+    held = (unlogged | contents).items()
+    recordings = [(name, NOON + timedelta(hours=at), data) for at, (name, data) in enumerate(held)]
     lines = []
     for name in (*contents, "orphan.dem"):
         texts = [json.dumps(record, ensure_ascii=dice.random() < 0.5) for record in _records(dice)] + BROKEN_LINES
@@ -128,12 +133,14 @@ def _csv_folder(dice: _Dice, folder: str, match_id: str) -> list[tuple]:
     files = [(folder, "empty.csv", "\r\n"), (folder, "round_end.CSV", "tick\n1\n")]
     records = [record for record in _records(dice) if "/" not in record["event_name"]]
     for name in sorted({record["event_name"] for record in records}):
-        rows = [record | {"match_id": dice.maybe([*[match_id] * 9, "0bad"])} for record in records if record["event_name"] == name]
+        own = [record for record in records if record["event_name"] == name]
+        rows = [record | {"match_id": dice.maybe([*[match_id] * 9, "0bad"])} for record in own]
         columns = [column for column in rows[0] if column == "match_id" or dice.random() < 0.93]
         dice.shuffle(columns)
         body = io.StringIO()
         writer = csv.writer(body, lineterminator=dice.choice(["\n", "\r\n"]))
-        writer.writerows([[], columns, *([row.get(column) for column in columns] for row in rows), [], [*columns, "extra"]])
+        cells = [[row.get(column) for column in columns] for row in rows]
+        writer.writerows([[], columns, *cells, [], [*columns, "extra"]])
         files.append((folder, f"{name}.csv", body.getvalue()))
     return files
 

@@ -5,7 +5,7 @@ import csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, event, land, logged, match_id_of
+from tests.support import arrow_table, assert_matches_sql, assert_rows, event, land, logged, match_id_of
 from tickbook.plans import publish
 from tickbook.plans.csv_load import csv_store, load_csv_folders
 from tickbook.plans.extract import export_match_csv, extract_event_tables, log_store
@@ -72,14 +72,15 @@ def test_loading_csv_folders_again_adds_no_rows(spark, tmp_path):
         summary = load_csv_folders(spark, data_dir, output)
     assert_rows(summary, [("f", "parse_header", 1, 0, 0, None), ("f", "bomb_begindefuse", 2, 1, 1, None)])
     store = csv_store(spark, output)
-    assert store.table("bomb_begindefuse").select("tick", "haskit", "extra").collect() == [(0, False, {"note": "hi"})] * 2
+    loaded = store.table("bomb_begindefuse").select("tick", "haskit", "extra")
+    assert loaded.collect() == [(0, False, {"note": "hi"})] * 2
     reasons = [("f", "bomb_begindefuse.csv", reason) for reason in ("foreign", "malformed")]
     assert_rows(store.quarantine().select("folder", "file_name", "reason"), reasons)
 
 
 def test_exported_files_keep_order_and_text_and_replace_the_last_export(spark, tmp_path):
     def read(content, name):
-        with (tmp_path / "matches" / f"match_id={match_id_of(content)}" / name).open(newline="", encoding="utf-8") as file:
+        with open(f"{tmp_path}/matches/match_id={match_id_of(content)}/{name}", newline="", encoding="utf-8") as file:
             return list(csv.reader(file))
 
     names = [" a, b ", 'say "hi"', "two\nlines", "ｗ", ""]
@@ -121,19 +122,21 @@ def test_the_fetch_list_takes_each_name_once(spark, odd_dir, tmp_path):
 
 
 def test_awkward_names_survive_the_roster_csv(spark, tmp_path):
-    names = ["a\nb", "a\r\nb", "a\rb", "\r", "\n", " ", "\t", '"', '""', '\\"', "a\\", "#a", "NA", "\\N", "\ufeffa", "a\0b"]
+    names = ["a\nb", "a\r\nb", "a\rb", "\r", "\n", " ", "\t", "﻿a", "a\0b"]
+    names += ['"', '""', '\\"', "a\\", "#a", "NA", "\\N"]
     data_dir = land(tmp_path, parse_players=[(name, 1, at, name, *[None] * 5, name) for at, name in enumerate(names)])
     publish.publish_roster_csv(spark, data_dir, f"{tmp_path}/out")
-    assert_rows(publish.publish_roster_csv(spark, data_dir, f"{tmp_path}/out"), read_table(spark, data_dir, "parse_players"))
+    read_back = publish.publish_roster_csv(spark, data_dir, f"{tmp_path}/out")
+    assert_rows(read_back, read_table(spark, data_dir, "parse_players"))
 
 
 def test_prefixed_tables_keep_their_rows(spark, odd_dir, odd_rows, tmp_path):
     summary = publish.publish_prefixed_tables(spark, odd_dir, str(tmp_path))
     expected = [
-        (name, f"{name}.{column}".upper(), at + 1, len(rows), sum(at < len(row) and row[at] is not None for row in rows))
+        (name, f"{name}.{column}".upper(), at, len(rows), len(rows) - arrow_table(name, rows)[column].null_count)
         for name, rows in odd_rows.items()
         if name in publish.COMBINED_TABLES
-        for at, column in enumerate(read_table(spark, odd_dir, name).columns)
+        for at, column in enumerate(read_table(spark, odd_dir, name).columns, start=1)
     ]
     assert_rows(summary, expected)
     winners = spark.read.parquet(f"{tmp_path}/round_end.parquet").select("`ROUND_END.WINNER`")

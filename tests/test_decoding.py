@@ -1,0 +1,121 @@
+"""Decoding a recording that is assembled here by hand. Its players and its faults are made up for the tests."""
+
+import io
+import json
+import random
+import struct
+from contextlib import suppress
+from datetime import datetime
+
+import pytest
+
+from tests.support import assert_rows, land, rows_of
+from tickbook.plans.decode import recording_decode
+from tickbook.sources.demo_format import BrokenRecording, read_header, read_records
+from tickbook.sources.tables import read_table
+
+ASH = 70_000_000_000_000_001
+
+
+def sized(tag: int, *parts: bytes) -> bytes:
+    """A tag, a length below 16,384 and a body: both a protobuf field and a message in a packet."""
+    body = b"".join(parts)
+    return bytes([tag, len(body) & 0x7F | 0x80, len(body) >> 7]) + body
+
+
+def frame(command: int, tick: int, *parts: bytes) -> bytes:
+    payload = b"".join(parts)
+    return struct.pack(f"<Bix{160 if command < 3 else 0}xi", command, tick, len(payload)) + payload
+
+
+def event_type(number: int, name: bytes, keys: bytes) -> bytes:
+    listed = (sized(0x1A, sized(0x12, key)) for key in keys.split())
+    return sized(0x0A, bytes([0x08, number]), sized(0x12, name), *listed)
+
+
+def game_event(number: int, *values: bytes) -> bytes:
+    return sized(25, bytes([0x10, number]), *(sized(0x1A, b"\x08\x01", value) for value in values))
+
+
+def bit_stream(*parts: bytes | bool) -> bytes:
+    value = length = 0
+    for part in parts:
+        value |= (part if isinstance(part, bool) else int.from_bytes(part, "little")) << length
+        length += 1 if isinstance(part, bool) else 8 * len(part)
+    return value.to_bytes(length // 8 + 1, "little")
+
+
+OTHER_TABLE = (b"models\0\1\0crate\0", False, True, b"\1\0own\0", True, b"\2\0xy")
+ASH_INFO = struct.pack(">QQ128si192x", 1, ASH, "Åsh".encode(), 2)
+USER_TABLE = (b"userinfo\0\2\0a\0", False, b"b\0", True, b"\x54\1", ASH_INFO)
+ONES = b"\xff" * 9 + b"\1"
+START = b"".join(
+    [
+        struct.pack("<8sii260s260s260s260sfiii", b"HL2DEMO", 4, 1, b"north", b"relay", b"dune", b"game", 1, 1, 1, 1),
+        frame(
+            1,
+            0,
+            sized(
+                30,
+                event_type(7, b"player_connect", b"name userid networkid"),
+                event_type(8, b"player_team", b"userid team"),
+                event_type(9, b"player_death", b"userid attacker headshot distance damage item"),
+            ),
+        ),
+        frame(6, 0, b"ignored"),
+        b"\3\0\0\0\0\0",
+        frame(9, 0, bit_stream(b"\2", *OTHER_TABLE, *USER_TABLE, False)),
+    ]
+)
+PLAY = b"".join(
+    [
+        frame(2, 10, sized(4, b"noise"), game_event(7, sized(0x12, b"Birch"), b"\x28\3", sized(0x12, b"STEAM_1:1:0"))),
+        frame(2, 20, game_event(8, b"\x28\2", b"\x30\2"), game_event(8, b"\x28\2", b"\x30\3")),
+        frame(2, 30, game_event(9, b"\x28\2", b"\x28\0", b"\x38\1", b"\x1d\0\0\xc0?", b"\x20" + ONES, b"\x40" + ONES)),
+    ]
+)
+STOP = b"\7\0\0\0\0\0"
+ARCHIVE = {
+    "good.dem": START + PLAY + STOP,
+    "half.dem": (START + PLAY)[:-5],
+    "garbled.dem": START + frame(2, 1, b"\x19\x7f") + PLAY + STOP,
+    "strange.dem": START + frame(2, 1, game_event(99)) + STOP,
+    "empty.dem": b"",
+}
+
+
+@pytest.mark.parametrize("as_files", [True, False], ids=["files", "table"])
+def test_decoding_an_archive_twice(spark, tmp_path, as_files):
+    if as_files:
+        for name, content in ARCHIVE.items():
+            (tmp_path / name).write_bytes(content)
+    else:
+        land(tmp_path, recordings=[(name, datetime(2024, 1, 1), content) for name, content in ARCHIVE.items()])
+    for _ in range(2):
+        summary = recording_decode(spark, str(tmp_path), f"{tmp_path}/out", split_bytes=200)
+
+    faults = {"half": "cut_off", "garbled": "corrupt", "strange": "unknown_event", "empty": "unknown_format"}
+    failed = [(f"{name}.dem", None, None, None, None, problem) for name, problem in faults.items()]
+    assert_rows(summary, [("good.dem", "dune", 2, 4, 30, None), *failed])
+
+    log = rows_of(read_table(spark, f"{tmp_path}/out", "event_log"))
+    header, ash, birch, connect, _, swap, death = (json.loads(line) for _, _, line, _ in log)
+    by_ash = {"player_steamid": str(ASH), "player_name": "Åsh"}
+    assert len({seq for _, seq, _, _ in log}) == len(log)
+    assert header == {"event_name": "parse_header", "map_name": "dune", "server_name": "north"}
+    assert ash == {"event_name": "parse_players", "steamid": ASH, "user_id": 2, "name": "Åsh", "starting_side": "CT"}
+    assert birch["steamid"] == int(connect["player_steamid"]) == 0x0110_0001_0000_0001
+    assert swap == {"event_name": "player_team", "tick": "20", "team": "3", **by_ash}
+    values = {"headshot": "true", "distance": "1.5", "damage": "-1", "item": str(2**64 - 1)}
+    assert death == {"event_name": "player_death", "tick": "30", "attacker_steamid": "0", **values, **by_ash}
+
+
+def test_damaged_bytes_raise_nothing_but_a_broken_recording():
+    dice = random.Random(6)
+    for _ in range(5000):
+        content = bytearray(ARCHIVE["good.dem"])
+        for at in dice.sample(range(1072, len(content)), 3):
+            content[at] = dice.randrange(256)
+        with suppress(BrokenRecording):
+            read_header(source := io.BytesIO(content))
+            list(read_records(source))

@@ -61,7 +61,8 @@ def test_win_impact_equals_replaying_every_round(spark, data_dir, tmp_path):
     impacts = defaultdict(Counter)
 
     def team_of(match_id, player, tick):
-        return max(((at, team) for who, at, team in changes[match_id] if who == player and at <= tick), default=(0, 0))[1]
+        joined = [(at, team) for who, at, team in changes[match_id] if who == player and at <= tick]
+        return max(joined)[1] if joined else None
 
     def credit(player, kind, team, t_swing):
         if player and team:

@@ -53,7 +53,8 @@ def test_kill_graph_rank_is_the_fixed_point(duels):
 
 def test_elo(spark, data_dir):
     month_of = {row[0]: row[-1] for row in sql_rows("checked_headers", data_dir)}
-    seats = sorted((month_of[row[0]], *row) for row in sql_rows("player_match_results", data_dir) if month_of.get(row[0]))
+    results = sql_rows("player_match_results", data_dir)
+    seats = sorted((month_of[row[0]], *row) for row in results if month_of.get(row[0]))
     ratings, matches, months = defaultdict(lambda: 1500.0), Counter(), Counter()
     for _, of_month in groupby(seats, lambda seat: seat[0]):
         surprises = defaultdict(list)

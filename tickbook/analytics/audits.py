@@ -58,7 +58,8 @@ def match_quality_audit(
 
 def roster_side_audit(roster: DataFrame, player_events: DataFrame, markers: DataFrame) -> DataFrame:
     """Whether each roster row shows the side that its player held at the start, after the swap, or never."""
-    sides = (f"CASE team_at_{when} WHEN {T} THEN 'T' WHEN {CT} THEN 'CT' END AS side_at_{when}" for when in ("start", "end"))
+    labels = f"WHEN {T} THEN 'T' WHEN {CT} THEN 'CT'"
+    sides = (f"CASE team_at_{when} {labels} END AS side_at_{when}" for when in ("start", "end"))
     verdict = """CASE WHEN starting_side IS NULL OR side_at_start IS NULL THEN 'unknown'
                       WHEN starting_side = side_at_start THEN 'start'
                       WHEN starting_side = side_at_end THEN 'after_swap'

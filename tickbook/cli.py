@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook import catalog
 from tickbook.analytics import population
 from tickbook.models import match_outcomes, ranks, round_wins, styles
-from tickbook.plans import csv_load, extract, match_tables, publish, reporting, sync, upsert
+from tickbook.plans import csv_load, decode, extract, match_tables, publish, reporting, sync, upsert
 from tickbook.session import build_session
 from tickbook.sinks.tables import write_table
 from tickbook.streaming import ingest, monitors, statistics
@@ -17,6 +17,7 @@ from tickbook.streaming import ingest, monitors, statistics
 # A job takes a session and folders, writes its results there, and returns an account of them.
 JOBS = (
     sync.recording_sync,
+    decode.recording_decode,
     extract.extract_event_tables,
     extract.export_match_csv,
     match_tables.build_match_tables,

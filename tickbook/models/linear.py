@@ -35,7 +35,9 @@ class LinearModel:
         return cls(**read_parameters(spark, output_dir, name))
 
 
-def fit(examples: DataFrame, features: Sequence[str], logistic: bool, penalty: float, prior: float = 0.5) -> LinearModel:
+def fit(
+    examples: DataFrame, features: Sequence[str], logistic: bool, penalty: float, prior: float = 0.5
+) -> LinearModel:
     """Fit a ridge regression of ``label`` on the feature columns, each example counting ``weight`` times.
 
     One neutral example with the label ``prior`` is added. That keeps the fit defined when there are no examples

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickbook.functions.expressions import named
@@ -53,7 +54,7 @@ def _merge_neighbourhoods(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     joined = lookup(rows, labels.toDF(column, "_label"), [column])
-    return joined.selectExpr(*(f"coalesce(_label, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

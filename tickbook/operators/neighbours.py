@@ -40,7 +40,8 @@ def _cells_in_reach(vectors: DataFrame, centres: Broadcast) -> DataFrame:
             closeness = _matrix(rows) @ centres.value.T
             own = closeness.argmax(axis=1)
             centre_gaps = np.sqrt(np.maximum(2 - 2 * centres.value[own] @ centres.value.T, 0))
-            reached = closeness.max(axis=1, keepdims=True) - closeness < rows["radius"].to_numpy()[:, None] * centre_gaps
+            margins = closeness.max(axis=1, keepdims=True) - closeness
+            reached = margins < rows["radius"].to_numpy()[:, None] * centre_gaps
             reached[np.arange(rows.num_rows), own] = True
             row, cell = np.nonzero(reached)
             yield rows.select(["id", "vector"]).take(row).append_column("cell", pa.array(cell))
@@ -81,7 +82,8 @@ def nearest_neighbours(
     placed = checkpoint(_cells_in_reach(vectors.selectExpr("*", "0D AS radius"), centres))
     shards = pieces(placed, "shards")
     members = lookup(placed, shards, ["cell"]).selectExpr("id", "vector", "cell", "pmod(hash(id), shards) AS shard")
-    nearby = checkpoint(members.groupBy("cell", "shard").applyInArrow(lambda own: _best_matches(own, own, count), _MATCHES))
+    by_shard = members.groupBy("cell", "shard")
+    nearby = checkpoint(by_shard.applyInArrow(lambda own: _best_matches(own, own, count), _MATCHES))
 
     # Only a vector closer than this radius can beat the weakest match so far by more than the tolerance.
     weakest = nearby.groupBy("id").agg(*named(to_beat=f"if(count(*) = {count}, min(similarity) + {tolerance}, NULL)"))

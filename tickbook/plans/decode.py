@@ -1,0 +1,55 @@
+"""Decoding an archive of recordings into the table ``event_log``, from where the other jobs take over."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickbook.functions.expressions import named
+from tickbook.operators.joins import lookup, union_all
+from tickbook.schemas import HEADER, ROSTER, TABLE_FIELDS, ddl
+from tickbook.sinks.tables import write_table
+from tickbook.sources.decoding import log_lines, named_events, raw_records
+from tickbook.sources.files import SPLIT_BYTES
+from tickbook.sources.logs import LOG_SUFFIX, RECORDING_NAME, TICK, parse_lines
+from tickbook.sources.recordings import read_archive
+from tickbook.sources.tables import table_path
+from tickbook.storage import read_parquet, scratch_folder, stage
+
+
+def recording_decode(
+    spark: SparkSession, archive_dir: str, output_dir: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Append the header, roster and events of each recording that has no log yet to the table ``event_log``.
+
+    A recording is decoded whole or not at all. One with a fault goes to the table ``decode_problems`` and is tried
+    again next time, when its download may be complete. Returns what each log holds, or why there is none.
+    """
+    location, schema = table_path(output_dir, "event_log"), ddl(TABLE_FIELDS["event_log"])
+    done = stage(read_parquet(spark, location, schema).selectExpr(f"{RECORDING_NAME} AS file_name").distinct())
+    waiting = read_archive(spark, archive_dir).join(done, "file_name", "left_anti")
+    with scratch_folder(spark, "records") as scratch:
+        records = stage(raw_records(waiting, archive_dir, split_bytes), f"{scratch}/raw", "kind")
+        events = stage(named_events(records), f"{scratch}/named")
+        faults = union_all(
+            records.where("kind = 'problem'").selectExpr("file_name", "name AS problem"),
+            events.where("fields IS NULL").selectExpr("file_name", "'unknown_event' AS problem"),
+        )
+        one_each = faults.groupBy("file_name").agg(*named(problem="min(problem)"))
+        problems = write_table(one_each, output_dir, "decode_problems")
+        lines = lookup(log_lines(records, events), problems, ["file_name"], "left_anti").selectExpr(
+            f"concat(file_name, '{LOG_SUFFIX}') AS file_name", "seq", "line", "current_timestamp() AS landed_at"
+        )
+        lines.write.mode("append").parquet(location)
+
+    logs = (
+        parse_lines(read_parquet(spark, location, schema), only=["tick", "map_name"])
+        .selectExpr(f"{RECORDING_NAME} AS file_name", "event_name", "fields")
+        .groupBy("file_name")
+        .agg(
+            *named(
+                map_name=f"max(fields.map_name) FILTER (WHERE event_name = '{HEADER}')",
+                roster_rows=f"count_if(event_name = '{ROSTER}')",
+                event_rows=f"count({TICK})",
+                last_tick=f"max({TICK})",
+            )
+        )
+    )
+    return union_all(logs, problems)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.analytics.profiles import field_verdicts
 from tickbook.functions.expressions import named
-from tickbook.functions.parsing import typed_value
+from tickbook.operators.joins import union_all
 from tickbook.sinks.event_store import EventStore
 from tickbook.sinks.match_folders import FILE_ROWS, write_match_folders
 from tickbook.sources.admission import IS_ACCEPTED, log_admission, tag_match_id
@@ -46,7 +46,7 @@ def log_sources(admission: DataFrame) -> DataFrame:
 def store_logs(store: EventStore, lines: DataFrame, admission: DataFrame) -> str:
     """Store logs in place of all earlier rows of the same logs or the same matches. Returns the new load."""
     sources, stored = log_sources(admission), store.sources()
-    store.remove(stored.join(sources, "file_name", "left_semi").unionByName(stored.join(sources, "match_id", "left_semi")))
+    store.remove(union_all(*(stored.join(sources, same, "left_semi") for same in ("file_name", "match_id"))))
     return store.append(sift_lines(lines, admission), sources)
 
 
@@ -58,11 +58,10 @@ def extract_event_tables(spark: SparkSession, input_dir: str, output_dir: str) -
     """
     store = log_store(spark, output_dir)
     load = store_logs(store, *admit_logs(spark, input_dir))
-    tick = f"""coalesce(tick, {typed_value("extra['tick']", "bigint")})"""
     return (
         store.all_rows([load])
         .groupBy("match_id", "table_name")
-        .agg(*named(row_count="count(*)", first_tick=f"min({tick})", last_tick=f"max({tick})"))
+        .agg(*named(row_count="count(*)", first_tick="min(tick)", last_tick="max(tick)"))
     )
 
 

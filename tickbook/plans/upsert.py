@@ -53,7 +53,9 @@ def match_upsert(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
         merged = run_concurrently(spark, merge, _ROW_COUNTS)
 
     before = [table.selectExpr("match_id", "true AS was_stored") for table in stored.values()]
-    action = "CASE WHEN count(is_accepted) = 0 THEN 'kept' WHEN count(was_stored) = 0 THEN 'inserted' ELSE 'replaced' END"
+    action = """CASE WHEN count(is_accepted) = 0 THEN 'kept'
+                     WHEN count(was_stored) = 0 THEN 'inserted'
+                     ELSE 'replaced' END"""
     return (
         union_all(accepted.selectExpr("match_id", "true AS is_accepted"), *before, *merged)
         .groupBy("match_id")

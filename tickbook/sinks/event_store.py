@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.formatting import PLAIN_NAME, safe_name
-from tickbook.functions.parsing import typed_fields
+from tickbook.functions.parsing import typed_fields, typed_value
 from tickbook.operators.joins import lookup, union_all
 from tickbook.schemas import EVENT_FIELDS, Fields, ddl
 from tickbook.session import collect_bounded, run_concurrently
@@ -39,7 +39,7 @@ _LAYOUT_OF_TABLE = ", ".join(f"'{name}', {_LAYOUTS.index(fields)}" for name, fie
 
 
 class EventStore:
-    """Every row carries the ``stamps``, ``table_name``, ``seq``, its declared fields, and all others as text in ``extra``.
+    """A row has the ``stamps``, ``table_name``, ``seq``, its declared fields, and all others as text in ``extra``.
 
     The first stamp names the row's source: a log or a folder.
     """
@@ -59,8 +59,10 @@ class EventStore:
         return self._read("tables", f"event={folder}/", fields, loads).where(F.col("table_name") == name)
 
     def all_rows(self, loads: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all tables, with the columns that they have in common."""
-        return self._read("tables", "event=*/", {**self._common, "tick": "bigint", "extra": "map<string,string>"}, loads)
+        """The rows of all tables, with the columns that they have in common and with their tick, declared or not."""
+        fields = {**self._common, "tick": "bigint", "extra": "map<string,string>"}
+        rows = self._read("tables", "event=*/", fields, loads)
+        return rows.withColumn("tick", F.coalesce("tick", F.expr(typed_value("extra['tick']", "bigint"))))
 
     def quarantine(self, loads: Sequence[str] | None = None) -> DataFrame:
         """The lines that were set aside, each with its ``reason``."""

@@ -59,7 +59,8 @@ class KeyedTable:
         unapplied = changes.join(stored.where(f"batch_id >= {batch_id}"), list(self.keys), "left_anti")
         values = [name for name in changes.columns if name not in (*self.keys, "bucket")]
         merged = {name: self.combine.get(name, f"max_by({name}, batch_id)") for name in values}
-        return stored.select(*changes.columns).unionByName(unapplied).groupBy(*self.keys, "bucket").agg(*named(**merged))
+        both = stored.select(*changes.columns).unionByName(unapplied)
+        return both.groupBy(*self.keys, "bucket").agg(*named(**merged))
 
     def _complete(self, rows: DataFrame) -> DataFrame:
         columns = (f"cast({self.derive.get(name, name)} AS {kind}) AS {name}" for name, kind in self.fields.items())

@@ -35,7 +35,8 @@ def log_admission(logs: DataFrame, fingerprints: DataFrame) -> DataFrame:
                      WHEN collides THEN 'collision'
                      WHEN age != oldest THEN 'duplicate'
                      ELSE 'accepted' END AS status"""
-    return lookup(files.where("has_log"), claims, ["match_id"]).selectExpr("file_name", "match_id", "match_date", status)
+    judged = lookup(files.where("has_log"), claims, ["match_id"])
+    return judged.selectExpr("file_name", "match_id", "match_date", status)
 
 
 def tag_match_id(lines: DataFrame, admission: DataFrame) -> DataFrame:

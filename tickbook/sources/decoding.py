@@ -1,0 +1,134 @@
+"""From binary recordings to log lines.
+
+Tasks only lift bare records out of the bytes. Joins then give each event its name and its fields' names, and
+turn the per-match user ids into players, so the pieces of one long recording need know nothing of each other.
+"""
+
+import io
+from collections.abc import Iterator
+from contextlib import suppress
+from functools import partial
+from typing import BinaryIO
+
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from tickbook.functions.expressions import named
+from tickbook.functions.rules import CT, T
+from tickbook.operators.joins import lookup, union_all
+from tickbook.schemas import HEADER, ROSTER
+from tickbook.sources.demo_format import BrokenRecording, frames, read_header, read_records
+from tickbook.sources.files import READ_BYTES, SPLIT_BYTES, visit_paths, visit_rows
+
+# The 64-bit steamid of account 0. The account of ``STEAM_x:y:z`` is ``2 * z + y``.
+FIRST_STEAMID = 76_561_197_960_265_728
+_RECORD_SCHEMA = "file_name string, seq bigint, tick bigint, id int, name string, values array<string>, kind string"
+# The fields that hold a user id, and the prefix of the columns that name that player.
+_ROLES = {"userid": "player", "attacker": "attacker"}
+
+
+def _open(file_system: fs.FileSystem, recording: dict) -> BinaryIO:
+    if "content" in recording:
+        return io.BytesIO(recording["content"])
+    return io.BufferedReader(file_system.open_input_file(recording["path"]), READ_BYTES)
+
+
+def _pieces(split_bytes: int, file_system: fs.FileSystem, recording: dict) -> Iterator[dict]:
+    """Cut a file between frames, without looking into them. The last piece runs into any fault, and reports it."""
+    start = 0
+    with _open(file_system, recording) as source, suppress(BrokenRecording):
+        read_header(source)
+        for offset, *_ in frames(source):
+            if offset - start >= split_bytes:
+                yield {**recording, "start": start, "end": offset}
+                start = offset
+    yield {**recording, "start": start}
+
+
+def _records(file_system: fs.FileSystem, piece: dict) -> Iterator[dict]:
+    origin = {"file_name": piece["file_name"]}
+    with _open(file_system, piece) as source:
+        try:
+            if source.seek(piece.get("start", 0)) == 0:
+                yield origin | read_header(source)
+            yield from (origin | record for record in read_records(source, piece.get("end")))
+        except BrokenRecording as problem:
+            yield origin | {"kind": "problem", "name": str(problem)}
+
+
+def raw_records(recordings: DataFrame, archive_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The bare records of an archive's recordings, each of one ``kind``. A fault is a record too, not an error.
+
+    Content that is already in a task is read there. A plain file can be of any size, and is read in pieces.
+    """
+    if "content" in recordings.columns:
+        return visit_rows(recordings, archive_dir, _records, _RECORD_SCHEMA)
+    schema = "file_name string, path string, start bigint, end bigint"
+    pieces = visit_paths(recordings, archive_dir, partial(_pieces, split_bytes), schema)
+    return visit_paths(pieces, archive_dir, _records, _RECORD_SCHEMA)
+
+
+def named_events(records: DataFrame) -> DataFrame:
+    """Events with ``event_name`` and ``fields``. The latter is null if no listed event type fits the values."""
+    event_types = (
+        records.where("kind = 'event_type' AND size(array_distinct(values)) = size(values)")
+        .groupBy("file_name", "id")
+        .agg(*named(event_name="min_by(name, seq)", keys="min_by(values, seq)"))
+    )
+    fields = "if(size(keys) = size(values), map_from_arrays(keys, values), NULL) AS fields"
+    events = lookup(records.where("kind = 'event'"), event_types, ["file_name", "id"])
+    return events.selectExpr("file_name", "seq", "tick", "event_name", fields)
+
+
+def _players(records: DataFrame, events: DataFrame) -> DataFrame:
+    """Who is behind each user id: those there from the start and those who connected, with their last side."""
+    account = (rf"try_cast(regexp_extract(fields.networkid, r'^STEAM_\d:(\d):(\d+)$', {at}) AS int)" for at in (1, 2))
+    of_user = events.selectExpr("*", "try_cast(fields.userid AS int) AS id")
+    sightings = union_all(
+        records.where("kind = 'player'").selectExpr("*", "try_cast(values[0] AS bigint) AS steamid"),
+        of_user.where("event_name = 'player_connect'").selectExpr(
+            "*", "fields.name", f"coalesce({FIRST_STEAMID} + {' + 2L * '.join(account)}, 0) AS steamid"
+        ),
+        of_user.where("event_name = 'player_team'").selectExpr(
+            "*", f"CASE fields.team WHEN '{T}' THEN 'T' WHEN '{CT}' THEN 'CT' END AS side"
+        ),
+    )
+    return (
+        sightings.groupBy("file_name", "id")
+        .agg(
+            *named(
+                joined="min(struct(seq, steamid, name)) FILTER (WHERE steamid IS NOT NULL)",
+                side="max_by(side, seq) FILTER (WHERE side IS NOT NULL)",
+            )
+        )
+        # A roster record stands just before the record that made the player known.
+        .selectExpr("file_name", "id", "joined.seq - 1 AS seq", "joined.steamid", "joined.name", "side")
+    )
+
+
+def log_lines(records: DataFrame, events: DataFrame) -> DataFrame:
+    """``file_name, seq, line`` for the header, the human players and the events of each recording.
+
+    The roster's ``starting_side`` is the side held last, as in the stored rosters: it tells who are teammates.
+    """
+    players = _players(records, events)
+    added = {"event_name": "event_name", "tick": "string(tick)"}
+    for field, role in _ROLES.items():
+        in_role = players.selectExpr("file_name", f"id AS {field}", f"struct(steamid, name) AS {role}_info")
+        keyed = events.selectExpr("*", f"try_cast(fields.{field} AS int) AS {field}")
+        events = lookup(keyed, in_role, ["file_name", field])
+        added[f"{role}_steamid"] = f"if({field} IS NULL, NULL, string(coalesce({role}_info.steamid, 0)))"
+        added[f"{role}_name"] = f"{role}_info.name"
+    own = f"map_filter(fields, (name, value) -> name NOT IN {(*added, *_ROLES)})"
+    every = f"map_concat(map_from_arrays(array{tuple(added)}, array({', '.join(added.values())})), {own})"
+
+    def lines(rows: DataFrame, record: str) -> DataFrame:
+        return rows.selectExpr("file_name", "seq", f"to_json({record}) AS line")
+
+    header = f"struct('{HEADER}' AS event_name, values[0] AS map_name, values[1] AS server_name)"
+    roster = f"struct('{ROSTER}' AS event_name, steamid, id AS user_id, name, side AS starting_side)"
+    return union_all(
+        lines(records.where("kind = 'header'"), header),
+        lines(players.where("steamid != 0"), roster),
+        lines(events, f"map_filter({every}, (name, value) -> value IS NOT NULL)"),
+    )

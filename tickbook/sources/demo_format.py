@@ -1,0 +1,153 @@
+"""The byte layout of a Source engine demo, as far as headers, players and game events need it.
+
+A demo is a fixed header and a run of frames. Packet frames hold protobuf messages, of which one lists the event
+types and another carries an event's bare values. Nothing here depends on earlier frames, so any run of frames can
+be read alone; giving the values their names is left to joins.
+"""
+
+import struct
+from collections import defaultdict
+from collections.abc import Iterator
+from io import BytesIO
+from itertools import count
+from typing import BinaryIO
+
+MAGIC = b"HL2DEMO\0"
+# Magic, two protocol numbers, server, client, map, game, and four playback figures.
+HEADER = "<8s8x260s260x260s260x16x"
+# Command, tick and player slot.
+FRAME = "<Bix"
+# Version, steamid, name and user id, at the start of an entry of the string table "userinfo".
+PLAYER_INFO = ">8xQ128si"
+
+SIGN_ON, PACKET, SYNC, CONSOLE, USER_INPUT, DATA_TABLES, STOP, CUSTOM, STRING_TABLES = range(1, 10)
+# For the frames that have a payload, the bytes that come before its length.
+PREAMBLE = {SIGN_ON: 160, PACKET: 160, CONSOLE: 0, USER_INPUT: 4, DATA_TABLES: 0, CUSTOM: 4, STRING_TABLES: 0}
+GAME_EVENT, GAME_EVENT_LIST = 25, 30
+MAX_PAYLOAD_BYTES = 64 * 1024**2
+
+
+class BrokenRecording(Exception):
+    """Why a recording cannot be decoded: ``unknown_format``, ``cut_off`` or ``corrupt``."""
+
+
+def _take(source: BinaryIO, size: int) -> bytes:
+    if size > MAX_PAYLOAD_BYTES:
+        raise BrokenRecording("corrupt")
+    if len(data := source.read(size)) < size:
+        raise BrokenRecording("cut_off")
+    return data
+
+
+def _text(raw: bytes) -> str:
+    return raw.partition(b"\0")[0].decode(errors="replace")
+
+
+def _varint(source: BinaryIO) -> int:
+    value = 0
+    for shift in range(0, 70, 7):
+        byte = _take(source, 1)[0]
+        value |= (byte & 0x7F) << shift
+        if byte < 0x80:
+            return value
+    raise BrokenRecording("corrupt")
+
+
+def _message(data: bytes) -> defaultdict[int, list]:
+    """The values of a protobuf message by field number."""
+    source, fields = BytesIO(data), defaultdict(list)
+    while source.tell() < len(data):
+        number, wire_type = divmod(_varint(source), 8)
+        if wire_type == 0:
+            fields[number].append(_varint(source))
+        else:
+            fields[number].append(_take(source, _varint(source) if wire_type == 2 else {1: 8, 5: 4}[wire_type]))
+    return fields
+
+
+def _event_value(key: bytes) -> str | None:
+    """An event's value as text. The field that holds it tells its type."""
+    match dict(_message(key)):
+        case {2: [text]}:
+            return _text(text)
+        case {3: [real]}:
+            return repr(struct.unpack("<f", real)[0])
+        case {4: [signed]} | {5: [signed]} | {6: [signed]}:
+            return str((signed + 2**31) % 2**32 - 2**31)
+        case {7: [flag]}:
+            return "true" if flag else "false"
+        case {8: [unsigned]}:
+            return str(unsigned)
+    return None
+
+
+def _packet_records(payload: bytes) -> Iterator[dict]:
+    source = BytesIO(payload)
+    while source.tell() < len(payload):
+        kind, body = _varint(source), _take(source, _varint(source))
+        if kind == GAME_EVENT:
+            event = _message(body)
+            yield {"kind": "event", "id": sum(event[2]) % 2**31, "values": [_event_value(key) for key in event[3]]}
+        elif kind == GAME_EVENT_LIST:
+            for entry in map(_message, _message(body)[1]):
+                keys = [_text(_message(key)[2][0]) for key in entry[3]]
+                yield {"kind": "event_type", "id": sum(entry[1]) % 2**31, "name": _text(entry[2][0]), "values": keys}
+
+
+def _player_records(payload: bytes) -> Iterator[dict]:
+    """The players in a snapshot of the string tables, whose one-bit flags push everything off the byte grid."""
+    position = 0
+
+    def bits(width: int) -> int:
+        nonlocal position
+        start, position = position, position + width
+        if position > 8 * len(payload):
+            raise BrokenRecording("corrupt")
+        return int.from_bytes(payload[start // 8 : position // 8 + 1], "little") >> (start % 8) & ((1 << width) - 1)
+
+    def entries() -> Iterator[bytes]:
+        for _ in range(bits(16)):
+            while bits(8):
+                pass
+            size = bits(16) if bits(1) else 0
+            yield bits(8 * size).to_bytes(size, "little")
+
+    for _ in range(bits(8)):
+        table, contents = bytes(iter(lambda: bits(8), 0)), list(entries())
+        contents += entries() if bits(1) else []
+        if table == b"userinfo":
+            for steamid, name, user_id in (struct.unpack_from(PLAYER_INFO, info) for info in contents if info):
+                yield {"kind": "player", "id": user_id, "name": _text(name), "values": [str(steamid)]}
+            return
+
+
+def read_header(source: BinaryIO) -> dict:
+    """The record for the header at the start of a file."""
+    if source.read(len(MAGIC)) != MAGIC:
+        raise BrokenRecording("unknown_format")
+    _, server_name, map_name = struct.unpack(HEADER, MAGIC + _take(source, struct.calcsize(HEADER) - len(MAGIC)))
+    return {"kind": "header", "seq": 0, "values": [_text(map_name), _text(server_name)]}
+
+
+def frames(source: BinaryIO, end: int | None = None) -> Iterator[tuple[int, int, int, bytes]]:
+    """Offset, command, tick and payload of each frame from here to the offset ``end``, or else to the final one."""
+    while (offset := source.tell()) != end:
+        command, tick = struct.unpack(FRAME, _take(source, struct.calcsize(FRAME)))
+        if command == STOP:
+            return
+        if command in PREAMBLE:
+            size = int.from_bytes(_take(source, PREAMBLE[command] + 4)[-4:], "little")
+            yield offset, command, tick, _take(source, size)
+        elif command != SYNC:
+            raise BrokenRecording("corrupt")
+
+
+def read_records(source: BinaryIO, end: int | None = None) -> Iterator[dict]:
+    """The events, event types and players in a run of frames, with even ``seq`` numbers in the file's order."""
+    readers = {SIGN_ON: _packet_records, PACKET: _packet_records, STRING_TABLES: _player_records}
+    for offset, command, tick, payload in frames(source, end):
+        try:
+            records = list(readers[command](payload)) if command in readers else []
+        except (BrokenRecording, LookupError, TypeError, AttributeError, struct.error) as error:
+            raise BrokenRecording("corrupt") from error
+        yield from ({**record, "seq": seq, "tick": tick} for seq, record in zip(count(2 * offset, 2), records))

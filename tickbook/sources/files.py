@@ -6,7 +6,7 @@ in its file a line stands. An archive has such files, and the order of a log's l
 
 import io
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,6 +22,8 @@ READ_BYTES = 1024**2
 _BATCH_ROWS = 10_000
 _LINE_SCHEMA = "steps array<string>, seq bigint, line string"
 
+Visitor = Callable[[fs.FileSystem, dict], Iterable[dict]]
+
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """The file system behind a qualified location, and the path within it. Works inside tasks."""
@@ -31,23 +33,24 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-def visit_paths(
-    rows: DataFrame, location: str, visit: Callable[[fs.FileSystem, dict], Iterable[dict]], schema: str
-) -> DataFrame:
-    """Spread rows over the cluster, and gather what ``visit(file_system, row)`` yields for each of them."""
-    spark = rows.sparkSession
-    root = qualified(spark, location)
+def visit_rows(rows: DataFrame, location: str, visit: Visitor, schema: str) -> DataFrame:
+    """Gather what ``visit(file_system, row)`` yields for each row, in the task that holds the row."""
+    root = qualified(rows.sparkSession, location)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, _ = open_location(root)
         results = (result for batch in batches for row in batch.to_pylist() for result in visit(file_system, row))
-        while chunk := list(islice(results, _BATCH_ROWS)):
+        for chunk in batched(results, _BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    # The rows are tiny but stand for much work, so Spark must not merge their partitions by size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks).mapInArrow(visit_partition, schema)
+    return rows.mapInArrow(visit_partition, schema)
+
+
+def visit_paths(rows: DataFrame, location: str, visit: Visitor, schema: str) -> DataFrame:
+    """:func:`visit_rows` for rows that name files. They are tiny but stand for much work, so they are spread out."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return visit_rows(rows.repartition(tasks), location, visit, schema)
 
 
 def _entries(file_system: fs.FileSystem, folder: dict) -> Iterator[dict]:
@@ -96,7 +99,8 @@ def _first_line(file_system: fs.FileSystem, file: dict) -> Iterator[dict]:
 
 def read_first_lines(files: DataFrame, location: str) -> DataFrame:
     """The first line of each listed file that is not empty, as :func:`read_lines` would give it."""
-    return visit_paths(files.where("is_file").select("steps", "path", "size_bytes"), location, _first_line, _LINE_SCHEMA)
+    paths = files.where("is_file").select("steps", "path", "size_bytes")
+    return visit_paths(paths, location, _first_line, _LINE_SCHEMA)
 
 
 def read_lines(files: DataFrame, location: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:

@@ -19,6 +19,7 @@ from tickbook.sources.tables import has_table, read_table
 from tickbook.storage import stage
 
 LOG_SUFFIX = ".jsonl"
+RECORDING_NAME = f"left(file_name, length(file_name) - {len(LOG_SUFFIX)})"
 TICK = typed_value("fields['tick']", "bigint")
 
 

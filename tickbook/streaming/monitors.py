@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.functions.expressions import named, totals
 from tickbook.operators.joins import lookup, union_all
 from tickbook.sinks.keyed_table import KeyedTable, summed
-from tickbook.sources.logs import LOG_SUFFIX, parse_lines
+from tickbook.sources.logs import LOG_SUFFIX, RECORDING_NAME, parse_lines
 from tickbook.sources.recordings import IS_RECORDING, read_archive
 from tickbook.sources.tables import stream_table
 from tickbook.storage import new_folder, scratch_folder, stage
@@ -131,7 +131,7 @@ def stream_decode_backlog(spark: SparkSession, data_dir: str, output_dir: str) -
     lines = (
         stream_table(spark, data_dir, "event_log")
         .where(f"endswith(file_name, '{LOG_SUFFIX}')")
-        .selectExpr(f"left(file_name, length(file_name) - {len(LOG_SUFFIX)}) AS file_name", "seq", "landed_at")
+        .selectExpr(f"{RECORDING_NAME} AS file_name", "seq", "landed_at")
     )
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
