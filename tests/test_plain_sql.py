@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of that statement."""
 
+import re
+
 import pytest
 
 from tests.support import assert_matches_sql, sample_dir
@@ -7,6 +9,8 @@ from tickbook import catalog, plain_sql
 
 QUERIES = catalog.queries()
 STATED = sorted(QUERIES.keys() & plain_sql.names())
+# Products of two tables, row-at-a-time Python, and a shuffle into one task.
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|SinglePartition"
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -15,6 +19,9 @@ def test_on_odd_tables(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, name):
+def test_on_sample_tables(spark, name, capsys):
     data_dir = sample_dir("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    result = QUERIES[name](spark, data_dir)
+    result.explain()
+    assert not re.findall(UNSCALABLE, capsys.readouterr().out)
+    assert_matches_sql(result, name, data_dir)

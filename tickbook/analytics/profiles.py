@@ -6,13 +6,14 @@ from tickbook.functions.expressions import named
 from tickbook.functions.parsing import reads_as_zero
 from tickbook.operators.joins import lookup
 from tickbook.schemas import HEADER, ROSTER
+from tickbook.session import use_all_cores
 from tickbook.sources.csv_folders import read_csv_folders
-from tickbook.sources.logs import TICK, distinct_lines, parse_lines, read_log_lines, select_events
+from tickbook.sources.logs import LINE_COLUMNS, TICK, parse_lines, read_log_lines, select_events
 
 
 def event_log_scan(lines: DataFrame) -> DataFrame:
-    """Every line in its place: whether it is an event and, if so, its name, tick and number of filled fields."""
-    return parse_lines(distinct_lines(lines)).selectExpr(
+    """Every line, once and in its place: whether it is an event, and its name, tick and number of filled fields."""
+    scanned = parse_lines(use_all_cores(lines.select(*LINE_COLUMNS))).selectExpr(
         "file_name",
         "seq",
         "event_name IS NOT NULL AS is_valid",
@@ -20,6 +21,7 @@ def event_log_scan(lines: DataFrame) -> DataFrame:
         f"if(event_name IS NULL, NULL, {TICK}) AS tick",
         "if(event_name IS NULL, NULL, size(array_compact(map_values(fields))) - 1) AS field_count",
     )
+    return scanned.distinct()
 
 
 def event_types(lines: DataFrame) -> DataFrame:

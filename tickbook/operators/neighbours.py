@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
 from tickbook.operators.joins import lookup
@@ -32,6 +33,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, _CHUNK_ROWS) for batch in batches for start in range(0, batch.num_rows, _CHUNK_ROWS))
 
 
+def _sample_centres(vectors: DataFrame) -> np.ndarray:
+    """At most ``MAX_CELLS`` of the vectors, none of them equal to another up to rounding."""
+    cells = min(math.ceil(math.sqrt(vectors.count()) / 4), MAX_CELLS)
+    sample = np.array([row.vector for row in vectors.orderBy(F.xxhash64("id")).take(cells)])
+    return sample[np.unique(sample.round(6), axis=0, return_index=True)[1]]
+
+
 def _cells_in_reach(vectors: DataFrame, centres: Broadcast) -> DataFrame:
     """One row for each vector's own cell, and one for every other cell whose border is nearer than its ``radius``."""
 
@@ -72,9 +80,7 @@ def nearest_neighbours(
     Each similarity is exact, and at most ``tolerance`` below the best that is possible at its place.
     """
     vectors = checkpoint(vectors)
-    cells = min(math.ceil(math.sqrt(vectors.count()) / 4), MAX_CELLS)
-    sample = vectors.orderBy(*named(shuffled="xxhash64(id)")).limit(cells).collect()
-    centres = vectors.sparkSession.sparkContext.broadcast(np.unique([row.vector for row in sample], axis=0))
+    centres = vectors.sparkSession.sparkContext.broadcast(_sample_centres(vectors))
 
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(*named(**{name: f"int(ceil(count(*) / {shard_vectors}))"}))

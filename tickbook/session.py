@@ -1,5 +1,6 @@
 """Session set-up, and helpers for jobs that take several Spark actions."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,12 +19,20 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine tasks are small, and should neither be many nor each clear 64 MB of memory before their first row.
+LOCAL_DEFAULTS = {"spark.sql.shuffle.partitions": str(os.cpu_count()), "spark.buffer.pageSize": "2m"}
 CONCURRENT_JOBS = 8
 
 
+def is_local(master: str) -> bool:
+    """Whether a Spark master runs all tasks in one process."""
+    return master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("tickbook").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and is_local(master) else {})
+    builder = SparkSession.builder.appName("tickbook").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -46,8 +55,11 @@ def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterato
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache for the length of a ``with`` block. Lost parts are computed again."""
+    # Without this, a small cached table would keep every shuffle partition, and pay a task for each at every use.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -7,6 +7,7 @@ in its file a line stands. An archive has such files, and the order of a log's l
 import io
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickbook.functions.expressions import named
 from tickbook.storage import qualified
 
 SPLIT_BYTES = 32 * 1024**2
@@ -30,7 +32,7 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = location.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
 def visit_rows(rows: DataFrame, location: str, visit: Visitor, schema: str) -> DataFrame:
@@ -73,9 +75,8 @@ def list_inside(folders: DataFrame, location: str) -> DataFrame:
 def list_folder(spark: SparkSession, location: str) -> DataFrame:
     """The files and folders directly in a folder. ``steps`` holds the steps from there to the entry."""
     _, path = open_location(qualified(spark, location))
-    top = spark.range(1).select(F.lit(path).alias("path")).selectExpr(
-        "path", "cast(array() AS array<string>) AS steps", "false AS is_file"
-    )
+    root_entry = named(steps="cast(array() AS array<string>)", is_file="false")
+    top = spark.range(0, 1, 1, 1).select(F.lit(path).alias("path"), *root_entry)
     return list_inside(top, location)
 
 

@@ -14,11 +14,13 @@ from tickbook.functions.parsing import json_objects, typed_fields, typed_value
 from tickbook.operators.columns import drop_null_columns, drop_zero_columns
 from tickbook.operators.joins import lookup
 from tickbook.schemas import EVENT_FIELDS, HEADER, ROSTER, Fields, ddl
+from tickbook.session import use_all_cores
 from tickbook.sources.files import list_folder, read_lines
 from tickbook.sources.tables import has_table, read_table
 from tickbook.storage import stage
 
 LOG_SUFFIX = ".jsonl"
+LINE_COLUMNS = ("file_name", "seq", "line")
 RECORDING_NAME = f"left(file_name, length(file_name) - {len(LOG_SUFFIX)})"
 TICK = typed_value("fields['tick']", "bigint")
 
@@ -36,11 +38,6 @@ def read_log_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_log_folder(spark, input_dir)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Count a line once however often it was delivered. The shuffle also spreads a long log over all tasks."""
-    return lines.select("file_name", "seq", "line").distinct()
-
-
 def parse_lines(lines: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
     """Add ``fields``, null unless the line is one JSON object, and ``event_name``, null unless that names an event.
 
@@ -70,7 +67,8 @@ def select_events(
 ) -> DataFrame:
     """The events whose name equals one of the patterns or, with ``match="contains"``, contains one.
 
-    No pattern, or an empty one, selects every event. ``only`` is passed on to :func:`parse_lines`.
+    No pattern, or an empty one, selects every event. A line that was delivered twice counts once. ``only`` is
+    passed on to :func:`parse_lines`.
     """
     if match not in ("exact", "contains"):
         raise ValueError(f"match must be 'exact' or 'contains', not {match!r}")
@@ -79,7 +77,10 @@ def select_events(
     if patterns and all(patterns):
         lines = lines_mentioning(lines, patterns)
         wanted = name.isin(*patterns) if match == "exact" else _any_of([name.contains(text) for text in patterns])
-    return parse_lines(distinct_lines(lines), only).where(wanted).drop("line")
+    if only is None:
+        return parse_lines(lines.select(*LINE_COLUMNS).distinct()).where(wanted).drop("line")
+    # A few fields weigh far less than their line, so here repeats are dropped after parsing.
+    return parse_lines(use_all_cores(lines.select(*LINE_COLUMNS)), only).where(wanted).drop("line").distinct()
 
 
 def select_events_containing(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
