@@ -9,11 +9,7 @@ from tickbook.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

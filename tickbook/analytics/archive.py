@@ -22,7 +22,7 @@ def partial_downloads(recordings: DataFrame, listing: DataFrame) -> DataFrame:
     offers = (
         listing.where(f"{IS_RECORDING} AND size_bytes IS NOT NULL")
         .groupBy("file_name")
-        .agg(*named(offer="min(struct(~unix_micros(listed_at), ~size_bytes, server_name, size_bytes))"))
+        .agg(*named(offer="min(struct(-unix_micros(listed_at), -size_bytes, server_name, size_bytes))"))
     )
     return (
         recordings.selectExpr("file_name", "bigint(length(content)) AS held_bytes")

@@ -20,7 +20,11 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # On one machine tasks are small, and should neither be many nor each clear 64 MB of memory before their first row.
-LOCAL_DEFAULTS = {"spark.sql.shuffle.partitions": str(os.cpu_count()), "spark.buffer.pageSize": "2m"}
+LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "4g",
+}
 CONCURRENT_JOBS = 8
 
 

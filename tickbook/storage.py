@@ -63,9 +63,8 @@ def flag_is_raised(spark: SparkSession, location: str) -> bool:
 
 def read_parquet(spark: SparkSession, pattern: str, schema: str, **options: str) -> DataFrame:
     """Read what a job has written so far, which may be nothing."""
-    if not exists(spark, pattern):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).options(**options).parquet(pattern)
+    found = list(matching(spark, pattern))
+    return spark.read.schema(schema).options(**options).parquet(*found) if found else no_rows(spark, schema)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

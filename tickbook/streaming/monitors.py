@@ -11,8 +11,8 @@ from tickbook.sinks.keyed_table import KeyedTable, summed
 from tickbook.sources.logs import LOG_SUFFIX, RECORDING_NAME, parse_lines
 from tickbook.sources.recordings import IS_RECORDING, read_archive
 from tickbook.sources.tables import stream_table
-from tickbook.storage import new_folder, scratch_folder, stage
-from tickbook.streaming.runner import add_to_ledger, catch_up, keep_current
+from tickbook.storage import new_folder
+from tickbook.streaming.runner import add_to_ledger, catch_up, handed_over, mirror
 
 # Time is reckoned in microseconds, so that the session's time zone plays no part.
 HOUR = 3_600_000_000
@@ -62,7 +62,7 @@ def stream_fetch_queue(spark: SparkSession, data_dir: str, output_dir: str) -> D
         .selectExpr("server_name", "file_name", "listed_at", "explode(array(size_bytes, NULL)) AS size_bytes")
         .dropDuplicates()
     )
-    first_at_full_size = "max(struct(size_bytes, ~unix_micros(listed_at), listed_at)).listed_at"
+    first_at_full_size = "max(struct(size_bytes, -unix_micros(listed_at), listed_at)).listed_at"
     last_at_full_size = "max(struct(size_bytes, listed_at)).listed_at"
     queue = sightings.groupBy("server_name", "file_name").agg(
         *named(
@@ -72,7 +72,7 @@ def stream_fetch_queue(spark: SparkSession, data_dir: str, output_dir: str) -> D
             settled=f"max(size_bytes) IS NOT NULL AND {first_at_full_size} < {last_at_full_size}",
         )
     )
-    return keep_current(queue, FETCH_QUEUE, output_dir)
+    return mirror(queue, FETCH_QUEUE, output_dir)
 
 
 def stream_ingest_volume(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_ingest_volume(spark: SparkSession, data_dir: str, output_dir: str) ->
             .groupBy(*named(hour_start=hour_start), "file_name")
             .agg(*named(lines="count(*)", invalid_lines="count_if(event_name IS NULL)"))
         )
-        ledger = add_to_ledger(per_log, batch_id, output_dir, "log_hours")
+        ledger = add_to_ledger(spark, per_log, batch_id, output_dir, "log_hours")
         touched = ledger.where(f"batch_id = {batch_id}").select("hour_start").distinct()
         hours = (
             lookup(ledger, touched, ["hour_start"], "left_semi")
@@ -108,7 +108,7 @@ def _match_arrivals(arrivals: DataFrame, batch_id: int, output_dir: str) -> None
     held = DECODE_BACKLOG.read(spark, output_dir).select(*recordings.columns).union(recordings).distinct()
 
     early = lookup(lines, held, ["file_name"], "left_anti")
-    waiting = add_to_ledger(early, batch_id, output_dir, "early_lines")
+    waiting = add_to_ledger(spark, early, batch_id, output_dir, "early_lines")
     timely = union_all(lookup(lines, held, ["file_name"]), lookup(waiting, recordings, ["file_name"])).where(
         f"unix_micros(landed_at) - unix_micros(modified_at) BETWEEN {-HOUR} AND {24 * HOUR}"
     )
@@ -135,9 +135,9 @@ def stream_decode_backlog(spark: SparkSession, data_dir: str, output_dir: str) -
     )
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.groupBy("file_name", "modified_at", "landed_at").agg(*named(lines="count(*)"))
-        with scratch_folder(spark, "arrivals") as scratch:
-            _match_arrivals(stage(arrivals, scratch), batch_id, output_dir)
+        counted = batch.groupBy("file_name", "modified_at", "landed_at").agg(*named(lines="count(*)"))
+        with handed_over(spark, counted) as arrivals:
+            _match_arrivals(arrivals, batch_id, output_dir)
 
     both = union_all(recordings, lines).where(IS_RECORDING).dropDuplicates(["file_name", "seq"])
     catch_up(both, take_in, output_dir, DECODE_BACKLOG.name)

@@ -4,12 +4,14 @@ Every job here takes in what has arrived and then exits, to be started again by
 in ``<output_dir>/_checkpoints``. Rows count however late they come, so there are no watermarks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.session import temporary_settings
 from tickbook.sinks.keyed_table import KeyedTable
+from tickbook.storage import scratch_folder
 
 # State without a watermark only grows, so it is kept on disk and only its changes are uploaded.
 _STATE_ON_DISK = {
@@ -36,30 +38,46 @@ def catch_up(
     query.awaitTermination()
 
 
-def add_to_ledger(rows: DataFrame, batch_id: int, output_dir: str, name: str) -> DataFrame:
+@contextmanager
+def handed_over(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """The output of a stateful micro-batch as an ordinary table of ``spark``, for the length of a ``with`` block.
+
+    The batch itself would run its state operators again at every use, and its session cannot split skewed joins.
+    """
+    with scratch_folder(spark, "batch") as scratch:
+        rows.write.parquet(scratch)
+        yield spark.read.schema(rows.schema).parquet(scratch)
+
+
+def add_to_ledger(spark: SparkSession, rows: DataFrame, batch_id: int, output_dir: str, name: str) -> DataFrame:
     """Keep a micro-batch's rows for later ones, and return all that were kept, each with its ``batch_id``.
 
     Each batch has a folder of its own, so a replay replaces its rows and earlier ones are never rewritten.
     """
     location = f"{output_dir}/_ledgers/{name}"
     rows.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
-    return rows.sparkSession.read.schema(f"{rows.schema.toDDL()}, batch_id bigint").parquet(location)
+    return spark.read.schema(f"{rows.schema.toDDL()}, batch_id bigint").parquet(location)
 
 
-def keep_current(
-    stream: DataFrame,
-    table: KeyedTable,
-    output_dir: str,
-    summarize: Callable[[DataFrame], DataFrame] | None = None,
+def accumulate(
+    stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: KeyedTable, output_dir: str
 ) -> DataFrame:
-    """Bring a table up to date with a stream, and return it.
-
-    With ``summarize``, each micro-batch is reduced to one row per key and combined with the stored rows, so that
-    the table is all the state there is. Without it the stream is an aggregate, whose changed rows are upserted.
-    """
+    """Reduce each micro-batch to one row per key and combine it with the table, which is all the state there is."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(summarize(batch) if summarize else batch, batch_id, output_dir)
+        table.merge(summarize(batch), batch_id, output_dir)
 
-    catch_up(stream, merge, output_dir, table.name, "append" if summarize else "update")
+    catch_up(stream, merge, output_dir, table.name)
     return table.read(stream.sparkSession, output_dir)
+
+
+def mirror(aggregate: DataFrame, table: KeyedTable, output_dir: str) -> DataFrame:
+    """Upsert the changed rows of a streaming aggregate into the table, and return the table."""
+    spark = aggregate.sparkSession
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with handed_over(spark, batch) as changes:
+            table.merge(changes, batch_id, output_dir)
+
+    catch_up(aggregate, merge, output_dir, table.name, "update")
+    return table.read(spark, output_dir)

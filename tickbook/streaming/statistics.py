@@ -12,7 +12,7 @@ from tickbook.operators.rounds import first_rounds
 from tickbook.sinks.keyed_table import KeyedTable, summed
 from tickbook.sources.tables import read_table, stream_table
 from tickbook.storage import new_folder
-from tickbook.streaming.runner import keep_current
+from tickbook.streaming.runner import accumulate, mirror
 
 _KILL_COUNTS = ("kills", "kill_teammates", "headshot_kills", "death")
 SCOREBOARD = KeyedTable(
@@ -87,7 +87,7 @@ def stream_scoreboard(spark: SparkSession, data_dir: str, output_dir: str) -> Da
             "match_id", "steamid", "kills", "team_kills AS kill_teammates", "headshot_kills", "deaths AS death"
         )
 
-    return keep_current(stream_table(spark, data_dir, "player_death"), SCOREBOARD, output_dir, summarize)
+    return accumulate(stream_table(spark, data_dir, "player_death"), summarize, SCOREBOARD, output_dir)
 
 
 def stream_career_damage(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def stream_career_damage(spark: SparkSession, data_dir: str, output_dir: str) ->
             )
         )
 
-    return keep_current(stream_table(spark, data_dir, "player_hurt"), CAREER_DAMAGE, output_dir, summarize)
+    return accumulate(stream_table(spark, data_dir, "player_hurt"), summarize, CAREER_DAMAGE, output_dir)
 
 
 def stream_match_score(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def stream_match_score(spark: SparkSession, data_dir: str, output_dir: str) -> D
         )
         return counts.join(earliest, "match_id")
 
-    scores = keep_current(stream_table(spark, data_dir, "round_end"), MATCH_SCORES, output_dir, summarize)
+    scores = accumulate(stream_table(spark, data_dir, "round_end"), summarize, MATCH_SCORES, output_dir)
     return scores.select("match_id", "rounds", "last_tick", *_HALF_SCORES)
 
 
@@ -157,7 +157,7 @@ def stream_player_directory(spark: SparkSession, data_dir: str, output_dir: str)
             last_date="max(match_date)",
         )
     )
-    return keep_current(directory, PLAYER_DIRECTORY, output_dir)
+    return mirror(directory, PLAYER_DIRECTORY, output_dir)
 
 
 def stream_scoreboard_query(spark: SparkSession, data_dir: str) -> DataFrame:
