@@ -139,6 +139,7 @@ def test_pruning_keeps_mixed_and_empty_text_columns(spark):
     frame = spark.createDataFrame([(None, 0.0, False, 0, ""), (None, 0.0, False, None, "")], schema)
     assert columns.drop_zero_columns(frame).columns == ["missing", "mixed", "empty.text"]
     assert columns.drop_null_columns(frame).columns == ["zero", "off", "mixed", "empty.text"]
+    assert columns.drop_null_columns(frame.limit(0)).columns == frame.columns
 
 
 def test_metadata_is_collected_whole_or_not_at_all(spark):

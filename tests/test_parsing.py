@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_rows, event, table
+from tests.support import assert_rows, event, land, logged, table
+from tickbook.analytics import steps
 from tickbook.functions.dates import date_text, match_date
 from tickbook.functions.parsing import csv_cells, typed_value
 from tickbook.sources.csv_folders import csv_table, unpack_csv_files
@@ -93,6 +94,15 @@ def test_a_pruned_table_keeps_fields_that_mix_zero_and_missing(spark):
     assert_rows(pruned, [("log", 0, 4, 0, ""), ("log", 1, 4, None, "")])
 
 
+def test_each_kind_of_pruning_alone(spark, tmp_path):
+    lines = [event("player_connect", tick=tick, player_steamid=0, address="") for tick in (0, "n/a")]
+    data_dir = land(tmp_path, **logged("a.dem", b"", [*lines, "{"]))
+    filled = steps.drop_null_columns_query(spark, data_dir).drop("file_name")
+    assert_rows(filled, [(0, 0, 0, ""), (1, None, 0, "")])
+    non_zero = steps.drop_zero_columns_query(spark, data_dir)
+    assert non_zero.columns == ["file_name", "seq", "tick", "player_name", "index", "address", "name", "networkid"]
+
+
 def test_csv_cells_bind_by_name_and_pruned_columns_return(spark):
     files = [
         ("a", "bomb_begindefuse.csv", "tick,haskit,match_id\r\n5.0,True,00000012\r\n,,\r\n6,cut off"),

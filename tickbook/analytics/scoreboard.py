@@ -118,7 +118,8 @@ def roster_kills_deaths(roster: DataFrame, tallies: DataFrame) -> DataFrame:
 
 def roster_assists(roster: DataFrame, assists: DataFrame) -> DataFrame:
     """Add ``assist`` to the roster by ``user_id``; null for a player who never assisted."""
-    return lookup(roster, assists.withColumnRenamed("assister", "user_id"), ["match_id", "user_id"])
+    by_user = assists.withColumnRenamed("assister", "user_id")
+    return lookup(roster, by_user, ["match_id", "user_id"]).select(*roster.columns, "assist")
 
 
 def scored_roster(deaths: DataFrame, roster: DataFrame, markers: DataFrame) -> DataFrame:

@@ -199,13 +199,3 @@ def first_half_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def second_half_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`second_half_score` of a data folder."""
     return second_half_score(read_table(spark, data_dir, "round_end"))
-
-
-def match_map_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`match_map` of a data folder."""
-    return match_map(read_table(spark, data_dir, "parse_header"))
-
-
-def match_start_tick_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`match_start_tick` of a data folder."""
-    return match_start_tick(read_table(spark, data_dir, "round_markers"))

@@ -60,8 +60,3 @@ def teammate_synergy_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_circles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`player_circles` of a data folder."""
     return player_circles(read_table(spark, data_dir, "parse_players"))
-
-
-def player_sides_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`player_sides` of a data folder."""
-    return player_sides(read_table(spark, data_dir, "parse_players"))

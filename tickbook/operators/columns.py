@@ -17,11 +17,11 @@ def quoted(name: str) -> str:
 
 
 def _drop_unless(table: DataFrame, informative: dict[str, Column]) -> DataFrame:
-    """Drop each listed column whose condition holds in no row. One aggregate job decides for all of them."""
+    """Drop each listed column whose condition holds in no row. A table without rows tells nothing and keeps all."""
     if not informative:
         return table
     found = table.agg(*(F.bool_or(condition) for condition in informative.values())).first()
-    dropped = {name for name, kept in zip(informative, found) if not kept}
+    dropped = {name for name, kept in zip(informative, found) if kept is False}
     return table.select(*(quoted(name) for name in table.columns if name not in dropped))
 
 

@@ -29,7 +29,7 @@ def listed_players(roster: DataFrame) -> DataFrame:
 
 def _attach_side(events: DataFrame, roster: DataFrame, role: str) -> DataFrame:
     sides = player_sides(roster).toDF("match_id", f"{role}_steamid", f"{role}_side")
-    return lookup(events, sides, ["match_id", f"{role}_steamid"])
+    return lookup(events, sides, ["match_id", f"{role}_steamid"]).select(*events.columns, f"{role}_side")
 
 
 def attach_attacker_side(events: DataFrame, roster: DataFrame) -> DataFrame:

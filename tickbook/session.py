@@ -75,10 +75,14 @@ def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> lis
         return [future.result() for future in running]
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores. A large one is not shuffled.
+
+    A stream cannot tell its partitions, and is judged by a batch ``scan`` of the same files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if partitions < cores else rows
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,21 +1,28 @@
 """Monitors of the way in: what is ready to fetch, what the decoder puts out, and what it has left undone.
 
-Sources deliver rows twice, so these streams remember the keys of the rows that they have seen.
+Sources deliver rows twice, so these streams remember what they have seen. A log line takes one bit of state: 64
+neighbouring lines share a word, and setting a bit twice changes nothing. Words are combined before the shuffle, so
+the lines themselves need not travel.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.functions.expressions import named, totals
 from tickbook.operators.joins import lookup, union_all
-from tickbook.sinks.keyed_table import KeyedTable, summed
+from tickbook.session import use_all_cores
+from tickbook.sinks.keyed_table import KeyedTable
 from tickbook.sources.logs import LOG_SUFFIX, RECORDING_NAME, parse_lines
 from tickbook.sources.recordings import IS_RECORDING, read_archive
-from tickbook.sources.tables import stream_table
+from tickbook.sources.tables import read_table, stream_table
 from tickbook.storage import new_folder
-from tickbook.streaming.runner import add_to_ledger, catch_up, handed_over, mirror
+from tickbook.streaming.runner import mirror, roll_up
 
 # Time is reckoned in microseconds, so that the session's time zone plays no part.
 HOUR = 3_600_000_000
+# How long before and after its recording was stored a line may land and still be in time.
+EARLIEST, LATEST = HOUR, 24 * HOUR
+
+_WORD = "shiftright(seq, 6)"
 
 FETCH_QUEUE = KeyedTable(
     "fetch_queue",
@@ -44,11 +51,14 @@ DECODE_BACKLOG = KeyedTable(
         "overdue": "boolean",
     },
     keys=["file_name"],
-    combine={**summed("timely_lines"), "first_line_at": "min(first_line_at)"},
     derive={"overdue": "timely_lines = 0"},
 )
 
 
+def _distinct_lines(condition: str = "true") -> str:
+    return f"bit_count(bit_or(if({condition}, shiftleft(1L, int(seq & 63)), 0)))"
+
+
 def stream_fetch_queue(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Keep the table ``fetch_queue``: the recordings that each server offers and the archive lacks.
 
@@ -75,49 +85,52 @@ def stream_fetch_queue(spark: SparkSession, data_dir: str, output_dir: str) -> D
     return mirror(queue, FETCH_QUEUE, output_dir)
 
 
+def _recount_hours(ledger: DataFrame, changed: DataFrame) -> DataFrame:
+    since = changed.selectExpr("coalesce(min(unix_micros(hour_start)), 0)").first()[0]
+    recent = ledger.where(f"hour_start >= timestamp_micros({since})")
+    return (
+        lookup(recent, changed.select("hour_start").distinct(), ["hour_start"], "left_semi")
+        .groupBy("hour_start", "file_name", "word")
+        .agg(*named(lines="max(lines)", invalid_lines="max(invalid_lines)"))
+        .groupBy("hour_start")
+        .agg(*totals("lines", "invalid_lines"), *named(logs="count(DISTINCT file_name)"))
+    )
+
+
 def stream_ingest_volume(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Keep the table ``ingest_volume``: lines, broken lines and active logs by the UTC hour in which they landed."""
     hour_start = f"timestamp_micros(unix_micros(landed_at) - pmod(unix_micros(landed_at), {HOUR}))"
+    lines = use_all_cores(stream_table(spark, data_dir, "event_log"), read_table(spark, data_dir, "event_log"))
+    words = (
+        parse_lines(lines, only=[])
+        .groupBy(*named(hour_start=hour_start, word=_WORD), "file_name")
+        .agg(*named(lines=_distinct_lines(), invalid_lines=_distinct_lines("event_name IS NULL")))
+    )
+    return roll_up(words, _recount_hours, INGEST_VOLUME, output_dir)
 
-    def take_in(lines: DataFrame, batch_id: int) -> None:
-        per_log = (
-            parse_lines(lines, only=[])
-            .groupBy(*named(hour_start=hour_start), "file_name")
-            .agg(*named(lines="count(*)", invalid_lines="count_if(event_name IS NULL)"))
-        )
-        ledger = add_to_ledger(spark, per_log, batch_id, output_dir, "log_hours")
-        touched = ledger.where(f"batch_id = {batch_id}").select("hour_start").distinct()
-        hours = (
-            lookup(ledger, touched, ["hour_start"], "left_semi")
-            .groupBy("hour_start")
-            .agg(*totals("lines", "invalid_lines"), *named(logs="count(DISTINCT file_name)"))
-        )
-        INGEST_VOLUME.merge(hours, batch_id, output_dir)
-
-    new_lines = stream_table(spark, data_dir, "event_log").dropDuplicates(["file_name", "seq"])
-    catch_up(new_lines, take_in, output_dir, INGEST_VOLUME.name)
-    return INGEST_VOLUME.read(spark, output_dir)
-
-
-def _match_arrivals(arrivals: DataFrame, batch_id: int, output_dir: str) -> None:
-    """Join one micro-batch of recordings and lines, both with each other and with those that came before."""
-    spark = arrivals.sparkSession
-    DECODE_BACKLOG.recover(spark, output_dir)
-    recordings = arrivals.where("modified_at IS NOT NULL").select("file_name", "modified_at")
-    lines = arrivals.where("modified_at IS NULL").select("file_name", "landed_at", "lines")
-    held = DECODE_BACKLOG.read(spark, output_dir).select(*recordings.columns).union(recordings).distinct()
 
-    early = lookup(lines, held, ["file_name"], "left_anti")
-    waiting = add_to_ledger(spark, early, batch_id, output_dir, "early_lines")
-    timely = union_all(lookup(lines, held, ["file_name"]), lookup(waiting, recordings, ["file_name"])).where(
-        f"unix_micros(landed_at) - unix_micros(modified_at) BETWEEN {-HOUR} AND {24 * HOUR}"
+def _recount_recordings(ledger: DataFrame, changed: DataFrame) -> DataFrame:
+    # No recording from before this moment is new, or can have gained a line in time.
+    moment = f"coalesce(unix_micros(modified_at), unix_micros(landed_at) - {LATEST})"
+    since = changed.selectExpr(f"coalesce(min({moment}), 0)").first()[0]
+    recordings = (
+        ledger.where(f"modified_at >= timestamp_micros({since})")
+        .select("file_name", "modified_at")
+        .join(changed.select("file_name").distinct(), "file_name", "left_semi")
     )
-    changes = (
+    timely = (
+        ledger.where(f"landed_at >= timestamp_micros({since - EARLIEST})")
+        .drop("modified_at")
+        .transform(lookup, recordings, ["file_name"], "inner")
+        .where(f"unix_micros(landed_at) - unix_micros(modified_at) BETWEEN {-EARLIEST} AND {LATEST}")
+        .groupBy(*recordings.columns, "landed_at", "word")
+        .agg(*named(lines="max(lines)"))
+    )
+    return (
         union_all(recordings, timely)
-        .groupBy("file_name", "modified_at")
+        .groupBy(*recordings.columns)
         .agg(*named(timely_lines="coalesce(sum(lines), 0)", first_line_at="min(landed_at)"))
     )
-    DECODE_BACKLOG.merge(changes, batch_id, output_dir)
 
 
 def stream_decode_backlog(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -125,7 +138,7 @@ def stream_decode_backlog(spark: SparkSession, data_dir: str, output_dir: str) -
 
     In time is from an hour before the recording was stored until a day after. Without such a line a recording is
     ``overdue``. Either stream may be ahead. A stream-stream join without a watermark would keep every line for
-    ever, so here the table itself stands for the recordings, and only lines that come before theirs are kept.
+    ever, so both streams are summed up first, and the sums are joined.
     """
     recordings = stream_table(spark, data_dir, "recordings").select("file_name", "modified_at")
     lines = (
@@ -133,15 +146,13 @@ def stream_decode_backlog(spark: SparkSession, data_dir: str, output_dir: str) -
         .where(f"endswith(file_name, '{LOG_SUFFIX}')")
         .selectExpr(f"{RECORDING_NAME} AS file_name", "seq", "landed_at")
     )
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy("file_name", "modified_at", "landed_at").agg(*named(lines="count(*)"))
-        with handed_over(spark, counted) as arrivals:
-            _match_arrivals(arrivals, batch_id, output_dir)
-
-    both = union_all(recordings, lines).where(IS_RECORDING).dropDuplicates(["file_name", "seq"])
-    catch_up(both, take_in, output_dir, DECODE_BACKLOG.name)
-    return DECODE_BACKLOG.read(spark, output_dir)
+    arrivals = (
+        union_all(recordings, lines)
+        .where(IS_RECORDING)
+        .groupBy("file_name", "modified_at", "landed_at", *named(word=_WORD))
+        .agg(*named(lines=_distinct_lines()))
+    )
+    return roll_up(arrivals, _recount_recordings, DECODE_BACKLOG, output_dir)
 
 
 def stream_fetch_queue_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@ Every job here takes in what has arrived and then exits, to be started again by
 in ``<output_dir>/_checkpoints``. Rows count however late they come, so there are no watermarks.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickbook.session import temporary_settings
 from tickbook.sinks.keyed_table import KeyedTable
@@ -38,27 +37,6 @@ def catch_up(
     query.awaitTermination()
 
 
-@contextmanager
-def handed_over(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """The output of a stateful micro-batch as an ordinary table of ``spark``, for the length of a ``with`` block.
-
-    The batch itself would run its state operators again at every use, and its session cannot split skewed joins.
-    """
-    with scratch_folder(spark, "batch") as scratch:
-        rows.write.parquet(scratch)
-        yield spark.read.schema(rows.schema).parquet(scratch)
-
-
-def add_to_ledger(spark: SparkSession, rows: DataFrame, batch_id: int, output_dir: str, name: str) -> DataFrame:
-    """Keep a micro-batch's rows for later ones, and return all that were kept, each with its ``batch_id``.
-
-    Each batch has a folder of its own, so a replay replaces its rows and earlier ones are never rewritten.
-    """
-    location = f"{output_dir}/_ledgers/{name}"
-    rows.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
-    return spark.read.schema(f"{rows.schema.toDDL()}, batch_id bigint").parquet(location)
-
-
 def accumulate(
     stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: KeyedTable, output_dir: str
 ) -> DataFrame:
@@ -76,8 +54,30 @@ def mirror(aggregate: DataFrame, table: KeyedTable, output_dir: str) -> DataFram
     spark = aggregate.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with handed_over(spark, batch) as changes:
-            table.merge(changes, batch_id, output_dir)
+        # A stateful batch runs its operators again at every use, and without adaptive execution. A copy does neither.
+        with scratch_folder(spark, "batch") as scratch:
+            batch.write.parquet(scratch)
+            table.merge(spark.read.schema(batch.schema).parquet(scratch), batch_id, output_dir)
+
+    catch_up(aggregate, merge, output_dir, table.name, "update")
+    return table.read(spark, output_dir)
+
+
+def roll_up(
+    aggregate: DataFrame, recount: Callable[[DataFrame, DataFrame], DataFrame], table: KeyedTable, output_dir: str
+) -> DataFrame:
+    """Keep a table that is coarser than the streaming aggregate behind it, and return the table.
+
+    The aggregate's changed rows are added to a ledger, in one folder per micro-batch so that a replay replaces
+    them. ``recount(ledger, changed)`` gives the rows of the table that they affect. The ledger holds every version
+    of a row; a filter on time lets Parquet skip the old folders.
+    """
+    spark, location = aggregate.sparkSession, f"{output_dir}/_ledgers/{table.name}"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
+        ledger = spark.read.schema(f"{batch.schema.toDDL()}, batch_id bigint").parquet(location)
+        table.merge(recount(ledger, ledger.where(f"batch_id = {batch_id}")), batch_id, output_dir)
 
     catch_up(aggregate, merge, output_dir, table.name, "update")
     return table.read(spark, output_dir)
