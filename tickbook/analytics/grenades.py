@@ -8,7 +8,7 @@ from tickbook.operators.components import label_grid
 from tickbook.operators.filters import after_warmup
 from tickbook.operators.headers import attach_map_and_month
 from tickbook.operators.joins import union_all
-from tickbook.operators.ordered import Nearby, Timeline, adjacent_values, flag_nearby
+from tickbook.operators.ordered import Nearby, Timeline, adjacent_values, distinct_by_block, flag_nearby
 from tickbook.operators.sides import attach_victim_side, enemy_kills
 from tickbook.sources.tables import read_table, read_tables
 
@@ -28,17 +28,13 @@ def grenade_lifetimes(grenades: DataFrame) -> DataFrame:
     The game reuses entity ids, so an end belongs to a start only if nothing else happened to the id in between.
     """
     kinds = " ".join(f"WHEN event_name IN {events} THEN '{kind}'" for kind, events in LASTING_GRENADES.items())
-    endings = tuple(end for _, end in LASTING_GRENADES.values())
-    events = (
-        grenades.selectExpr(
-            "match_id", f"CASE {kinds} END AS kind", "entityid", "tick", f"event_name IN {endings} AS is_end"
-        )
-        .where("kind IS NOT NULL AND entityid IS NOT NULL")
-        .distinct()
+    starts, ends = zip(*LASTING_GRENADES.values())
+    events = grenades.where(f"event_name IN {starts + ends} AND entityid IS NOT NULL").selectExpr(
+        "match_id", f"CASE {kinds} END AS kind", "entityid", "tick", f"event_name IN {ends} AS is_end"
     )
-    one_entity = Timeline(["match_id", "kind", "entityid"], "tick, is_end")
+    one_entity = Timeline(["match_id", "kind", "entityid"], "tick, is_end", "block")
     return (
-        adjacent_values(events, one_entity, end_tick=("if(is_end, tick, NULL)", 1))
+        adjacent_values(distinct_by_block(events, ["match_id"]), one_entity, end_tick=("if(is_end, tick, NULL)", 1))
         .where("NOT is_end")
         .selectExpr(
             *one_entity.keys, "tick AS start_tick", "end_tick", f"(end_tick - tick) / {TICKS_PER_SECOND} AS seconds"

@@ -6,7 +6,7 @@ from tickbook.analytics.careers import CAREER
 from tickbook.functions.expressions import named
 from tickbook.operators.headers import attach_map_and_month, dated_only, with_subtotals
 from tickbook.operators.joins import lookup
-from tickbook.operators.ordered import Timeline, adjacent_values, running_totals
+from tickbook.operators.ordered import Timeline, adjacent_values, distinct_by_block, running_totals
 from tickbook.sinks.tables import write_table
 from tickbook.sources.tables import read_tables
 from tickbook.storage import new_folder
@@ -78,12 +78,12 @@ def active_players(sketches: DataFrame) -> DataFrame:
 
 def connection_sessions(player_events: DataFrame, rounds: DataFrame) -> DataFrame:
     """Each time a player connected to a match, with the disconnect that followed and whether it came too early."""
+    one_player = Timeline(["match_id", "steamid"], "tick, connects", "block")
     events = (
         player_events.where("event_name IN ('player_connect_full', 'player_disconnect') AND player_steamid != 0")
         .selectExpr("match_id", "player_steamid AS steamid", "tick", "event_name = 'player_connect_full' AS connects")
-        .distinct()
+        .transform(distinct_by_block, one_player.keys)
     )
-    one_player = Timeline(["match_id", "steamid"], "tick, connects")
     numbered = running_totals(events, one_player, session_no="int(connects)")
     sessions = adjacent_values(numbered, one_player, disconnect_tick=("if(connects, NULL, tick)", 1)).where("connects")
     last_results = rounds.groupBy("match_id").agg(*named(final_tick="max(tick)"))

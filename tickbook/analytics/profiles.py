@@ -9,6 +9,7 @@ from tickbook.schemas import HEADER, ROSTER
 from tickbook.session import use_all_cores
 from tickbook.sources.csv_folders import read_csv_folders
 from tickbook.sources.logs import LINE_COLUMNS, TICK, parse_lines, read_log_lines, select_events
+from tickbook.storage import checkpoint
 
 
 def event_log_scan(lines: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def event_field_profile(lines: DataFrame) -> DataFrame:
 
 def csv_schema_drift(files: DataFrame) -> DataFrame:
     """The different headers under which each table was exported, and the table's columns that each one lacks."""
-    variants = (
+    variants = checkpoint(
         files.where("header IS NOT NULL")
         .groupBy("table_name", "header")
         .agg(*named(files="count(*)", first_folder="min(folder)"))

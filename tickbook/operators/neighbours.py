@@ -35,7 +35,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sample_centres(vectors: DataFrame) -> np.ndarray:
     """At most ``MAX_CELLS`` of the vectors, none of them equal to another up to rounding."""
-    cells = min(math.ceil(math.sqrt(vectors.count()) / 4), MAX_CELLS)
+    cells = min(math.ceil(math.sqrt(vectors.count()) / 2), MAX_CELLS)
     sample = np.array([row.vector for row in vectors.orderBy(F.xxhash64("id")).take(cells)])
     return sample[np.unique(sample.round(6), axis=0, return_index=True)[1]]
 
@@ -60,16 +60,17 @@ def _cells_in_reach(vectors: DataFrame, centres: Broadcast) -> DataFrame:
 def _best_matches(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """Each seeker's ``count`` most similar members, itself aside."""
     found = [pa.record_batch({"id": np.int64([]), "neighbour": np.int64([]), "similarity": np.float64([])})]
-    if count := min(count, members.num_rows):
+    if members.num_rows:
         member_ids, member_vectors = members["id"].to_numpy(), _matrix(members)
         for rows in _chunks(seekers.to_batches()):
             ids, similarity = rows["id"].to_numpy(), _matrix(rows) @ member_vectors.T
             similarity[ids[:, None] == member_ids] = -np.inf
-            best = np.argpartition(-similarity, count - 1, axis=1)[:, :count]
-            values = np.take_along_axis(similarity, best, axis=1).ravel()
-            matches = {"id": ids.repeat(count), "neighbour": member_ids[best].ravel(), "similarity": values}
-            found.append(pa.record_batch(matches).filter(np.isfinite(values)))
-    return pa.Table.from_batches(found)
+            for _ in range(count):
+                best = np.arange(len(ids)), similarity.argmax(axis=1)
+                matches = {"id": ids, "neighbour": member_ids[best[1]], "similarity": similarity[best]}
+                found.append(pa.record_batch(matches).filter(np.isfinite(similarity[best])))
+                similarity[best] = -np.inf
+    return pa.Table.from_batches(found).combine_chunks()
 
 
 def nearest_neighbours(

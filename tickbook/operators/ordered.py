@@ -85,6 +85,11 @@ def _as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], pick: str, di
     )
 
 
+def distinct_by_block(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop repeated rows and add their ``block``. A timeline on that column needs no shuffle of its own."""
+    return rows.selectExpr("*", f"{tick_block()} AS block").repartition(*keys, "block").distinct()
+
+
 def running_totals(rows: DataFrame, timeline: Timeline, **terms: str) -> DataFrame:
     """Add the sum of each term up to and including the row. The term ``1`` numbers the rows.
 

@@ -122,8 +122,12 @@ def header_table(lines: DataFrame) -> DataFrame:
 
 def roster_table(lines: DataFrame) -> DataFrame:
     """The roster records of all logs, each with the map from its log's header."""
-    maps = header_table(lines).selectExpr("file_name", "map_name AS match_map")
-    return lookup(event_table(lines, ROSTER), maps, ["file_name"])
+    # One pass over the logs finds both kinds of record.
+    records = stage(select_events(lines, ROSTER, HEADER, only=[*EVENT_FIELDS[ROSTER], "map_name"]))
+    headers = records.where(f"event_name = '{HEADER}'").selectExpr("*", "fields.map_name AS match_map")
+    players = records.where(f"event_name = '{ROSTER}'")
+    typed = players.selectExpr("file_name", "seq", *typed_fields(EVENT_FIELDS[ROSTER]))
+    return lookup(typed, first_header(headers, "file_name", ["match_map"]), ["file_name"])
 
 
 def select_events_containing_query(spark: SparkSession, data_dir: str) -> DataFrame:
