@@ -5,7 +5,18 @@ import csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, event, land, logged, match_id_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    duck,
+    event,
+    land,
+    logged,
+    match_id_of,
+    sample_dir,
+)
+from tickbook.analytics import population
 from tickbook.plans import publish
 from tickbook.plans.csv_load import csv_store, load_csv_folders
 from tickbook.plans.extract import export_match_csv, extract_event_tables, log_store
@@ -122,7 +133,7 @@ def test_the_fetch_list_takes_each_name_once(spark, odd_dir, tmp_path):
 
 
 def test_awkward_names_survive_the_roster_csv(spark, tmp_path):
-    names = ["a\nb", "a\r\nb", "a\rb", "\r", "\n", " ", "\t", "﻿a", "a\0b"]
+    names = ["a\nb", "a\r\nb", "a\rb", "\r", "\n", " ", "\t", "\ufeffa", "a\0b"]
     names += ['"', '""', '\\"', "a\\", "#a", "NA", "\\N"]
     data_dir = land(tmp_path, parse_players=[(name, 1, at, name, *[None] * 5, name) for at, name in enumerate(names)])
     publish.publish_roster_csv(spark, data_dir, f"{tmp_path}/out")
@@ -130,6 +141,15 @@ def test_awkward_names_survive_the_roster_csv(spark, tmp_path):
     assert_rows(read_back, read_table(spark, data_dir, "parse_players"))
 
 
+def test_published_population_tables_are_replaced_on_a_rerun(spark, odd_dir, tmp_path):
+    for data_dir in (sample_dir("sf0.001"), odd_dir):
+        history = population.publish_name_history(spark, data_dir, str(tmp_path))
+        active = population.publish_active_players(spark, data_dir, str(tmp_path))
+    assert_matches_sql(history, "player_name_history", odd_dir)
+    exact = duck(odd_dir).sql("SELECT count(*), count(DISTINCT steamid) FROM parse_players WHERE steamid <> 0")
+    assert_rows(active.where("level = 'total'").select("roster_rows", "players"), exact.fetchall())
+
+
 def test_prefixed_tables_keep_their_rows(spark, odd_dir, odd_rows, tmp_path):
     summary = publish.publish_prefixed_tables(spark, odd_dir, str(tmp_path))
     expected = [

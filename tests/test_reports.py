@@ -69,6 +69,7 @@ def test_delivering_twice_gives_the_same_rows(spark, tmp_path):
 
 
 def test_hostile_names_stay_inside_the_folder(spark, tmp_path):
+    # These names are made up for the test.
     names = [("../up",), ("_hidden",), (".",), ("",), ("a/b",), ("ab",), ("é" * 300,)]
     folder = tmp_path / "a folder"
     keys = spark.createDataFrame(names, "id string")

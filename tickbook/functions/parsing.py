@@ -1,6 +1,6 @@
 """SQL expressions that read JSON lines, CSV lines and the values in them. Bad input gives null, never an error.
 
-Regular expressions cost several times as much as the rest, so each is kept behind a cheap test for the usual case.
+Regular expressions cost several times as much as the rest, so the usual cases do without them.
 """
 
 from tickbook.schemas import Fields

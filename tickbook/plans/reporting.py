@@ -79,7 +79,7 @@ def analyze_csv_folders(
     """
     folders = read_csv_folders(spark, input_dir)
     matches = stage(folder_matches(folders))
-    rows = sift_rows(folders.lines(HEADER, *_REPORTED_TABLES), matches).selectExpr(
+    rows = sift_rows(folders.of_matches(matches).lines(HEADER, *_REPORTED_TABLES)).selectExpr(
         "folder",
         "table_name",
         "seq",
