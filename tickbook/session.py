@@ -76,13 +76,14 @@ def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> lis
 
 
 def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores. A large one is not shuffled.
+    """Spread a scan that would leave half of the cluster's cores idle. A larger one is not shuffled.
 
     A stream cannot tell its partitions, and is judged by a batch ``scan`` of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if partitions < cores else rows
+    # Hashing is cheaper than dealing rows out in turn, for which Spark first sorts them.
+    return rows.repartition(cores, *rows.columns) if 2 * partitions <= cores else rows
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
