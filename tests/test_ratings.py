@@ -43,12 +43,14 @@ def test_duel_strength(duels, task_rows):
     assert_rows(kill_graph.duel_strength(deaths, markers, task_rows=task_rows), with_records(won, strength))
 
 
-def test_kill_graph_rank_is_the_fixed_point(duels):
+@pytest.mark.parametrize("task_rows", [1000, 10], ids=["broadcast", "salted"])
+def test_kill_graph_rank_is_the_fixed_point(duels, task_rows):
     deaths, markers, won = duels
     size, died = len(won), won.sum(axis=0)
     passed = np.where(died > 0, won / np.maximum(died, 1), 1 / size)
     scores = np.linalg.solve(np.eye(size) - 0.85 * passed, np.full(size, 0.15 / size))
-    assert_rows(kill_graph.kill_graph_rank(deaths, markers), with_records(won, scores), tolerance=1e-6)
+    ranked = kill_graph.kill_graph_rank(deaths, markers, task_rows=task_rows)
+    assert_rows(ranked, with_records(won, scores), tolerance=1e-6)
 
 
 def test_elo(spark, data_dir):
