@@ -12,6 +12,7 @@ from tickbook.functions.expressions import named
 from tickbook.operators.joins import lookup
 from tickbook.storage import checkpoint, scratch_folder, stage
 
+PIECE_EDGES = 500_000
 # Half of a cell's eight neighbours; the other half find it from their side.
 _GRID_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -27,28 +28,37 @@ def _lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return parent
 
 
-def _merge_neighbourhoods(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node a ``label``: the node of lowest random rank among those that its task sees it connected to."""
+def _label_piece(edges: pa.Table) -> pa.RecordBatch:
+    """For each source, the node of lowest rank that these edges connect it to."""
+    source, target, source_rank, target_rank = (column.to_numpy() for column in edges)
+    nodes, first_seen, ends = np.unique(np.concatenate([source, target]), return_index=True, return_inverse=True)
+    by_rank = np.argsort(np.concatenate([source_rank, target_rank])[first_seen], kind="stable")
+    left, right = np.split(np.argsort(by_rank)[ends], 2)
+    ranked, own = nodes[by_rank], np.unique(left)
+    return pa.record_batch({"node": ranked[own], "label": ranked[_lowest_connected(len(nodes), left, right)[own]]})
+
+
+def _merge_neighbourhoods(edges: DataFrame, seed: int, piece_edges: int, in_one_piece: bool) -> DataFrame:
+    """Give each node a ``label``: the node of lowest random rank that some piece of the graph connects it to."""
 
     def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        source, target, source_rank, target_rank = (column.to_numpy() for column in pa.Table.from_batches(batches))
-        nodes, first_seen, ends = np.unique(np.concatenate([source, target]), return_index=True, return_inverse=True)
-        by_rank = np.argsort(np.concatenate([source_rank, target_rank])[first_seen], kind="stable")
-        left, right = np.split(np.argsort(by_rank)[ends], 2)
-        ranked, own = nodes[by_rank], np.unique(left)
-        yield pa.record_batch({"node": ranked[own], "label": ranked[_lowest_connected(len(nodes), left, right)[own]]})
-
-    return (
-        edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-        .hint("rebalance", "source")
+        piece = []
+        for batch in batches:
+            piece.append(batch)
+            if sum(map(len, piece)) >= 2 * piece_edges:
+                yield _label_piece(pa.Table.from_batches(piece))
+                piece = []
+        if piece:
+            yield _label_piece(pa.Table.from_batches(piece))
+
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    labels = (
+        (both_ways.repartition(1) if in_one_piece else both_ways.hint("rebalance", "source"))
         .selectExpr("*", f"xxhash64(source, {seed}) AS source_rank", f"xxhash64(target, {seed}) AS target_rank")
         .mapInArrow(label_partition, "node bigint, label bigint")
-        .groupBy("node")
-        .agg(*named(label=f"min_by(label, xxhash64(label, {seed}))"))
     )
+    lowest = named(label=f"min_by(label, xxhash64(label, {seed}))")
+    return labels if in_one_piece else labels.groupBy("node").agg(*lowest)
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -57,22 +67,24 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, piece_edges: int = PIECE_EDGES) -> DataFrame:
     """``node, label`` for the nodes of an undirected graph, given as two bigint columns without nulls.
 
     Connected nodes, and only they, get the same label, which is one of them. Each pass merges the nodes that
     a task sees to be connected, and leaves a smaller graph of the merged nodes. With random ranks, a constant
     share of the nodes is expected to vanish per pass, so even a long chain takes only logarithmically many.
+    A task holds about ``piece_edges`` edges at a time, and a graph that has shrunk to so few is finished at once.
     """
     with scratch_folder(edges.sparkSession, "components") as scratch:
         passes = []
         remaining = edges.toDF("source", "target")
-        while not passes or not remaining.isEmpty():
-            labels = stage(_merge_neighbourhoods(remaining, len(passes)), f"{scratch}/labels-{len(passes)}")
+        while remaining.count() > piece_edges:
+            labels = _merge_neighbourhoods(remaining, len(passes), piece_edges, in_one_piece=False)
+            labels = stage(labels, f"{scratch}/labels-{len(passes)}")
             merged = _relabel(_relabel(remaining, "source", labels), "target", labels)
             remaining = stage(merged.where("source != target").distinct(), f"{scratch}/edges-{len(passes)}")
             passes.append(labels)
-        final = passes.pop()
+        final = _merge_neighbourhoods(remaining, len(passes), piece_edges, in_one_piece=True)
         while passes:
             final = lookup(passes.pop(), final.toDF("label", "later"), ["label"]).selectExpr(
                 "node", "coalesce(later, label) AS label"

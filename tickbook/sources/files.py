@@ -5,7 +5,9 @@ in its file a line stands. An archive has such files, and the order of a log's l
 """
 
 import io
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from itertools import batched, islice
 from urllib.parse import quote
 
@@ -35,6 +37,20 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+@contextmanager
+def replacing(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a hidden draft, and move it to ``path`` when it is whole. A draft that fails is removed."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+    try:
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        file_system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
+
+
 def visit_rows(rows: DataFrame, location: str, visit: Visitor, schema: str) -> DataFrame:
     """Gather what ``visit(file_system, row)`` yields for each row, in the task that holds the row."""
     root = qualified(rows.sparkSession, location)

@@ -46,6 +46,15 @@ def size_of(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
 
+def make_new_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder that must not exist yet, and return its :func:`qualified` location."""
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(location)
+    file_system.mkdirs(path)
+    return qualified(spark, location)
+
+
 def set_flag(spark: SparkSession, location: str, raised: bool) -> None:
     """Record a yes or a no in a marker file, which is empty for no."""
     file_system, path = _resolve(spark, location)
