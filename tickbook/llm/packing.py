@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tickbook.llm import arrays
 from tickbook.llm.blocks import ROW_BYTES, arrow_schema, blocks, text_bytes
 from tickbook.llm.corpus import read_table
-from tickbook.llm.tokenization import BlockTokenizer, read_tokenizer, splits_before_white_space
+from tickbook.llm.tokenization import BlockTokenizer, read_tokenizer, splits_into_words
 
 # A task packs a range of ids with about this much text. A small corpus gets smaller ranges, for more tasks.
 RANGE_BYTES = 32 * 1024**2
@@ -144,10 +144,14 @@ def pack_documents(
     """
     rows, schema = docs.select("doc_id", "text"), arrow_schema(_PIECES)
     definition, starts = read_tokenizer(tokenizer_path), _range_starts(rows, range_bytes)
-    by_word, roles = splits_before_white_space(definition), _token_roles(definition)
+    by_word, roles = splits_into_words(definition), _token_roles(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, sequences = BlockTokenizer(definition, by_word), 0
+        # A worker keeps a broadcast value from task to task, and with it the words that it has already tokenized.
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = BlockTokenizer(shared.value["definition"], by_word)
+        tokenizer, sequences = shared.value["tokenizer"], 0
         for block in blocks(batches, STRETCH_BYTES):
             pieces = _pack_stretch(block["doc_id"], *tokenizer.encode(block["text"]), roles, packing)
             numbers = pieces["sequence_id"] + sequences

@@ -19,6 +19,12 @@ CACHE_BYTES = 32 * 1024**2
 _SPACE_OR_LINE_FEED = byte_class(rb"[ \n]")
 _LAST_BYTES_OF_WHITE_SPACE = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 _SURELY_NOT_WHITE_SPACE = bytes(value not in _LAST_BYTES_OF_WHITE_SPACE for value in range(256))
+# Pairs of bytes between which a byte-level tokenizer always splits its text.
+_SURE_SPLITS = ((_SURELY_NOT_WHITE_SPACE, _SPACE_OR_LINE_FEED), (byte_class(rb"[A-Za-z]"), byte_class(rb"[.,]")))
+_SPACED_WORD = r"^ [^\pZ\pC]+$"
+# How a byte-level vocabulary writes a space.
+_SPACE_SIGN = "Ġ"
+_WORDS_PER_CALL = 200
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -26,13 +32,13 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
-def splits_before_white_space(definition: str) -> bool:
-    """Whether a tokenizer gives the same ids when a text is cut wherever white space follows something else."""
+def splits_into_words(definition: str) -> bool:
+    """Whether a tokenizer gives the same ids when a text is cut after its words."""
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    spans_space = any(token["content"].split() != [token["content"]] or token["rstrip"] for token in parts["added_tokens"])
-    return bool(byte_level and not spans_space and not parts["normalizer"])
+    spanning = any(set(token["content"]) & set(" \n.,") or token["rstrip"] for token in parts["added_tokens"])
+    return bool(byte_level and not spanning and not parts["normalizer"])
 
 
 class BlockTokenizer:
@@ -44,6 +50,7 @@ class BlockTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spaced_ids = [at for token, at in self._tokenizer.get_vocab().items() if token.startswith(_SPACE_SIGN)]
         self._by_word, self._cache_bytes = by_word, cache_bytes
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
@@ -51,18 +58,24 @@ class BlockTokenizer:
         """Texts as pieces that can be tokenized alone, mostly a word with the space before it."""
         data, bounds = arrays.bytes_of(texts)
         data, cuts = data.tobytes(), np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            cuts[1:-1] = in_class(data, _SPACE_OR_LINE_FEED)[1:] & in_class(data, _SURELY_NOT_WHITE_SPACE)[:-1]
+        for before, after in _SURE_SPLITS if self._by_word else ():
+            cuts[1:-1] |= in_class(data, before)[:-1] & in_class(data, after)[1:]
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         return Words(data, bounds, edges[:-1], edges[1:])
 
-    def _remember(self, words: pa.Array) -> None:
-        ids = [self._ids]
-        for part in batched(words.view(pa.string()).to_numpy(zero_copy_only=False), 1024):
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(ids)
+    def _tokenize(self, words: pa.Array, per_call: int) -> pa.ListArray:
+        """The ids of each run of ``per_call`` words."""
+        texts = map("".join, batched(words.view(pa.string()).to_numpy(zero_copy_only=False), per_call))
+        encode = self._tokenizer.encode_batch_fast
+        return pa.array([encode([text], add_special_tokens=False)[0].ids for text in texts], self._ids.type)
+
+    def _remember(self, spaced_words: pa.Array, other_words: pa.Array) -> None:
+        # A call costs as much as a word. Words with one space before them go in together, and are told apart by it.
+        ids = self._tokenize(spaced_words, _WORDS_PER_CALL).flatten().to_numpy()
+        spaced = arrays.lists(np.append(np.flatnonzero(np.isin(ids, self._spaced_ids)), len(ids)), ids)
+        self._words = pa.concat_arrays([self._words, spaced_words, other_words])
+        self._ids = pa.concat_arrays([self._ids, spaced, self._tokenize(other_words, 1)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's. A null text has none."""
@@ -70,9 +83,13 @@ class BlockTokenizer:
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._cache_bytes:
             self._words, self._ids = (cached[: len(cached) // 2] for cached in (self._words, self._ids))
         words = self._cut(texts)
-        places = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        new = places < 0
-        places[new] = len(self._words) + np.arange(new.sum())
-        self._remember(words.vocabulary.filter(new))
-        ids, offsets = arrays.ragged(self._ids.take(places[words.codes]))
+        codes = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(words.vocabulary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        new = np.flatnonzero(places < 0)
+        is_spaced = np.array(pc.match_substring_regex(words.vocabulary.take(new).view(pa.string()), _SPACED_WORD))
+        kinds = new[is_spaced & self._by_word], new[~(is_spaced & self._by_word)]
+        places[np.concatenate(kinds)] = len(self._words) + np.arange(len(new))
+        self._remember(*map(words.vocabulary.take, kinds))
+        ids, offsets = arrays.ragged(self._ids.take(places).take(words.codes))
         return ids, offsets[words.offsets]
