@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.analytics.archive import new_recordings
+from tickbook.sinks.tables import write_table
 from tickbook.sources.recordings import read_archive
-from tickbook.sources.tables import read_table, table_path
-from tickbook.storage import new_folder, read_parquet
-
-_FETCH_LIST_SCHEMA = "file_name string, server_name string, first_listed_at timestamp"
+from tickbook.sources.tables import read_table
+from tickbook.storage import new_folder
 
 
 def recording_sync(spark: SparkSession, listing_dir: str, archive_dir: str, output_dir: str) -> DataFrame:
-    """Add to the table ``fetch_list`` the recordings that servers offer and that are neither held nor on it yet.
+    """Replace the table ``fetch_list`` by the recordings that servers offer and the archive lacks, and return it.
 
-    ``listing_dir`` holds the table ``server_listing``. Returns the entries of the list that are still to be fetched.
+    ``listing_dir`` holds the table ``server_listing``. A recording leaves the list as soon as it is held.
     """
-    location = table_path(output_dir, "fetch_list")
-    held = read_archive(spark, archive_dir).select("file_name")
-    known = held.unionByName(read_parquet(spark, location, _FETCH_LIST_SCHEMA).select("file_name"))
-    new_recordings(read_table(spark, listing_dir, "server_listing"), known).write.mode("append").parquet(location)
-    return read_parquet(spark, location, _FETCH_LIST_SCHEMA).join(held, "file_name", "left_anti")
+    wanted = new_recordings(read_table(spark, listing_dir, "server_listing"), read_archive(spark, archive_dir))
+    return write_table(wanted, output_dir, "fetch_list")
 
 
 def recording_sync_query(spark: SparkSession, data_dir: str) -> DataFrame:
