@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, rows_of, table
+from tickbook.models.similarity import similar_players
 from tickbook.operators import columns, ordered
 from tickbook.operators.components import connected_components
 from tickbook.operators.filters import after_warmup
@@ -108,25 +109,27 @@ def test_tiles_cover_each_pair_once(spark):
     assert_rows(tiled_pairs(members, ["team"], "id", tile_members=7).drop("team"), combinations(range(30), 2))
 
 
-def test_components_join_long_chains_across_partitions(spark):
+@pytest.mark.parametrize("piece_edges", [20, 3000])
+def test_components_join_long_chains_across_partitions(spark, piece_edges):
     nodes = random.Random(3).sample(range(10**17, 10**17 + 3000), 3000)
     chain, other_chain, star = nodes[:1500], nodes[1500:2000], nodes[2000:]
     edges = [*zip(chain, chain[1:]), *zip(other_chain, other_chain[1:]), *((star[0], node) for node in star)]
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        labels = dict(rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))))
+        labels = dict(rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"), piece_edges)))
     for component in (chain, other_chain, star):
         (label,) = {labels[node] for node in component}
         assert label in component
 
 
-@pytest.mark.parametrize("tolerance", [0, 0.01])
-def test_every_neighbour_is_within_the_tolerance(spark, tolerance):
-    vectors = np.random.default_rng(4).random((600, 6)) ** 3
+@pytest.mark.parametrize(("tolerance", "dimensions"), [(0, 6), (0.01, 6), (0, 300)])
+def test_every_neighbour_is_within_the_tolerance(spark, tolerance, dimensions):
+    vectors = np.random.default_rng(4).random((600, dimensions)) ** 3
     vectors[:200] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T - 9 * np.eye(600)
     best = -np.sort(-cosines, axis=1)
-    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    sparse = [{at: weight for at, weight in enumerate(vector) if weight} for vector in vectors.tolist()]
+    frame = spark.createDataFrame(list(enumerate(sparse)), "id long, vector map<long, double>")
     found = rows_of(nearest_neighbours(frame, 5, tolerance, shard_vectors=50))
     assert len({(own, other) for own, _, other, _ in found}) == len(found) == 3000
     for own, place, other, similarity in found:
@@ -134,6 +137,14 @@ def test_every_neighbour_is_within_the_tolerance(spark, tolerance):
         assert similarity >= best[own, place - 1] - tolerance - 1e-9
 
 
+def test_similar_players_among_more_weapons_than_a_pivot_could_hold(spark):
+    deaths = spark.range(24_000).selectExpr(
+        "'m' AS match_id", "1L AS tick", "1 + id % 4 AS attacker_steamid", "concat('w', id DIV 2) AS weapon"
+    )
+    found = similar_players(deaths, table(spark, "round_markers", [("m", 0, MATCH_START)]), count=1)
+    assert_rows(found, [(1, 1, 2, 1.0), (2, 1, 1, 1.0), (3, 1, 4, 1.0), (4, 1, 3, 1.0)])
+
+
 def test_pruning_keeps_mixed_and_empty_text_columns(spark):
     schema = "missing int, zero double, off boolean, mixed int, `empty.text` string"
     frame = spark.createDataFrame([(None, 0.0, False, 0, ""), (None, 0.0, False, None, "")], schema)

@@ -1,5 +1,7 @@
 """Which weapons kill, in whose hands, and how often by a headshot."""
 
+import zlib
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,29 +55,42 @@ def career_weapon_kills(deaths: DataFrame, markers: DataFrame) -> DataFrame:
     )
 
 
-def weapons_found(counts: DataFrame) -> list[str]:
-    """The distinct weapons in name order, for results with one column or dimension per weapon."""
-    found = collect_bounded(counts.select("weapon").distinct(), MAX_WEAPON_COLUMNS, "weapons")
+def _weapons_found(deaths: DataFrame) -> list[str]:
+    found = collect_bounded(deaths.select("weapon").distinct(), MAX_WEAPON_COLUMNS, "weapons")
     return sorted(row.weapon for row in found)
 
 
+def weapon_columns(weapons: Sequence[str], keys: Sequence[str]) -> dict[str, str]:
+    """The column for each weapon: its name, unless that clashes when case is ignored, as Spark does.
+
+    Of several spellings, the one in lower case keeps its name. The others, and any weapon named like one of the
+    keys, get an underscore and the CRC-32 of their name, as in ``AK47_7db4d49d``.
+    """
+    spellings = Counter(weapon.lower() for weapon in set(weapons))
+
+    def clashes(weapon: str) -> bool:
+        return weapon.lower() in keys or (spellings[weapon.lower()] > 1 and weapon != weapon.lower())
+
+    return {weapon: f"{weapon}_{zlib.crc32(weapon.encode()):08x}" if clashes(weapon) else weapon for weapon in weapons}
+
+
 def _weapon_matrix(deaths: DataFrame, markers: DataFrame, player: str, weapons: Sequence[str] | None) -> DataFrame:
-    live = after_warmup(deaths.dropna(subset=[player, "weapon"]), markers)
-    weapons = weapons_found(live) if weapons is None else weapons
-    if not weapons:
-        return live.select("match_id", player).distinct()
+    live, keys = after_warmup(deaths.dropna(subset=[player, "weapon"]), markers), ["match_id", player]
+    columns = weapon_columns(_weapons_found(live) if weapons is None else weapons, keys)
+    if not columns:
+        return live.select(*keys).distinct()
     # Conditional counts need one shuffle where ``pivot`` needs two, and leave no gaps to fill.
     used = F.col("weapon")
-    return live.groupBy("match_id", player).agg(*(F.count_if(used == weapon).alias(weapon) for weapon in weapons))
+    return live.groupBy(*keys).agg(*(F.count_if(used == weapon).alias(name) for weapon, name in columns.items()))
 
 
 def weapon_kills_pivot(deaths: DataFrame, markers: DataFrame, weapons: Sequence[str] | None = None) -> DataFrame:
-    """:func:`weapon_kills` as a matrix with a column per listed weapon, or per weapon found."""
+    """:func:`weapon_kills` as a matrix with the :func:`weapon_columns` of the listed weapons, or of all found."""
     return _weapon_matrix(deaths, markers, "attacker_steamid", weapons)
 
 
 def weapon_deaths_pivot(deaths: DataFrame, markers: DataFrame, weapons: Sequence[str] | None = None) -> DataFrame:
-    """:func:`weapon_deaths` as a matrix with a column per listed weapon, or per weapon found."""
+    """:func:`weapon_deaths` as a matrix with the :func:`weapon_columns` of the listed weapons, or of all found."""
     return _weapon_matrix(deaths, markers, "player_steamid", weapons)
 
 

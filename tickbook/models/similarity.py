@@ -5,7 +5,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.analytics.weapons import career_weapon_kills, weapons_found
+from tickbook.analytics.weapons import career_weapon_kills
 from tickbook.functions.expressions import named
 from tickbook.operators.joins import lookup, union_all
 from tickbook.operators.neighbours import nearest_neighbours
@@ -23,19 +23,13 @@ def similar_players(
     deaths: DataFrame, markers: DataFrame, count: int = 5, min_kills: int = 20, tolerance: float = 0.01
 ) -> DataFrame:
     """For each regular player, the ``count`` others whose live kills per weapon are most alike by cosine."""
-    kills = checkpoint(career_weapon_kills(deaths, markers).drop("headshots"))
+    by_weapon = "map_from_entries(collect_list(struct(xxhash64(weapon), kills)))"
     profiles = (
-        kills.groupBy(*named(id="steamid"))
-        .agg(
-            *named(
-                by_weapon="map_from_entries(collect_list(struct(weapon, kills)))",
-                length="sqrt(sum(pow(kills, 2)))",
-                total="sum(kills)",
-            )
-        )
+        career_weapon_kills(deaths, markers)
+        .groupBy(*named(id="steamid"))
+        .agg(*named(by_weapon=by_weapon, length="sqrt(sum(pow(kills, 2)))", total="sum(kills)"))
         .where(f"total >= {min_kills}")
-        .withColumn("weapons", F.lit(weapons_found(kills)).cast("array<string>"))
-        .selectExpr("id", "transform(weapons, weapon -> nvl(by_weapon[weapon], 0) / length) AS vector")
+        .selectExpr("id", "transform_values(by_weapon, (weapon, kills) -> kills / length) AS vector")
     )
     return nearest_neighbours(profiles, count, tolerance).toDF("steamid", "place", "neighbour_steamid", "similarity")
 

@@ -1,4 +1,4 @@
-"""Nearest neighbours by cosine among unit vectors, within a stated tolerance of the true ones.
+"""Nearest neighbours by cosine among sparse unit vectors, within a stated tolerance of the true ones.
 
 Vectors are dealt into cells around sampled centres, and a crowded cell into shards. Each vector first searches
 its own shard. It then visits only the cells that could still hold a clearly better neighbour, and the denser the
@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,51 +18,82 @@ from tickbook.functions.expressions import named
 from tickbook.operators.joins import lookup
 from tickbook.storage import checkpoint
 
+# Together these bound the broadcast centres at 8 MiB.
 MAX_CELLS = 16_384
+CENTRE_ENTRIES = 32
 SHARD_VECTORS = 4096
 _CHUNK_ROWS = 512
+_CHUNK_DIMENSIONS = 256
 _MATCHES = "id bigint, neighbour bigint, similarity double"
 
+# The number of some vectors, and the vector, dimension and weight of each of their entries.
+Entries = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(rows.num_rows, -1)
+
+def _entries(rows: pa.Table | pa.RecordBatch) -> Entries:
+    as_lists = pa.list_(pa.struct({"key": pa.int64(), "value": pa.float64()}))
+    vectors = pa.table(rows)["vector"].cast(as_lists).combine_chunks()
+    dimensions, weights = (field.to_numpy() for field in vectors.flatten().flatten())
+    return len(vectors), np.repeat(np.arange(len(vectors)), vectors.value_lengths()), dimensions, weights
+
+
+def _dense(entries: Entries, wanted: np.ndarray) -> np.ndarray:
+    count, rows, dimensions, weights = entries
+    matrix, chosen = np.zeros((count, len(wanted))), np.isin(dimensions, wanted)
+    matrix[rows[chosen], np.searchsorted(wanted, dimensions[chosen])] = weights[chosen]
+    return matrix
+
+
+def _cosines(left: Entries, right: Entries) -> np.ndarray:
+    """All products of two sets of vectors. Only dimensions that both sets use are laid out, a few at a time."""
+    shared, products = np.intersect1d(left[2], right[2]), np.zeros((left[0], right[0]))
+    for some in np.split(shared, range(_CHUNK_DIMENSIONS, len(shared), _CHUNK_DIMENSIONS)):
+        products += _dense(left, some) @ _dense(right, some).T
+    return products
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, _CHUNK_ROWS) for batch in batches for start in range(0, batch.num_rows, _CHUNK_ROWS))
 
 
-def _sample_centres(vectors: DataFrame) -> np.ndarray:
-    """At most ``MAX_CELLS`` of the vectors, none of them equal to another up to rounding."""
+def _sample_centres(vectors: DataFrame) -> pa.Table:
+    """Unit vectors of the heaviest entries of at most ``MAX_CELLS`` vectors, no two of them equal up to rounding."""
     cells = min(math.ceil(math.sqrt(vectors.count()) / 2), MAX_CELLS)
-    sample = np.array([row.vector for row in vectors.orderBy(F.xxhash64("id")).take(cells)])
-    return sample[np.unique(sample.round(6), axis=0, return_index=True)[1]]
+    by_weight = "sort_array(transform(map_entries(vector), e -> struct(abs(e.value), e.key, e.value)), false)"
+    sample = vectors.selectExpr("id", f"slice({by_weight}, 1, {CENTRE_ENTRIES}) AS heaviest").orderBy(F.xxhash64("id"))
+    centres = {}
+    for row in sample.take(cells):
+        length = math.hypot(*(weight for _, _, weight in row.heaviest))
+        centre = sorted((dimension, weight / length) for _, dimension, weight in row.heaviest)
+        centres[tuple((dimension, round(weight, 6)) for dimension, weight in centre)] = centre
+    return pa.table({"vector": pa.array(list(centres.values()), pa.map_(pa.int64(), pa.float64()))})
 
 
 def _cells_in_reach(vectors: DataFrame, centres: Broadcast) -> DataFrame:
     """One row for each vector's own cell, and one for every other cell whose border is nearer than its ``radius``."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_centres = _entries(centres.value)
         for rows in _chunks(batches):
-            closeness = _matrix(rows) @ centres.value.T
+            closeness = _cosines(_entries(rows), all_centres)
             own = closeness.argmax(axis=1)
-            centre_gaps = np.sqrt(np.maximum(2 - 2 * centres.value[own] @ centres.value.T, 0))
+            centre_gaps = np.sqrt(np.maximum(2 - 2 * _cosines(_entries(centres.value.take(own)), all_centres), 0))
             margins = closeness.max(axis=1, keepdims=True) - closeness
             reached = margins < rows["radius"].to_numpy()[:, None] * centre_gaps
             reached[np.arange(rows.num_rows), own] = True
             row, cell = np.nonzero(reached)
             yield rows.select(["id", "vector"]).take(row).append_column("cell", pa.array(cell))
 
-    return vectors.mapInArrow(locate, "id bigint, vector array<double>, cell bigint")
+    return vectors.mapInArrow(locate, "id bigint, vector map<bigint, double>, cell bigint")
 
 
 def _best_matches(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """Each seeker's ``count`` most similar members, itself aside."""
     found = [pa.record_batch({"id": np.int64([]), "neighbour": np.int64([]), "similarity": np.float64([])})]
     if members.num_rows:
-        member_ids, member_vectors = members["id"].to_numpy(), _matrix(members)
+        member_ids, member_vectors = members["id"].to_numpy(), _entries(members)
         for rows in _chunks(seekers.to_batches()):
-            ids, similarity = rows["id"].to_numpy(), _matrix(rows) @ member_vectors.T
+            ids, similarity = rows["id"].to_numpy(), _cosines(_entries(rows), member_vectors)
             similarity[ids[:, None] == member_ids] = -np.inf
             for _ in range(count):
                 best = np.arange(len(ids)), similarity.argmax(axis=1)
@@ -78,6 +108,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``id, place, neighbour, similarity`` for rows of a bigint ``id`` and a ``vector`` of length 1.
 
+    A vector maps bigint dimensions, of which there may be any number, to their weights.
     Each similarity is exact, and at most ``tolerance`` below the best that is possible at its place.
     """
     vectors = checkpoint(vectors)
