@@ -1,10 +1,14 @@
 """The counting rules, on a match small enough to check by hand."""
 
+import re
+
 import pytest
 
-from tests.support import assert_rows, table
-from tickbook.analytics import damage, scoreboard, scores, weapons
+from tests.support import assert_rows, sample_dir, table
+from tickbook.analytics import damage, scoreboard, scores, timeline, weapons
 from tickbook.schemas import MATCH_START
+from tickbook.session import temporary_settings
+from tickbook.sources.tables import read_tables
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +77,37 @@ def test_pivots_without_a_list_have_the_weapons_found_in_name_order(deaths, mark
     assert_rows(victims, [(1, 2, 0, 0, 0), (2, 0, 1, 0, 0), (3, 1, 0, 1, 0), (4, 0, 1, 0, 1)])
 
 
+def test_a_pivot_of_the_sample_can_be_selected_from_and_written(spark, tmp_path):
+    pivot = weapons.weapon_kills_pivot(*read_tables(spark, sample_dir("sf0.01"), "player_death", "round_markers"))
+    pivot.write.parquet(f"{tmp_path}/pivot")
+    read_back = spark.read.parquet(f"{tmp_path}/pivot")
+    assert read_back.columns == pivot.columns
+    lower, upper = read_back.groupBy().sum("ak47", "AK47_7db4d49d").first()
+    assert lower > upper > 0
+
+
+def test_weapons_named_like_each_other_or_like_a_key_get_a_suffix():
+    names = weapons.weapon_columns(["awp", "AWP", "Awp", "Knife", "match_id"], ["match_id"]).values()
+    assert [re.sub("_[0-9a-f]{8}", "+", name) for name in names] == ["awp", "AWP+", "Awp+", "Knife", "match_id+"]
+    assert len({name.lower() for name in names}) == 5
+
+
+def test_a_roster_row_that_is_repeated_is_scored_twice(deaths, roster, markers):
+    once = scoreboard.scoreboard(deaths, roster, markers)
+    assert_rows(scoreboard.scoreboard(deaths, roster.union(roster), markers), once.union(once))
+
+
+@pytest.mark.parametrize(
+    ("query", "largest_table", "shuffles"),
+    [(scoreboard.scoreboard_query, "player_death", 14), (timeline.round_timeline_query, "player_hurt", 3)],
+)
+def test_the_largest_table_is_scanned_once_when_nothing_is_broadcast(spark, capsys, query, largest_table, shuffles):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query(spark, sample_dir("sf0.001")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count(f"{largest_table}.parquet") == 1 and plan.count(") Exchange") <= shuffles
+
+
 def test_each_hit_is_capped_and_missing_damage_adds_nothing(spark, markers):
     rows = [(100, 1, 50, 5), (110, 1, 140, 10), (120, 1, 100, 120), (130, 2, 27, 0), (150, 0, 30, 0), (170, 3, None, 4)]
     hits = table(spark, "player_hurt", [("m", tick, by, 4, "awp", 2, *dealt) for tick, by, *dealt in rows])

@@ -24,6 +24,17 @@ SCOREBOARD_FIELDS = (
 )
 SCOREBOARD_INPUTS = ("player_death", "parse_players", "round_markers")
 
+_PAIR = ("match_id", "attacker_steamid", "player_steamid")
+_PAIR_COUNTS = {"total": "count(*)", "headshots": "count_if(headshot AND attacker_steamid IS DISTINCT FROM 0)"}
+# The scoreboard leaves the columns of a player who never killed, or never died, empty.
+_SHOWN = {
+    "kill_teammates": "if(gross_kills > 0, team_kills, NULL)",
+    "headshot_kills": "if(gross_kills > 0, headshot_kills, NULL)",
+    "kills": "if(gross_kills > 0, kills, NULL)",
+    "death": "if(deaths > 0, deaths, NULL)",
+    "headshot_deaths": "if(deaths > 0, headshot_deaths, NULL)",
+}
+
 
 def count_live(deaths: DataFrame, markers: DataFrame, by: list[str], name: str) -> DataFrame:
     """Count each match's live deaths by the given columns, leaving out rows in which one of them is unknown."""
@@ -61,28 +72,30 @@ def assist_counts(deaths: DataFrame, markers: DataFrame) -> DataFrame:
     return count_live(with_assister(deaths), markers, ["assister"], "assist")
 
 
+def _tally(pairs: DataFrame, roster: DataFrame) -> DataFrame:
+    """The ``TALLIES`` by match and ``steamid``, and ``assist`` by match and ``user_id``, from counts of deaths."""
+    three_roles = f"""stack(3,
+        nullif(attacker_steamid, 0), NULL, total, if(attacker_side = player_side, total, 0), headshots, 0L, 0L, 0L,
+        player_steamid, NULL, 0L, 0L, 0L, total, headshots, 0L,
+        NULL, nullif(assister, 0), 0L, 0L, 0L, 0L, 0L, total
+    ) AS (steamid, user_id, {", ".join(TALLIES)}, assist)"""
+    return (
+        attach_sides(pairs, roster)
+        .selectExpr("match_id", three_roles)
+        .where("steamid IS NOT NULL OR user_id IS NOT NULL")
+        .groupBy("match_id", "steamid", "user_id")
+        .agg(*totals(*TALLIES, "assist"))
+        .withColumn("kills", net_kills("gross_kills", "team_kills"))
+    )
+
+
 def player_tallies(deaths: DataFrame, roster: DataFrame, markers: DataFrame) -> DataFrame:
     """All the ``TALLIES`` per match and steamid, on the roster or not, from one pass over the deaths.
 
     Deaths are first reduced to one row per attacker and victim, so the roster is joined to few rows.
     """
-    pairs = (
-        after_warmup(deaths, markers)
-        .groupBy("match_id", "attacker_steamid", "player_steamid")
-        .agg(*named(total="count(*)", headshots="count_if(headshot AND attacker_steamid IS DISTINCT FROM 0)"))
-    )
-    both_roles = f"""stack(2,
-        nullif(attacker_steamid, 0), total, if(attacker_side = player_side, total, 0), headshots, 0L, 0L,
-        player_steamid, 0L, 0L, 0L, total, headshots
-    ) AS (steamid, {", ".join(TALLIES)})"""
-    return (
-        attach_sides(pairs, roster)
-        .selectExpr("match_id", both_roles)
-        .where("steamid IS NOT NULL")
-        .groupBy("match_id", "steamid")
-        .agg(*totals(*TALLIES))
-        .withColumn("kills", net_kills("gross_kills", "team_kills"))
-    )
+    pairs = after_warmup(deaths, markers).groupBy(*_PAIR).agg(*named(**_PAIR_COUNTS, assister="bigint(NULL)"))
+    return _tally(pairs, roster).drop("user_id", "assist")
 
 
 def kill_summary(deaths: DataFrame, roster: DataFrame, markers: DataFrame) -> DataFrame:
@@ -104,16 +117,7 @@ def death_summary(deaths: DataFrame, markers: DataFrame) -> DataFrame:
 
 def roster_kills_deaths(roster: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add kill and death columns to the roster. They are null for a player who never killed, or never died."""
-    counts = tallies.selectExpr(
-        "match_id",
-        "steamid",
-        "if(gross_kills > 0, team_kills, NULL) AS kill_teammates",
-        "if(gross_kills > 0, headshot_kills, NULL) AS headshot_kills",
-        "if(gross_kills > 0, kills, NULL) AS kills",
-        "if(deaths > 0, deaths, NULL) AS death",
-        "if(deaths > 0, headshot_deaths, NULL) AS headshot_deaths",
-    )
-    return lookup(roster, counts, ["match_id", "steamid"])
+    return lookup(roster, tallies.select("match_id", "steamid", *named(**_SHOWN)), ["match_id", "steamid"])
 
 
 def roster_assists(roster: DataFrame, assists: DataFrame) -> DataFrame:
@@ -123,9 +127,23 @@ def roster_assists(roster: DataFrame, assists: DataFrame) -> DataFrame:
 
 
 def scored_roster(deaths: DataFrame, roster: DataFrame, markers: DataFrame) -> DataFrame:
-    """The roster with all its own columns and the scoreboard's counts."""
-    with_kills = roster_kills_deaths(roster, player_tallies(deaths, roster, markers))
-    return roster_assists(with_kills, assist_counts(deaths, markers))
+    """The roster with all its own columns and the scoreboard's counts, from one pass over the deaths.
+
+    Kills go by steamid and assists by user id. Each roster row asks under both in one join, and is then put together.
+    """
+    counted = after_warmup(deaths, markers).groupingSets([_PAIR, ("match_id", "assister")], *_PAIR, "assister")
+    shown = _SHOWN | {"assist": "nullif(assist, 0)"}
+    counts = _tally(counted.agg(*named(**_PAIR_COUNTS)), roster).select(
+        "match_id", *named(by_user="steamid IS NULL", id="coalesce(steamid, user_id)", **shown)
+    )
+    asking = roster.selectExpr("*", "stack(2, false, steamid, true, user_id) AS (by_user, id)")
+    return (
+        lookup(asking, counts, ["match_id", "by_user", "id"])
+        .groupBy(*roster.columns)
+        .agg(*named(copies="int(count_if(by_user))", **{name: f"max({name})" for name in shown}))
+        .selectExpr("* EXCEPT (copies)", "explode(array_repeat(0, copies)) AS copy")
+        .drop("copy")
+    )
 
 
 def scoreboard(deaths: DataFrame, roster: DataFrame, markers: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.functions.expressions import named, totals
 from tickbook.functions.rules import TICKS_PER_SECOND
 from tickbook.operators.joins import union_all
-from tickbook.operators.ordered import Timeline, last_mark, running_totals
-from tickbook.operators.rounds import in_rounds, round_boundaries
+from tickbook.operators.ordered import Timeline, last_mark, running_totals, tick_block
+from tickbook.operators.rounds import round_boundaries
 from tickbook.sources.tables import read_tables
 
 
@@ -15,28 +15,40 @@ def round_timeline(
 ) -> DataFrame:
     """Each round's span and winner, with the deaths, hits and first bomb plant that fall in it.
 
-    A boundary announces itself one tick later, so the pass that places the events also tells each round
-    when it opened.
+    Every table is read once. Events are counted by tick, and then by the next boundary in their block of ticks.
+    Only the stretches at both ends of each block meet those of other blocks, to find where they open and close.
     """
+    counts = ("deaths", "hits")
+    sums = [*named(is_end="bool_or(is_end)", winner="min(winner)", plant_tick="min(plant_tick)"), *totals(*counts)]
     events = union_all(
-        rounds.select("match_id", "tick"),
-        round_boundaries(rounds, markers).selectExpr("match_id", "tick AS open_tick", "tick + 1 AS tick"),
+        round_boundaries(rounds, markers),
         deaths.selectExpr("match_id", "tick", "1 AS deaths"),
         hits.selectExpr("match_id", "tick", "1 AS hits"),
         player_events.where("event_name = 'bomb_planted'").selectExpr("match_id", "tick", "tick AS plant_tick"),
     )
+    ahead = "PARTITION BY match_id, block ORDER BY tick DESC"
+    in_block = "PARTITION BY match_id, block ORDER BY boundary NULLS LAST"
+    stretches = (
+        events.groupBy("match_id", "tick")
+        .agg(*sums)
+        .selectExpr("*", f"{tick_block()} AS block")
+        .selectExpr("*", f"min(if(is_end IS NULL, NULL, tick)) OVER ({ahead}) AS boundary")
+        .groupBy("match_id", "block", "boundary")
+        .agg(*sums)
+        .selectExpr("*", f"lag(boundary) OVER ({in_block}) AS before", f"lead(boundary) OVER ({in_block}) AS after")
+        .selectExpr("*", "if(before IS NULL OR after IS NULL, NULL, block) AS interior")
+    )
+    seams = "PARTITION BY match_id, interior ORDER BY"
+    earlier = f"{seams} block, boundary NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    later = f"{seams} block DESC, boundary DESC NULLS FIRST ROWS UNBOUNDED PRECEDING"
     return (
-        in_rounds(events, rounds, markers)
-        .groupBy("match_id", "end_tick")
-        .agg(
-            *named(
-                open_tick="max(open_tick)",
-                seconds=f"(end_tick - max(open_tick)) / {TICKS_PER_SECOND}",
-                winner="min(winner)",
-            ),
-            *totals("deaths", "hits"),
-            *named(plant_tick="min(plant_tick)"),
-        )
+        stretches.selectExpr("*", f"greatest(before, max(boundary) OVER ({earlier})) AS open_tick")
+        .selectExpr("*", f"min(boundary) OVER ({later}) AS end_tick")
+        .groupBy("match_id", "interior", "end_tick", "open_tick")
+        .agg(*sums)
+        .where("is_end")
+        .selectExpr("*", f"(end_tick - open_tick) / {TICKS_PER_SECOND} AS seconds")
+        .select("match_id", "end_tick", "open_tick", "seconds", "winner", *counts, "plant_tick")
     )
 
 
