@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.functions.expressions import named
 from tickbook.functions.rules import CT, T
 from tickbook.operators.joins import union_all
-from tickbook.operators.ordered import Timeline, adjacent_values, running_totals
+from tickbook.operators.ordered import Timeline, adjacent_values, running_totals, tick_block
 from tickbook.operators.rounds import in_rounds
 from tickbook.operators.sides import attach_team, team_changes
 from tickbook.sources.tables import read_tables
@@ -58,15 +58,20 @@ def _losses(deaths: DataFrame, player_events: DataFrame, rounds: DataFrame, mark
 
 def clutch_situations(deaths: DataFrame, player_events: DataFrame, rounds: DataFrame, markers: DataFrame) -> DataFrame:
     """For each round and team that got there: the last player alive, when, against how many, and who won."""
-    so_far = "PARTITION BY match_id, end_tick ORDER BY death_tick"
-    alive = (f"{name} - sum({term}) OVER ({so_far}) AS {name}" for name, term in _membership("team").items())
+    fallen = _membership("team")
+    by_tick = _losses(deaths, player_events, rounds, markers).groupBy(*_ROUND, "winner", "death_tick")
+    lost = running_totals(
+        checkpoint(by_tick.agg(*named(**{f"new_{name}": f"sum({term})" for name, term in fallen.items()}))),
+        Timeline(_ROUND, "death_tick", tick_block("death_tick")),
+        **{f"lost_{name}": f"new_{name}" for name in fallen},
+    )
+    alive = (f"{name} - lost_{name} AS {name}" for name in fallen)
     both_teams = f"""stack(2,
         {T}, t_players, t_ids, ct_players,
         {CT}, ct_players, ct_ids, t_players
     ) AS (team, players, ids, opponents)"""
     return (
-        _losses(deaths, player_events, rounds, markers)
-        .join(_line_ups(player_events, rounds), _ROUND)
+        lost.join(_line_ups(player_events, rounds), _ROUND)
         .selectExpr(*_ROUND, "winner", "death_tick", *alive)
         .selectExpr(*_ROUND, "winner", "death_tick", both_teams)
         .where("players = 1 AND opponents > 0")

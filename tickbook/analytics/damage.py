@@ -6,10 +6,11 @@ from tickbook.functions.expressions import named, totals
 from tickbook.functions.rules import FULL_HEALTH, TICKS_PER_SECOND, cap_damage
 from tickbook.operators.filters import after_warmup, between_players
 from tickbook.operators.joins import union_all
-from tickbook.operators.ordered import tick_block
+from tickbook.operators.ordered import Timeline, running_totals, tick_block
 from tickbook.operators.rounds import in_rounds
 from tickbook.operators.sides import attach_sides, same_side_only
 from tickbook.sources.tables import read_tables
+from tickbook.storage import checkpoint
 
 _PAIR = ("match_id", "attacker_steamid", "player_steamid")
 
@@ -45,11 +46,9 @@ def health_removed(hits: DataFrame, rounds: DataFrame, markers: DataFrame) -> Da
     harmful = hits.where("dmg_health > 0 AND player_steamid != 0").select(
         *_PAIR, "tick", cap_damage("dmg_health").alias("damage")
     )
-    one_life = """PARTITION BY match_id, end_tick, player_steamid
-                  ORDER BY tick, attacker_steamid NULLS LAST ROWS UNBOUNDED PRECEDING"""
+    one_life = Timeline(["match_id", "end_tick", "player_steamid"], "tick, attacker_steamid NULLS LAST")
     return (
-        in_rounds(harmful, rounds, markers)
-        .selectExpr("*", f"sum(damage) OVER ({one_life}) AS taken")
+        running_totals(checkpoint(in_rounds(harmful, rounds, markers)), one_life, taken="damage")
         .selectExpr("*", f"least(taken, {FULL_HEALTH}) - least(taken - damage, {FULL_HEALTH}) AS removed")
         .drop("taken")
     )

@@ -7,10 +7,11 @@ from tickbook.functions.rules import TICKS_PER_SECOND, cap_damage
 from tickbook.operators.components import label_grid
 from tickbook.operators.filters import after_warmup
 from tickbook.operators.headers import attach_map_and_month
-from tickbook.operators.joins import union_all
+from tickbook.operators.joins import lookup, union_all
 from tickbook.operators.ordered import Nearby, Timeline, adjacent_values, distinct_by_block, flag_nearby
 from tickbook.operators.sides import attach_victim_side, enemy_kills
 from tickbook.sources.tables import read_table, read_tables
+from tickbook.storage import checkpoint
 
 # The events with which each lasting grenade begins and ends.
 LASTING_GRENADES = {
@@ -50,15 +51,21 @@ def _on_grid(grenades: DataFrame, header: DataFrame, cell_size: int) -> DataFram
     return attach_map_and_month(placed, header)
 
 
+def _with_total(cells: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Add the ``total`` of a column over all cells of the same keys. A window would hold a whole map in one task."""
+    cells = checkpoint(cells)
+    return lookup(cells, cells.groupBy(*keys).agg(*named(total=f"sum({column})")), keys, "inner")
+
+
 def grenade_heatmap(grenades: DataFrame, header: DataFrame, cell_size: int = 256) -> DataFrame:
     """Landings per map, kind of grenade and grid cell, with each cell's share of that map and kind."""
-    return (
+    cells = (
         _on_grid(grenades.where(f"event_name IN {LANDINGS}"), header, cell_size)
         .groupBy("map_name", "event_name", "cell_x", "cell_y")
         .agg(*named(grenades="count(*)", matches="count(DISTINCT match_id)"))
-        # The map's extent limits the cells in this window, however many grenades there are.
-        .selectExpr("*", "grenades / sum(grenades) OVER (PARTITION BY map_name, event_name) AS share")
     )
+    shares = _with_total(cells, ["map_name", "event_name"], "grenades")
+    return shares.selectExpr(*cells.columns, "grenades / total AS share")
 
 
 def grenade_spots(
@@ -69,13 +76,12 @@ def grenade_spots(
     A dense cell holds at least ``min_smokes`` and at least one in ``one_in`` of its map's smokes. A map can
     thus have no more than ``one_in`` dense cells, few enough to be connected in one task.
     """
-    dense = (
+    cells = (
         _on_grid(grenades.where("event_name = 'smokegrenade_detonate'"), header, cell_size)
         .groupBy("map_name", "cell_x", "cell_y")
         .agg(*named(smokes="count(*)", sum_x="sum(x)", sum_y="sum(y)"))
-        .selectExpr("*", "sum(smokes) OVER (PARTITION BY map_name) AS map_smokes")
-        .where(f"smokes >= {min_smokes} AND smokes * {one_in} >= map_smokes")
     )
+    dense = _with_total(cells, ["map_name"], "smokes").where(f"smokes >= {min_smokes} AND smokes * {one_in} >= total")
     return (
         label_grid(dense, ["map_name"])
         .groupBy("map_name", "area")

@@ -7,6 +7,7 @@ from tickbook.functions.expressions import named
 from tickbook.functions.rules import CT, FULL_HEALTH, T
 from tickbook.models.linear import LinearModel, fit
 from tickbook.operators.joins import union_all
+from tickbook.operators.ordered import Timeline, adjacent_values, running_totals
 from tickbook.operators.rounds import in_rounds
 from tickbook.operators.sides import attach_team
 from tickbook.sources.tables import read_tables
@@ -43,22 +44,21 @@ def round_events(deaths: DataFrame, player_events: DataFrame, rounds: DataFrame,
     bomb = player_events.where("event_name IN ('bomb_planted', 'bomb_defused')").selectExpr(
         "match_id", "tick", "if(event_name = 'bomb_planted', 'plant', 'defuse') AS kind", "player_steamid AS steamid"
     )
-    order = "ORDER BY tick, kind = 'defuse', kind, steamid NULLS LAST, attacker_steamid NULLS LAST"
-    repeats = f"PARTITION BY match_id, end_tick, kind, if(kind = 'death', steamid, 0), team {order}"
-    so_far = f"PARTITION BY match_id, end_tick {order}, counts DESC ROWS UNBOUNDED PRECEDING"
-    return (
-        in_rounds(union_all(attach_team(victims, player_events), bomb), rounds, markers)
-        .where(f"winner IN ({T}, {CT})")
-        .repartition("match_id", "end_tick")
-        .selectExpr("*", f"row_number() OVER ({repeats}) = 1 AS counts")
-        .selectExpr(
-            "*",
-            f"int(count_if(counts AND team = {T}) OVER ({so_far})) AS t_dead",
-            f"int(count_if(counts AND team = {CT}) OVER ({so_far})) AS ct_dead",
-            f"bool_or(kind = 'plant') OVER ({so_far}) AS planted",
-            f"bool_or(kind = 'defuse') OVER ({so_far}) AS defused",
-        )
+    events = in_rounds(union_all(attach_team(victims, player_events), bomb), rounds, markers)
+    decided = events.where(f"winner IN ({T}, {CT})").selectExpr("*", "if(kind = 'death', steamid, 0) AS victim")
+    one_round = ["match_id", "end_tick"]
+    order = "tick, kind = 'defuse', kind, steamid NULLS LAST, attacker_steamid NULLS LAST"
+    repeats = adjacent_values(decided, Timeline([*one_round, "kind", "victim", "team"], order), repeated=("true", -1))
+    summed = running_totals(
+        checkpoint(repeats.selectExpr(*events.columns, "repeated IS NULL AS counts")),
+        Timeline(one_round, f"{order}, counts DESC"),
+        t_dead=f"int(counts AND team <=> {T})",
+        ct_dead=f"int(counts AND team <=> {CT})",
+        plants="int(kind = 'plant')",
+        defusals="int(kind = 'defuse')",
     )
+    state = named(t_dead="int(t_dead)", ct_dead="int(ct_dead)", planted="plants > 0", defused="defusals > 0")
+    return summed.select(*events.columns, "counts", *state)
 
 
 def round_states(events: DataFrame) -> DataFrame:
