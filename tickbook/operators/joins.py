@@ -5,6 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+SALTS = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows`` to ``table`` such that a hot key in ``rows`` is split over many tasks.
@@ -19,6 +21,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.selectExpr("*", route).join(table.selectExpr("*", route), [*on, "_route"], how).drop("_route")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup` for a stateful stream, which runs without adaptive execution.
+
+    Every key is spread over ``SALTS`` tasks, for the price of as many copies of the narrow ``table``.
+    """
+    copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    return rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS _salt").join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -1,26 +1,44 @@
-"""A Parquet table with one row per key, kept current by the micro-batches of a stream."""
+"""A table with one row per key, kept current by the micro-batches of a stream.
 
+Each batch is written as a Parquet folder of its own, and the folders are combined when the table is read, so a batch
+costs what it holds. Small folders are compacted now and then. A manifest names the folders that count; a batch or a
+compaction takes effect only when the manifest does, and a folder that no longer counts is written over later.
+"""
+
+import json
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
 from tickbook.schemas import Fields, ddl
-from tickbook.session import cached
-from tickbook.sinks.journal import finish_rewrite, overwrite_partitions, rewrite
-from tickbook.sources.tables import table_path
-from tickbook.storage import matching, read_parquet
+from tickbook.storage import no_rows, read_note, size_of, write_note
+
+# Folders are compacted when there are this many, the oldest of which is no larger than the others together.
+COMPACT_AT = 6
+
+
+class Manifest(NamedTuple):
+    """The number and size in bytes of each folder that counts, oldest first, and the last micro-batch in them."""
+
+    version: int = 0
+    batch_id: int = -1
+    parts: Sequence[Sequence[int]] = ()
+
+    def free_part(self) -> int:
+        """The lowest number of a folder that does not count."""
+        return next(number for number in count() if number not in dict(self.parts))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table is split into buckets by its first key, and a merge rewrites only the buckets that it touches.
+    """``combine`` says how a column's older and newer values are aggregated; other columns take the newest value.
 
-    ``combine`` says how a column's stored and new values are aggregated; other columns take the new value.
-    ``derive`` computes further columns from the result. Each row remembers the last micro-batch that changed it,
-    so a batch that is replayed after a stop is not added twice.
+    ``derive`` computes further columns from the result.
     """
 
     name: str
@@ -31,40 +49,66 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table as it stands in an output folder."""
-        return read_parquet(spark, table_path(output_dir, self.name), ddl(self.fields)).select(*self.fields)
-
-    def recover(self, spark: SparkSession, output_dir: str) -> None:
-        """Complete a merge that was interrupted, if there is one."""
-        finish_rewrite(spark, table_path(output_dir, self.name), "bucket")
-
-    def merge(self, changes: DataFrame, batch_id: int, output_dir: str) -> None:
-        """Apply a micro-batch that has at most one row per key."""
-        spark, location = changes.sparkSession, table_path(output_dir, self.name)
-        self.recover(spark, output_dir)
-        # A new table gets as many buckets as the session has shuffle partitions. Their names keep that number.
-        existing = next(matching(spark, f"{location}/bucket=*"), None)
-        buckets = existing.rpartition("-of-")[2] if existing else spark.conf.get("spark.sql.shuffle.partitions")
-        bucket = f"concat(pmod(xxhash64({self.keys[0]}), {buckets}), '-of-{buckets}') AS bucket"
-        changes = changes.selectExpr("*", f"{batch_id}L AS batch_id", bucket)
-        if not existing:
-            overwrite_partitions(self._complete(changes), location, "bucket")
-            return
-        with cached(changes):
-            if touched := [row.bucket for row in changes.select("bucket").distinct().collect()]:
-                stored = read_parquet(spark, location, f"{ddl(self.fields)}, batch_id bigint, bucket string")
-                merged = self._combine(stored.where(F.col("bucket").isin(touched)), changes, batch_id)
-                rewrite(self._complete(merged), location, "bucket")
-
-    def _combine(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-        unapplied = changes.join(stored.where(f"batch_id >= {batch_id}"), list(self.keys), "left_anti")
-        values = [name for name in changes.columns if name not in (*self.keys, "bucket")]
-        merged = {name: self.combine.get(name, f"max_by({name}, batch_id)") for name in values}
-        both = stored.select(*changes.columns).unionByName(unapplied)
-        return both.groupBy(*self.keys, "bucket").agg(*named(**merged))
-
-    def _complete(self, rows: DataFrame) -> DataFrame:
+        parts = self.manifest(spark, output_dir).parts
+        rows = self._read_parts(spark, output_dir, parts)
         columns = (f"cast({self.derive.get(name, name)} AS {kind}) AS {name}" for name, kind in self.fields.items())
-        return rows.selectExpr(*columns, "batch_id", "bucket").hint("rebalance", "bucket")
+        return (self._combined(rows) if len(parts) > 1 else rows).selectExpr(*columns)
+
+    def history(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The stored rows before they are combined, each with the ``batch_id`` that last changed it."""
+        return self._read_parts(spark, output_dir, self.manifest(spark, output_dir).parts)
+
+    def manifest(self, spark: SparkSession, output_dir: str) -> Manifest:
+        """The later of two files that are written in turn, so that one of them is always whole."""
+        found = [Manifest()]
+        for turn in range(2):
+            with suppress(json.JSONDecodeError):
+                found.append(Manifest(**json.loads(read_note(spark, f"{output_dir}/{self.name}/manifest-{turn}.json"))))
+        return max(found, key=lambda manifest: manifest.version)
+
+    def merge(self, changes: DataFrame, batch_id: int | None, output_dir: str) -> None:
+        """Apply a micro-batch that has at most one row per key, unless it was applied before. No id means the next."""
+        spark = changes.sparkSession
+        manifest = self.manifest(spark, output_dir)
+        batch_id = manifest.batch_id + 1 if batch_id is None else batch_id
+        # A batch that is replayed is computed all the same, since that is what commits the state of its stream.
+        part = self._write_part(changes.selectExpr("*", f"{batch_id} AS batch_id"), output_dir, manifest)
+        if batch_id > manifest.batch_id:
+            manifest = Manifest(manifest.version + 1, batch_id, [*manifest.parts, part])
+            self._commit(spark, output_dir, manifest)
+            self._compact(spark, output_dir, manifest)
+
+    def _compact(self, spark: SparkSession, output_dir: str, manifest: Manifest) -> None:
+        """A row is written again only once its folder is outweighed by later ones, so logarithmically often."""
+        sizes = [size for _, size in manifest.parts]
+        first = next((at for at in range(len(sizes) - COMPACT_AT + 1) if sizes[at] <= sum(sizes[at + 1 :])), None)
+        if first is not None:
+            combined = self._combined(self._read_parts(spark, output_dir, manifest.parts[first:]))
+            parts = [*manifest.parts[:first], self._write_part(combined, output_dir, manifest)]
+            self._commit(spark, output_dir, manifest._replace(version=manifest.version + 1, parts=parts))
+
+    @property
+    def _stored(self) -> Fields:
+        return {name: kind for name, kind in self.fields.items() if name not in self.derive} | {"batch_id": "bigint"}
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self._stored if name not in self.keys]
+        combined = {name: self.combine.get(name, f"max_by({name}, batch_id)") for name in values}
+        return rows.groupBy(*self.keys).agg(*named(**combined))
+
+    def _read_parts(self, spark: SparkSession, output_dir: str, parts: Sequence[Sequence[int]]) -> DataFrame:
+        folders, schema = [f"{output_dir}/{self.name}/part-{number}" for number, _ in parts], ddl(self._stored)
+        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+    def _write_part(self, rows: DataFrame, output_dir: str, manifest: Manifest) -> tuple[int, int]:
+        folder = f"{output_dir}/{self.name}/part-{manifest.free_part()}"
+        typed = rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in self._stored.items()))
+        typed.write.mode("overwrite").parquet(folder)
+        return manifest.free_part(), size_of(rows.sparkSession, folder)
+
+    def _commit(self, spark: SparkSession, output_dir: str, manifest: Manifest) -> None:
+        location = f"{output_dir}/{self.name}/manifest-{manifest.version % 2}.json"
+        write_note(spark, location, json.dumps(manifest._asdict()))
 
 
 def summed(*columns: str) -> dict[str, str]:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,19 +55,20 @@ def make_new_folder(spark: SparkSession, location: str) -> str:
     return qualified(spark, location)
 
 
-def set_flag(spark: SparkSession, location: str, raised: bool) -> None:
-    """Record a yes or a no in a marker file, which is empty for no."""
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text in place of the last one."""
     file_system, path = _resolve(spark, location)
-    marker = file_system.create(path)
-    if raised:
-        marker.writeBoolean(True)
-    marker.close()
+    with closing(file_system.create(path)) as note:
+        note.write(text.encode())
 
 
-def flag_is_raised(spark: SparkSession, location: str) -> bool:
-    """What :func:`set_flag` last recorded; no if it never did."""
+def read_note(spark: SparkSession, location: str) -> str:
+    """What :func:`write_note` last wrote; nothing if it never did."""
     file_system, path = _resolve(spark, location)
-    return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as note:
+        return note.readAllBytes().decode()
 
 
 def read_parquet(spark: SparkSession, pattern: str, schema: str, **options: str) -> DataFrame:
@@ -97,6 +98,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tickbook-{label}-{uuid.uuid4().hex}"
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder for the length of a ``with`` block, removed when the block ends."""
@@ -104,8 +110,15 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = _resolve(spark, folder)
-        file_system.delete(path, True)
+        _remove_own(spark, folder)
+
+
+@contextmanager
+def kept_on_failure(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new subfolder for the length of a ``with`` block, removed only if the block ends well."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    yield folder
+    _remove_own(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

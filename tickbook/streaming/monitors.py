@@ -8,7 +8,7 @@ the lines themselves need not travel.
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.functions.expressions import named, totals
-from tickbook.operators.joins import lookup, union_all
+from tickbook.operators.joins import lookup, salted_lookup, union_all
 from tickbook.session import use_all_cores
 from tickbook.sinks.keyed_table import KeyedTable
 from tickbook.sources.logs import LOG_SUFFIX, RECORDING_NAME, parse_lines
@@ -68,7 +68,7 @@ def stream_fetch_queue(spark: SparkSession, data_dir: str, output_dir: str) -> D
     offered = stream_table(spark, data_dir, "server_listing").where(IS_RECORDING)
     # A stream cannot count distinct values. Each row gets a twin without a size, of which one per poll is left.
     sightings = (
-        lookup(offered, read_archive(spark, data_dir), ["file_name"], "left_anti")
+        salted_lookup(offered, read_archive(spark, data_dir), ["file_name"], "left_anti")
         .selectExpr("server_name", "file_name", "listed_at", "explode(array(size_bytes, NULL)) AS size_bytes")
         .dropDuplicates()
     )
@@ -106,7 +106,7 @@ def stream_ingest_volume(spark: SparkSession, data_dir: str, output_dir: str) ->
         .groupBy(*named(hour_start=hour_start, word=_WORD), "file_name")
         .agg(*named(lines=_distinct_lines(), invalid_lines=_distinct_lines("event_name IS NULL")))
     )
-    return roll_up(words, _recount_hours, INGEST_VOLUME, output_dir)
+    return roll_up(words, ["hour_start", "file_name", "word"], _recount_hours, INGEST_VOLUME, output_dir)
 
 
 def _recount_recordings(ledger: DataFrame, changed: DataFrame) -> DataFrame:
@@ -152,7 +152,8 @@ def stream_decode_backlog(spark: SparkSession, data_dir: str, output_dir: str) -
         .groupBy("file_name", "modified_at", "landed_at", *named(word=_WORD))
         .agg(*named(lines=_distinct_lines()))
     )
-    return roll_up(arrivals, _recount_recordings, DECODE_BACKLOG, output_dir)
+    keys = ["file_name", "modified_at", "landed_at", "word"]
+    return roll_up(arrivals, keys, _recount_recordings, DECODE_BACKLOG, output_dir)
 
 
 def stream_fetch_queue_query(spark: SparkSession, data_dir: str) -> DataFrame:

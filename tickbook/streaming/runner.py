@@ -4,13 +4,12 @@ Every job here takes in what has arrived and then exits, to be started again by
 in ``<output_dir>/_checkpoints``. Rows count however late they come, so there are no watermarks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tickbook.session import temporary_settings
 from tickbook.sinks.keyed_table import KeyedTable
-from tickbook.storage import scratch_folder
 
 # State without a watermark only grows, so it is kept on disk and only its changes are uploaded.
 _STATE_ON_DISK = {
@@ -51,33 +50,33 @@ def accumulate(
 
 def mirror(aggregate: DataFrame, table: KeyedTable, output_dir: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into the table, and return the table."""
-    spark = aggregate.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # A stateful batch runs its operators again at every use, and without adaptive execution. A copy does neither.
-        with scratch_folder(spark, "batch") as scratch:
-            batch.write.parquet(scratch)
-            table.merge(spark.read.schema(batch.schema).parquet(scratch), batch_id, output_dir)
+        table.merge(batch, batch_id, output_dir)
 
     catch_up(aggregate, merge, output_dir, table.name, "update")
-    return table.read(spark, output_dir)
+    return table.read(aggregate.sparkSession, output_dir)
 
 
 def roll_up(
-    aggregate: DataFrame, recount: Callable[[DataFrame, DataFrame], DataFrame], table: KeyedTable, output_dir: str
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    recount: Callable[[DataFrame, DataFrame], DataFrame],
+    table: KeyedTable,
+    output_dir: str,
 ) -> DataFrame:
-    """Keep a table that is coarser than the streaming aggregate behind it, and return the table.
+    """Keep a table that is coarser than the streaming aggregate by ``keys`` behind it, and return the table.
 
-    The aggregate's changed rows are added to a ledger, in one folder per micro-batch so that a replay replaces
-    them. ``recount(ledger, changed)`` gives the rows of the table that they affect. The ledger holds every version
-    of a row; a filter on time lets Parquet skip the old folders.
+    The aggregate is mirrored in a ledger. ``recount(ledger, changed)`` gives the rows of the table that a batch's
+    changes affect. Until it is compacted the ledger holds several versions of a row; a filter on time lets Parquet
+    skip its old files.
     """
-    spark, location = aggregate.sparkSession, f"{output_dir}/_ledgers/{table.name}"
+    spark, ledger = aggregate.sparkSession, KeyedTable(f"{table.name}_ledger", dict(aggregate.dtypes), keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
-        ledger = spark.read.schema(f"{batch.schema.toDDL()}, batch_id bigint").parquet(location)
-        table.merge(recount(ledger, ledger.where(f"batch_id = {batch_id}")), batch_id, output_dir)
+        ledger.merge(batch, batch_id, output_dir)
+        versions = ledger.history(spark, output_dir)
+        table.merge(recount(versions, versions.where(f"batch_id = {batch_id}")), batch_id, output_dir)
 
     catch_up(aggregate, merge, output_dir, table.name, "update")
     return table.read(spark, output_dir)

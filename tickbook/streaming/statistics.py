@@ -1,19 +1,22 @@
 """Statistics that follow the event tables as they grow."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbook.analytics.scoreboard import player_tallies
 from tickbook.functions.expressions import named, totals
 from tickbook.functions.rules import CT, HALF_LENGTH, HEAD, T, cap_damage
 from tickbook.operators.filters import after_warmup
-from tickbook.operators.headers import attach_date
-from tickbook.operators.joins import lookup
+from tickbook.operators.headers import checked_dates
+from tickbook.operators.joins import lookup, salted_lookup
 from tickbook.operators.rounds import first_rounds
 from tickbook.sinks.keyed_table import KeyedTable, summed
-from tickbook.sources.tables import read_table, stream_table
+from tickbook.sources.tables import read_table, read_tables, stream_table
 from tickbook.storage import new_folder
 from tickbook.streaming.runner import accumulate, mirror
 
+FEW_MATCHES = 100
+
 _KILL_COUNTS = ("kills", "kill_teammates", "headshot_kills", "death")
 SCOREBOARD = KeyedTable(
     "scoreboard",
@@ -71,17 +74,20 @@ PLAYER_DIRECTORY = KeyedTable(
 )
 
 
-def _of_same_matches(batch: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """The part of a static table that a micro-batch needs, so that a small batch does not shuffle all of it."""
-    table = read_table(batch.sparkSession, data_dir, name)
-    return lookup(table, batch.select("match_id").distinct(), ["match_id"], "left_semi")
+def _of_same_matches(batch: DataFrame, data_dir: str, *names: str) -> list[DataFrame]:
+    """The parts of static tables that a micro-batch needs. The scan itself is told of a few matches."""
+    tables, matches = read_tables(batch.sparkSession, data_dir, *names), batch.select("match_id").distinct()
+    few = [row.match_id for row in matches.take(FEW_MATCHES + 1)]
+    if len(few) <= FEW_MATCHES:
+        return [table.where(F.col("match_id").isin(few)) for table in tables]
+    return [lookup(table, matches, ["match_id"], "left_semi") for table in tables]
 
 
 def stream_scoreboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Add newly arrived live deaths to the table ``scoreboard``: kills and deaths per match and human player."""
 
     def summarize(deaths: DataFrame) -> DataFrame:
-        roster, markers = (_of_same_matches(deaths, data_dir, name) for name in ("parse_players", "round_markers"))
+        roster, markers = _of_same_matches(deaths, data_dir, "parse_players", "round_markers")
         tallies = player_tallies(deaths, roster, markers).where("steamid != 0")
         return tallies.selectExpr(
             "match_id", "steamid", "kills", "team_kills AS kill_teammates", "headshot_kills", "deaths AS death"
@@ -94,7 +100,7 @@ def stream_career_damage(spark: SparkSession, data_dir: str, output_dir: str) ->
     """Add newly arrived live hits to the table ``career_damage``: all-time hits and damage per player and weapon."""
 
     def summarize(hits: DataFrame) -> DataFrame:
-        markers = _of_same_matches(hits, data_dir, "round_markers")
+        (markers,) = _of_same_matches(hits, data_dir, "round_markers")
         return (
             after_warmup(hits.where("attacker_steamid != 0 AND weapon IS NOT NULL"), markers)
             .withColumns({"tot_dmg_health": cap_damage("dmg_health"), "tot_dmg_armor": cap_damage("dmg_armor")})
@@ -141,9 +147,10 @@ def stream_player_directory(spark: SparkSession, data_dir: str, output_dir: str)
     Latest goes by the date of the match, not by arrival, so an old roster never overwrites a newer name.
     """
     roster = stream_table(spark, data_dir, "parse_players").where("steamid != 0")
+    dates = checked_dates(read_table(spark, data_dir, "parse_header")).select("match_id", "match_date")
     # A stream cannot count distinct values. Each row gets a twin without ``user_id``, of which one per match is left.
     sightings = (
-        attach_date(roster, read_table(spark, data_dir, "parse_header"))
+        salted_lookup(roster, dates, ["match_id"])
         .selectExpr("steamid", "match_id", "match_date", "name", "rank_id", "explode(array(user_id, NULL)) AS user_id")
         .dropDuplicates(["steamid", "match_id", "user_id"])
     )
