@@ -10,6 +10,8 @@ from tests.support import assert_matches_sql, assert_rows
 from tickbook.plans.csv_load import load_csv_folders
 from tickbook.plans.reporting import analyze_csv_folders, logs_to_reports
 from tickbook.plans.sync import recording_sync
+from tickbook.sources.admission import admitted_logs
+from tickbook.sources.csv_folders import read_csv_tree
 from tickbook.sources.files import list_folder, read_lines
 from tickbook.sources.recordings import recording_catalog_query
 
@@ -57,6 +59,21 @@ def test_lines_do_not_depend_on_how_a_file_is_split(spark, tmp_path, split_bytes
     assert_rows(lines.select("seq", "line"), [(0, "one"), (5, ""), (6, "zwéi"), (12, "last")])
 
 
+def test_bytes_that_are_no_text_spoil_only_themselves(spark, tmp_path):
+    (tmp_path / "log").write_bytes(b"a\xe2\n\xffb\r\r\nc\r")
+    lines = read_lines(list_folder(spark, str(tmp_path)), str(tmp_path))
+    assert_rows(lines.select("seq", "line"), [(0, "a\ufffd"), (3, "\ufffdb\r"), (8, "c\r")])
+
+
+def test_lines_of_plain_files_are_read_once_and_never_shuffled(spark, archive, csv_tree, capsys):
+    folders = read_csv_tree(spark, csv_tree)
+    with admitted_logs(spark, archive) as (log_lines, _):
+        for lines in (log_lines, folders.of_matches(folders.files.selectExpr("folder", "'m' AS match_id")).lines()):
+            lines.explain()
+            after_reading, _ = capsys.readouterr().out.split("read_partition")
+            assert "Exchange" not in after_reading and "Join" not in after_reading
+
+
 def test_reports_from_a_folder_of_recordings_and_logs(spark, archive, odd_dir, tmp_path):
     assert_rows(logs_to_reports(spark, archive, str(tmp_path)), [row[:-1] for row in reports_from_logs(odd_dir)])
 

@@ -139,7 +139,7 @@ def test_every_neighbour_is_within_the_tolerance(spark, tolerance, dimensions):
 
 def test_similar_players_among_more_weapons_than_a_pivot_could_hold(spark):
     deaths = spark.range(24_000).selectExpr(
-        "'m' AS match_id", "1L AS tick", "1 + id % 4 AS attacker_steamid", "concat('w', id DIV 2) AS weapon"
+        "'m' match_id", "1L tick", "1 + id % 4 attacker_steamid", "concat('w', id DIV 2) weapon", "false headshot"
     )
     found = similar_players(deaths, table(spark, "round_markers", [("m", 0, MATCH_START)]), count=1)
     assert_rows(found, [(1, 1, 2, 1.0), (2, 1, 1, 1.0), (3, 1, 4, 1.0), (4, 1, 3, 1.0)])

@@ -6,11 +6,11 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_rows, event, land, logged, table
-from tickbook.analytics import steps
+from tickbook.analytics import profiles, steps
 from tickbook.functions.dates import date_text, match_date
 from tickbook.functions.parsing import csv_cells, typed_value
 from tickbook.sources.csv_folders import csv_table, unpack_csv_files
-from tickbook.sources.logs import event_table, parse_lines, pruned_event_table, select_events
+from tickbook.sources.logs import TICK, event_table, parse_lines, pruned_event_table, select_events
 
 
 def evaluate(spark, expression, texts):
@@ -56,6 +56,8 @@ def test_only_a_whole_json_object_with_a_name_is_an_event(spark, only):
         '{"event_name":"a"}{"event_name":"a"}',
         '{"event_name":"a"},{"event_name":"a"}',
         '{"event_name":"a"},null',
+        '{"event_name":"a","tick":1},null] junk',
+        '{"event_name":"a"},{"event_name":"end"}]',
         '[{"event_name":"a"}]',
         "{'event_name':'a'}",
         '{"event_name":"a","tick":NaN}',
@@ -70,6 +72,23 @@ def test_only_a_whole_json_object_with_a_name_is_an_event(spark, only):
     assert dict(parsed.collect()) == dict.fromkeys(valid, "a") | dict.fromkeys(broken)
 
 
+@pytest.mark.parametrize("only", [None, ["tick", "name"]])
+def test_exponents_keep_their_text_and_a_repeated_key_its_last_value(spark, only):
+    expected = {
+        '{"event_name":"a","tick":1e3,"name":1e5}': (None, "1e5"),
+        '{"event_name":"a","tick":1E3,"name":"v1.2"}': (None, "v1.2"),
+        '{"event_name":"a","tick":1,"tick":2,"name":"x","name":null}': (2, None),
+    }
+    parsed = parse_lines(log(spark, expected), only).selectExpr("line", f"struct({TICK}, fields['name'])")
+    assert dict(parsed.collect()) == expected
+
+
+def test_a_repeated_key_is_one_field(spark):
+    lines = log(spark, ['{"event_name":"b","event_name":"a","k":0,"k":0}'])
+    assert_rows(profiles.event_field_profile(lines), [("a", "k", 1, 1, 1, "drop_zero")])
+    assert_rows(profiles.event_log_scan(lines), [("log", 0, True, "a", None, 1)])
+
+
 def test_long_numbers_and_text_that_looks_like_json_stay_exact(spark):
     text = r"x\":1.50, \\" * 5000
     line = f'{{"event_name":"e","text":"{text}","id":70400000000000001.0,"item":18000000000000000001}}'

@@ -3,6 +3,8 @@
 Regular expressions cost several times as much as the rest, so the usual cases do without them.
 """
 
+import secrets
+
 from tickbook.schemas import Fields
 
 # A number with a fraction or an exponent, reached by stepping over whole strings and plain integers.
@@ -11,19 +13,32 @@ _JSON_FRACTION = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*[,}\]])"
 )
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Drawn at random, so that no line can hold it.
+_END_OF_LINE = secrets.token_hex(8)
 _CSV_CELL = r'\G(?:"((?:[^"]++|"")*+)"|((?!")[^,]*+)),'
 _WHOLE_NUMBER = r"^-?\d++(?=(?:\.0)?\z)"
 _REAL_NUMBER = r"^-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?\z"
 
 
 def json_objects(line: str, object_type: str) -> str:
-    """The objects on a line as an array, followed by one null if the whole line was read.
+    """The objects on a line as an array, followed by an end marker if the whole line was read.
 
-    Spark would pass ``70400000000000001.0`` through a double, so such numbers are quoted first. It would
+    Spark would pass ``70400000000000001.0`` and ``1e3`` through a double, so such numbers are quoted first. It would
     also ignore whatever follows the first object, so the line is read as the start of an array.
     """
-    exact = f"""if(contains({line}, '.'), regexp_replace({line}, r'{_JSON_FRACTION}', '$1"$2"'), {line})"""
-    return f"from_json(concat('[', {exact}, ',null]'), 'array<{object_type}>', {_STRICT_JSON})"
+    exact = f"""if({line} RLIKE '[0-9][.eE]', regexp_replace({line}, r'{_JSON_FRACTION}', '$1"$2"'), {line})"""
+    marked = f"""concat('[', {exact}, ',{{"event_name":"{_END_OF_LINE}"}}]')"""
+    return f"from_json({marked}, 'array<{object_type}>', {_STRICT_JSON})"
+
+
+def lone_object(objects: str, is_map: bool) -> str:
+    """What :func:`json_objects` found if that is one object, with the last value of each key, and otherwise null."""
+    found, keys = f"{objects}[0]", f"map_keys({objects}[0])"
+    if is_map:
+        is_last = f"NOT array_contains(slice({keys}, at + 2, size({found})), entry.key)"
+        last_values = f"map_from_entries(filter(map_entries({found}), (entry, at) -> {is_last}))"
+        found = f"if(size(array_distinct({keys})) < size({found}), {last_values}, {found})"
+    return f"if(size({objects}) = 2 AND {objects}[1]['event_name'] = '{_END_OF_LINE}', {found}, NULL)"
 
 
 def csv_cells(line: str) -> str:

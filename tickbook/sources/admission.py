@@ -1,24 +1,28 @@
 """Which logs may enter the tables, and under which match id."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.functions.dates import match_date
 from tickbook.functions.expressions import named
 from tickbook.operators.joins import lookup
-from tickbook.sources.logs import LOG_SUFFIX, read_log_lines
+from tickbook.sources.logs import LINE_COLUMNS, LOG_SUFFIX, Logs, find_logs, logs_in_table
 from tickbook.sources.recordings import read_fingerprints
-from tickbook.storage import checkpoint
+from tickbook.storage import checkpoint, scratch_folder, stage
 
 IS_ACCEPTED = "status = 'accepted'"
-# A stretch of a log has at most 65,536 lines.
-_STRETCH_BITS = 16
+ADMISSION_FIELDS = {"file_name": "string", "match_id": "string", "match_date": "date", "status": "string"}
 
 
-def log_admission(logs: DataFrame, fingerprints: DataFrame) -> DataFrame:
+def log_admission(logs: DataFrame, fingerprints: DataFrame, scratch: str | None = None) -> DataFrame:
     """Give each ``file_name`` in ``logs`` its recording's match id and date, and a ``status``.
 
     A log is refused as ``no_recording``; as ``collision`` if recordings of different content share its id; or as
     ``duplicate`` if an older copy of its recording has a log too. No id is ever ``accepted`` twice.
+    The hashed recordings wait in the folder ``scratch``, or else in a checkpoint.
     """
     recordings = fingerprints.select(
         "match_id",
@@ -26,8 +30,9 @@ def log_admission(logs: DataFrame, fingerprints: DataFrame) -> DataFrame:
         match_date("file_name").alias("match_date"),
         *named(age="struct(modified_at, file_name)", file_name=f"concat(file_name, '{LOG_SUFFIX}')"),
     )
+    files = logs.selectExpr("file_name", "true AS has_log").distinct().join(recordings, "file_name", "full")
     # Both uses below would otherwise read and hash the whole archive.
-    files = checkpoint(logs.selectExpr("file_name", "true AS has_log").distinct().join(recordings, "file_name", "full"))
+    files = stage(files, scratch) if scratch else checkpoint(files)
     claims = files.groupBy("match_id").agg(
         *named(collides="min(sha256) != max(sha256)", oldest="min(age) FILTER (WHERE has_log)")
     )
@@ -39,18 +44,31 @@ def log_admission(logs: DataFrame, fingerprints: DataFrame) -> DataFrame:
     return judged.selectExpr("file_name", "match_id", "match_date", status)
 
 
+def read_tagged(logs: Logs, admission: DataFrame) -> DataFrame:
+    """The distinct lines of the logs in ``admission``, each with its ``match_id``, ``match_date`` and ``status``."""
+    tagged = logs.read(lookup(logs.parts, admission, ["file_name"], "inner"))
+    return tagged.select(*LINE_COLUMNS, "match_id", "match_date", "status")
+
+
 def tag_match_id(lines: DataFrame, admission: DataFrame) -> DataFrame:
-    """Each distinct line with its log's ``match_id``, ``match_date`` and ``status``.
+    """:func:`read_tagged` for a table of lines."""
+    return read_tagged(logs_in_table(lines), admission)
+
+
+@contextmanager
+def admitted_logs(spark: SparkSession, input_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The tagged lines of an input folder and the admission of its logs, for the length of a ``with`` block.
 
-    Lines are shuffled once, by stretches of their log. That serves both to drop repeats and to join, keeps an
-    ordinary match together, and spreads an endless one over the cluster.
+    Admission takes only the names of the logs, so their lines are read once.
     """
-    stretch = ["file_name", "_stretch"]
-    placed = lines.selectExpr("file_name", "seq", "line", f"shiftright(seq, {_STRETCH_BITS}) AS _stretch")
-    stretches = lookup(placed.select(*stretch).distinct(), admission, ["file_name"])
-    return placed.repartition(*stretch).distinct().join(stretches, stretch, "left").drop("_stretch")
+    logs = find_logs(spark, input_dir)
+    with scratch_folder(spark, "admission") as scratch:
+        logs = replace(logs, parts=stage(logs.parts, f"{scratch}/logs"))
+        admission = log_admission(logs.parts, read_fingerprints(spark, input_dir), f"{scratch}/claims")
+        admission = stage(admission, f"{scratch}/admission")
+        yield read_tagged(logs, admission), admission
 
 
 def log_admission_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`log_admission` of a folder's logs and recordings."""
-    return log_admission(read_log_lines(spark, data_dir), read_fingerprints(spark, data_dir))
+    return log_admission(find_logs(spark, data_dir).parts, read_fingerprints(spark, data_dir))

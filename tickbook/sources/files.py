@@ -8,9 +8,10 @@ import io
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
-from itertools import batched, islice
+from itertools import batched
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,9 @@ from pyspark.sql.types import StructType
 from tickbook.functions.expressions import named
 from tickbook.storage import qualified
 
-SPLIT_BYTES = 32 * 1024**2
+SPLIT_BYTES = 8 * 1024**2
 READ_BYTES = 1024**2
 _BATCH_ROWS = 10_000
-_LINE_SCHEMA = "steps array<string>, seq bigint, line string"
 
 Visitor = Callable[[fs.FileSystem, dict], Iterable[dict]]
 
@@ -51,8 +51,13 @@ def replacing(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
         raise
 
 
-def visit_rows(rows: DataFrame, location: str, visit: Visitor, schema: str) -> DataFrame:
-    """Gather what ``visit(file_system, row)`` yields for each row, in the task that holds the row."""
+def _spread(rows: DataFrame) -> DataFrame:
+    """Rows that name files are tiny but stand for much work, so they are dealt out evenly."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def visit_paths(rows: DataFrame, location: str, visit: Visitor, schema: str) -> DataFrame:
+    """Gather what ``visit(file_system, row)`` yields for each of some rows that name files, in many tasks."""
     root = qualified(rows.sparkSession, location)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -62,13 +67,7 @@ def visit_rows(rows: DataFrame, location: str, visit: Visitor, schema: str) -> D
         for chunk in batched(results, _BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return rows.mapInArrow(visit_partition, schema)
-
-
-def visit_paths(rows: DataFrame, location: str, visit: Visitor, schema: str) -> DataFrame:
-    """:func:`visit_rows` for rows that name files. They are tiny but stand for much work, so they are spread out."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return visit_rows(rows.repartition(tasks), location, visit, schema)
+    return _spread(rows).mapInArrow(visit_partition, schema)
 
 
 def _entries(file_system: fs.FileSystem, folder: dict) -> Iterator[dict]:
@@ -96,38 +95,50 @@ def list_folder(spark: SparkSession, location: str) -> DataFrame:
     return list_inside(top, location)
 
 
-def _lines(file_system: fs.FileSystem, piece: dict) -> Iterator[dict]:
-    """The lines that begin within a piece of a file."""
-    with io.BufferedReader(file_system.open_input_file(piece["path"]), READ_BYTES) as source:
-        offset = piece["start"]
-        if offset:
-            source.seek(offset - 1)
-            offset += len(source.readline()) - 1
-        while offset < piece["end"] and (raw := source.readline()):
-            text = raw[:-2] if raw.endswith(b"\r\n") else raw.removesuffix(b"\n")
-            yield {"steps": piece["steps"], "seq": offset, "line": text.decode(errors="replace")}
-            offset += len(raw)
+def _read_piece(file_system: fs.FileSystem, path: str, start: int, end: int) -> tuple[int, bytes]:
+    """The whole lines that begin within a piece of a file, and where the first of them does."""
+    with io.BufferedReader(file_system.open_input_file(path)) as source:
+        if start:
+            source.seek(start - 1)
+            start += len(source.readline()) - 1
+        data = source.read(max(end - start, 0))
+        return start, data + source.readline() if data and not data.endswith(b"\n") else data
 
 
 def _first_line(file_system: fs.FileSystem, file: dict) -> Iterator[dict]:
-    lines = _lines(file_system, {**file, "start": 0, "end": file["size_bytes"]})
-    return islice((found for found in lines if found["line"]), 1)
+    with io.BufferedReader(file_system.open_input_file(file["path"])) as source:
+        offset = 0
+        while (raw := source.readline()) in (b"\n", b"\r\n"):
+            offset += len(raw)
+    line = raw[:-2] if raw.endswith(b"\r\n") else raw.removesuffix(b"\n")
+    yield file | ({"first_seq": offset, "first_line": line.decode(errors="replace")} if line else {})
 
 
-def read_first_lines(files: DataFrame, location: str) -> DataFrame:
-    """The first line of each listed file that is not empty, as :func:`read_lines` would give it."""
-    paths = files.where("is_file").select("steps", "path", "size_bytes")
-    return visit_paths(paths, location, _first_line, _LINE_SCHEMA)
+def with_first_lines(files: DataFrame, location: str) -> DataFrame:
+    """Add to listed files their ``first_line`` that is not empty, and its ``first_seq``; null if there is none."""
+    return visit_paths(files, location, _first_line, f"{files.schema.toDDL()}, first_seq bigint, first_line string")
 
 
 def read_lines(files: DataFrame, location: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The lines of listed files as ``steps, seq, line``, where ``seq`` is the line's offset in bytes.
+    """The rows of listed files, repeated for each ``line`` with its offset in bytes as ``seq``.
 
-    A large file is read in pieces by many tasks, and a line keeps its ``seq`` when the file grows.
+    A large file is read in pieces by many tasks. Each piece reaches the JVM whole, and is split into lines there.
     """
+    root = qualified(files.sparkSession, location)
+
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = open_location(root)
+        for piece in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
+            start, data = _read_piece(file_system, *(piece[name][0].as_py() for name in ("path", "_start", "_end")))
+            if data:
+                offsets = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8)[:-1] == ord("\n")) + 1) + start
+                yield piece.append_column("_data", pa.array([data])).append_column("_offsets", pa.array([offsets]))
+
     pieces = (
         files.where("is_file AND size_bytes > 0")
-        .selectExpr("*", f"explode(sequence(0, size_bytes - 1, {split_bytes})) AS start")
-        .selectExpr("steps", "path", "start", f"least(start + {split_bytes}, size_bytes) AS `end`")
+        .selectExpr("*", f"explode(sequence(0, size_bytes - 1, {split_bytes})) AS _start")
+        .selectExpr("*", f"least(_start + {split_bytes}, size_bytes) AS _end")
     )
-    return visit_paths(pieces, location, _lines, _LINE_SCHEMA)
+    read = _spread(pieces).mapInArrow(read_partition, f"{pieces.schema.toDDL()}, _data binary, _offsets array<bigint>")
+    lines = r"slice(split(replace(make_valid_utf8(string(_data)), '\r\n', '\n'), '\n'), 1, size(_offsets))"
+    return read.selectExpr(*files.columns, f"inline(arrays_zip(_offsets, {lines})) AS (seq, line)")

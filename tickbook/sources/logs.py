@@ -3,14 +3,15 @@
 *Lines* have ``file_name, seq, line``. *Events* have ``event_name`` and the text map ``fields`` instead of ``line``.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
-from tickbook.functions.parsing import json_objects, typed_fields, typed_value
+from tickbook.functions.parsing import json_objects, lone_object, typed_fields, typed_value
 from tickbook.operators.columns import drop_null_columns, drop_zero_columns
 from tickbook.operators.joins import lookup
 from tickbook.schemas import EVENT_FIELDS, HEADER, ROSTER, Fields, ddl
@@ -23,32 +24,67 @@ LOG_SUFFIX = ".jsonl"
 LINE_COLUMNS = ("file_name", "seq", "line")
 RECORDING_NAME = f"left(file_name, length(file_name) - {len(LOG_SUFFIX)})"
 TICK = typed_value("fields['tick']", "bigint")
+# A stretch of a log has at most 65,536 lines.
+_STRETCH_BITS = 16
 
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the logs that lie directly in a folder."""
-    logs = list_folder(spark, folder).where(f"endswith(steps[0], '{LOG_SUFFIX}')")
-    return read_lines(logs, folder).selectExpr("steps[0] AS file_name", "seq", "line")
+@dataclass(frozen=True)
+class Logs:
+    """Logs that are not read yet. ``parts`` has one row, with a ``file_name``, per log or per stretch of a long one.
+
+    ``read`` repeats such rows, whatever was joined to them, for each of their distinct lines as ``seq, line``.
+    """
+
+    parts: DataFrame
+    read: Callable[[DataFrame], DataFrame]
+
+
+def logs_in_table(lines: DataFrame) -> Logs:
+    """Lines that may be repeated. They are shuffled once, by stretches of their log.
+
+    That serves both to drop repeats and to join, keeps an ordinary match together, and spreads an endless one.
+    """
+    stretch = ["file_name", "_stretch"]
+    placed = lines.selectExpr(*LINE_COLUMNS, f"shiftright(seq, {_STRETCH_BITS}) AS _stretch")
+
+    def read(parts: DataFrame) -> DataFrame:
+        return placed.repartition(*stretch).distinct().join(parts, stretch)
+
+    return Logs(placed.select(*stretch).distinct(), read)
+
+
+def logs_in_folder(spark: SparkSession, folder: str) -> Logs:
+    """The logs that lie directly in a folder and are not empty. Their lines need no shuffle."""
+    files = list_folder(spark, folder).where(f"is_file AND size_bytes > 0 AND endswith(steps[0], '{LOG_SUFFIX}')")
+    return Logs(files.selectExpr("steps[0] AS file_name", "* EXCEPT (steps)"), partial(read_lines, location=folder))
+
+
+def find_logs(spark: SparkSession, input_dir: str) -> Logs:
+    """The logs in a data folder's ``event_log`` table or, if there is none, the log files in the folder."""
+    if has_table(spark, input_dir, "event_log"):
+        return logs_in_table(read_table(spark, input_dir, "event_log"))
+    return logs_in_folder(spark, input_dir)
 
 
 def read_log_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The lines of a data folder's ``event_log`` table or, if there is none, of the log files in the folder."""
+    """The lines of :func:`find_logs`, as they were delivered."""
     if has_table(spark, input_dir, "event_log"):
         return read_table(spark, input_dir, "event_log")
-    return read_log_folder(spark, input_dir)
+    logs = logs_in_folder(spark, input_dir)
+    return logs.read(logs.parts).select(*LINE_COLUMNS)
 
 
 def parse_lines(lines: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
     """Add ``fields``, null unless the line is one JSON object, and ``event_name``, null unless that names an event.
 
-    With ``only``, the whole line is still checked, but just the named fields are kept, which is faster.
+    A key that is repeated has its last value. With ``only``, the whole line is still checked, but just the named
+    fields are kept, which is faster.
     """
     shape = "map<string,string>" if only is None else f"struct<{ddl(dict.fromkeys(['event_name', *only], 'string'))}>"
-    lone_object = "if(size(_objects) = 2 AND _objects[1] IS NULL, _objects[0], NULL)"
     # Filters cannot be pushed through a generator, so each line is parsed once whatever follows.
     return (
         lines.selectExpr("*", f"{json_objects('line', shape)} AS _objects")
-        .selectExpr("* EXCEPT (_objects)", f"stack(1, {lone_object}) AS fields")
+        .selectExpr("* EXCEPT (_objects)", f"stack(1, {lone_object('_objects', only is None)}) AS fields")
         .selectExpr("*", "nullif(fields['event_name'], '') AS event_name")
     )
 

@@ -8,12 +8,19 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.functions.dates import date_text, match_date
+from tickbook.schemas import ddl
 from tickbook.sources.files import READ_BYTES, list_folder, visit_paths
 from tickbook.sources.tables import has_table, read_table
 
 RECORDING_SUFFIX = ".dem"
 IS_RECORDING = f"endswith(file_name, '{RECORDING_SUFFIX}')"
-FINGERPRINT_SCHEMA = "file_name string, modified_at timestamp, size_bytes bigint, match_id string, sha256 string"
+FINGERPRINT_FIELDS = {
+    "file_name": "string",
+    "modified_at": "timestamp",
+    "size_bytes": "bigint",
+    "match_id": "string",
+    "sha256": "string",
+}
 
 
 def match_fingerprint(recordings: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def read_fingerprints(spark: SparkSession, archive_dir: str, where: str = "true"
     recordings = read_archive(spark, archive_dir).where(where)
     if "content" in recordings.columns:
         return match_fingerprint(recordings)
-    return visit_paths(recordings, archive_dir, _fingerprint_file, FINGERPRINT_SCHEMA)
+    return visit_paths(recordings, archive_dir, _fingerprint_file, ddl(FINGERPRINT_FIELDS))
 
 
 def recording_catalog(fingerprints: DataFrame) -> DataFrame:
