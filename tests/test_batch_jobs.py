@@ -1,6 +1,7 @@
 """What the batch jobs write, and what a rerun or a stop does to it. The broken lines are made up for the tests."""
 
 import csv
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,10 +17,13 @@ from tests.support import (
     match_id_of,
     sample_dir,
 )
+from tickbook import cli
 from tickbook.analytics import population
+from tickbook.analytics.scoreboard import scoreboard_query
+from tickbook.analytics.weapons import weapon_kills_pivot_query
 from tickbook.plans import publish
 from tickbook.plans.csv_load import csv_store, load_csv_folders
-from tickbook.plans.extract import export_match_csv, extract_event_tables, log_store
+from tickbook.plans.extract import compact_event_tables, export_match_csv, extract_event_tables, log_store
 from tickbook.plans.sync import recording_sync
 from tickbook.plans.upsert import match_upsert
 from tickbook.sinks import journal
@@ -63,7 +67,7 @@ def test_extracting_a_match_again_replaces_it_and_leaves_the_others(spark, tmp_p
 
     if interrupted:
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-            patch.setattr(journal, "overwrite_partitions", lose_old_files_and_stop)
+            patch.setattr(journal, "overwrite", lose_old_files_and_stop)
             extract_event_tables(spark, again, output)
     extract_event_tables(spark, again, output)
 
@@ -71,6 +75,22 @@ def test_extracting_a_match_again_replaces_it_and_leaves_the_others(spark, tmp_p
     expected = [(match_id_of(b"a"), "round_end", 3), (match_id_of(b"b"), "round_end", 2)]
     assert_rows(store.all_rows().select("match_id", "table_name", "tick"), expected)
     assert store.quarantine().isEmpty()
+    assert interrupted or not list(tmp_path.rglob("_journal/*/*.parquet"))
+
+
+def test_compaction_leaves_one_load_a_day_in_which_matches_can_still_be_replaced(spark, tmp_path):
+    def extract(run, content, tick):
+        tables = logged(f"{content.decode()}.dem", content, [event("round_end", tick=tick), "junk"])
+        extract_event_tables(spark, land(tmp_path / run, **tables), f"{tmp_path}/out")
+
+    extract("first", b"a", 1)
+    extract("second", b"b", 2)
+    assert sum(row.row_count for row in compact_event_tables(spark, f"{tmp_path}/out").collect()) == 2
+    assert not list(tmp_path.glob("out/**/load=*T*"))
+    extract("third", b"a", 3)
+    store = log_store(spark, f"{tmp_path}/out")
+    assert_rows(store.table("round_end").select("file_name", "tick"), [("a.dem.jsonl", 3), ("b.dem.jsonl", 2)])
+    assert store.quarantine().count() == 2
 
 
 def test_loading_csv_folders_again_adds_no_rows(spark, tmp_path):
@@ -91,7 +111,8 @@ def test_loading_csv_folders_again_adds_no_rows(spark, tmp_path):
 
 def test_exported_files_keep_order_and_text_and_replace_the_last_export(spark, tmp_path):
     def read(content, name):
-        with open(f"{tmp_path}/matches/match_id={match_id_of(content)}/{name}", newline="", encoding="utf-8") as file:
+        (part,) = tmp_path.glob(f"matches/match_id={match_id_of(content)}/{name}/*")
+        with part.open(newline="", encoding="utf-8") as file:
             return list(csv.reader(file))
 
     names = [" a, b ", 'say "hi"', "two\nlines", "ｗ", ""]
@@ -115,6 +136,41 @@ def test_a_large_table_is_exported_in_parts_and_read_back_in_order(spark, tmp_pa
     assert csv_table(read_back, "round_end").count() == 95
 
 
+def test_exports_have_one_layout_at_every_size_and_a_rerun_leaves_no_old_part(spark, tmp_path):
+    def export(rows):
+        lines = [event("round_end", tick=tick) for tick in range(rows)] + [event("chat")]
+        export_match_csv(spark, land(tmp_path / str(rows), **logged("a.dem", b"a", lines)), str(tmp_path), file_rows=10)
+        folder = tmp_path / "matches" / f"match_id={match_id_of(b'a')}"
+        return {str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file()}
+
+    parts = ["chat.csv/part-000000000.csv", *(f"round_end.csv/part-00000000{number}.csv" for number in range(3))]
+    assert export(25) == export(26) == set(parts)
+    assert {name for name in export(5) if ".csv" in name} == set(parts[:2])
+
+
+def test_csv_folders_feed_the_statistics_with_dates_from_the_command_line(spark, tmp_path):
+    tables = {
+        "parse_header": "map_name,match_id\ndunes,01",
+        "parse_players": "steamid,user_id,name,starting_side,match_id\n7,1,a,T,01\n8,2,b,CT,01\n9,3,c,CT,01",
+        "round_announce_match_start": "tick,match_id\n10,01",
+        "player_death": "weapon,tick,attacker_steamid,player_steamid,assister,match_id\n"
+        "awp,5,7,8,0,01\nawp,20.0,7,8,0,01\nknife,30,8,7,3,01\nawp,40,8,9,0,01\nawp,50,7,9,0,02",
+    }
+    files = [(folder, f"{name}.csv", body) for name, body in tables.items() for folder in ("match", "same again")]
+    data_dir, store, output, dates = land(tmp_path, csv_files=files), *(f"{tmp_path}/{name}" for name in "sod")
+    spark.sql("SELECT '01' AS match_id, '2024-03-09' AS match_date").write.parquet(dates)
+    load_csv_folders(spark, data_dir, store)
+    cli.main(["--show", "0", "csv_match_tables", store, output, "--dates", dates])
+
+    assert_rows(read_table(spark, output, "parse_header"), [("01", "dunes", None, "2024-03-09")])
+    board = [(7, "a", 1, 0, 0, 1, 1, 0, None), (8, "b", 2, 1, 0, 0, 1, 0, None), (9, "c", 3, None, None, None, 1, 0, 1)]
+    assert_rows(scoreboard_query(spark, output).drop("match_id"), board)
+    kills = weapon_kills_pivot_query(spark, output).select("attacker_steamid", "awp", "knife", "glock")
+    assert_rows(kills, [(7, 1, 0, 0), (8, 1, 1, 0)])
+    cli.main(["--show", "0", "analyze_csv_folders", data_dir, output, "--dates", dates])
+    assert '"match_date":"2024-03-09"' in (tmp_path / "o" / "reports" / "scoreboard" / "match.json").read_text()
+
+
 def test_upsert_keeps_the_stored_schemas_and_can_be_repeated(spark, odd_dir, tmp_path):
     match_upsert(spark, odd_dir, str(tmp_path))
     assert_matches_sql(match_upsert(spark, odd_dir, str(tmp_path)), "match_upsert", odd_dir)
@@ -132,6 +188,15 @@ def test_the_fetch_list_takes_each_name_once(spark, odd_dir, tmp_path):
     assert pq.read_table(output / "fetch_list.parquet").num_rows == listed.count()
 
 
+def test_the_fetch_list_loses_what_is_held_and_takes_a_late_earlier_listing(spark, tmp_path):
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    data_dir = land(tmp_path, server_listing=[("a.dem", "one", late), ("b.dem", "one", late)], recordings=[])
+    assert_rows(recording_sync(spark, data_dir, data_dir, data_dir), [("a.dem", "one", late), ("b.dem", "one", late)])
+    land(tmp_path, server_listing=[("b.dem", "two", early)], recordings=[("a.dem", late, b"")])
+    assert_rows(recording_sync(spark, data_dir, data_dir, data_dir), [("b.dem", "two", early)])
+    assert_rows(spark.read.parquet(f"{data_dir}/fetch_list.parquet"), [("b.dem", "two", early)])
+
+
 def test_awkward_names_survive_the_roster_csv(spark, tmp_path):
     names = ["a\nb", "a\r\nb", "a\rb", "\r", "\n", " ", "\t", "\ufeffa", "a\0b"]
     names += ['"', '""', '\\"', "a\\", "#a", "NA", "\\N"]

@@ -19,11 +19,6 @@ def match_map(header: DataFrame) -> DataFrame:
     return checked_dates(header).selectExpr("match_id", "map_name AS match_map", "match_date")
 
 
-def attach_date(rows: DataFrame, header: DataFrame) -> DataFrame:
-    """Add ``match_date``, null for a match without a header or a real date."""
-    return lookup(rows, checked_dates(header).select("match_id", "match_date"), ["match_id"])
-
-
 def dated_only(rows: DataFrame, header: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows of matches with a real date, and add ``match_date`` and any further header columns."""
     dated = checked_dates(header).where("match_date IS NOT NULL").select("match_id", "match_date", *columns)
@@ -49,3 +44,11 @@ def with_subtotals(rows: DataFrame, *keys: str, **measures: str) -> DataFrame:
         .select("level", "map_name", "month", *keys, *measures)
         .fillna("all", ["map_name", "month"])
     )
+
+
+def with_given_dates(matches: DataFrame, dates: DataFrame | None) -> DataFrame:
+    """Add ``match_date`` to matches that bring none: the earliest valid one that ``dates`` has for the match."""
+    if dates is None:
+        return matches.selectExpr("*", "date(NULL) AS match_date")
+    earliest = dates.groupBy("match_id").agg(*named(match_date="min(try_cast(match_date AS date))"))
+    return matches.join(earliest, "match_id", "left")

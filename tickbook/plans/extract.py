@@ -10,10 +10,9 @@ from tickbook.functions.expressions import named
 from tickbook.operators.joins import union_all
 from tickbook.sinks.event_store import EventStore
 from tickbook.sinks.match_folders import FILE_ROWS, write_match_folders
-from tickbook.sources.admission import IS_ACCEPTED, log_admission, tag_match_id
-from tickbook.sources.logs import parse_lines, read_log_lines
-from tickbook.sources.recordings import read_fingerprints
-from tickbook.storage import checkpoint, new_folder, stage
+from tickbook.sources.admission import IS_ACCEPTED, admitted_logs
+from tickbook.sources.logs import parse_lines
+from tickbook.storage import new_folder, scratch_folder, stage
 
 
 def log_store(spark: SparkSession, output_dir: str) -> EventStore:
@@ -21,15 +20,9 @@ def log_store(spark: SparkSession, output_dir: str) -> EventStore:
     return EventStore(spark, output_dir, {"file_name": "string", "match_id": "string", "match_date": "date"})
 
 
-def admit_logs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The lines of an input folder, and the admission of its logs."""
-    lines = read_log_lines(spark, input_dir)
-    return lines, stage(log_admission(lines, read_fingerprints(spark, input_dir)))
-
-
-def sift_lines(lines: DataFrame, admission: DataFrame) -> DataFrame:
-    """Turn lines into records for the store: an event of an accepted log, or else the ``reason`` why it is none."""
-    return parse_lines(tag_match_id(lines, admission)).selectExpr(
+def sift_lines(tagged: DataFrame) -> DataFrame:
+    """Turn tagged lines into records for the store: an event of an accepted log, or the ``reason`` why it is none."""
+    return parse_lines(tagged).selectExpr(
         "*",
         "event_name AS table_name",
         f"""CASE WHEN NOT {IS_ACCEPTED} THEN status
@@ -43,11 +36,13 @@ def log_sources(admission: DataFrame) -> DataFrame:
     return admission.selectExpr("file_name", f"if({IS_ACCEPTED}, match_id, NULL) AS match_id")
 
 
-def store_logs(store: EventStore, lines: DataFrame, admission: DataFrame) -> str:
-    """Store logs in place of all earlier rows of the same logs or the same matches. Returns the new load."""
-    sources, stored = log_sources(admission), store.sources()
-    store.remove(union_all(*(stored.join(sources, same, "left_semi") for same in ("file_name", "match_id"))))
-    return store.append(sift_lines(lines, admission), sources)
+def store_logs(store: EventStore, input_dir: str) -> str:
+    """Store a folder's logs in place of all earlier rows of the same logs or matches. Returns the new load."""
+    store.recover()
+    with admitted_logs(store.spark, input_dir) as (lines, admission):
+        sources, stored = log_sources(admission), store.sources()
+        store.remove(union_all(*(stored.join(sources, same, "left_semi") for same in ("file_name", "match_id"))))
+        return store.append(sift_lines(lines), sources)
 
 
 def extract_event_tables(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -57,7 +52,7 @@ def extract_event_tables(spark: SparkSession, input_dir: str, output_dir: str) -
     written per match and table.
     """
     store = log_store(spark, output_dir)
-    load = store_logs(store, *admit_logs(spark, input_dir))
+    load = store_logs(store, input_dir)
     return (
         store.all_rows([load])
         .groupBy("match_id", "table_name")
@@ -65,23 +60,35 @@ def extract_event_tables(spark: SparkSession, input_dir: str, output_dir: str) -
     )
 
 
+def compact_event_tables(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Gather the many small loads that frequent runs have added to a store into one per day.
+
+    This rewrites the whole store, so it is for now and then. Returns the rows of each table and day.
+    """
+    store = log_store(spark, store_dir)
+    store.recover()
+    store.compact()
+    return store.all_rows().groupBy("table_name", "load").agg(*named(row_count="count(*)"))
+
+
 def export_match_csv(spark: SparkSession, input_dir: str, output_dir: str, file_rows: int = FILE_ROWS) -> DataFrame:
     """Write each accepted log as a folder of CSV tables under ``<output_dir>/matches``, in place of its last one.
 
     Each table of each match loses the columns that are empty or zero throughout, and gains ``match_id``.
     Returns the rows and the column names that were written per match and table.
     """
-    events = sift_lines(*admit_logs(spark, input_dir)).where("reason IS NULL")
-    records = checkpoint(events.select("match_id", "table_name", "seq", "fields"))
     kept = "sort_array(collect_list(field) FILTER (WHERE verdict = 'keep' AND field != 'match_id'))"
-    layouts = checkpoint(
-        field_verdicts(records, "match_id", "table_name")
-        .groupBy("match_id", "table_name")
-        .agg(*named(columns=f"array_append({kept}, 'match_id')", row_count="max(row_count)"))
-    )
-    written = write_match_folders(records, layouts, f"{output_dir}/matches", file_rows)
-    headers = layouts.selectExpr("match_id", "table_name", "array_join(sort_array(columns), ',') AS column_names")
-    return written.join(headers, ["match_id", "table_name"])
+    with admitted_logs(spark, input_dir) as (lines, _), scratch_folder(spark, "records") as scratch:
+        events = sift_lines(lines.where(IS_ACCEPTED)).where("reason IS NULL")
+        records = stage(events.select("match_id", "table_name", "seq", "fields"), scratch)
+        layouts = (
+            field_verdicts(records, "match_id", "table_name")
+            .groupBy("match_id", "table_name")
+            .agg(*named(columns=f"array_append({kept}, 'match_id')"))
+        )
+        written = write_match_folders(records, layouts, f"{output_dir}/matches", file_rows)
+    column_names = "array_join(sort_array(columns), ',') AS column_names"
+    return written.selectExpr("match_id", "table_name", "row_count", column_names)
 
 
 def extract_event_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:

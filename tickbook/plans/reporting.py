@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tickbook.analytics.reports import REPORTS, MatchTables, kda_documents, standard_reports, stored_matches
 from tickbook.functions.parsing import typed_fields
+from tickbook.operators.headers import with_given_dates
 from tickbook.operators.rounds import LOGGED_ORDER, STORED_ORDER
-from tickbook.plans.extract import admit_logs, log_store, store_logs
+from tickbook.plans.extract import log_store, store_logs
 from tickbook.schemas import EVENT_FIELDS, HEADER, MATCH_START, ROSTER
 from tickbook.sinks.documents import deliver_documents, read_documents
 from tickbook.sinks.tables import write_table
@@ -65,7 +66,7 @@ def logs_to_reports(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     A match without a header gets no reports; any other gap only leaves a part of them empty.
     """
     store = log_store(spark, output_dir)
-    load = store_logs(store, *admit_logs(spark, input_dir))
+    load = store_logs(store, input_dir)
     return _publish(logged_matches(lambda name: store.table(name, [load])), output_dir)
 
 
@@ -74,11 +75,12 @@ def analyze_csv_folders(
 ) -> DataFrame:
     """Deliver the three reports of every CSV folder whose header names a match, from that folder's files alone.
 
-    Rows that are malformed or left over from another match go to the table ``set_aside``. Exports hold no date,
-    so reports have one only if ``dates`` gives one row of ``match_id, match_date`` for their match.
+    Rows that are malformed or left over from another match go to the table ``set_aside``, and ``folders`` lists
+    the folders reported on. Exports hold no date, so reports have one only if ``dates`` gives a ``match_date``
+    for their ``match_id``.
     """
     folders = read_csv_folders(spark, input_dir)
-    matches = stage(folder_matches(folders))
+    matches = write_table(folder_matches(folders), output_dir, "folders")
     rows = sift_rows(folders.of_matches(matches).lines(HEADER, *_REPORTED_TABLES)).selectExpr(
         "folder",
         "table_name",
@@ -88,10 +90,7 @@ def analyze_csv_folders(
         "if(reason IS NULL, NULL, line) AS line",
         "if(reason IS NULL, table_name, 'set_aside') AS destination",
     )
-    if dates is None:
-        dated = matches.withColumn("match_date", F.lit(None).cast("date"))
-    else:
-        dated = matches.join(dates, "match_id", "left")
+    dated = with_given_dates(matches, dates)
 
     with scratch_folder(spark, "rows") as scratch:
         staged = stage(rows, scratch, "destination")

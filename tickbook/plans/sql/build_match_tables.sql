@@ -1,31 +1,9 @@
 -- The rows that accepted logs give each match table.
--- uses: accepted_events
-WITH routed AS (
-    SELECT *, CASE
-        WHEN event_name IN ('parse_header', 'parse_players', 'player_death', 'player_hurt', 'round_end')
-            THEN event_name
-        WHEN event_name IN ('announce_phase_end', 'begin_new_match', 'buytime_ended', 'cs_pre_restart',
-                            'cs_round_final_beep', 'cs_round_start_beep', 'cs_win_panel_match',
-                            'round_announce_last_round_half', 'round_announce_match_point',
-                            'round_announce_match_start', 'round_announce_warmup', 'round_freeze_end',
-                            'round_officially_ended', 'round_poststart', 'round_prestart', 'round_start',
-                            'round_time_warning')
-            THEN 'round_markers'
-        WHEN event_name IN ('bomb_begindefuse', 'bomb_beginplant', 'bomb_defused', 'bomb_dropped', 'bomb_exploded',
-                            'bomb_pickup', 'bomb_planted', 'player_connect_full', 'player_disconnect',
-                            'player_team', 'round_mvp', 'weapon_reload', 'weapon_zoom')
-            THEN 'player_events'
-        WHEN event_name IN ('decoy_detonate', 'decoy_started', 'flashbang_detonate', 'hegrenade_detonate',
-                            'inferno_expire', 'inferno_startburn', 'smokegrenade_detonate', 'smokegrenade_expired')
-            THEN 'grenade_events'
-        END AS table_name
-    FROM accepted_events
-)
+-- uses: accepted_events, match_table_events
 SELECT match_id, table_name, count(DISTINCT CASE table_name
     WHEN 'parse_header' THEN 0
     WHEN 'parse_players' THEN if(whole['steamid'] IS NULL, NULL, whole['user_id']::BIGINT)
     ELSE if(tick IS NULL, NULL, seq) END) AS row_count
-FROM routed
-WHERE table_name IS NOT NULL
+FROM accepted_events JOIN match_table_events USING (event_name)
 GROUP BY match_id, table_name
 HAVING row_count > 0

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.functions.expressions import named, totals
 from tickbook.functions.parsing import typed_fields
 from tickbook.operators.joins import lookup, union_all
-from tickbook.plans.extract import admit_logs, sift_lines
+from tickbook.plans.extract import sift_lines
 from tickbook.schemas import EVENT_FIELDS, HEADER, ROSTER, TABLE_FIELDS
 from tickbook.session import run_concurrently
 from tickbook.sinks.tables import write_table
-from tickbook.sources.admission import IS_ACCEPTED
+from tickbook.sources.admission import IS_ACCEPTED, admitted_logs
 from tickbook.sources.logs import lines_mentioning
 from tickbook.sources.tables import read_table
-from tickbook.storage import new_folder, require_different, scratch_folder, stage
+from tickbook.storage import checkpoint, new_folder, require_different, scratch_folder, stage
 
 # The merged tables, and the columns of the summary that count their rows.
 _ROW_COUNTS = {
@@ -32,15 +32,14 @@ def match_upsert(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
     Returns for each match whether it was ``inserted``, ``replaced`` or ``kept``, and its rows in each table.
     """
     require_different(spark, data_dir, output_dir)
-    lines, admission = admit_logs(spark, data_dir)
-    accepted = admission.where(IS_ACCEPTED).select("match_id")
     stored = {name: read_table(spark, data_dir, name) for name in _ROW_COUNTS}
-    decoded = (
-        sift_lines(lines_mentioning(lines, _ROW_COUNTS), admission)
-        .where(f"reason IS NULL AND event_name IN {tuple(_ROW_COUNTS)}")
-        .selectExpr("match_id", "string(match_date) AS match_date", "fields", "event_name")
-    )
-    with scratch_folder(spark, "decoded") as scratch:
+    with admitted_logs(spark, data_dir) as (lines, admission), scratch_folder(spark, "decoded") as scratch:
+        accepted = checkpoint(admission.where(IS_ACCEPTED).select("match_id"))
+        decoded = (
+            sift_lines(lines_mentioning(lines, _ROW_COUNTS))
+            .where(f"reason IS NULL AND event_name IN {tuple(_ROW_COUNTS)}")
+            .selectExpr("match_id", "string(match_date) AS match_date", "fields", "event_name")
+        )
         events = stage(decoded, scratch, "event_name")
 
         def merge(name: str) -> DataFrame:

@@ -5,7 +5,6 @@ move them into place one at a time, and a file scan would first list them all. N
 """
 
 import time
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tickbook.functions.formatting import safe_name
 from tickbook.operators.columns import KEEP_NULLS
-from tickbook.sources.files import open_location, visit_paths
+from tickbook.sources.files import open_location, replacing, visit_paths
 from tickbook.storage import qualified
 
 DELIVERY_TRIES = 3
@@ -27,13 +26,10 @@ def put_file(file_system: fs.FileSystem, path: str, chunks: Iterable[bytes]) ->
 
     A task that runs twice puts the same bytes in the same place.
     """
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft) as sink:
+    file_system.create_dir(path.rpartition("/")[0])
+    with replacing(file_system, path) as sink:
         for chunk in chunks:
             sink.write(chunk)
-    file_system.move(draft, path)
 
 
 def with_retries(deliver: Callable[[], object], tries: int, pause_seconds: float) -> None:

@@ -7,7 +7,8 @@ Under the store's root::
     sources/load=<id>/               the logs or folders that it took in
 
 A run with new matches only adds folders. One that takes a source in again first rewrites the folders that
-hold its old rows, which ``sources`` tells without a look at the rest of the store.
+hold its old rows, which ``sources`` tells without a look at the rest of the store. Compaction gathers the
+loads of each day in one, whose id is that day.
 """
 
 import math
@@ -24,16 +25,16 @@ from tickbook.functions.formatting import PLAIN_NAME, safe_name
 from tickbook.functions.parsing import typed_fields, typed_value
 from tickbook.operators.joins import lookup, union_all
 from tickbook.schemas import EVENT_FIELDS, Fields, ddl
-from tickbook.session import collect_bounded, run_concurrently
-from tickbook.sinks.journal import finish_rewrites_within, overwrite_partitions, rewrite
-from tickbook.storage import no_rows, read_parquet, scratch_folder, size_of
+from tickbook.session import run_concurrently
+from tickbook.sinks.journal import finish_rewrites_within, rewrite
+from tickbook.storage import matching, no_rows, read_parquet, scratch_folder, size_of
 
-MAX_FOLDERS = 1_000_000
 # A rare event type is written by few tasks, so that it does not end up in as many files as the input has partitions.
 MIN_TASK_BYTES = 512 * 1024
 
 # Event types with equal fields share a layout and are written by one job. Undeclared types have no fields.
 _LAYOUTS: list[Fields] = [{}, *{ddl(fields): fields for fields in EVENT_FIELDS.values()}.values()]
+_DAY_OF_LOAD = "substring_index(load, 'T', 1)"
 _QUARANTINE = len(_LAYOUTS)
 _LAYOUT_OF_TABLE = ", ".join(f"'{name}', {_LAYOUTS.index(fields)}" for name, fields in EVENT_FIELDS.items())
 
@@ -69,8 +70,9 @@ class EventStore:
         return self._read("quarantine", "", {**self._common, "line": "string", "reason": "string"}, loads)
 
     def sources(self) -> DataFrame:
-        """Each source, with its match, for every load that took in some of it."""
-        return self._read("sources", "", {self.source: "string", "match_id": "string"}, None)
+        """Each source, with its match, for every load that may hold some of it: its own, or that of its day."""
+        entries = self._read("sources", "", {self.source: "string", "match_id": "string"}, None)
+        return entries.withColumn("load", F.expr(f"explode(array_distinct(array(load, {_DAY_OF_LOAD})))"))
 
     def loads_of(self, sources: DataFrame) -> list[str]:
         """The loads that may hold rows of the given sources."""
@@ -109,8 +111,6 @@ class EventStore:
         loads = _distinct_values(entries, "load")
         if not loads:
             return
-        finish_rewrites_within(self.spark, f"{self.root}/tables/event=*")
-        finish_rewrites_within(self.spark, f"{self.root}/quarantine")
         located = (self.source, "load", "regexp_replace(input_file_name(), '/[^/]*$', '') AS location")
         held = union_all(self.all_rows(loads).selectExpr(*located), self.quarantine(loads).selectExpr(*located))
 
@@ -122,6 +122,24 @@ class EventStore:
         affected = held.distinct().join(entries, [self.source, "load"], "left_semi")
         run_concurrently(self.spark, rewrite_folder, _distinct_values(affected, "location"))
 
+    def compact(self) -> None:
+        """Rewrite every table with one folder per day, in files of even size."""
+
+        def compact_table(folder: str) -> None:
+            if some_load := next(matching(self.spark, f"{folder}/load=*"), None):
+                schema = self.spark.read.parquet(some_load).schema.add("load", "string")
+                rows = self.spark.read.schema(schema).parquet(folder).withColumn("load", F.expr(_DAY_OF_LOAD))
+                rewrite(rows.hint("rebalance", "load"), folder, "load")
+
+        areas = ("tables/event=*", "quarantine", "sources")
+        folders = [folder for area in areas for folder in matching(self.spark, f"{self.root}/{area}")]
+        run_concurrently(self.spark, compact_table, folders)
+
+    def recover(self) -> None:
+        """Complete the rewrites of a run that was stopped. A job that changes the store does this first."""
+        for parent in ("", "/tables", "/tables/event=*", "/quarantine"):
+            finish_rewrites_within(self.spark, self.root + parent)
+
     def _write(self, records: DataFrame, layout: int, load: str) -> None:
         if layout == _QUARANTINE:
             records.select(*self._common, "line", "reason").write.parquet(f"{self.root}/quarantine/load={load}")
@@ -138,7 +156,9 @@ class EventStore:
             f"{'table_name' if declared else safe_name('table_name')} AS event",
             f"'{load}' AS load",
         )
-        overwrite_partitions(typed, f"{self.root}/tables", "event", "load")
+        # In this mode each job stages its files apart, so several can add to the same folder at once.
+        writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("event", "load").parquet(f"{self.root}/tables")
 
     def _read(self, area: str, table: str, fields: Fields, loads: Sequence[str] | None) -> DataFrame:
         schema = ddl({**fields, "load": "string"})
@@ -150,4 +170,5 @@ class EventStore:
 
 
 def _distinct_values(rows: DataFrame, column: str) -> list[str]:
-    return [row[0] for row in collect_bounded(rows.select(column).distinct(), MAX_FOLDERS, "folders")]
+    """The names of folders, of which Spark's own listing holds at least as many."""
+    return [row[0] for row in rows.select(column).distinct().collect()]

@@ -7,14 +7,15 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from tickbook.functions.expressions import named
 from tickbook.functions.formatting import csv_line, safe_name
 from tickbook.operators.joins import lookup, union_all
 from tickbook.sinks.documents import put_file
-from tickbook.sources.files import open_location
-from tickbook.storage import checkpoint, qualified, stage
+from tickbook.sources.files import open_location, visit_paths
+from tickbook.storage import checkpoint, exists, qualified, scratch_folder, stage
 
 FILE_ROWS = 250_000
 _TABLE = ["match_id", "table_name"]
@@ -23,12 +24,31 @@ _TABLE = ["match_id", "table_name"]
 def _plan_files(records: DataFrame, layouts: DataFrame, file_rows: int) -> DataFrame:
     """The ``path`` of the file for each block of each table. Neighbouring blocks share a part until it is full."""
     rows_before = "sum(count(*)) OVER (PARTITION BY match_id, table_name ORDER BY block) - count(*)"
-    part = f"if(row_count > {file_rows}, format_string('/part-%09d.csv', rows_before DIV {file_rows}), '')"
-    path = f"concat('match_id=', {safe_name('match_id')}, '/', {safe_name('table_name')}, '.csv', {part}) AS path"
+    names = f"{safe_name('match_id')}, {safe_name('table_name')}, rows_before DIV {file_rows}"
+    path = f"format_string('match_id=%s/%s.csv/part-%09d.csv', {names}) AS path"
     blocks = records.groupBy(*_TABLE, "block").agg(*named(rows_before=rows_before))
     return blocks.join(layouts, _TABLE).selectExpr(*_TABLE, "block", "columns", path)
 
 
+def _replace_outdated(files: DataFrame, folder: str) -> None:
+    """Start afresh those matches' folders that hold a part which the new files will not be written over.
+
+    Such a folder is replaced by the JSON list of these parts, which tells its readers what was withdrawn.
+    """
+    _, root = open_location(qualified(files.sparkSession, folder))
+
+    def held_parts(file_system: fs.FileSystem, match: dict) -> Iterator[dict]:
+        inside = fs.FileSelector(f"{root}/match_id={match['match_id']}", allow_not_found=True, recursive=True)
+        for entry in file_system.get_file_info(inside):
+            if entry.is_file and entry.extension == "csv":
+                yield match | {"path": entry.path.removeprefix(f"{root}/")}
+
+    matches = files.selectExpr(f"{safe_name('match_id')} AS match_id").distinct()
+    held = visit_paths(matches, folder, held_parts, "match_id string, path string")
+    withdrawn = held.join(files, "path", "left_anti").withColumnRenamed("path", "withdrawn")
+    withdrawn.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("match_id").json(folder)
+
+
 def _write_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write each ``path`` with its lines in ``seq`` order, a batch at a time. Returns how many ``lines`` each got."""
     location = qualified(lines.sparkSession, folder)
@@ -49,27 +69,29 @@ def _write_lines(lines: DataFrame, folder: str) -> DataFrame:
         if written:
             yield pa.record_batch({"path": list(written), "lines": list(written.values())})
 
-    in_order = lines.repartition("path").sortWithinPartitions("path", "seq").selectExpr("path", "binary(line) AS line")
-    return checkpoint(in_order.mapInArrow(write_partition, "path string, lines bigint"))
+    # Small files cost far more than their bytes, so these partitions are not left to be merged by size.
+    spread = lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+    in_order = spread.sortWithinPartitions("path", "seq").selectExpr("path", "binary(line) AS line")
+    return in_order.mapInArrow(write_partition, "path string, lines bigint")
 
 
 def write_match_folders(records: DataFrame, layouts: DataFrame, folder: str, file_rows: int = FILE_ROWS) -> DataFrame:
-    """Write ``<folder>/match_id=<id>/<table>.csv``, and return the ``row_count`` written per match and table.
+    """Write ``<folder>/match_id=<id>/<table>.csv/part-<n>.csv``. Returns each table's ``columns`` and ``row_count``.
 
-    ``records`` has ``match_id, table_name, seq, fields``, and ``layouts`` has the ``columns`` and ``row_count`` of
-    each match and table. A table of more than ``file_rows`` rows becomes a folder of parts, numbered in ``seq``
-    order and each with the header. No part has twice that many rows, so no task has to write a huge table alone.
+    ``records`` has ``match_id, table_name, seq, fields``, and ``layouts`` has the ``columns`` of each match and
+    table. Every table is a folder of parts, numbered in ``seq`` order and each with the header. No part has twice
+    ``file_rows`` rows, so no task has to write a huge table alone.
     """
-    # A match's folder is one partition of the table of contents, so this write starts the folder afresh.
-    contents = layouts.repartition(records.sparkSession.sparkContext.defaultParallelism, "match_id")
-    contents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("match_id").json(folder)
-
     records = records.selectExpr("*", f"(seq - pmod(seq, {file_rows})) AS block")
-    files = stage(_plan_files(records, layouts, file_rows))
-    rows = lookup(records, files, [*_TABLE, "block"]).selectExpr(
-        "path", "seq", "transform(columns, name -> if(name = 'match_id', match_id, fields[name])) AS cells"
-    )
-    # A header has no seq, and so comes first.
-    headers = files.selectExpr(*_TABLE, "path", "columns AS cells").distinct()
-    written = _write_lines(union_all(rows, headers).selectExpr("path", "seq", f"{csv_line('cells')} AS line"), folder)
-    return written.join(headers, "path").groupBy(*_TABLE).agg(*named(row_count="sum(lines - 1)"))
+    with scratch_folder(records.sparkSession, "files") as scratch:
+        files = stage(_plan_files(records, layouts, file_rows), scratch)
+        if exists(records.sparkSession, folder):
+            _replace_outdated(files, folder)
+        rows = lookup(records, files, [*_TABLE, "block"]).selectExpr(
+            "path", "seq", "transform(columns, name -> if(name = 'match_id', match_id, fields[name])) AS cells"
+        )
+        # A header has no seq, and so comes first.
+        headers = files.selectExpr(*_TABLE, "path", "columns AS cells").distinct()
+        lines = union_all(rows, headers).selectExpr("path", "seq", f"{csv_line('cells')} AS line")
+        written = _write_lines(lines, folder).join(headers, "path")
+        return checkpoint(written.groupBy(*_TABLE, *named(columns="cells")).agg(*named(row_count="sum(lines - 1)")))
