@@ -1,7 +1,9 @@
 """Streams end in the batch result however their input is split, stopped and replayed."""
 
+from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,10 +11,12 @@ from tests.by_hand import reports_from_logs
 from tests.support import assert_matches_sql, assert_rows, event, land, logged, match_id_of
 from tickbook.plans.extract import log_store
 from tickbook.session import temporary_settings
-from tickbook.sinks import journal
-from tickbook.sinks.keyed_table import KeyedTable, summed
+from tickbook.sinks import keyed_table
+from tickbook.sinks.keyed_table import COMPACT_AT, KeyedTable, summed
+from tickbook.storage import shared_folder, write_note
 from tickbook.streaming import ingest, monitors, statistics
 
+SUMS = KeyedTable("sums", {"id": "bigint", "total": "bigint"}, ["id"], summed("total"))
 STREAMS = [
     (statistics.stream_scoreboard, ["player_death"]),
     (statistics.stream_career_damage, ["player_hurt"]),
@@ -52,25 +56,36 @@ def test_three_deliveries_with_a_stop_before_a_commit(spark, odd_rows, tmp_path,
         assert_matches_sql(result, job.__name__, data_dir)
 
 
-def test_a_merge_that_stops_between_old_and_new_files_loses_nothing(spark, tmp_path, monkeypatch):
-    table = KeyedTable("sums", {"id": "bigint", "total": "bigint"}, ["id"], summed("total"))
-    table.merge(spark.range(20).selectExpr("id", "1L AS total"), 0, str(tmp_path))
-    before = file_times(tmp_path / "sums.parquet")
-    change = spark.range(1).selectExpr("id", "5L AS total")
+def test_a_batch_costs_its_own_rows_and_small_batches_are_compacted(spark, tmp_path):
+    SUMS.merge(spark.range(100_000).selectExpr("id", "1L AS total"), 0, str(tmp_path))
+    large = file_times(tmp_path / "sums" / "part-0")
+    for batch_id in range(1, 15):
+        before = set(tmp_path.rglob("*.parquet"))
+        SUMS.merge(spark.range(99_900, 100_100, 1, 1).selectExpr("id", "2L AS total"), batch_id, str(tmp_path))
+        assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before) <= 2 * 200
 
-    def lose_old_rows(rows, *target):
-        overwrite(rows.where("id = 0"), *target)
+    assert file_times(tmp_path / "sums" / "part-0") == large
+    assert len(list(tmp_path.glob("sums/part-*"))) <= COMPACT_AT + 2
+    assert_rows(SUMS.read(spark, str(tmp_path)).groupBy("total").count(), [(1, 99_900), (29, 100), (28, 100)])
 
-    overwrite = journal.overwrite_partitions
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(journal, "overwrite_partitions", stop_after(lose_old_rows))
-        table.merge(change, 1, str(tmp_path))
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
-        table.merge(change, 1, str(tmp_path))
 
-    assert_rows(table.read(spark, str(tmp_path)), [(0, 6), *((key, 1) for key in range(1, 20))])
-    rewritten = {path.parent for path in before if not path.exists()}
-    assert len(rewritten) == 1
+@pytest.mark.parametrize("commits_before_the_stop", [0, 1])
+def test_a_stop_within_the_commit_of_a_batch_or_a_compaction(spark, tmp_path, monkeypatch, commits_before_the_stop):
+    ones, commits = spark.range(0, 3, 1, 1).selectExpr("id", "1L AS total"), count()
+    for batch_id in range(COMPACT_AT - 1):
+        SUMS.merge(ones, batch_id, str(tmp_path))
+
+    def tear_a_note(session, location, text):
+        if next(commits) == commits_before_the_stop:
+            stop_after(write_note)(session, location, text[:20])
+        write_note(session, location, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(keyed_table, "write_note", tear_a_note)
+        SUMS.merge(ones, COMPACT_AT - 1, str(tmp_path))
+    for batch_id in (COMPACT_AT - 1, COMPACT_AT, COMPACT_AT):
+        SUMS.merge(ones, batch_id, str(tmp_path))
+    assert_rows(SUMS.read(spark, str(tmp_path)), [(key, COMPACT_AT + 1) for key in range(3)])
 
 
 def test_ingest_in_parts_equals_the_batch_job(spark, odd_rows, odd_dir, tmp_path, monkeypatch):
@@ -112,3 +127,41 @@ def test_ingest_adopts_an_orphan_and_leaves_untouched_reports_alone(spark, tmp_p
     land(tmp_path, recordings=late["recordings"], event_log=late["event_log"][1:])
     assert_rows(run(), [(match_id_of(b"a"), 1), (match_id_of(b"late"), 2)])
     assert delivered.items() < file_times(tmp_path / "out" / "reports" / "scoreboard").items()
+
+
+def ingested(spark, folder):
+    reports = ingest.incremental_ingest(spark, str(folder), str(folder), f"{folder}/out")
+    return dict(reports.where("report = 'scoreboard'").select("match_id", "event_rows").collect())
+
+
+def test_ingest_adopts_an_orphan_without_a_new_line_and_reads_no_other_match(spark, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    staged = set(shared.glob("tickbook-*"))
+    land(tmp_path, **logged("a.dem", b"a", [event("parse_header"), event("round_end"), "junk"]))
+    assert ingested(spark, tmp_path) == {match_id_of(b"a"): 2}
+    for path in (*tmp_path.glob("out/tables/*/*/*.parquet"), *tmp_path.glob("out/quarantine/*/*.parquet")):
+        path.write_bytes(b"spoilt on purpose, so that reading it fails")
+
+    late = logged("late.dem", b"late", [event("parse_header")])
+    land(tmp_path, event_log=late["event_log"])
+    assert ingested(spark, tmp_path) == {match_id_of(b"a"): 2}
+    land(tmp_path, recordings=late["recordings"])
+    assert ingested(spark, tmp_path) == {match_id_of(b"a"): 2, match_id_of(b"late"): 1}
+    assert set(shared.glob("tickbook-*")) == staged
+
+
+def test_ingest_from_a_folder_takes_new_and_grown_files(spark, tmp_path):
+    def put(name, text):
+        (tmp_path / f"{name}.dem.jsonl").write_text(text)
+
+    whole = f"{event('parse_header')}\n{event('round_end', tick=4)}\n"
+    (tmp_path / "a.dem").write_bytes(b"a")
+    (tmp_path / "_b.dem").write_bytes(b"b")
+    put("a", whole[:-5])
+    assert ingested(spark, tmp_path) == {match_id_of(b"a"): 1}
+    put("a", whole)
+    put("_b", whole)
+    assert ingested(spark, tmp_path) == {match_id_of(b"a"): 2, match_id_of(b"b"): 2}
+    assert log_store(spark, f"{tmp_path}/out").quarantine().isEmpty()
+    before = file_times(tmp_path)
+    assert len(ingested(spark, tmp_path)) == 2 and file_times(tmp_path) == before

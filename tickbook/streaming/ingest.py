@@ -1,6 +1,4 @@
-"""Taking in log lines as they land, into the same tables and reports as the batch job."""
-
-from functools import cache, partial
+"""Taking in logs as they land, into the same tables and reports as the batch job."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,92 +8,136 @@ from tickbook.operators.joins import lookup, union_all
 from tickbook.plans.extract import log_sources, log_store, sift_lines
 from tickbook.plans.reporting import deliver_reports, logged_matches, read_reports
 from tickbook.schemas import HEADER
-from tickbook.sinks.event_store import EventStore
 from tickbook.sinks.keyed_table import KeyedTable
-from tickbook.sources.admission import log_admission
-from tickbook.sources.recordings import FINGERPRINT_SCHEMA, read_archive, read_fingerprints
-from tickbook.sources.tables import read_table, stream_table, table_path
-from tickbook.storage import checkpoint, read_parquet, stage
+from tickbook.sources.admission import ADMISSION_FIELDS, log_admission, read_tagged, tag_match_id
+from tickbook.sources.logs import LOG_SUFFIX, logs_in_folder
+from tickbook.sources.recordings import FINGERPRINT_FIELDS, read_archive, read_fingerprints
+from tickbook.sources.tables import has_table, read_table, stream_table
+from tickbook.storage import scratch_folder, stage
 from tickbook.streaming.runner import catch_up
 
-ADMISSIONS = KeyedTable(
-    "admissions",
-    {"file_name": "string", "match_id": "string", "match_date": "date", "status": "string"},
-    keys=["file_name"],
+FINGERPRINTS = KeyedTable("fingerprints", FINGERPRINT_FIELDS, keys=["file_name"])
+LOGS = KeyedTable("logs", {**ADMISSION_FIELDS, "event_rows": "bigint", "has_header": "boolean"}, keys=["file_name"])
+LANDED_FILES = KeyedTable(
+    "landed_files", {"file_name": "string", "size_bytes": "bigint", "modified_at": "timestamp"}, keys=["file_name"]
 )
 
-
-def _current_fingerprints(spark: SparkSession, archive_dir: str, output_dir: str) -> DataFrame:
-    """The archive's fingerprints. They are kept from run to run, so that old recordings are not read again."""
-    location, version = table_path(output_dir, "fingerprints"), ["file_name", "modified_at"]
-    held, known = read_archive(spark, archive_dir), read_parquet(spark, location, FINGERPRINT_SCHEMA)
-    since = held.join(known, version, "left_anti").selectExpr("min(unix_micros(modified_at))").first()[0]
-    if since is not None:
-        recent = read_fingerprints(spark, archive_dir, f"modified_at >= timestamp_micros({since})")
-        recent.join(known, version, "left_anti").write.mode("append").parquet(location)
-    return read_parquet(spark, location, FINGERPRINT_SCHEMA).join(held, version, "left_semi")
+_LOG_NAME = f"concat(file_name, '{LOG_SUFFIX}') AS file_name"
 
 
 def _of_logs(rows: DataFrame, logs: DataFrame) -> DataFrame:
     return lookup(rows, logs.select("file_name"), ["file_name"], "left_semi")
 
 
-def _touched_logs(batch: DataFrame, known: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    """The admission of the logs that have new lines, and of those whose earlier admission is ``revised``."""
-    mentions = union_all(
-        batch.selectExpr("file_name", "true AS arrived").distinct(),
-        known.selectExpr("file_name", "struct(match_id, status) AS before"),
-    )
-    logs = checkpoint(mentions.groupBy("file_name").agg(*named(arrived="bool_or(arrived)", before="max(before)")))
-    return (
-        log_admission(logs, fingerprints)
-        .join(logs, "file_name")
-        .selectExpr("*", "(before != struct(match_id, status)) IS TRUE AS revised")
-        .where("arrived OR revised")
-        .select(*ADMISSIONS.fields, "revised")
-    )
-
-
-def _store_new_lines(store: EventStore, lines: DataFrame, touched: DataFrame) -> list[str]:
-    """Add the lines that the store does not hold yet. Returns all loads with rows of the touched logs."""
-    loads = store.loads_of(touched)
-    place = ["file_name", "seq"]
-    held = union_all(store.all_rows(loads).select(*place), store.quarantine(loads).select(*place))
-    unseen = lines.join(_of_logs(held, touched), place, "left_anti")
-    return [*loads, store.append(sift_lines(unseen, touched), log_sources(touched))]
+class _Ingest:
+    """The steps of one run. Each records its effect last, and so can be done again after a stop."""
+
+    def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str):
+        self.spark, self.landing_dir, self.output_dir = spark, landing_dir, output_dir
+        self.store = log_store(spark, output_dir)
+        self.from_table = has_table(spark, landing_dir, "event_log")
+
+    def notice_recordings(self, archive_dir: str) -> None:
+        """Fingerprint the recordings that are new or have changed, and revise the logs that they concern."""
+        version, known = ["file_name", "modified_at"], FINGERPRINTS.read(self.spark, self.output_dir)
+        unknown = read_archive(self.spark, archive_dir).join(known, version, "left_anti")
+        since = unknown.selectExpr("min(unix_micros(modified_at))").first()[0]
+        if since is None:
+            return
+        with scratch_folder(self.spark, "recordings") as scratch:
+            recent = read_fingerprints(self.spark, archive_dir, f"modified_at >= timestamp_micros({since})")
+            new = stage(recent.join(known, version, "left_anti"), scratch)
+            if LOGS.manifest(self.spark, self.output_dir).parts:
+                changed = new.unionByName(known.join(new, "file_name", "left_semi"))
+                current = new.unionByName(known.join(new, "file_name", "left_anti"))
+                self._take_in(changed.selectExpr(_LOG_NAME, "match_id", "false AS arrived"), current)
+            FINGERPRINTS.merge(new, None, self.output_dir)
+
+    def take_in_lines(self, lines: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch of the landing table."""
+        self._take_in_arrivals(lines.select("file_name").distinct(), lines)
+
+    def take_in_files(self) -> None:
+        """Add the files of the landing folder that are new, and take in afresh those that have changed."""
+        seen = LANDED_FILES.read(self.spark, self.output_dir)
+        listed = logs_in_folder(self.spark, self.landing_dir).parts
+        with scratch_folder(self.spark, "landed") as scratch:
+            landed = stage(listed.select(*seen.columns).join(seen, seen.columns, "left_anti"), scratch)
+            if not landed.isEmpty():
+                self._take_in_arrivals(landed.select("file_name"))
+                LANDED_FILES.merge(landed, None, self.output_dir)
+
+    def _take_in_arrivals(self, names: DataFrame, lines: DataFrame | None = None) -> None:
+        fingerprints = FINGERPRINTS.read(self.spark, self.output_dir)
+        arrivals = names.join(fingerprints.selectExpr(_LOG_NAME, "match_id"), "file_name", "left")
+        self._take_in(arrivals.selectExpr("*", "true AS arrived"), fingerprints, lines)
+
+    def _touched_logs(self, news: DataFrame, fingerprints: DataFrame, scratch: str) -> DataFrame:
+        """The admission of the logs that have ``arrived``, and of those whose earlier admission is ``revised``.
+
+        Only logs that share a name or a match id with the news are looked at again.
+        """
+        news, known = stage(news, f"{scratch}/news"), LOGS.read(self.spark, self.output_dir)
+        mentions = union_all(
+            news.where("arrived").select("file_name", "arrived"),
+            *(known.join(news, same, "left_semi") for same in ("file_name", "match_id")),
+        )
+        summary = named(arrived="count(arrived) > 0", before="max(struct(status, match_id))")
+        logs = stage(mentions.groupBy("file_name").agg(*summary), f"{scratch}/logs")
+        admission = log_admission(logs, fingerprints.join(news, "match_id", "left_semi"), f"{scratch}/claims")
+        revised = "before.status IS NOT NULL AND before != struct(status, match_id) AS revised"
+        touched = admission.join(logs, "file_name").selectExpr("*", revised).where("arrived OR revised")
+        return stage(touched.select(*ADMISSION_FIELDS, "revised"), f"{scratch}/touched")
+
+    def _take_in(self, news: DataFrame, fingerprints: DataFrame, lines: DataFrame | None = None) -> None:
+        with scratch_folder(self.spark, "ingest") as scratch:
+            touched = self._touched_logs(news, fingerprints, scratch)
+            if touched.isEmpty():
+                return
+            loads = self._store_lines(touched, lines) if self.from_table else self._store_files(touched)
+            matches = logged_matches(lambda name: _of_logs(self.store.table(name, loads), touched))
+            deliver_reports(standard_reports(matches), self.output_dir)
+            facts = named(event_rows="count(*)", has_header=f"bool_or(table_name = '{HEADER}')")
+            stored = _of_logs(self.store.all_rows(loads), touched).groupBy("file_name").agg(*facts)
+            LOGS.merge(touched.join(stored, "file_name", "left"), None, self.output_dir)
+
+    def _forget(self, logs: DataFrame) -> None:
+        self.store.remove(self.store.sources().join(logs, "file_name", "left_semi"))
+
+    def _store_files(self, touched: DataFrame) -> list[str]:
+        self._forget(touched)
+        tagged = read_tagged(logs_in_folder(self.spark, self.landing_dir), touched)
+        return [self.store.append(sift_lines(tagged), log_sources(touched))]
+
+    def _store_lines(self, touched: DataFrame, lines: DataFrame | None) -> list[str]:
+        """Add the lines that the store does not hold yet. Returns all loads with rows of the touched logs."""
+        revised = touched.where("revised")
+        if not revised.isEmpty():
+            self._forget(revised)
+            again = _of_logs(read_table(self.spark, self.landing_dir, "event_log"), revised)
+            lines = again if lines is None else lines.unionByName(again)
+        loads, place = self.store.loads_of(touched), ["file_name", "seq"]
+        held = union_all(self.store.all_rows(loads).select(*place), self.store.quarantine(loads).select(*place))
+        unseen = tag_match_id(lines, touched).join(_of_logs(held, touched), place, "left_anti")
+        return [*loads, self.store.append(sift_lines(unseen), log_sources(touched))]
 
 
 def incremental_ingest(spark: SparkSession, landing_dir: str, archive_dir: str, output_dir: str) -> DataFrame:
-    """Add the lines that have newly landed in the table ``event_log``, and renew the reports of their matches.
+    """Add what has newly landed, as rows of ``event_log`` or as log files, and renew the reports of its matches.
 
     The store itself tells which lines it already holds, so a line that is delivered twice, or a micro-batch that
     is replayed after a stop, adds nothing. A log's admission can change: a copy gives way when the original's log
-    turns up, and an orphan's recording may arrive. Such a log is taken in afresh from the landing table.
+    turns up, and an orphan's recording may arrive. Such a log is taken in afresh from the landing folder. A
+    recording that leaves the archive keeps its match. A run reads only the loads that hold the logs it touches.
 
     Returns all current reports, each with the number of rows stored for its match.
     """
-    store = log_store(spark, output_dir)
-    fingerprints = cache(partial(_current_fingerprints, spark, archive_dir, output_dir))
-
-    def take_in(lines: DataFrame, batch_id: int) -> None:
-        ADMISSIONS.recover(spark, output_dir)
-        touched = stage(_touched_logs(lines, ADMISSIONS.read(spark, output_dir), fingerprints()))
-        revised = touched.where("revised").select("file_name")
-        if not revised.isEmpty():
-            store.remove(store.sources().join(revised, "file_name", "left_semi"))
-            lines = lines.unionByName(_of_logs(read_table(spark, landing_dir, "event_log"), revised))
-        loads = _store_new_lines(store, lines, touched)
-        matches = logged_matches(lambda name: _of_logs(store.table(name, loads), touched))
-        deliver_reports(standard_reports(matches), output_dir)
-        # Recorded last, so that a replay still sees which admissions this batch revises.
-        ADMISSIONS.merge(touched.drop("revised"), batch_id, output_dir)
-
-    catch_up(stream_table(spark, landing_dir, "event_log"), take_in, output_dir, "ingest")
-    stored = (
-        store.all_rows()
-        .groupBy("match_id")
-        .agg(*named(event_rows="count(*)", has_header=f"bool_or(table_name = '{HEADER}')"))
-        .where("has_header")
-        .drop("has_header")
-    )
+    ingest = _Ingest(spark, landing_dir, output_dir)
+    ingest.store.recover()
+    ingest.notice_recordings(archive_dir)
+    if ingest.from_table:
+        catch_up(stream_table(spark, landing_dir, "event_log"), ingest.take_in_lines, output_dir, "ingest")
+    else:
+        ingest.take_in_files()
+    stored = LOGS.read(spark, output_dir).where("has_header").select("match_id", "event_rows")
     return read_reports(stored, output_dir).join(stored, "match_id")
