@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook import catalog
 from tickbook.analytics import population
 from tickbook.models import match_outcomes, ranks, round_wins, styles
-from tickbook.plans import csv_load, decode, extract, match_tables, publish, reporting, sync, upsert
+from tickbook.plans import csv_load, extract, match_tables, publish, reporting, sync, upsert
 from tickbook.session import build_session
 from tickbook.sinks.tables import write_table
 from tickbook.streaming import ingest, monitors, statistics
@@ -17,11 +17,12 @@ from tickbook.streaming import ingest, monitors, statistics
 # A job takes a session and folders, writes its results there, and returns an account of them.
 JOBS = (
     sync.recording_sync,
-    decode.recording_decode,
     extract.extract_event_tables,
+    extract.compact_event_tables,
     extract.export_match_csv,
     match_tables.build_match_tables,
     csv_load.load_csv_folders,
+    match_tables.csv_match_tables,
     upsert.match_upsert,
     reporting.analyze_matches,
     reporting.analyze_csv_folders,
@@ -74,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters:
             if parameter.endswith("_dir"):
                 command.add_argument(parameter)
+            elif parameter == "dates":
+                command.add_argument("--dates", metavar="TABLE", help="a Parquet table of match_id and match_date")
     return parser
 
 
@@ -81,6 +84,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job or query that the arguments name."""
     arguments = vars(_parser().parse_args(argv))
     job, master, rows = (arguments.pop(name) for name in ("job", "master", "show"))
-    result = job(build_session(master), **arguments)
+    spark = build_session(master)
+    if arguments.get("dates"):
+        arguments["dates"] = spark.read.parquet(arguments["dates"])
+    result = job(spark, **arguments)
     if rows:
         result.show(rows, truncate=60)
