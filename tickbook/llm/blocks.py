@@ -1,4 +1,4 @@
-"""Running array code on Spark: bounded blocks of documents, and parcels that carry many values per shuffled row."""
+"""Running array code on Spark, over blocks of documents of bounded size."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickbook.llm.arrays import lists, ragged, run_offsets, stretches
+from tickbook.llm.arrays import stretches
 
 BLOCK_BYTES = 2 * 1024**2
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
@@ -65,30 +65,3 @@ def shard_count(rows: DataFrame, shard_bytes: int) -> int:
     """Enough shards for each to stand for at most ``shard_bytes`` of text, and for all shuffle partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, math.ceil(text_bytes(rows) / shard_bytes))
-
-
-def parcels(shards: np.ndarray, **columns: np.ndarray) -> dict:
-    """One row per ``shard``, with the values bound for it as arrays, in their order.
-
-    A shuffled row costs far more than a number in an array, and neighbouring values compress well.
-    """
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    offsets = run_offsets(shards[order])
-    packed = {name: lists(offsets, values[order]) for name, values in columns.items()}
-    return {"shard": shards[order[offsets[:-1]]]} | packed
-
-
-def unpacked(table: pa.Table) -> dict[str, np.ndarray]:
-    """The values of several parcels, column by column."""
-    return {field.name: ragged(table[field.name])[0] for field in table.schema if pa.types.is_list(field.type)}
-
-
-def by_shard(rows: DataFrame, shards: int, column: str = "shard") -> GroupedData:
-    """Group rows by a shard number below ``shards``, with a task for each."""
-    return rows.repartitionById(shards, column).groupBy(column)
-
-
-def map_shards(sent: DataFrame, shards: int, work: Callable[..., dict], ddl: str) -> DataFrame:
-    """Deliver parcels, and return the rows that ``work`` makes of each shard's values, passed by column name."""
-    schema = arrow_schema(ddl)
-    return by_shard(sent, shards).applyInArrow(lambda table: pa.table(work(**unpacked(table)), schema), ddl)

@@ -4,7 +4,8 @@ The filter is built in shards and grows with the corpus. It is broadcast while i
 block of documents sends its distinct n-grams to the shards instead, which reads the same bits for the same scores.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.llm import arrays
-from tickbook.llm.blocks import arrow_schema, by_shard, map_blocks, measured, parcels, shard_count, unpacked
+from tickbook.llm.blocks import arrow_schema, map_blocks, measured, shard_count
 from tickbook.llm.corpus import held_out, read_documents, revision, row_name, settled
 from tickbook.llm.frequency_filter import FrequencyFilter
+from tickbook.llm.parcels import ADDRESS, by_shard, delivered, parcels, unpacked
 from tickbook.llm.word_counts import WordCounts, count_words, unigram_scores
 from tickbook.llm.words import split_words, window_hashes
 from tickbook.operators.joins import lookup
@@ -28,9 +30,11 @@ MAX_BROADCAST_BYTES = 128 * 1024**2
 CONTEXT_WEIGHT = 0.25
 HALF_WEIGHT_COUNT = 10
 
+_BLOCKS_PER_SHARD = 4
 _BEGIN, _END = arrays.scramble(np.arange(2), seed=1)
-_QUESTIONS = "block int, shard int, key array<int>"
-_ANSWERS = "block int, shard int, level array<smallint>"
+_COUNTS = f"{ADDRESS}, key array<int>, count array<int>"
+_QUESTIONS = f"{ADDRESS}, block array<int>, place array<int>, key array<int>"
+_ANSWERS = f"{ADDRESS}, place array<int>, level array<smallint>"
 _SCORES = "doc_id bigint, revision int, score double"
 
 
@@ -105,7 +109,7 @@ def train_language_model(
     def count_block(block: pa.RecordBatch) -> dict:
         hashes, counts = arrays.tally(_ngrams(block["text"], order)[0])
         shard, key = _addresses(hashes, shards)
-        return parcels(shard, key=key, count=counts.astype(np.int32))
+        return parcels(shard, shards, key=key, count=counts.astype(np.int32))
 
     def build_filter(table: pa.Table) -> pa.Table:
         received = unpacked(table)
@@ -114,14 +118,14 @@ def train_language_model(
         bits = scheme.build((pairs[runs[:-1]] >> 32).astype(np.int32), arrays.sums(pairs & 0xFFFFFFFF, runs))
         return pa.table({"shard": table["shard"][:1], "bits": [bits.tobytes()]})
 
-    counts = map_blocks(texts, count_block, "shard int, key array<int>, count array<int>", shard_bytes // 4)
-    filters = by_shard(counts, shards).applyInArrow(build_filter, "shard int, bits binary")
+    counts = map_blocks(texts, count_block, _COUNTS, shard_bytes // _BLOCKS_PER_SHARD)
+    filters = delivered(counts, shards).applyInArrow(build_filter, "shard int, bits binary")
     words = count_words(texts, f"{location}/words")
     smoothing = Smoothing(order, scheme, words.tokens + words.types + 1)
     return LanguageModel(settled(filters, f"{location}/filters"), shards, smoothing, words)
 
 
-def _laid_out(filters: pa.Table, shards: range) -> tuple[np.ndarray, np.ndarray]:
+def _laid_out(filters: pa.Table, shards: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of some shards' filters. A shard that received nothing gets an empty filter."""
     found = dict(zip(filters["shard"].to_pylist(), filters["bits"]))
     parts = [np.frombuffer(found[shard].as_buffer() if shard in found else bytes(1), np.uint8) for shard in shards]
@@ -140,37 +144,39 @@ def _score_by_broadcast(rows: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score_by_shuffle(rows: DataFrame, model: LanguageModel, block_bytes: int) -> DataFrame:
-    smoothing, shards = model.smoothing, model.shards
+    smoothing, shards, blocks = model.smoothing, model.shards, shard_count(rows, block_bytes)
+    # Where there is more to score than there was to learn from, several copies of each shard share the questions.
+    copies = math.ceil(blocks / (_BLOCKS_PER_SHARD * shards))
     question_schema, answer_schema, score_schema = map(arrow_schema, (_QUESTIONS, _ANSWERS, _SCORES))
 
-    def ask(block: pa.Table) -> pa.Table:
+    def ask(number: tuple, block: pa.Table) -> pa.Table:
         shard, key = _addresses(arrays.tally(_ngrams(block["text"], smoothing.order)[0])[0], shards)
-        asked = parcels(shard, key=key)
-        return pa.table(asked | {"block": pa.repeat(block["block"][0], len(asked["shard"]))}, question_schema)
+        sender = {"block": np.full(len(key), number[0].as_py(), np.int32), "place": np.arange(len(key), dtype=np.int32)}
+        targets = shard * copies + sender["block"] % copies
+        return pa.table(parcels(targets, shards * copies, **sender, key=key), question_schema)
 
-    def answer(shard: tuple, asked: pa.Table, filters: pa.Table) -> pa.Table:
-        keys, offsets = arrays.ragged(asked["key"])
-        own = _laid_out(filters, range(shard[0].as_py(), shard[0].as_py() + 1))
-        levels = arrays.lists(offsets, smoothing.scheme.read(*own, np.zeros(len(keys), np.int8), keys))
-        return pa.table({"block": asked["block"], "shard": asked["shard"], "level": levels}, answer_schema)
+    def answer(number: tuple, asked: pa.Table, filters: pa.Table) -> pa.Table:
+        block, place, key = unpacked(asked).values()
+        level = smoothing.scheme.read(*_laid_out(filters, [number[0].as_py()]), np.zeros(len(key), np.int8), key)
+        return pa.table(parcels(block, blocks, place=place, level=level), answer_schema)
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        levels = unpacked(answered.sort_by("shard"))["level"]
-        scores = smoothing.log_probabilities(block["text"], lambda _: levels)
+        place, level = unpacked(answered).values()
+        scores = smoothing.log_probabilities(block["text"], lambda _: level[np.argsort(place)])
         return pa.table({"doc_id": block["doc_id"], "revision": block["revision"], "score": scores}, score_schema)
 
-    number = F.pmod(F.hash("doc_id", "revision"), shard_count(rows, block_bytes))
-    blocks = rows.withColumn("block", number).groupBy("block")
-    asked = blocks.applyInArrow(ask, _QUESTIONS).groupBy("shard")
-    answered = asked.cogroup(model.filters.groupBy("shard")).applyInArrow(answer, _ANSWERS)
-    return blocks.cogroup(answered.groupBy("block")).applyInArrow(score, _SCORES)
+    texts = by_shard(rows.withColumn("shard", F.pmod(F.hash("doc_id", "revision"), blocks)), blocks)
+    copied = model.filters.selectExpr(f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1)) shard", "bits")
+    asked = delivered(texts.applyInArrow(ask, _QUESTIONS), shards * copies)
+    answered = asked.cogroup(by_shard(copied, shards * copies)).applyInArrow(answer, _ANSWERS)
+    return texts.cogroup(delivered(answered, blocks)).applyInArrow(score, _SCORES)
 
 
 def score_documents(
     docs: DataFrame,
     model: LanguageModel,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    block_bytes: int = SHARD_BYTES // 4,
+    block_bytes: int = SHARD_BYTES // _BLOCKS_PER_SHARD,
 ) -> DataFrame:
     """``doc_id, revision, score`` for every row: the log10 probability of its whole text and its end.
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.llm import arrays
-from tickbook.llm.blocks import map_blocks, map_shards, parcels, shard_count
+from tickbook.llm.blocks import map_blocks, shard_count
 from tickbook.llm.corpus import read_documents, revision, row_name, settled
+from tickbook.llm.parcels import ADDRESS, map_shards, parcels
 from tickbook.llm.words import Words, split_words, window_hashes
 
 WINDOW_WORDS = 13
@@ -21,7 +22,7 @@ SKETCH_DEPTH = 3
 # With three rows of this width, about one in a hundred unique windows is taken for repeated.
 CELLS_PER_WINDOW = 4.0
 
-_PLACES = "shard int, doc_id array<bigint>, revision array<int>, position array<int>"
+_PLACES = f"{ADDRESS}, doc_id array<bigint>, revision array<int>, position array<int>"
 _RUNS = "doc_id bigint, revision int, starts array<int>, lengths array<int>"
 
 
@@ -50,7 +51,7 @@ def _places(block: pa.RecordBatch, words: Words, starts: np.ndarray) -> dict[str
 
 def _send_home(places: dict[str, np.ndarray], chosen: np.ndarray, shards: int) -> dict:
     places = {column: values[chosen] for column, values in places.items()}
-    return parcels(_home(places["doc_id"], shards), **places)
+    return parcels(_home(places["doc_id"], shards), shards, **places)
 
 
 def _gather_runs(doc_id: np.ndarray, revision: np.ndarray, position: np.ndarray) -> dict:
@@ -99,7 +100,7 @@ def suspected_windows(rows: DataFrame, width: int, shards: int, block_bytes: int
         count = np.zeros(len(hashes), np.int8)
         count[np.minimum.reduceat(order, runs[:-1])] = np.minimum(np.diff(runs), 2)
         target = np.where(count > 0, arrays.scaled(hashes, shards), _home(places["doc_id"], shards))
-        return parcels(target, **places, key=hashes.astype(np.int32) * (count > 0), count=count)
+        return parcels(target, shards, **places, key=hashes.astype(np.int32) * (count > 0), count=count)
 
     def merge_sketches(key: np.ndarray, count: np.ndarray, **places: np.ndarray) -> dict:
         estimates = estimate_counts(key, count, int(cells_per_window * len(key)) + 1)
@@ -129,7 +130,8 @@ def _repeated_windows(suspects: DataFrame, width: int, shards: int, block_bytes:
         places = _places(block, words, starts)
         seen = _seen_earlier(high, low, places["doc_id"])
         target = np.where(seen, _home(places["doc_id"], shards), arrays.scaled(high, shards))
-        return parcels(target, **places, high=high.view(np.int64) * ~seen, low=low.view(np.int64) * ~seen, seen=seen)
+        high, low = (half.view(np.int64) * ~seen for half in (high, low))
+        return parcels(target, shards, **places, high=high, low=low, seen=seen)
 
     def group_exactly(high: np.ndarray, low: np.ndarray, seen: np.ndarray, **places: np.ndarray) -> dict:
         return _send_home(places, seen | _seen_earlier(high, low, places["doc_id"]), shards)
