@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import awkward_documents, prose, sample, table
 from tests.support import assert_rows, sample_dir
-from tickbook.llm.packing import Packing, choose_cuts, pack_documents, packing_query, with_checksums
+from tickbook.llm.packing import Packing, assemble_sequences, choose_cuts, pack_documents, packing_query, with_checksums
 from tickbook.llm.tokenization import BlockTokenizer, read_tokenizer, splits_into_words
 
 FRAGMENTS = [*" \n\t\r\xa0\x85 \u3000\x1c'.,7é語🙂", "  ", "the", "'s", "ll", "<|endoftext|>"]
@@ -103,6 +103,13 @@ def test_cuts_prefer_the_ends_of_documents_and_then_of_sentences(spark):
     assert texts == ["One two three four five six!", "One. Two three four five.", " Six seven eight nine ten.!"]
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    packing, texts = Packing(capacity=7, end_id=9), ["a b", "c d", "e f g"]
+    sequences = assemble_sequences(pack_documents(table(spark, enumerate(texts)), packing=packing), packing).collect()
+    found = [(row.length, row.offsets, np.frombuffer(row.ids, "<u4").tolist()) for row in sequences]
+    assert_rows(found, [(6, [0, 3], [*ids_of("a b"), 9, *ids_of("c d"), 9, 9]), (4, [0], [*ids_of("e f g"), 9])])
+
+
 def test_the_sample_corpus_has_little_padding(spark):
     lengths = assert_packed(packing_query(spark, sample_dir("sf0.01")), sample("documents"), 1024)
     assert np.mean(lengths) > 0.97 * 1024

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickbook.functions.expressions import named
 from tickbook.llm import arrays
 from tickbook.llm.blocks import ROW_BYTES, arrow_schema, blocks, text_bytes
 from tickbook.llm.corpus import read_table
@@ -163,6 +164,22 @@ def pack_documents(
     return ranged.sortWithinPartitions("doc_id", "text").mapInArrow(pack_range, _PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """What a trainer reads: each sequence's ``ids``, its ``length`` before padding, and where its pieces begin.
+
+    A sequence is filled up with the end id, unless its length is a power of two.
+    """
+    sequences = pieces.groupBy("sequence_id").agg(
+        *named(
+            length="sum(length)",
+            offsets="sort_array(collect_list(offset))",
+            ids="listagg(ids) WITHIN GROUP (ORDER BY offset)",
+        )
+    )
+    padded = F.rpad("ids", 4 * packing.capacity, F.lit(packing.end_id.to_bytes(4, "little")))
+    return sequences.withColumn("ids", F.when(F.bit_count("length") > 1, padded).otherwise(F.col("ids")))
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Pieces with the CRC-32 of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
