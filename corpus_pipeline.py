@@ -1,17 +1,20 @@
-"""From a raw corpus to packed training sequences.
+"""From a raw corpus to packed training sequences: ``spark-submit corpus_pipeline.py <corpus folder> <new folder>``.
 
 Every stage takes all that the stage before it kept. All but the last return the columns that they are given, whatever
 their names. Nulls outside ``text`` never cost a row its place, and an empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.llm.corpus import read_documents, read_table, settled
 from tickbook.llm.decontamination import drop_contaminated
 from tickbook.llm.near_duplicates import drop_near_duplicates
-from tickbook.llm.packing import pack_documents, with_checksums
+from tickbook.llm.packing import assemble_sequences, pack_documents, with_checksums
 from tickbook.llm.quality import drop_low_quality, trusted_documents
 from tickbook.llm.secret_scan import redact_secrets
+from tickbook.session import build_session
 from tickbook.storage import scratch_folder
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, apply in filters:
             docs = settled(apply(spark, docs, sf_dir), f"{scratch}/{name}")
         return settled(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write its padded sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus_dir")
+    parser.add_argument("output_dir")
+    folders = parser.parse_args()
+    assemble_sequences(run(build_session(), folders.corpus_dir)).write.parquet(folders.output_dir)
+
+
+if __name__ == "__main__":
+    main()
