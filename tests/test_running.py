@@ -43,3 +43,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_cluster_is_warned_of_a_local_path(spark):
+    cluster = Mock(_jvm=spark._jvm, _jsc=spark._jsc)
+    cluster.conf.get.return_value, cluster.sparkContext.master = "/mnt/shared", "yarn"
+    with pytest.warns(UserWarning, match="same volume"):
+        assert shared_folder(cluster) == "/mnt/shared"

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -86,6 +87,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
+        if not spark.sparkContext.master.startswith("local") and qualified(spark, folder).startswith("file:"):
+            warnings.warn(f"{folder} is a local path, so every machine must have the same volume mounted there")
         return folder
     if not is_local(spark.sparkContext.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
