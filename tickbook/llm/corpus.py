@@ -43,10 +43,22 @@ def named_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "doc_id", revision()).select("row", row_name())
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where adaptive execution does not merge small partitions, give a result as many as its inputs have splits."""
+    spark = rows.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    if settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled():
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    splits = max(input_bytes // settings.filesMaxPartitionBytes(), spark.sparkContext.defaultParallelism)
+    return rows.repartition(splits) if 2 * splits < settings.numShufflePartitions() else rows
+
+
 def settled(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back, freeing the shuffle files that led to them at once."""
     with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return stage(rows, location)
+        return stage(_in_few_files(rows), location)
 
 
 def count_features(rows: DataFrame, count: Callable[[pa.RecordBatch], Iterable[tuple[str, np.ndarray]]]) -> DataFrame:

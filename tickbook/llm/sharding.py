@@ -97,8 +97,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, together: str = "text")
         groups = settled(rows.groupBy("group").agg(F.sum("size").alias("weight")), f"{scratch}/groups")
         offered = lookup(_numbered(groups, "weight", "number", "group"), _quotas(groups, shards), ["weight"], "inner")
         placed = offered.where("number BETWEEN first AND last").select("group", "shard")
-        sharded = settled(lookup(rows, placed, ["group"], "inner").drop("group"))
-    return _numbered(sharded, "shard", "slot", "doc_id", "revision")
+        sharded = settled(lookup(rows, placed, ["group"], "inner").drop("group"), f"{scratch}/sharded")
+        return settled(_numbered(sharded, "shard", "slot", "doc_id", "revision"))
 
 
 def write_shards(docs: DataFrame, location: str, shards: int = SHARDS, together: str = "text") -> None:

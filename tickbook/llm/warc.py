@@ -226,8 +226,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 def warc_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and report what reading the archives finds for each: its payload's size and SHA-1."""
     digests = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
-    with scratch_folder(spark, "archives") as archives:
-        write_archives(use_all_cores(read_table(spark, data_dir, "pages").select("page_id", "url", "html")), archives)
-        records = settled(read_archives(spark, archives).withColumns(digests).drop("payload", "headers", "url"))
-    pages = resolve_revisits(records, *digests)
-    return pages.select("page_id", *digests, "record_type", "refers_to", "n_segments", "problem")
+    pages = use_all_cores(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    with scratch_folder(spark, "archives") as scratch:
+        write_archives(pages, f"{scratch}/archives")
+        records = read_archives(spark, f"{scratch}/archives").withColumns(digests).drop("payload", "headers", "url")
+        resolved = resolve_revisits(settled(records, f"{scratch}/records"), *digests)
+        return settled(resolved.select("page_id", *digests, "record_type", "refers_to", "n_segments", "problem"))
