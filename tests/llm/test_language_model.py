@@ -22,7 +22,7 @@ from tickbook.llm.word_counts import count_words, unigram_scores
 BEGIN, END = " begin", " end"
 ROWS = awkward_documents()
 TRAINING = ROWS[::2] + ROWS[7:8]
-NEARLY_FAULTLESS = FrequencyFilter(bits_per_entry=60, probes=16)
+NEARLY_FAULTLESS = FrequencyFilter(bits_per_entry=1000, bits_set=12)
 
 
 def tokens(text):
@@ -56,10 +56,10 @@ def trigram_scores(rows, training, scheme):
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("model"))
-    return train_language_model(table(spark, TRAINING), location, scheme=NEARLY_FAULTLESS, shard_bytes=30_000)
+    return train_language_model(table(spark, TRAINING), location, scheme=NEARLY_FAULTLESS, shard_bytes=130_000)
 
 
-@pytest.mark.parametrize("options", [{}, {"max_broadcast_bytes": 0, "block_bytes": 50_000}])
+@pytest.mark.parametrize("options", [{}, {"max_broadcast_bytes": 0, "block_bytes": 20_000}])
 def test_awkward_rows_score_alike_whether_or_not_the_filter_is_broadcast(spark, model, options):
     scores = score_documents(table(spark, ROWS), model, **options).drop("revision")
     assert_rows(scores, trigram_scores(ROWS, TRAINING, NEARLY_FAULTLESS), tolerance=1e-5)

@@ -41,6 +41,12 @@ def test_byte_grams_do_not_depend_on_neighbouring_texts(texts, width):
     assert grams(texts) == [gram for text in texts for gram in grams([text])]
 
 
+def test_every_byte_of_a_word_counts_and_nothing_around_it():
+    words = [f"{'a' * size}{last}" for size in range(70) for last in "ab\0"]
+    alone, in_a_row = (split_words(pa.array(texts)).hashes().tolist() for texts in (words, ["\t".join(words)]))
+    assert alone == in_a_row and len(set(alone)) == len(words)
+
+
 def test_a_long_text_ends_its_block():
     batch = pa.record_batch({"text": ["a", "b" * 500, None, "", "c"]})
     assert [len(block) for block in blocks([batch, batch[:0]], 400)] == [2, 3]

@@ -2,25 +2,30 @@
 
 A count is rounded to a level on a logarithmic scale, and its key is entered once for every level up to that one.
 Reading probes level after level until one is absent. The answer is never too low, and rarely a level too high.
+All bits of an entry lie in one 64-bit word, so that a probe touches memory only once.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from tickbook.llm.arrays import scaled, scramble
 
+_PATTERNS = 2**12
+
 
 @dataclass(frozen=True)
 class FrequencyFilter:
-    """How counts are rounded and stored. The defaults take an absent entry for present once in 270 times."""
+    """How counts are rounded and stored. The defaults take an absent entry for present once in 300 times."""
 
     min_count: int = 2
     base: float = 1.5
-    bits_per_entry: int = 12
-    probes: int = 6
+    bits_per_entry: int = 17
+    bits_set: int = 6
 
+    @cached_property
     def _thresholds(self) -> np.ndarray:
         """The lowest count of each level from 1 on."""
         powers = np.arange(math.log(2**62 / self.min_count, self.base))
@@ -28,31 +33,42 @@ class FrequencyFilter:
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
         """The level of each count, 0 below ``min_count``."""
-        return np.searchsorted(self._thresholds(), counts, "right")
+        return np.searchsorted(self._thresholds, counts, "right")
 
     def counts(self, levels: np.ndarray) -> np.ndarray:
         """The count in the middle of each level."""
-        lowest = self._thresholds()
+        lowest = self._thresholds
         return np.append(0, np.sqrt(lowest[:-1] * (lowest[1:] - 1))).take(levels, mode="clip")
 
+    @cached_property
+    def _patterns(self) -> np.ndarray:
+        """Words with half the bits of an entry. Two of them, chosen by the low bits of a hash, make an entry."""
+        bits = [scramble(np.arange(_PATTERNS), seed) >> np.uint64(58) for seed in range(self.bits_set // 2)]
+        return np.bitwise_or.reduce(np.uint64(1) << np.array(bits))
+
+    def _entries(self, keys: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """For each key at a level: its word in a filter of so many, and its bits in that word."""
+        hashes = scramble(keys, level)
+        low = hashes.view(np.int64)
+        return scaled(hashes, words), self._patterns[low & _PATTERNS - 1] | self._patterns[low >> 16 & _PATTERNS - 1]
+
     def build(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The bytes of a filter of distinct 32-bit keys, sized to its entries so that it always errs equally often."""
+        """The words of a filter of distinct 32-bit keys, sized to its entries so that it always errs equally often."""
         levels = self.levels(counts)
-        bits = np.zeros(math.ceil(self.bits_per_entry * levels.sum() / 8) * 8 + 64, bool)
+        words = np.zeros(self.bits_per_entry * levels.sum() // 64 + 1, np.uint64)
         for level in range(levels.max(initial=0)):
             keys, levels = keys[levels > level], levels[levels > level]
-            for probe in range(self.probes):
-                bits[scaled(scramble(keys, level * self.probes + probe), len(bits))] = True
-        return np.packbits(bits, bitorder="little")
-
-    def read(self, data: np.ndarray, offsets: np.ndarray, filters: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The level of each key in its own one of several filters, which lie between ``offsets`` in ``data``."""
-        first_bit, size = 8 * offsets[filters], 8 * np.diff(offsets).astype(np.uint64)[filters]
-        levels, present, level = np.zeros(len(keys), np.int16), np.arange(len(keys)), 0
-        while len(present) and level < len(self._thresholds()):
-            for probe in range(self.probes):
-                bit = first_bit[present] + scaled(scramble(keys[present], level * self.probes + probe), size[present])
-                present = present[(data[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).view(bool)]
-            level += 1
-            levels[present] = level
+            np.bitwise_or.at(words, *self._entries(keys, level, len(words)))
+        return words
+
+    def read(self, words: np.ndarray, offsets: np.ndarray, filters: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The level of each key in its own one of several filters, which lie between ``offsets`` in ``words``."""
+        levels, places, sizes = np.zeros(len(keys), np.int16), np.arange(len(keys)), np.diff(offsets).astype(np.uint64)
+        for level in range(len(self._thresholds)):
+            word, bits = self._entries(keys, level, sizes[filters])
+            present = np.flatnonzero(words[offsets[filters] + word] & bits == bits)
+            if not len(present):
+                break
+            places, filters, keys = places[present], filters[present], keys[present]
+            levels[places] = level + 1
         return levels

@@ -126,9 +126,9 @@ def train_language_model(
 
 
 def _laid_out(filters: pa.Table, shards: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and offsets of some shards' filters. A shard that received nothing gets an empty filter."""
+    """The words and offsets of some shards' filters. A shard that received nothing gets an empty filter."""
     found = dict(zip(filters["shard"].to_pylist(), filters["bits"]))
-    parts = [np.frombuffer(found[shard].as_buffer() if shard in found else bytes(1), np.uint8) for shard in shards]
+    parts = [np.frombuffer(found[shard].as_buffer() if shard in found else bytes(8), np.uint64) for shard in shards]
     return np.concatenate(parts), arrays.offsets_of([len(part) for part in parts])
 
 
@@ -185,7 +185,7 @@ def score_documents(
     """
     rows = docs.select("doc_id", revision(), "text")
     size = model.filters.agg(F.sum(F.length("bits"))).first()[0] or 0
-    if size + model.shards <= max_broadcast_bytes:
+    if size + 8 * model.shards <= max_broadcast_bytes:
         return _score_by_broadcast(rows, model)
     return _score_by_shuffle(rows, model, block_bytes)
 

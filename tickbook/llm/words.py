@@ -24,6 +24,9 @@ def in_class(data: bytes, table: bytes) -> np.ndarray:
 # Only ASCII characters separate words, so texts can be split as UTF-8 bytes.
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 
+_SHORT_WORD_BYTES = 32
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 @dataclass
 class Words:
@@ -60,9 +63,17 @@ class Words:
         return self._encoded.indices.to_numpy()
 
     def hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        distinct = [xxhash.xxh3_64_intdigest(word, seed) for word in self.vocabulary.to_numpy(zero_copy_only=False)]
-        return np.array(distinct, np.uint64)[self.codes]
+        """A 64-bit hash of each word, the same in every task. All short words are mixed at once, 8 bytes a step."""
+        eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+        lengths = self.ends - self.starts
+        hashes, unfinished = scramble(lengths, seed), slice(None)
+        for done in range(0, _SHORT_WORD_BYTES, 8):
+            own_bytes = _LOW_BYTES[np.minimum(lengths[unfinished] - done, 8)]
+            hashes[unfinished] = scramble(hashes[unfinished] ^ (eights[self.starts[unfinished] + done] & own_bytes))
+            unfinished = np.flatnonzero(lengths > done + 8)
+        spans = map(slice, self.starts[unfinished].tolist(), self.ends[unfinished].tolist())
+        hashes[unfinished] = np.array([xxhash.xxh3_64_intdigest(self.data[span], seed) for span in spans], np.uint64)
+        return hashes
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, word_bytes: bytes = NOT_SPACE, lower: bool = False) -> Words:
