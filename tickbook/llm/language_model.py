@@ -4,9 +4,10 @@ The filter is built in shards and grows with the corpus. It is broadcast while i
 block of documents sends its distinct n-grams to the shards instead, which reads the same bits for the same scores.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from tickbook.llm.blocks import arrow_schema, map_blocks, measured, shard_count
 from tickbook.llm.corpus import held_out, read_documents, revision, row_name, settled
 from tickbook.llm.frequency_filter import FrequencyFilter
 from tickbook.llm.parcels import ADDRESS, by_shard, delivered, parcels, unpacked
-from tickbook.llm.word_counts import WordCounts, count_words, unigram_scores
+from tickbook.llm.word_counts import WORD_COUNTS, WordCounts, count_words, unigram_scores
 from tickbook.llm.words import split_words, window_hashes
 from tickbook.operators.joins import lookup
-from tickbook.storage import scratch_folder
+from tickbook.storage import read_note, scratch_folder, write_note
 
 ORDER = 3
 SHARD_BYTES = 16 * 1024**2
@@ -32,6 +33,7 @@ HALF_WEIGHT_COUNT = 10
 
 _BLOCKS_PER_SHARD = 4
 _BEGIN, _END = arrays.scramble(np.arange(2), seed=1)
+_FILTERS = "shard int, bits binary"
 _COUNTS = f"{ADDRESS}, key array<int>, count array<int>"
 _QUESTIONS = f"{ADDRESS}, block array<int>, place array<int>, key array<int>"
 _ANSWERS = f"{ADDRESS}, place array<int>, level array<smallint>"
@@ -119,10 +121,19 @@ def train_language_model(
         return pa.table({"shard": table["shard"][:1], "bits": [bits.tobytes()]})
 
     counts = map_blocks(texts, count_block, _COUNTS, shard_bytes // _BLOCKS_PER_SHARD)
-    filters = delivered(counts, shards).applyInArrow(build_filter, "shard int, bits binary")
+    settled(delivered(counts, shards).applyInArrow(build_filter, _FILTERS), f"{location}/filters")
     words = count_words(texts, f"{location}/words")
-    smoothing = Smoothing(order, scheme, words.tokens + words.types + 1)
-    return LanguageModel(settled(filters, f"{location}/filters"), shards, smoothing, words)
+    facts = {"order": order, "shards": shards, "scheme": asdict(scheme), "tokens": words.tokens, "types": words.types}
+    write_note(docs.sparkSession, f"{location}/model.json", json.dumps(facts))
+    return open_language_model(docs.sparkSession, location)
+
+
+def open_language_model(spark: SparkSession, location: str) -> LanguageModel:
+    """The model that :func:`train_language_model` stored in a folder."""
+    facts = json.loads(read_note(spark, f"{location}/model.json"))
+    words = WordCounts(spark.read.schema(WORD_COUNTS).parquet(f"{location}/words"), facts["tokens"], facts["types"])
+    smoothing = Smoothing(facts["order"], FrequencyFilter(**facts["scheme"]), words.tokens + words.types + 1)
+    return LanguageModel(spark.read.schema(_FILTERS).parquet(f"{location}/filters"), facts["shards"], smoothing, words)
 
 
 def _laid_out(filters: pa.Table, shards: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:

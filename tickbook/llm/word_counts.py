@@ -21,6 +21,7 @@ COMMON_SHARE = 2**-21
 COMMON_WORD_BYTES = 32
 # The token that ends a text. No word holds a space.
 END = b" "
+WORD_COUNTS = "word binary, count bigint"
 
 _BLOCK_BYTES = 8 * 1024**2
 _COMMON_PART = "n_tokens bigint, known bigint, weight double, rare array<binary>"
@@ -45,7 +46,7 @@ def _count_block(block: pa.RecordBatch) -> dict:
 
 def count_words(docs: DataFrame, location: str | None = None) -> WordCounts:
     """Count the words of all rows, with A-Z in lower case, and one end token for each row."""
-    partial = map_blocks(docs.select("text"), _count_block, "word binary, count bigint", _BLOCK_BYTES)
+    partial = map_blocks(docs.select("text"), _count_block, WORD_COUNTS, _BLOCK_BYTES)
     table = settled(partial.groupBy("word").agg(F.sum("count").alias("count")), location)
     return WordCounts(table, *table.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
 
