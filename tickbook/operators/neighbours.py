@@ -26,29 +26,28 @@ _CHUNK_ROWS = 512
 _CHUNK_DIMENSIONS = 256
 _MATCHES = "id bigint, neighbour bigint, similarity double"
 
-# The number of some vectors, and the vector, dimension and weight of each of their entries.
-Entries = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
+class _Entries:
+    """The ``vector`` column of some rows, as the row, dimension and weight of each entry."""
 
-def _entries(rows: pa.Table | pa.RecordBatch) -> Entries:
-    as_lists = pa.list_(pa.struct({"key": pa.int64(), "value": pa.float64()}))
-    vectors = pa.table(rows)["vector"].cast(as_lists).combine_chunks()
-    dimensions, weights = (field.to_numpy() for field in vectors.flatten().flatten())
-    return len(vectors), np.repeat(np.arange(len(vectors)), vectors.value_lengths()), dimensions, weights
+    def __init__(self, rows: pa.Table | pa.RecordBatch):
+        as_lists = pa.list_(pa.struct({"key": pa.int64(), "value": pa.float64()}))
+        vectors = pa.table(rows)["vector"].cast(as_lists).combine_chunks()
+        self.count, self.rows = len(vectors), np.repeat(np.arange(len(vectors)), vectors.value_lengths())
+        self.dimensions, self.weights = (field.to_numpy() for field in vectors.flatten().flatten())
 
+    def dense(self, wanted: np.ndarray) -> np.ndarray:
+        """A matrix with a column for each of some ascending dimensions."""
+        matrix, chosen = np.zeros((self.count, len(wanted))), np.isin(self.dimensions, wanted)
+        matrix[self.rows[chosen], np.searchsorted(wanted, self.dimensions[chosen])] = self.weights[chosen]
+        return matrix
 
-def _dense(entries: Entries, wanted: np.ndarray) -> np.ndarray:
-    count, rows, dimensions, weights = entries
-    matrix, chosen = np.zeros((count, len(wanted))), np.isin(dimensions, wanted)
-    matrix[rows[chosen], np.searchsorted(wanted, dimensions[chosen])] = weights[chosen]
-    return matrix
 
-
-def _cosines(left: Entries, right: Entries) -> np.ndarray:
+def _cosines(left: _Entries, right: _Entries) -> np.ndarray:
     """All products of two sets of vectors. Only dimensions that both sets use are laid out, a few at a time."""
-    shared, products = np.intersect1d(left[2], right[2]), np.zeros((left[0], right[0]))
+    shared, products = np.intersect1d(left.dimensions, right.dimensions), np.zeros((left.count, right.count))
     for some in np.split(shared, range(_CHUNK_DIMENSIONS, len(shared), _CHUNK_DIMENSIONS)):
-        products += _dense(left, some) @ _dense(right, some).T
+        products += left.dense(some) @ right.dense(some).T
     return products
 
 
@@ -73,11 +72,11 @@ def _cells_in_reach(vectors: DataFrame, centres: Broadcast) -> DataFrame:
     """One row for each vector's own cell, and one for every other cell whose border is nearer than its ``radius``."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_centres = _entries(centres.value)
+        all_centres = _Entries(centres.value)
         for rows in _chunks(batches):
-            closeness = _cosines(_entries(rows), all_centres)
+            closeness = _cosines(_Entries(rows), all_centres)
             own = closeness.argmax(axis=1)
-            centre_gaps = np.sqrt(np.maximum(2 - 2 * _cosines(_entries(centres.value.take(own)), all_centres), 0))
+            centre_gaps = np.sqrt(np.maximum(2 - 2 * _cosines(_Entries(centres.value.take(own)), all_centres), 0))
             margins = closeness.max(axis=1, keepdims=True) - closeness
             reached = margins < rows["radius"].to_numpy()[:, None] * centre_gaps
             reached[np.arange(rows.num_rows), own] = True
@@ -91,9 +90,9 @@ def _best_matches(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """Each seeker's ``count`` most similar members, itself aside."""
     found = [pa.record_batch({"id": np.int64([]), "neighbour": np.int64([]), "similarity": np.float64([])})]
     if members.num_rows:
-        member_ids, member_vectors = members["id"].to_numpy(), _entries(members)
+        member_ids, member_vectors = members["id"].to_numpy(), _Entries(members)
         for rows in _chunks(seekers.to_batches()):
-            ids, similarity = rows["id"].to_numpy(), _cosines(_entries(rows), member_vectors)
+            ids, similarity = rows["id"].to_numpy(), _cosines(_Entries(rows), member_vectors)
             similarity[ids[:, None] == member_ids] = -np.inf
             for _ in range(count):
                 best = np.arange(len(ids)), similarity.argmax(axis=1)

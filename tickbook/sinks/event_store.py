@@ -164,9 +164,9 @@ class EventStore:
         schema = ddl({**fields, "load": "string"})
         if loads is not None and not loads:
             return no_rows(self.spark, schema)
-        wanted = "*" if loads is None else "{" + ",".join(loads) + "}"
+        wanted = "" if loads is None else "load={" + ",".join(loads) + "}"
         base = f"{self.root}/{area}"
-        return read_parquet(self.spark, f"{base}/{table}load={wanted}", schema, basePath=base).drop("event")
+        return read_parquet(self.spark, f"{base}/{table}{wanted}", schema, basePath=base).drop("event")
 
 
 def _distinct_values(rows: DataFrame, column: str) -> list[str]:
