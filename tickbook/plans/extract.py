@@ -79,7 +79,7 @@ def export_match_csv(spark: SparkSession, input_dir: str, output_dir: str, file_
     """
     kept = "sort_array(collect_list(field) FILTER (WHERE verdict = 'keep' AND field != 'match_id'))"
     with admitted_logs(spark, input_dir) as (lines, _), scratch_folder(spark, "records") as scratch:
-        events = sift_lines(lines.where(IS_ACCEPTED)).where("reason IS NULL")
+        events = sift_lines(lines).where("reason IS NULL")
         records = stage(events.select("match_id", "table_name", "seq", "fields"), scratch)
         layouts = (
             field_verdicts(records, "match_id", "table_name")

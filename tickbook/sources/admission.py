@@ -45,7 +45,7 @@ def log_admission(logs: DataFrame, fingerprints: DataFrame, scratch: str | None
 
 
 def read_tagged(logs: Logs, admission: DataFrame) -> DataFrame:
-    """The distinct lines of the logs in ``admission``, each with its ``match_id``, ``match_date`` and ``status``."""
+    """Each distinct line with its log's ``match_id``, ``match_date`` and ``status``. Other files are not read."""
     tagged = logs.read(lookup(logs.parts, admission, ["file_name"], "inner"))
     return tagged.select(*LINE_COLUMNS, "match_id", "match_date", "status")
 

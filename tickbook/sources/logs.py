@@ -48,7 +48,8 @@ def logs_in_table(lines: DataFrame) -> Logs:
     placed = lines.selectExpr(*LINE_COLUMNS, f"shiftright(seq, {_STRETCH_BITS}) AS _stretch")
 
     def read(parts: DataFrame) -> DataFrame:
-        return placed.repartition(*stretch).distinct().join(parts, stretch)
+        # Lines compress so well that, in an inner join, Spark may take them for the small side and broadcast them.
+        return placed.repartition(*stretch).distinct().join(parts, stretch, "left")
 
     return Logs(placed.select(*stretch).distinct(), read)
 
