@@ -63,6 +63,17 @@ def test_segments_are_ordered_by_number_across_files_and_verified(spark, tmp_pat
     assert_rows(limited.where("problem = 'too long'").selectExpr("headers['warc-record-id']"), [("<whole>",)])
 
 
+def test_an_endless_record_is_refused_without_gathering_it(spark, tmp_path):
+    endless = segments("endless", bytes(80_000), 80_000)
+    for number in range(4):
+        (tmp_path / f"{number}.warc").write_bytes(b"".join(endless[number::4] + segments("whole")))
+    records = warc.reassemble(warc.read_segments(spark, str(tmp_path)), max_record_bytes=1000)
+    found = [(row.headers["warc-record-id"], row.block, row.n_segments, row.problem) for row in records.collect()]
+    assert_rows(found, [("<endless>", None, 10_000, "too long"), ("<whole>", MESSAGE, len(segments("whole")), None)])
+    plan = records._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "Window" not in plan and plan.count("MapInArrow") == 2
+
+
 def test_a_damaged_archive_gives_the_records_before_the_damage(spark, tmp_path):
     record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 9\r\n\r\nsome text\r\n\r\n"
     (tmp_path / "a.warc").write_bytes(record + record[:-8])

@@ -15,14 +15,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
 from tickbook.llm.blocks import BLOCK_BYTES, arrow_schema
 from tickbook.llm.corpus import read_table, settled
 from tickbook.llm.warc_format import MalformedError, format_record, format_response, parse_records, parse_response
-from tickbook.operators.joins import lookup
+from tickbook.operators.joins import lookup, union_all
 from tickbook.session import use_all_cores
 from tickbook.sources.files import open_location, replacing
 from tickbook.storage import make_new_folder, scratch_folder
@@ -145,37 +145,44 @@ def read_segments(spark: SparkSession, location: str) -> DataFrame:
     return files.select("path").mapInArrow(read_partition, _SEGMENTS)
 
 
+def _distinct_segments(segments: DataFrame) -> DataFrame:
+    """Each different ``segment`` once, with its ``origin``, its ``number`` and the ``total`` length that it claims."""
+    facts = named(
+        origin="coalesce(headers['warc-segment-origin-id'], headers['warc-record-id'], place)",
+        number="try_cast(headers['warc-segment-number'] AS bigint)",
+        total="try_cast(headers['warc-segment-total-length'] AS bigint)",
+        content="sha2(block, 256)",
+        # As one struct nothing is pruned, so verifying and joining read the same shuffle and not the archives again.
+        segment="struct(headers, block)",
+    )
+    placed = segments.withColumn("place", F.concat_ws("#", "archive", "ordinal"))
+    return placed.select(*facts).dropDuplicates(["origin", "number", "total", "content"])
+
+
 def reassemble(segments: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """``headers, block, n_segments, problem`` for each logical record, from segments in any order and any files.
 
     Only segmented records are shuffled, and copies of a segment count once. A record whose segments are not
     numbered 1 to n, or do not add up to the total length in the last of them, has a ``problem`` and no block.
+    Records are verified from partial sums, and only the sound ones are gathered. So no task holds more than
+    ``max_record_bytes`` of one origin, however many segments name it.
     """
     is_segment = F.col("headers")["warc-segment-number"].isNotNull()
-    facts = named(
-        origin="coalesce(headers['warc-segment-origin-id'], headers['warc-record-id'], archive || '#' || ordinal)",
-        number="try_cast(headers['warc-segment-number'] AS bigint)",
-        total="try_cast(headers['warc-segment-total-length'] AS bigint)",
-        content="sha2(block, 256)",
-    )
-    parts = segments.where(is_segment).select("headers", "block", *facts)
-    parts = parts.dropDuplicates(["origin", "number", "total", "content"])
+    parts = _distinct_segments(segments.where(is_segment))
+    summary = named(headers="min_by(segment.headers, struct(number, content))", n_segments="count(*)")
     problem = f"""
-        CASE WHEN count(number) > size(collect_set(number)) THEN 'conflicting segments'
+        CASE WHEN count(number) > count(DISTINCT number) THEN 'conflicting segments'
              WHEN count(number) < count(*) OR min(number) != 1 OR max(number) != count(*)
                   OR max_by(total, number) IS NULL THEN 'missing segments'
-             WHEN max_by(total, number) != max(found) THEN 'wrong total length'
-             WHEN max(found) > {max_record_bytes} THEN 'too long' END"""
-    whole = named(
-        headers="min_by(headers, struct(number, content))",
-        block=f"listagg(if(found <= {max_record_bytes}, block, NULL)) WITHIN GROUP (ORDER BY number)",
-        n_segments="count(*)",
-        problem=problem,
-    )
-    sized = parts.withColumn("found", F.sum(F.length("block")).over(Window.partitionBy("origin")))
-    joined = sized.groupBy("origin").agg(*whole)
+             WHEN max_by(total, number) != sum(length(segment.block)) THEN 'wrong total length'
+             WHEN sum(length(segment.block)) > {max_record_bytes} THEN 'too long' END"""
+    spoilt = parts.groupBy("origin").agg(*summary, *named(problem=problem)).where("problem IS NOT NULL")
+    # An anti join would be pushed below the shuffle that both sides share.
+    sound = lookup(parts, spoilt.select("origin", "problem"), ["origin"]).where("problem IS NULL")
+    in_order = named(block="listagg(segment.block) WITHIN GROUP (ORDER BY number)")
+    joined = sound.groupBy("origin").agg(*summary, *in_order)
     single = segments.where(~is_segment).selectExpr("headers", "block", "1L AS n_segments", "problem")
-    return single.union(joined.selectExpr("headers", "if(problem IS NULL, block, NULL)", "n_segments", "problem"))
+    return union_all(single, joined.drop("origin"), spoilt.drop("origin"))
 
 
 def _payloads(messages: pa.Array) -> pa.Array:
