@@ -34,11 +34,16 @@ def forgetful_tokenizer():
     return BlockTokenizer(read_tokenizer(), by_word=True, cache_bytes=2000)
 
 
+def place_of(row):
+    doc_id, text = row[0], (row[1] or "").encode()
+    return doc_id is not None, doc_id, zlib.crc32(text), text
+
+
 def assert_packed(result, rows, capacity):
     """The pieces give back all documents in order. Returns the length of each sequence."""
     pieces = result.orderBy("sequence_id", "offset").collect()
     remaining = iter(pieces)
-    for doc_id, text, *_ in sorted(rows, key=lambda row: [(value is not None, value) for value in row[:2]]):
+    for doc_id, text, *_ in sorted(rows, key=place_of):
         ids, start = np.array([*ids_of(text), 0], "<u4"), 0
         while start < len(ids):
             piece = next(remaining)
@@ -96,6 +101,14 @@ def test_awkward_rows_over_many_ranges(spark):
     assert_rows(packed(table(spark, rows[::-1]).repartition(5)), result)
 
 
+@pytest.mark.parametrize("hot_id", [None, 30])
+def test_the_rows_of_a_hot_id_are_spread_over_ranges(spark, hot_id):
+    rows = [(seed if seed < 60 else hot_id, prose(seed, 100)) for seed in range(200)]
+    result = with_checksums(pack_documents(table(spark, rows), packing=Packing(capacity=100), range_bytes=20_000))
+    assert_packed(result, rows, 100)
+    assert len({piece.sequence_id >> 32 for piece in result.collect() if piece.doc_id == hot_id}) >= 5
+
+
 def test_cuts_prefer_the_ends_of_documents_and_then_of_sentences(spark):
     rows = [(1, "One two three four five six"), (2, "One. Two three four five. Six seven eight nine ten.")]
     pieces = pack_documents(table(spark, rows), packing=Packing(capacity=10)).orderBy("sequence_id").collect()

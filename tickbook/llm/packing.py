@@ -21,12 +21,14 @@ from tickbook.llm.tokenization import BlockTokenizer, read_tokenizer, splits_int
 # A task packs a range of ids with about this much text. A small corpus gets smaller ranges, for more tasks.
 RANGE_BYTES = 32 * 1024**2
 SMALL_RANGE_BYTES, FEW_RANGES = 2 * 1024**2, 8
-# Beyond this many, ranges grow instead, which bounds the list of their first ids.
+# Beyond this many, ranges grow instead, which bounds the list of their starts.
 MAX_RANGES = 2**16
 SAMPLES_PER_RANGE = 64
 # The cuts are optimal within each stretch of this much text, which then ends its last sequence.
 STRETCH_BYTES = 4 * 1024**2
 
+# The order of documents. The checksum of the text lets a range end among rows that share an id, or lack one.
+_KEY = ("doc_id", "checksum")
 _SENTENCE_ENDS = (".", "!", "?", '."', '!"', '?"')
 _LINE_ENDS = ("\n", "。")
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -108,25 +110,26 @@ def _pack_stretch(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, roles
     }
 
 
-def _range_starts(rows: DataFrame, range_bytes: int) -> list[int]:
-    """Ids that part the corpus into ranges of about equal size. They are drawn by hash, the same in every run."""
+def _range_starts(rows: DataFrame, range_bytes: int) -> list[dict]:
+    """Keys that part the corpus into ranges of about equal size. They are drawn by hash, the same in every run."""
     total = text_bytes(rows)
     ranges = min(max(math.ceil(total / range_bytes), min(total // SMALL_RANGE_BYTES, FEW_RANGES)), MAX_RANGES)
     if ranges < 2:
         return []
     chance = (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES) * (SAMPLES_PER_RANGE * ranges / total)
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), 2**53) < chance * 2**53).select("doc_id").dropna().distinct()
-    sample = np.sort(drawn.toArrow()["doc_id"].to_numpy())
-    return [int(part[0]) for part in np.array_split(sample, ranges)[1:] if len(part)]
+    drawn = rows.where(F.pmod(F.xxhash64(*_KEY), 2**53) < chance * 2**53).select(*_KEY).distinct()
+    sample = drawn.toArrow().sort_by([(column, "ascending") for column in _KEY], null_placement="at_start")
+    firsts = np.unique(np.arange(ranges) * len(sample) // ranges)
+    return sample.take(firsts[1:]).to_pylist()
 
 
-def _range_number(starts: list[int]) -> Column:
-    """How many of the ascending ``starts`` are at most ``doc_id``, by binary search; 0 for a null id."""
-    known = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
+def _range_number(starts: list[dict]) -> Column:
+    """How many of the ascending ``starts`` are at most the row's key, by binary search."""
+    known = F.from_json(F.lit(json.dumps(starts)), "array<struct<doc_id: bigint, checksum: bigint>>")
     strides = F.lit([2**power for power in range(len(starts).bit_length(), -1, -1)])
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(known, passed + stride - 1) <= F.col("doc_id"), passed + stride).otherwise(passed)
+        return F.when(F.get(known, passed + stride - 1) <= F.struct(*_KEY), passed + stride).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), advance)
 
@@ -141,9 +144,11 @@ def pack_documents(
     Texts are shuffled once and tokenized once, and a task works on one stretch of them at a time.
 
     A null or empty text is just the end id, and a long one spans as many sequences as it needs. Null ids come
-    first. Rows that share an id are all packed, in the order of their texts. An empty table gives no rows.
+    first. Rows that share an id are all packed, in the order of their texts' CRC-32, and by several tasks if they
+    are many. An empty table gives no rows.
     """
-    rows, schema = docs.select("doc_id", "text"), arrow_schema(_PIECES)
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "crc32(coalesce(text, '')) AS checksum")
+    schema = arrow_schema(_PIECES)
     definition, starts = read_tokenizer(tokenizer_path), _range_starts(rows, range_bytes)
     by_word, roles = splits_into_words(definition), _token_roles(definition)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
@@ -161,7 +166,7 @@ def pack_documents(
             yield pa.RecordBatch.from_pydict(pieces, schema)
 
     ranged = rows.withColumn("range", _range_number(starts)).repartitionById(len(starts) + 1, "range")
-    return ranged.sortWithinPartitions("doc_id", "text").mapInArrow(pack_range, _PIECES)
+    return ranged.sortWithinPartitions(*_KEY, "text").mapInArrow(pack_range, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
