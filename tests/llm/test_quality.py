@@ -59,3 +59,16 @@ def test_junk_at_the_end_of_a_text_counts_and_length_does_not(spark):
     assert abs(scores[50] - scores[51]) < 0.01
     few = fit_log_ratios(docs, trusted, max_trusted=3)
     assert np.array_equal(few, fit_log_ratios(docs.repartition(2), trusted.repartition(5), max_trusted=3))
+
+
+def test_a_flood_of_copies_does_not_turn_the_model_against_its_text(spark):
+    popular = f"{prose(40, 200)} {numbered_words(100)}"
+    rows = [*((seed, prose(seed, 300)) for seed in range(30)), (40, popular)]
+    docs = table(spark, rows)
+    flooded = table(spark, [*rows, (None, popular), *((doc_id, popular) for doc_id in range(100, 400))])
+    good = [(seed,) for seed in range(20)]
+    trusted = table(spark, good, "labels")
+    assert np.array_equal(fit_log_ratios(flooded, trusted), fit_log_ratios(docs, trusted))
+    assert judge_quality(flooded, trusted).where("NOT kept").isEmpty()
+    by_a_copy, by_itself = (table(spark, [*good, (doc_id,)], "labels") for doc_id in (250, 40))
+    assert np.array_equal(fit_log_ratios(flooded, by_a_copy), fit_log_ratios(docs, by_itself))

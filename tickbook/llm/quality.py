@@ -7,16 +7,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbook.functions.expressions import named
 from tickbook.llm import arrays
 from tickbook.llm.blocks import measured
-from tickbook.llm.corpus import count_features, histograms, read_documents, read_table
+from tickbook.llm.corpus import count_features, histograms, read_documents, read_table, settled
 from tickbook.llm.words import Words, byte_class, byte_grams, in_class, split_words, window_hashes
+from tickbook.storage import scratch_folder
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 BUCKET_BITS = 16
 MAX_TRUSTED = 200_000
+# Copies of a text flood a corpus if they hold this share of its bytes. So there are at most 100,000 floods.
+FLOOD_SHARE = 1e-5
 # Added to both the trusted count of a bucket and the count expected from the raw corpus, so rare n-grams say little.
 PSEUDO_COUNT = 2.0
 # Nats per n-gram. Text like the corpus as a whole scores about 0.
@@ -38,24 +42,39 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield byte_grams(np.frombuffer(words.data, np.uint8), words.bounds, 3, BUCKET_BITS)
 
 
+def _count_block(block: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    is_trusted = block["trusted"].to_numpy(zero_copy_only=False)
+    for family, (buckets, offsets) in zip(_FAMILIES, _features(split_words(block["text"]))):
+        for side, chosen in (("raw", buckets), ("trusted", buckets[np.repeat(is_trusted, np.diff(offsets))])):
+            yield f"{side} {family}", np.bincount(chosen, minlength=2**BUCKET_BITS)
+
+
+def _floods_once(rows: DataFrame, location: str) -> DataFrame:
+    """``text, trusted``, with each flood of copies given by its first document, which is trusted if any copy is."""
+    rows = rows.withColumn("content", F.xxhash64("text"))
+    facts = named(copies="count(*)", bytes="sum(octet_length(text))", first="min(doc_id)", vouched="max(trusted)")
+    texts = settled(rows.groupBy("content").agg(*facts), location)
+    total = texts.agg(F.sum("bytes")).first()[0] or 0
+    floods = texts.where((F.col("copies") > 1) & (F.col("bytes") >= FLOOD_SHARE * total))
+    counted = rows.join(F.broadcast(floods), "content", "left").where("copies IS NULL OR doc_id <=> first")
+    return counted.select("text", F.coalesce("vouched", "trusted").alias("trusted"))
+
+
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
     """log(trusted probability / raw probability) of hashed words, and of hashed byte trigrams, as a matrix.
 
-    The raw multinomials count all documents. The trusted ones count those whose ``doc_id`` is in ``trusted``, or
+    The raw multinomials count every text. The trusted ones count those whose ``doc_id`` is in ``trusted``, or
     in a fixed pseudo-random sample of ``max_trusted`` of its ids. With no trusted document all ratios are zero.
+
+    A text whose copies flood the corpus counts under its smallest id only. Otherwise its own words would pass for
+    a mark of raw text, and a good document would be rejected, with all its copies, for being copied.
     """
     sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     flagged = docs.select("doc_id", "text").join(F.broadcast(sample.withColumn("found", F.lit(1))), "doc_id", "left")
-
-    def count_block(block: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-        is_trusted = block["trusted"].to_numpy(zero_copy_only=False)
-        for family, (buckets, offsets) in zip(_FAMILIES, _features(split_words(block["text"]))):
-            for side, chosen in (("raw", buckets), ("trusted", buckets[np.repeat(is_trusted, np.diff(offsets))])):
-                yield f"{side} {family}", np.bincount(chosen, minlength=2**BUCKET_BITS)
-
-    counts = count_features(flagged.selectExpr("text", "found IS NOT NULL AS trusted"), count_block)
     labels = [f"{side} {family}" for side in ("raw", "trusted") for family in _FAMILIES]
-    raw, target = np.split(histograms(counts, labels, 2**BUCKET_BITS), 2)
+    with scratch_folder(docs.sparkSession, "floods") as scratch:
+        rows = _floods_once(flagged.selectExpr("doc_id", "text", "found IS NOT NULL AS trusted"), scratch)
+        raw, target = np.split(histograms(count_features(rows, _count_block), labels, 2**BUCKET_BITS), 2)
     expected = raw * target.sum(axis=1, keepdims=True) / np.maximum(raw.sum(axis=1, keepdims=True), 1)
     return np.log((target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
 
