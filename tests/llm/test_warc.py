@@ -71,7 +71,7 @@ def test_an_endless_record_is_refused_without_gathering_it(spark, tmp_path):
     found = [(row.headers["warc-record-id"], row.block, row.n_segments, row.problem) for row in records.collect()]
     assert_rows(found, [("<endless>", None, 10_000, "too long"), ("<whole>", MESSAGE, len(segments("whole")), None)])
     plan = records._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert "Window" not in plan and plan.count("MapInArrow") == 2
+    assert "Window" not in plan and plan.count("MapInArrow") == 1
 
 
 def test_a_damaged_archive_gives_the_records_before_the_damage(spark, tmp_path):

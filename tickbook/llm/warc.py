@@ -7,7 +7,7 @@ import io
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
@@ -23,15 +23,18 @@ from tickbook.llm.blocks import BLOCK_BYTES, arrow_schema
 from tickbook.llm.corpus import read_table, settled
 from tickbook.llm.warc_format import MalformedError, format_record, format_response, parse_records, parse_response
 from tickbook.operators.joins import lookup, union_all
-from tickbook.session import use_all_cores
+from tickbook.session import temporary_settings, use_all_cores
 from tickbook.sources.files import open_location, replacing
 from tickbook.storage import make_new_folder, scratch_folder
 
 # A longer record would not fit a row. It is reported as such, and read_segments still gives all its segments.
 MAX_RECORD_BYTES = 2**30
 
-_SEGMENTS = "archive string, ordinal bigint, headers map<string, string>, block binary, problem string"
+_SEGMENTS = "archive string, ordinal bigint, headers map<string, string>, block binary"
+_RECORDS = "headers map<string, string>, block binary, n_segments bigint, problem string"
 _HEADER_BYTES = 1024
+# Small batches reuse their buffers, where large ones take fresh memory in the JVM and again in Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES // 4)}
 
 
 @dataclass(frozen=True)
@@ -110,10 +113,12 @@ def write_archives(pages: DataFrame, location: str, layout: ArchiveLayout = Arch
         copies = copies.agg(*named(copies="count(*)", original="max(struct(page_id, capture)).capture"))
         originals = settled(copies.where("copies > 1").drop("copies"), scratch)
         planned = lookup(captures, originals, ["content"]).drop("content")
-        planned.mapInArrow(write_partition, "written boolean").write.format("noop").mode("append").save()
+        with temporary_settings(spark, _SMALL_BATCHES):
+            planned.mapInArrow(write_partition, "written boolean").write.format("noop").mode("append").save()
 
 
-def _archive_rows(archive: str) -> Iterator[dict]:
+def _archive_rows(file: dict) -> Iterator[dict]:
+    archive = file["path"]
     file_system, path = open_location(archive)
     with io.BufferedReader(file_system.open_input_file(path), BLOCK_BYTES) as raw:
         stream = gzip.GzipFile(fileobj=raw, mode="rb") if archive.endswith(".gz") else raw
@@ -124,25 +129,34 @@ def _archive_rows(archive: str) -> Iterator[dict]:
             yield {"archive": archive, "headers": {}, "problem": f"damaged archive {path.rpartition('/')[2]}"}
 
 
-def read_segments(spark: SparkSession, location: str) -> DataFrame:
-    """The records of all ``*.warc`` and ``*.warc.gz`` files in a folder, as they lie there. Files are streamed.
-
-    A file that is cut off or corrupt gives the records before the damage, and then a row with that ``problem``.
-    """
-    schema = arrow_schema(_SEGMENTS)
+def _flat_map(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], ddl: str) -> DataFrame:
+    """The records that ``expand`` makes of each row, handed on in batches of bounded size."""
+    schema = arrow_schema(ddl)
 
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for row in (row for batch in batches for path in batch["path"].to_pylist() for row in _archive_rows(path)):
-            rows.append(row)
-            size += len(row.get("block", b"")) + _HEADER_BYTES
+    def expand_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, size = [], 0
+        for record in (record for batch in batches for row in batch.to_pylist() for record in expand(row)):
+            records.append(record)
+            size += len(record.get("block") or b"") + _HEADER_BYTES
             if size >= BLOCK_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
+                yield pa.RecordBatch.from_pylist(records, schema)
+                records, size = [], 0
+        yield pa.RecordBatch.from_pylist(records, schema)
+
+    return rows.mapInArrow(expand_partition, ddl)
+
+
+def _archives(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(location).select("path")
+
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(location)
-    return files.select("path").mapInArrow(read_partition, _SEGMENTS)
+def _is_segment(record: dict) -> bool:
+    return "warc-segment-number" in record["headers"]
+
+
+def read_segments(spark: SparkSession, location: str) -> DataFrame:
+    """The segments of all segmented records in a folder of archives, as they lie there."""
+    return _flat_map(_archives(spark, location), lambda file: filter(_is_segment, _archive_rows(file)), _SEGMENTS)
 
 
 def _distinct_segments(segments: DataFrame) -> DataFrame:
@@ -160,15 +174,15 @@ def _distinct_segments(segments: DataFrame) -> DataFrame:
 
 
 def reassemble(segments: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """``headers, block, n_segments, problem`` for each logical record, from segments in any order and any files.
+    """``headers, block, n_segments, problem`` for each segmented record, from segments in any order and files.
+
+    Copies of a segment count once. A record whose segments are not numbered 1 to n, or do not add up to the total
+    length in the last of them, has a ``problem`` and no block.
 
-    Only segmented records are shuffled, and copies of a segment count once. A record whose segments are not
-    numbered 1 to n, or do not add up to the total length in the last of them, has a ``problem`` and no block.
     Records are verified from partial sums, and only the sound ones are gathered. So no task holds more than
     ``max_record_bytes`` of one origin, however many segments name it.
     """
-    is_segment = F.col("headers")["warc-segment-number"].isNotNull()
-    parts = _distinct_segments(segments.where(is_segment))
+    parts = _distinct_segments(segments)
     summary = named(headers="min_by(segment.headers, struct(number, content))", n_segments="count(*)")
     problem = f"""
         CASE WHEN count(number) > count(DISTINCT number) THEN 'conflicting segments'
@@ -181,38 +195,46 @@ def reassemble(segments: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
     sound = lookup(parts, spoilt.select("origin", "problem"), ["origin"]).where("problem IS NULL")
     in_order = named(block="listagg(segment.block) WITHIN GROUP (ORDER BY number)")
     joined = sound.groupBy("origin").agg(*summary, *in_order)
-    single = segments.where(~is_segment).selectExpr("headers", "block", "1L AS n_segments", "problem")
-    return union_all(single, joined.drop("origin"), spoilt.drop("origin"))
+    return union_all(joined, spoilt).select("headers", "block", "n_segments", "problem")
 
 
-def _payloads(messages: pa.Array) -> pa.Array:
-    def payload(message: bytes | None) -> bytes | None:
-        try:
-            return None if message is None else parse_response(message)
-        except MalformedError:
-            return None
+def _unframed(record: dict) -> dict:
+    """A whole record with its payload in place of its block."""
+    headers = dict(record["headers"])
+    kind, content_type = headers.get("warc-type"), headers.get("content-type", "")
+    if record.get("problem") or kind == "revisit":
+        return record | {"block": None}
+    if kind != "response" or not content_type.lower().startswith("application/http"):
+        return record
+    try:
+        return record | {"block": parse_response(record["block"])}
+    except MalformedError:
+        return record | {"block": None, "problem": "broken HTTP framing"}
+
 
-    return pa.array([payload(message.as_py()) for message in messages], pa.binary())
+def _unsegmented(file: dict) -> Iterator[dict]:
+    return (_unframed(record) | {"n_segments": 1} for record in _archive_rows(file) if not _is_segment(record))
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """The logical records in a folder of archives, each with the ``problem`` that spoils it, if any.
+    """The logical records in the ``*.warc`` and ``*.warc.gz`` files of a folder, each with its ``problem``, if any.
 
     ``payload`` is the body of an HTTP response with its transfer framing taken off, null for a revisit or a spoilt
-    record, and otherwise the block. A content encoding stays as it is. A folder without archives gives no rows.
+    record, and otherwise the block. A content encoding stays as it is. Files are streamed, and only segmented
+    records are shuffled. A file that is cut off or corrupt gives the records before the damage, and then a row with
+    that problem. A folder without archives gives no rows.
     """
-    is_http = "headers['warc-type'] = 'response' AND headers['content-type'] ILIKE 'application/http%'"
-    body = F.arrow_udf(_payloads, "binary")(F.expr(f"if({is_http}, block, NULL)"))
+    single = _flat_map(_archives(spark, location), _unsegmented, _RECORDS)
+    joined = _flat_map(reassemble(read_segments(spark, location)), lambda record: [_unframed(record)], _RECORDS)
     fields = named(
         record_id="headers['warc-record-id']",
         record_type="headers['warc-type']",
         url="headers['warc-target-uri']",
         page_id="try_cast(headers['warc-page-id'] AS bigint)",
         original_id="if(headers['warc-type'] = 'revisit', headers['warc-refers-to'], NULL)",
-        payload=f"CASE WHEN {is_http} THEN body WHEN headers['warc-type'] != 'revisit' THEN block END",
-        problem=f"coalesce(problem, if({is_http} AND body IS NULL, 'broken HTTP framing', NULL))",
+        payload="block",
     )
-    return reassemble(read_segments(spark, location)).withColumn("body", body).select(*fields, "n_segments", "headers")
+    return single.union(joined).select(*fields, "problem", "n_segments", "headers")
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
