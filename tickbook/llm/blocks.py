@@ -11,19 +11,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickbook.llm.arrays import stretches
+from tickbook.llm.arrays import offsets_of
 
 BLOCK_BYTES = 2 * 1024**2
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 32
+# Small batches reuse their buffers, where large ones take fresh memory in the JVM and again in Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES // 4)}
+
+
+def _joined(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    return pa.Table.from_batches(parts).combine_chunks().to_batches() if len(parts) > 1 else parts
 
 
 def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches of rows into blocks that hold less than ``block_bytes`` of ``text`` before their last row."""
+    """Rows in blocks that hold less than ``block_bytes`` of ``text`` before their last row, from any batches."""
+    parts, room = [], block_bytes
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-        for rows in stretches(sizes, block_bytes):
-            yield batch[rows]
+        offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES)
+        start = 0
+        while start < len(batch):
+            end = min(int(np.searchsorted(offsets, offsets[start] + max(room, 1))), len(batch))
+            parts.append(batch[start:end])
+            room, start = room - (offsets[end] - offsets[start]), end
+            if room <= 0:
+                yield from _joined(parts)
+                parts, room = [], block_bytes
+    yield from _joined(parts)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.llm.blocks import blocks
+from tickbook.llm.blocks import SMALL_BATCHES, blocks
 from tickbook.session import temporary_settings, use_all_cores
 from tickbook.sources.tables import table_path
 from tickbook.storage import stage
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -57,7 +59,7 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
 
 def settled(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back, freeing the shuffle files that led to them at once."""
-    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLES | SMALL_BATCHES):
         return stage(_in_few_files(rows), location)
 
 

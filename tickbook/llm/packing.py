@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tickbook.functions.expressions import named
 from tickbook.llm import arrays
 from tickbook.llm.blocks import ROW_BYTES, arrow_schema, blocks, text_bytes
-from tickbook.llm.corpus import read_table
+from tickbook.llm.corpus import read_table, settled
 from tickbook.llm.tokenization import BlockTokenizer, read_tokenizer, splits_into_words
 
 # A task packs a range of ids with about this much text. A small corpus gets smaller ranges, for more tasks.
@@ -193,4 +193,4 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1024 tokens."""
-    return with_checksums(pack_documents(read_table(spark, data_dir, "documents"))).drop("ids")
+    return settled(with_checksums(pack_documents(read_table(spark, data_dir, "documents"))).drop("ids"))

@@ -72,9 +72,10 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_T
     sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     flagged = docs.select("doc_id", "text").join(F.broadcast(sample.withColumn("found", F.lit(1))), "doc_id", "left")
     labels = [f"{side} {family}" for side in ("raw", "trusted") for family in _FAMILIES]
-    with scratch_folder(docs.sparkSession, "floods") as scratch:
-        rows = _floods_once(flagged.selectExpr("doc_id", "text", "found IS NOT NULL AS trusted"), scratch)
-        raw, target = np.split(histograms(count_features(rows, _count_block), labels, 2**BUCKET_BITS), 2)
+    with scratch_folder(docs.sparkSession, "quality") as scratch:
+        rows = _floods_once(flagged.selectExpr("doc_id", "text", "found IS NOT NULL AS trusted"), f"{scratch}/texts")
+        counts = settled(count_features(rows, _count_block), f"{scratch}/counts")
+        raw, target = np.split(histograms(counts, labels, 2**BUCKET_BITS), 2)
     expected = raw * target.sum(axis=1, keepdims=True) / np.maximum(raw.sum(axis=1, keepdims=True), 1)
     return np.log((target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
 

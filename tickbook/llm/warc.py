@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
-from tickbook.llm.blocks import BLOCK_BYTES, arrow_schema
+from tickbook.llm.blocks import BLOCK_BYTES, SMALL_BATCHES, arrow_schema
 from tickbook.llm.corpus import read_table, settled
 from tickbook.llm.warc_format import MalformedError, format_record, format_response, parse_records, parse_response
 from tickbook.operators.joins import lookup, union_all
@@ -33,8 +33,6 @@ MAX_RECORD_BYTES = 2**30
 _SEGMENTS = "archive string, ordinal bigint, headers map<string, string>, block binary"
 _RECORDS = "headers map<string, string>, block binary, n_segments bigint, problem string"
 _HEADER_BYTES = 1024
-# Small batches reuse their buffers, where large ones take fresh memory in the JVM and again in Python.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES // 4)}
 
 
 @dataclass(frozen=True)
@@ -113,7 +111,7 @@ def write_archives(pages: DataFrame, location: str, layout: ArchiveLayout = Arch
         copies = copies.agg(*named(copies="count(*)", original="max(struct(page_id, capture)).capture"))
         originals = settled(copies.where("copies > 1").drop("copies"), scratch)
         planned = lookup(captures, originals, ["content"]).drop("content")
-        with temporary_settings(spark, _SMALL_BATCHES):
+        with temporary_settings(spark, SMALL_BATCHES):
             planned.mapInArrow(write_partition, "written boolean").write.format("noop").mode("append").save()
 
 
