@@ -148,4 +148,4 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repeat counts, its likelihood ratio, and whether it is kept."""
-    return judge_quality(read_documents(spark, data_dir), trusted_documents(spark, data_dir))
+    return settled(judge_quality(read_documents(spark, data_dir), trusted_documents(spark, data_dir)))

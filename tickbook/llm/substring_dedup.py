@@ -187,4 +187,4 @@ def substring_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and the SHA-256 of the others joined by spaces."""
     kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     cleaned = remove_repeated_passages(read_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    return settled(cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")))
