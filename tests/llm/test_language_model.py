@@ -37,10 +37,10 @@ def base_scores(rows, training):
         yield doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((count + 1) / total) for count in seen)
 
 
-def trigram_scores(rows, training, scheme):
+def trigram_scores(rows, training, scheme=None):
     exact = Counter(gram for _, text in training for n in (1, 2, 3) for gram in windows_of([BEGIN, *tokens(text)], n))
     total = sum(count + 1 for gram, count in exact.items() if len(gram) == 1 and gram != (BEGIN,)) + 1
-    counts = Counter(dict(zip(exact, scheme.counts(scheme.levels(list(exact.values()))))))
+    counts = Counter(dict(zip(exact, scheme.counts(scheme.levels(list(exact.values())))))) if scheme else exact
 
     def probability(gram):
         if len(gram) == 1:
@@ -71,6 +71,15 @@ def test_unigram_scores_whichever_words_are_broadcast(spark, model, common_share
     assert_rows(scores.drop("revision"), base_scores(ROWS, TRAINING))
 
 
+def test_ngrams_seen_once_score_as_by_their_exact_counts(spark, tmp_path):
+    training = [(1, "each of these words comes once"), (2, "twice over"), (3, "twice over")]
+    rows = [*training, (4, "these words twice"), (5, "comes"), (6, "unseen")]
+    whole = train_language_model(table(spark, training), str(tmp_path), scheme=NEARLY_FAULTLESS)
+    for options in ({}, {"max_broadcast_bytes": 0}):
+        scores = score_documents(table(spark, rows), whole, **options).drop("revision")
+        assert_rows(scores, trigram_scores(rows, training), tolerance=1e-5)
+
+
 def test_a_model_of_nothing(spark, tmp_path):
     nothing, docs = table(spark, []), table(spark, [(1, "two words")])
     empty = train_language_model(nothing, str(tmp_path))
@@ -86,7 +95,7 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     found = scheme.read(data, np.array([0, len(data)]), np.zeros(len(keys), int), keys)
     assert (found >= scheme.levels(counts)).all() and (found > scheme.levels(counts)).mean() < 0.006
     rounded = scheme.counts(scheme.levels(counts))
-    assert (rounded[counts == 1] == 0).all()
+    assert (rounded[counts == 1] == 1).all()
     assert np.abs(np.log(rounded[counts > 1] / counts[counts > 1])).max() <= math.log(scheme.base) / 2
 
 

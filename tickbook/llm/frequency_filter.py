@@ -20,7 +20,7 @@ _PATTERNS = 2**12
 class FrequencyFilter:
     """How counts are rounded and stored. The defaults take an absent entry for present once in 300 times."""
 
-    min_count: int = 2
+    min_count: int = 1
     base: float = 1.5
     bits_per_entry: int = 17
     bits_set: int = 6

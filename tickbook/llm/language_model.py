@@ -102,8 +102,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in all rows, and store the model in a new folder.
 
-    Tokens are the words, with A-Z in lower case, and an end. The filter takes the n-grams that occur at least
-    ``scheme.min_count`` times, at every size of corpus. A repeated row counts again, and a null text as empty.
+    Tokens are the words, with A-Z in lower case, and an end. The default filter takes every n-gram, also one
+    that occurs only once, at every size of corpus. A repeated row counts again, and a null text as empty.
     """
     texts = docs.select("text")
     shards = shard_count(texts, shard_bytes)
