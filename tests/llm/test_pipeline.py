@@ -80,3 +80,11 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_unchanged(spa
     tokenizer = Tokenizer.from_str(read_tokenizer())
     texts = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
     assert texts == clean | {46: planted[46].replace("hunter22", "[REDACTED]")}
+
+
+def test_one_of_many_untrusted_near_copies_comes_through(spark, tmp_path):
+    popular = " ".join([prose(70, 200), *(f"w{number}" for number in range(100))])
+    clean = [(seed, prose(seed, 300)) for seed in range(60)]
+    copies = [(doc_id, edited(popular, doc_id, 2)) for doc_id in range(100, 130)]
+    folder = land(tmp_path, documents=clean + copies, labels=[(seed, 1, 0) for seed in range(40)])
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == {*range(60), 100}

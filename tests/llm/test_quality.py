@@ -4,11 +4,21 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from tests.llm.support import awkward_documents, prose, sample, table, windows_of, words_of
+from tests.llm.support import awkward_documents, edited, prose, sample, table, windows_of, words_of
 from tests.support import assert_rows, sample_dir
+from tickbook.llm.arrays import scaled
 from tickbook.llm.corpus import read_documents
-from tickbook.llm.quality import fit_log_ratios, judge_quality, quality_rules_query, trusted_documents
+from tickbook.llm.quality import (
+    BUCKET_BITS,
+    PSEUDO_COUNT,
+    fit_log_ratios,
+    judge_quality,
+    quality_rules_query,
+    trusted_documents,
+)
+from tickbook.llm.words import split_words
 
 
 def by_brute_force(rows):
@@ -72,3 +82,22 @@ def test_a_flood_of_copies_does_not_turn_the_model_against_its_text(spark):
     assert judge_quality(flooded, trusted).where("NOT kept").isEmpty()
     by_a_copy, by_itself = (table(spark, [*good, (doc_id,)], "labels") for doc_id in (250, 40))
     assert np.array_equal(fit_log_ratios(flooded, by_a_copy), fit_log_ratios(docs, by_itself))
+
+
+def test_near_copies_weigh_about_one_text_however_many_they_are(spark):
+    popular = f"{prose(40, 100)} {numbered_words(200)}"
+    rows = [*((seed, prose(seed, 300)) for seed in range(30)), (40, popular)]
+    copies = [(doc_id, edited(popular, doc_id, 5)) for doc_id in range(100, 1100)]
+    trusted = table(spark, [(seed,) for seed in range(20)], "labels")
+    alone, flooded = (
+        judge_quality(table(spark, corpus), trusted).where("doc_id = 40").first().score
+        for corpus in (rows, rows + copies)
+    )
+    assert abs(flooded - alone) < 0.1
+
+
+def test_texts_that_only_share_a_passage_count_in_full(spark):
+    rows = [(seed, f"{prose(seed, 300)} {numbered_words(50)}") for seed in range(40)]
+    docs, trusted = table(spark, [*rows, (50, prose(50, 350))]), table(spark, [(50,)], "labels")
+    bucket = scaled(split_words(pa.array(["w7"])).hashes(), 2**BUCKET_BITS)[0]
+    assert np.isclose(fit_log_ratios(docs, trusted)[0, bucket], np.log(PSEUDO_COUNT / (40 / 41 + PSEUDO_COUNT)))

@@ -47,6 +47,17 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, permutations: tuple, l
     return minima
 
 
+def least_hashes(shingles: np.ndarray, offsets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's minimum under ``count`` hash functions, and the offsets of each set's. An empty set has none.
+
+    Unlike the values of a signature these keep all 64 bits, so sets that agree in just one of them share a shingle.
+    """
+    filled = np.diff(offsets) > 0
+    factors = arrays.scramble(np.arange(count)) | np.uint64(1)
+    minima = np.column_stack([np.minimum.reduceat(shingles * factor, offsets[:-1][filled]) for factor in factors])
+    return minima.ravel().view(np.int64), arrays.offsets_of(filled * count)
+
+
 def band_keys(minima: np.ndarray, bands: int) -> np.ndarray:
     """A hash of each band of each signature, and of the band's number."""
     keys = arrays.scramble(np.arange(bands))

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
-from tickbook.llm import arrays
+from tickbook.llm import arrays, minhash
 from tickbook.llm.blocks import measured
 from tickbook.llm.corpus import count_features, histograms, read_documents, read_table, settled
 from tickbook.llm.words import Words, byte_class, byte_grams, in_class, split_words, window_hashes
+from tickbook.operators.joins import lookup
 from tickbook.storage import scratch_folder
 
 MIN_WORDS = 10
@@ -19,6 +20,8 @@ REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 BUCKET_BITS = 16
 MAX_TRUSTED = 200_000
+SHINGLE_WORDS = 5
+MINHASH_KEYS = 32
 # Copies of a text flood a corpus if they hold this share of its bytes. So there are at most 100,000 floods.
 FLOOD_SHARE = 1e-5
 # Added to both the trusted count of a bucket and the count expected from the raw corpus, so rare n-grams say little.
@@ -26,7 +29,10 @@ PSEUDO_COUNT = 2.0
 # Nats per n-gram. Text like the corpus as a whole scores about 0.
 MIN_SCORE = -0.5
 
+_SIDES = ("raw", "trusted")
 _FAMILIES = ("words", "trigrams")
+# Weights are whole numbers of small units, so that their sums do not depend on how the rows are partitioned.
+_UNITS_PER_TEXT = 2**20
 _SYMBOL = byte_class(rb"[#*$%&|<>]")
 _CHARACTER_OF_A_WORD = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
 _NOT_LINE_FEED = byte_class(rb"[^\n]")
@@ -43,21 +49,52 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_block(block: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-    is_trusted = block["trusted"].to_numpy(zero_copy_only=False)
     for family, (buckets, offsets) in zip(_FAMILIES, _features(split_words(block["text"]))):
-        for side, chosen in (("raw", buckets), ("trusted", buckets[np.repeat(is_trusted, np.diff(offsets))])):
-            yield f"{side} {family}", np.bincount(chosen, minlength=2**BUCKET_BITS)
+        for side in _SIDES:
+            weights = np.repeat(block[side].to_numpy().astype(float), np.diff(offsets))
+            yield f"{side} {family}", np.bincount(buckets, weights, 2**BUCKET_BITS)
+
+
+def _minhash_keys(texts: pa.Array) -> dict:
+    keys, offsets = minhash.least_hashes(*minhash.shingle_sets(texts, SHINGLE_WORDS), MINHASH_KEYS)
+    return {"keys": arrays.lists(offsets, keys)}
+
+
+def _group_sizes(rows: DataFrame, location: str) -> DataFrame:
+    """``content, n_raw, n_trusted``: for each text with near copies, the distinct texts of its group on either side.
+
+    The size is the number of texts that half of its MinHash keys reach. A single key would miss the copies whose
+    edits changed it, a fixed share of the group, and would join unrelated texts that share a passage.
+    """
+    signed = rows.select("content", "trusted", measured(_minhash_keys, "keys array<bigint>")["keys"].alias("keys"))
+    with scratch_folder(rows.sparkSession, "keys") as scratch:
+        distinct = signed.groupBy("content").agg(*named(trusted="max(trusted)", keys="first(keys)"))
+        members = settled(distinct, f"{scratch}/texts").select("content", "trusted", F.explode("keys").alias("key"))
+        holders = members.groupBy("key").agg(*named(n_raw="count(*)", n_trusted="count_if(trusted)"))
+        shared = settled(holders.where("n_raw > 1"), f"{scratch}/shared")
+        medians = [
+            F.get(F.sort_array(F.collect_list(size), asc=False), MINHASH_KEYS // 2 - 1).alias(size)
+            for size in ("n_raw", "n_trusted")
+        ]
+        sizes = lookup(members.drop("trusted"), shared, ["key"], "inner").groupBy("content").agg(*medians)
+        return settled(sizes.where("n_raw IS NOT NULL"), location)
+
+
+def _weighted(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each ``text`` with its ``raw`` and ``trusted`` weight, which is one over the size of its group on that side."""
+    raw, trusted = (F.ceil(_UNITS_PER_TEXT / F.greatest(f"n_{side}", F.lit(1))) for side in _SIDES)
+    weights = raw.alias("raw"), F.when(F.col("trusted"), trusted).otherwise(0).alias("trusted")
+    return texts.join(sizes, "content", "left").select("text", *weights)
 
 
 def _floods_once(rows: DataFrame, location: str) -> DataFrame:
     """``text, trusted``, with each flood of copies given by its first document, which is trusted if any copy is."""
-    rows = rows.withColumn("content", F.xxhash64("text"))
     facts = named(copies="count(*)", bytes="sum(octet_length(text))", first="min(doc_id)", vouched="max(trusted)")
     texts = settled(rows.groupBy("content").agg(*facts), location)
     total = texts.agg(F.sum("bytes")).first()[0] or 0
     floods = texts.where((F.col("copies") > 1) & (F.col("bytes") >= FLOOD_SHARE * total))
     counted = rows.join(F.broadcast(floods), "content", "left").where("copies IS NULL OR doc_id <=> first")
-    return counted.select("text", F.coalesce("vouched", "trusted").alias("trusted"))
+    return counted.select("content", "text", F.coalesce("vouched", "trusted").alias("trusted"))
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
@@ -67,15 +104,18 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_T
     in a fixed pseudo-random sample of ``max_trusted`` of its ids. With no trusted document all ratios are zero.
 
     A text whose copies flood the corpus counts under its smallest id only. Otherwise its own words would pass for
-    a mark of raw text, and a good document would be rejected, with all its copies, for being copied.
+    a mark of raw text, and a good document would be rejected, with all its copies, for being copied. For the same
+    reason near copies share the weight of about one text, on the trusted side among those that are trusted.
     """
     sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     flagged = docs.select("doc_id", "text").join(F.broadcast(sample.withColumn("found", F.lit(1))), "doc_id", "left")
-    labels = [f"{side} {family}" for side in ("raw", "trusted") for family in _FAMILIES]
+    rows = flagged.selectExpr("doc_id", "xxhash64(text) AS content", "text", "found IS NOT NULL AS trusted")
+    labels = [f"{side} {family}" for side in _SIDES for family in _FAMILIES]
     with scratch_folder(docs.sparkSession, "quality") as scratch:
-        rows = _floods_once(flagged.selectExpr("doc_id", "text", "found IS NOT NULL AS trusted"), f"{scratch}/texts")
-        counts = settled(count_features(rows, _count_block), f"{scratch}/counts")
-        raw, target = np.split(histograms(counts, labels, 2**BUCKET_BITS), 2)
+        texts = _floods_once(rows, f"{scratch}/texts")
+        weighted = _weighted(texts, _group_sizes(rows, f"{scratch}/sizes"))
+        counts = settled(count_features(weighted, _count_block), f"{scratch}/counts")
+        raw, target = np.split(histograms(counts, labels, 2**BUCKET_BITS) / _UNITS_PER_TEXT, 2)
     expected = raw * target.sum(axis=1, keepdims=True) / np.maximum(raw.sum(axis=1, keepdims=True), 1)
     return np.log((target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
 
@@ -137,7 +177,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows that :func:`quality_verdict` keeps, with all their columns. No text is shuffled."""
+    """The rows that :func:`quality_verdict` keeps, with all their columns."""
     return docs.where(quality_verdict(fit_log_ratios(docs, trusted), min_score)["kept"])
 
 
