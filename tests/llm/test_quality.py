@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.support import awkward_documents, edited, prose, sample, table, windows_of, words_of
 from tests.support import assert_rows, sample_dir
@@ -101,3 +102,10 @@ def test_texts_that_only_share_a_passage_count_in_full(spark):
     docs, trusted = table(spark, [*rows, (50, prose(50, 350))]), table(spark, [(50,)], "labels")
     bucket = scaled(split_words(pa.array(["w7"])).hashes(), 2**BUCKET_BITS)[0]
     assert np.isclose(fit_log_ratios(docs, trusted)[0, bucket], np.log(PSEUDO_COUNT / (40 / 41 + PSEUDO_COUNT)))
+
+
+@pytest.mark.parametrize("copy", [(3, "zq"), (1, prose(1, 300))], ids=["tiny share of the corpus", "repeated row"])
+def test_a_single_copy_changes_nothing(spark, copy):
+    rows, trusted = [(0, prose(0, 100_000)), (1, prose(1, 300)), (2, "zq")], table(spark, [(1,)], "labels")
+    once, twice = (fit_log_ratios(table(spark, corpus), trusted) for corpus in (rows, [*rows, copy]))
+    assert np.array_equal(once, twice)

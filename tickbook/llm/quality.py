@@ -22,8 +22,6 @@ BUCKET_BITS = 16
 MAX_TRUSTED = 200_000
 SHINGLE_WORDS = 5
 MINHASH_KEYS = 32
-# Copies of a text flood a corpus if they hold this share of its bytes. So there are at most 100,000 floods.
-FLOOD_SHARE = 1e-5
 # Added to both the trusted count of a bucket and the count expected from the raw corpus, so rare n-grams say little.
 PSEUDO_COUNT = 2.0
 # Nats per n-gram. Text like the corpus as a whole scores about 0.
@@ -87,32 +85,22 @@ def _weighted(texts: DataFrame, sizes: DataFrame) -> DataFrame:
     return texts.join(sizes, "content", "left").select("text", *weights)
 
 
-def _floods_once(rows: DataFrame, location: str) -> DataFrame:
-    """``text, trusted``, with each flood of copies given by its first document, which is trusted if any copy is."""
-    facts = named(copies="count(*)", bytes="sum(octet_length(text))", first="min(doc_id)", vouched="max(trusted)")
-    texts = settled(rows.groupBy("content").agg(*facts), location)
-    total = texts.agg(F.sum("bytes")).first()[0] or 0
-    floods = texts.where((F.col("copies") > 1) & (F.col("bytes") >= FLOOD_SHARE * total))
-    counted = rows.join(F.broadcast(floods), "content", "left").where("copies IS NULL OR doc_id <=> first")
-    return counted.select("content", "text", F.coalesce("vouched", "trusted").alias("trusted"))
-
-
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
     """log(trusted probability / raw probability) of hashed words, and of hashed byte trigrams, as a matrix.
 
     The raw multinomials count every text. The trusted ones count those whose ``doc_id`` is in ``trusted``, or
     in a fixed pseudo-random sample of ``max_trusted`` of its ids. With no trusted document all ratios are zero.
 
-    A text whose copies flood the corpus counts under its smallest id only. Otherwise its own words would pass for
-    a mark of raw text, and a good document would be rejected, with all its copies, for being copied. For the same
-    reason near copies share the weight of about one text, on the trusted side among those that are trusted.
+    Each distinct text counts once, and is trusted if any copy is. Near copies share the weight of about one text,
+    on the trusted side among those that are trusted. Otherwise a text's own words would pass for a mark of raw
+    text, and a good document would be rejected, with all its copies, for being copied.
     """
     sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     flagged = docs.select("doc_id", "text").join(F.broadcast(sample.withColumn("found", F.lit(1))), "doc_id", "left")
     rows = flagged.selectExpr("doc_id", "xxhash64(text) AS content", "text", "found IS NOT NULL AS trusted")
+    texts = rows.groupBy("content").agg(*named(text="min(text)", trusted="max(trusted)"))
     labels = [f"{side} {family}" for side in _SIDES for family in _FAMILIES]
     with scratch_folder(docs.sparkSession, "quality") as scratch:
-        texts = _floods_once(rows, f"{scratch}/texts")
         weighted = _weighted(texts, _group_sizes(rows, f"{scratch}/sizes"))
         counts = settled(count_features(weighted, _count_block), f"{scratch}/counts")
         raw, target = np.split(histograms(counts, labels, 2**BUCKET_BITS) / _UNITS_PER_TEXT, 2)
