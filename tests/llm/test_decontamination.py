@@ -68,6 +68,20 @@ def test_spans_count_words_from_the_start_of_their_document(spark):
     assert dict(found.select("doc_id", "spans").collect()) == {1: [], 2: [(1, 5, "5")]}
 
 
+def test_items_are_neither_collected_nor_broadcast(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the items left the executors")
+
+    rows, items = [(1, prose(1, 40)), (2, prose(2, 40))], [(5, prose(1, 20))]
+    docs, benchmark = table(spark, rows), table(spark, items, "benchmark")
+    with monkeypatch.context() as patch:
+        for method in ("toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(benchmark), method, refuse)
+        patch.setattr(type(spark.sparkContext), "broadcast", refuse)
+        found = find_contamination(docs, benchmark)
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), by_brute_force(rows, items))
+
+
 def test_the_sample_corpus(spark):
     expected = [
         (doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), n_hit > 0)

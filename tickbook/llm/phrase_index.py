@@ -4,6 +4,7 @@ The index is partitioned by document. Each row is a segment that holds the posti
 that the list of even the commonest word is spread over all tasks, and neither building nor searching shuffles it.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.llm import arrays
-from tickbook.llm.blocks import ROW_BYTES, arrow_schema, map_blocks
+from tickbook.llm.blocks import arrow_schema, map_blocks, text_bytes
 from tickbook.llm.corpus import revision
+from tickbook.llm.parcels import by_shard
 from tickbook.llm.words import Words, byte_class, split_words
-from tickbook.storage import new_folder, read_parquet
+from tickbook.storage import new_folder, read_parquet, scratch_folder, stage
 
 SEGMENT_BYTES = 4 * 1024**2
-# Phrases are broadcast in blocks of about this much text, and each block takes one pass over the index.
+# Phrases are searched in blocks of about this much text, and each block takes one pass over the index.
 PHRASE_BYTES = 4 * 1024**2
 CANDIDATES_AT_ONCE = 2**19
 
@@ -28,6 +30,7 @@ _SEGMENT = (
     "doc_ids array<bigint>, revisions array<int>, lengths array<int>, "
     "terms array<binary>, frequencies array<int>, positions array<int>"
 )
+_PHRASES = "block int, item_ids array<string>, counts array<bigint>, vocabulary array<binary>, codes array<int>"
 _MATCH = "segment bigint, ordinal int, doc_id bigint, item_id string, start bigint, `end` bigint"
 # Segments are large rows, so the writer must look at its buffers after every one.
 _PARQUET_OPTIONS = {
@@ -134,10 +137,22 @@ def _merge_overlaps(item: np.ndarray, start: np.ndarray, end: np.ndarray) -> tup
     return item[firsts], start[firsts], np.maximum.reduceat(end[order], firsts)
 
 
-def _search_segment(row: pa.RecordBatch, phrases: dict, slop: int) -> Iterator[dict]:
+def _windows(phrases: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of window in a block of items, the windows' items and terms."""
+    codes, n_words = (arrays.ragged(phrases[name])[0] for name in ("codes", "counts"))
+    lengths, offsets = np.minimum(n_words, width), arrays.offsets_of(n_words)
+    for length in np.unique(lengths[lengths > 0]):
+        chosen = np.flatnonzero(lengths == length)
+        counts = n_words[chosen] - length + 1
+        starts = arrays.ranges(offsets[chosen], counts)
+        yield np.repeat(chosen, counts), codes[starts[:, None] + np.arange(length)]
+
+
+def _search_segment(row: pa.RecordBatch, width: int, slop: int) -> Iterator[dict]:
+    """The matches in a row that holds a segment beside a block of items."""
     segment = _Segment(row)
-    own_terms = pc.index_in(phrases["vocabulary"], segment.terms).fill_null(-1).to_numpy().astype(np.int64)
-    for items, codes in phrases["windows"]:
+    own_terms = pc.index_in(row["vocabulary"].flatten(), segment.terms).fill_null(-1).to_numpy().astype(np.int64)
+    for items, codes in _windows(row, width):
         windows = own_terms[codes]
         possible = (windows >= 0).all(axis=1)
         items, windows = items[possible], windows[possible]
@@ -149,47 +164,40 @@ def _search_segment(row: pa.RecordBatch, phrases: dict, slop: int) -> Iterator[d
                 "segment": pa.repeat(row["segment"][0], len(item)),
                 "ordinal": ordinal,
                 "doc_id": row["doc_ids"].flatten().take(ordinal),
-                "item_id": phrases["item_ids"].take(item),
+                "item_id": row["item_ids"].flatten().take(item),
                 "start": start - segment.documents[ordinal],
                 "end": end - segment.documents[ordinal],
             }
 
 
-def _as_windows(items: list, width: int) -> dict:
-    """A block of items as their vocabulary and, for each length of window, the windows' items and terms."""
-    item_ids, texts = (pa.array(column, pa.string()) for column in zip(*items))
-    words = _terms(texts)
-    lengths, windows = np.minimum(words.counts, width), []
-    for length in np.unique(lengths[lengths > 0]):
-        chosen = np.flatnonzero(lengths == length)
-        counts = words.counts[chosen] - length + 1
-        starts = arrays.ranges(words.offsets[chosen], counts)
-        windows.append((np.repeat(chosen, counts), words.codes[starts[:, None] + np.arange(length)]))
-    return {"item_ids": item_ids, "vocabulary": words.vocabulary, "windows": windows}
+def _store_phrases(items: DataFrame, block_bytes: int, location: str) -> list[DataFrame]:
+    """Split items into terms within tasks, and store them in blocks. Each block is a table of at most one row."""
+    rows = items.selectExpr("string(item_id) AS item_id", "text").where("text IS NOT NULL")
+    blocks, schema = math.ceil(text_bytes(rows) / block_bytes), arrow_schema(_PHRASES)
+    if not blocks:
+        return []
 
+    def encode(block: pa.Table) -> pa.Table:
+        words, item_ids = _terms(block["text"]), block["item_id"].combine_chunks()
+        columns = {"item_ids": item_ids, "counts": words.counts, "vocabulary": words.vocabulary, "codes": words.codes}
+        packed = {name: arrays.lists([0, len(values)], values) for name, values in columns.items()}
+        return pa.table({"block": block["shard"][:1]} | packed, schema)
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list]:
-    block, size = [], 0
-    for item in items.selectExpr("string(item_id)", "text").where("text IS NOT NULL").toLocalIterator():
-        block.append(item)
-        size += len(item.text.encode()) + ROW_BYTES
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+    dealt = rows.distinct().withColumn("shard", F.pmod(F.hash("item_id", "text"), blocks))
+    stored = stage(by_shard(dealt, blocks).applyInArrow(encode, _PHRASES), location, "block")
+    return [stored.where(F.col("block") == number) for number in range(blocks)]
 
 
-def _write_matches(index: DataFrame, phrases: dict, slop: int, location: str) -> None:
-    shared, schema = index.sparkSession.sparkContext.broadcast(phrases), arrow_schema(_MATCH)
+def _write_matches(index: DataFrame, phrases: DataFrame, width: int, slop: int, location: str) -> None:
+    schema = arrow_schema(_MATCH)
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-            for matches in _search_segment(row, shared.value, slop):
+            for matches in _search_segment(row, width, slop):
                 yield pa.RecordBatch.from_pydict(matches, schema)
 
-    index.mapInArrow(search_partition, _MATCH).write.parquet(location)
-    shared.unpersist()
+    # Each task reads the block's one row itself, where a broadcast would first collect it in one place.
+    index.crossJoin(phrases.hint("shuffle_replicate_nl")).mapInArrow(search_partition, _MATCH).write.parquet(location)
 
 
 def find_phrases(
@@ -207,6 +215,7 @@ def find_phrases(
     span. The spans are written to ``location``, by default a new part of the shared folder.
     """
     location = location or new_folder(index.sparkSession, "matches")
-    for number, block in enumerate(_item_blocks(items, phrase_bytes)):
-        _write_matches(index, _as_windows(block, window), slop, f"{location}/block-{number}")
+    with scratch_folder(index.sparkSession, "phrases") as scratch:
+        for number, block in enumerate(_store_phrases(items, phrase_bytes, scratch)):
+            _write_matches(index, block, window, slop, f"{location}/block-{number}")
     return read_parquet(index.sparkSession, f"{location}/block-*", _MATCH)
