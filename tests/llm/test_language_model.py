@@ -7,8 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.support import awkward_documents, sample, table, windows_of, words_of
+from tests.llm.support import awkward_documents, prose, sample, table, windows_of, words_of
 from tests.support import assert_rows, sample_dir
+from tickbook.llm import language_model
+from tickbook.llm.corpus import settled
 from tickbook.llm.frequency_filter import FrequencyFilter
 from tickbook.llm.language_model import (
     CONTEXT_WEIGHT,
@@ -80,6 +82,33 @@ def test_ngrams_seen_once_score_as_by_their_exact_counts(spark, tmp_path):
         assert_rows(scores, trigram_scores(rows, training), tolerance=1e-5)
 
 
+def shuffled_bytes(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
+def test_probing_a_large_model_keeps_only_a_few_bytes_per_ngram_on_disk(spark, tmp_path, monkeypatch):
+    rows = [(doc_id, prose(doc_id, 500)) for doc_id in range(400)]
+    docs, held = spark.createDataFrame(rows, "doc_id bigint, text string"), []
+    large = train_language_model(docs, str(tmp_path))
+
+    def run(result):
+        found = result.collect()
+        held.append(shuffled_bytes(result._jdf.queryExecution().executedPlan()))
+        return found
+
+    def run_and_settle(result, location):
+        return settled(spark.createDataFrame(run(result), result.schema), location)
+
+    monkeypatch.setattr(language_model, "settled", run_and_settle)
+    assert_rows(run(score_documents(docs, large, max_broadcast_bytes=0)), score_documents(docs, large))
+    assert 0 < max(held) < 4 * sum(3 * len(tokens(text)) for _, text in rows)
+
+
 def test_a_model_of_nothing(spark, tmp_path):
     nothing, docs = table(spark, []), table(spark, [(1, "two words")])
     empty = train_language_model(nothing, str(tmp_path))

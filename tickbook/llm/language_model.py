@@ -2,6 +2,7 @@
 
 The filter is built in shards and grows with the corpus. It is broadcast while it is small enough. Beyond that, each
 block of documents sends its distinct n-grams to the shards instead, which reads the same bits for the same scores.
+Those n-grams outweigh their texts, so the documents take turns, and each turn frees its shuffle files for the next.
 """
 
 import json
@@ -21,7 +22,7 @@ from tickbook.llm.frequency_filter import FrequencyFilter
 from tickbook.llm.parcels import ADDRESS, by_shard, delivered, parcels, unpacked
 from tickbook.llm.word_counts import WORD_COUNTS, WordCounts, count_words, unigram_scores
 from tickbook.llm.words import split_words, window_hashes
-from tickbook.operators.joins import lookup
+from tickbook.operators.joins import lookup, union_all
 from tickbook.storage import read_note, scratch_folder, write_note
 
 ORDER = 3
@@ -30,13 +31,16 @@ MAX_BROADCAST_BYTES = 128 * 1024**2
 # The weight of a context that was seen often against all shorter ones, and the count at which it has half of that.
 CONTEXT_WEIGHT = 0.25
 HALF_WEIGHT_COUNT = 10
+# Every turn reads the whole filter, so their number does not grow with the corpus.
+SCORING_TURNS = 4
 
 _BLOCKS_PER_SHARD = 4
 _BEGIN, _END = arrays.scramble(np.arange(2), seed=1)
 _FILTERS = "shard int, bits binary"
 _COUNTS = f"{ADDRESS}, key array<int>, count array<int>"
-_QUESTIONS = f"{ADDRESS}, block array<int>, place array<int>, key array<int>"
-_ANSWERS = f"{ADDRESS}, place array<int>, level array<smallint>"
+# What one block asks of one shard is one byte string. It is answered in the same order, so no n-gram needs an address.
+_QUESTIONS = f"{ADDRESS}, block array<int>, keys array<binary>"
+_ANSWERS = f"{ADDRESS}, origin array<int>, levels array<binary>"
 _SCORES = "doc_id bigint, revision int, score double"
 
 
@@ -154,26 +158,35 @@ def _score_by_broadcast(rows: DataFrame, model: LanguageModel) -> DataFrame:
     return rows.select("doc_id", "revision", scored["score"].alias("score"))
 
 
-def _score_by_shuffle(rows: DataFrame, model: LanguageModel, block_bytes: int) -> DataFrame:
-    smoothing, shards, blocks = model.smoothing, model.shards, shard_count(rows, block_bytes)
+def _packed(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each stretch of numbers between two offsets as one byte string."""
+    return arrays.byte_strings(values, offsets * values.itemsize).to_numpy(zero_copy_only=False)
+
+
+def _score_by_shuffle(rows: DataFrame, model: LanguageModel, blocks: int) -> DataFrame:
+    smoothing, shards = model.smoothing, model.shards
     # Where there is more to score than there was to learn from, several copies of each shard share the questions.
     copies = math.ceil(blocks / (_BLOCKS_PER_SHARD * shards))
     question_schema, answer_schema, score_schema = map(arrow_schema, (_QUESTIONS, _ANSWERS, _SCORES))
 
     def ask(number: tuple, block: pa.Table) -> pa.Table:
         shard, key = _addresses(arrays.tally(_ngrams(block["text"], smoothing.order)[0])[0], shards)
-        sender = {"block": np.full(len(key), number[0].as_py(), np.int32), "place": np.arange(len(key), dtype=np.int32)}
-        targets = shard * copies + sender["block"] % copies
-        return pa.table(parcels(targets, shards * copies, **sender, key=key), question_schema)
+        runs = arrays.run_offsets(shard)
+        sender = np.full(len(runs) - 1, number[0].as_py(), np.int32)
+        targets = shard[runs[:-1]] * copies + sender % copies
+        return pa.table(parcels(targets, shards * copies, block=sender, keys=_packed(key, runs)), question_schema)
 
     def answer(number: tuple, asked: pa.Table, filters: pa.Table) -> pa.Table:
-        block, place, key = unpacked(asked).values()
+        block, keys = unpacked(asked).values()
+        key, origin = np.frombuffer(b"".join(keys), np.int32), np.full(len(block), number[0].as_py(), np.int32)
         level = smoothing.scheme.read(*_laid_out(filters, [number[0].as_py()]), np.zeros(len(key), np.int8), key)
-        return pa.table(parcels(block, blocks, place=place, level=level), answer_schema)
+        runs = arrays.offsets_of([len(run) // key.itemsize for run in keys])
+        return pa.table(parcels(block, blocks, origin=origin, levels=_packed(level, runs)), answer_schema)
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        place, level = unpacked(answered).values()
-        scores = smoothing.log_probabilities(block["text"], lambda _: level[np.argsort(place)])
+        origin, levels = unpacked(answered).values()
+        level = np.frombuffer(b"".join(levels[np.argsort(origin)]), np.int16)
+        scores = smoothing.log_probabilities(block["text"], lambda _: level)
         return pa.table({"doc_id": block["doc_id"], "revision": block["revision"], "score": scores}, score_schema)
 
     texts = by_shard(rows.withColumn("shard", F.pmod(F.hash("doc_id", "revision"), blocks)), blocks)
@@ -188,17 +201,25 @@ def score_documents(
     model: LanguageModel,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     block_bytes: int = SHARD_BYTES // _BLOCKS_PER_SHARD,
+    location: str | None = None,
 ) -> DataFrame:
     """``doc_id, revision, score`` for every row: the log10 probability of its whole text and its end.
 
     A null or empty text is only an end. Unknown words get the share that adding one leaves them, so every score is
     finite; a model that learned from nothing gives 0. Null and repeated ids pass through, and no rows give no rows.
+    If the model is too large to broadcast, the scores are written to ``location``, by default in the shared folder.
     """
     rows = docs.select("doc_id", revision(), "text")
     size = model.filters.agg(F.sum(F.length("bits"))).first()[0] or 0
     if size + 8 * model.shards <= max_broadcast_bytes:
         return _score_by_broadcast(rows, model)
-    return _score_by_shuffle(rows, model, block_bytes)
+    blocks = shard_count(rows, block_bytes * SCORING_TURNS)
+
+    def score_turn(turn: int) -> DataFrame:
+        share = rows.where(F.pmod(F.xxhash64("doc_id", "revision"), SCORING_TURNS) == turn)
+        return settled(_score_by_shuffle(share, model, blocks), location and f"{location}/{turn}")
+
+    return union_all(*map(score_turn, range(SCORING_TURNS)))
 
 
 def language_model_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +227,8 @@ def language_model_scores_query(spark: SparkSession, data_dir: str) -> DataFrame
     docs = read_documents(spark, data_dir)
     with scratch_folder(spark, "language-model") as scratch:
         model = train_language_model(docs.where(~held_out(7)), scratch)
-        scores = settled(score_documents(docs, model), f"{scratch}/scores").select(row_name(), "score")
+        scores = score_documents(docs, model, location=f"{scratch}/turns")
+        scores = settled(scores, f"{scratch}/scores").select(row_name(), "score")
         base = unigram_scores(docs, model.words, f"{scratch}/rare").withColumn("name", row_name())
         both = lookup(base, scores.dropDuplicates(["name"]), ["name"])
         learned_from = F.lit(model.words.tokens).cast("bigint").alias("train_tokens")
