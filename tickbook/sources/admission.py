@@ -59,7 +59,7 @@ def tag_match_id(lines: DataFrame, admission: DataFrame) -> DataFrame:
 def admitted_logs(spark: SparkSession, input_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The tagged lines of an input folder and the admission of its logs, for the length of a ``with`` block.
 
-    Admission takes only the names of the logs, so their lines are read once.
+    Admission takes only the names of the logs, so plain files are read once, and a table is shuffled once.
     """
     logs = find_logs(spark, input_dir)
     with scratch_folder(spark, "admission") as scratch:

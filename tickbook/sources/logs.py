@@ -14,6 +14,7 @@ from tickbook.functions.expressions import named
 from tickbook.functions.parsing import json_objects, lone_object, typed_fields, typed_value
 from tickbook.operators.columns import drop_null_columns, drop_zero_columns
 from tickbook.operators.joins import lookup
+from tickbook.operators.sizing import task_count
 from tickbook.schemas import EVENT_FIELDS, HEADER, ROSTER, Fields, ddl
 from tickbook.session import use_all_cores
 from tickbook.sources.files import list_folder, read_lines
@@ -43,13 +44,15 @@ def logs_in_table(lines: DataFrame) -> Logs:
     """Lines that may be repeated. They are shuffled once, by stretches of their log.
 
     That serves both to drop repeats and to join, keeps an ordinary match together, and spreads an endless one.
+    More lines make more tasks, not larger ones.
     """
     stretch = ["file_name", "_stretch"]
     placed = lines.selectExpr(*LINE_COLUMNS, f"shiftright(seq, {_STRETCH_BITS}) AS _stretch")
 
     def read(parts: DataFrame) -> DataFrame:
+        distinct = placed.repartition(task_count(placed), *stretch).distinct()
         # Lines compress so well that, in an inner join, Spark may take them for the small side and broadcast them.
-        return placed.repartition(*stretch).distinct().join(parts, stretch, "left")
+        return distinct.join(parts, stretch, "left")
 
     return Logs(placed.select(*stretch).distinct(), read)
 
