@@ -51,3 +51,12 @@ def test_an_upsert_takes_lines_in_small_tasks(spark, many_logs, tmp_path, monkey
     sizes = watch(monkeypatch, upsert, "sift_lines")
     land(tmp_path, **dict.fromkeys(EVENTS_BY_TABLE, ()))
     assert_small_tasks(spark, "match_upsert", land(tmp_path, **many_logs), sizes)
+
+
+def test_new_lines_meet_the_stored_ones_in_small_tasks(spark, many_logs, tmp_path, monkeypatch):
+    sizes = watch(monkeypatch, ingest, "sift_lines")
+    data_dir = land(tmp_path, recordings=many_logs["recordings"])
+    for lines in (many_logs["event_log"][::2], many_logs["event_log"]):
+        reports = ingest.incremental_ingest(spark, land(tmp_path, event_log=lines), data_dir, f"{tmp_path}/out")
+    assert reports.groupBy("event_rows").count().collect() == [(10, 900)]
+    assert len(sizes) == 2 and max(sizes) < TASK_ROWS

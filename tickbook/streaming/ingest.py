@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.analytics.reports import standard_reports
 from tickbook.functions.expressions import named
 from tickbook.operators.joins import lookup, union_all
+from tickbook.operators.sizing import task_count
 from tickbook.plans.extract import log_sources, log_store, sift_lines
 from tickbook.plans.reporting import deliver_reports, logged_matches, read_reports
 from tickbook.schemas import HEADER
@@ -117,8 +118,14 @@ class _Ingest:
             again = _of_logs(read_table(self.spark, self.landing_dir, "event_log"), revised)
             lines = again if lines is None else lines.unionByName(again)
         loads, place = self.store.loads_of(touched), ["file_name", "seq"]
-        held = union_all(self.store.all_rows(loads).select(*place), self.store.quarantine(loads).select(*place))
-        unseen = tag_match_id(lines, touched).join(_of_logs(held, touched), place, "left_anti")
+        unseen = tag_match_id(lines, touched)
+        if loads:
+            held = union_all(self.store.all_rows(loads).select(*place), self.store.quarantine(loads).select(*place))
+            held = _of_logs(held, touched)
+            tasks = task_count(lines, held)
+            # The stored places compress so well that Spark would broadcast millions of them to every task.
+            held = held.repartition(tasks, *place).hint("merge")
+            unseen = unseen.repartition(tasks, *place).join(held, place, "left_anti")
         return [*loads, self.store.append(sift_lines(unseen), log_sources(touched))]
 
 
