@@ -60,3 +60,8 @@ def test_new_lines_meet_the_stored_ones_in_small_tasks(spark, many_logs, tmp_pat
         reports = ingest.incremental_ingest(spark, land(tmp_path, event_log=lines), data_dir, f"{tmp_path}/out")
     assert reports.groupBy("event_rows").count().collect() == [(10, 900)]
     assert len(sizes) == 2 and max(sizes) < TASK_ROWS
+
+
+def test_match_tables_are_built_from_small_tasks(spark, many_logs, tmp_path, monkeypatch):
+    sizes = watch(monkeypatch, extract, "sift_lines")
+    assert_small_tasks(spark, "build_match_tables", land(tmp_path, **many_logs), sizes)
