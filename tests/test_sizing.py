@@ -65,3 +65,8 @@ def test_new_lines_meet_the_stored_ones_in_small_tasks(spark, many_logs, tmp_pat
 def test_match_tables_are_built_from_small_tasks(spark, many_logs, tmp_path, monkeypatch):
     sizes = watch(monkeypatch, extract, "sift_lines")
     assert_small_tasks(spark, "build_match_tables", land(tmp_path, **many_logs), sizes)
+
+
+def test_event_tables_are_extracted_in_small_tasks(spark, many_logs, tmp_path, monkeypatch):
+    sizes = watch(monkeypatch, extract, "sift_lines")
+    assert_small_tasks(spark, "extract_event_tables", land(tmp_path, **many_logs), sizes)
