@@ -70,3 +70,10 @@ def test_match_tables_are_built_from_small_tasks(spark, many_logs, tmp_path, mon
 def test_event_tables_are_extracted_in_small_tasks(spark, many_logs, tmp_path, monkeypatch):
     sizes = watch(monkeypatch, extract, "sift_lines")
     assert_small_tasks(spark, "extract_event_tables", land(tmp_path, **many_logs), sizes)
+
+
+def test_reports_take_lines_in_small_tasks(spark, many_logs, tmp_path, monkeypatch):
+    sizes = watch(monkeypatch, extract, "sift_lines")
+    reports = catalog.queries()["logs_to_reports"](spark, land(tmp_path, **many_logs))
+    assert reports.groupBy("match_map").count().collect() == [("dunes", 900)]
+    assert 0 < max(sizes) < TASK_ROWS
