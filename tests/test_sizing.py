@@ -77,3 +77,12 @@ def test_reports_take_lines_in_small_tasks(spark, many_logs, tmp_path, monkeypat
     reports = catalog.queries()["logs_to_reports"](spark, land(tmp_path, **many_logs))
     assert reports.groupBy("match_map").count().collect() == [("dunes", 900)]
     assert 0 < max(sizes) < TASK_ROWS
+
+
+def test_bursts_are_merged_in_small_tasks(spark):
+    pair = ("'m' AS match_id", "id % 1500 + 2 AS attacker_steamid", "1L AS player_steamid")
+    hits = spark.range(3000).selectExpr(*pair, "id + 1 AS tick", "10L AS dmg_health")
+    markers = spark.createDataFrame([("m", MATCH_START, 0)], "match_id string, event_name string, tick bigint")
+    bursts = damage.engagements(hits, hits.where("tick > 1500"), markers)
+    assert sorted(bursts.groupBy("hits", "fatal").count().collect()) == [(1, False, 1500), (1, True, 1500)]
+    assert largest_task(bursts) < TASK_ROWS

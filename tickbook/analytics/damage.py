@@ -9,6 +9,7 @@ from tickbook.operators.joins import union_all
 from tickbook.operators.ordered import Timeline, running_totals, tick_block
 from tickbook.operators.rounds import in_rounds
 from tickbook.operators.sides import attach_sides, same_side_only
+from tickbook.operators.sizing import task_count
 from tickbook.sources.tables import read_tables
 from tickbook.storage import checkpoint
 
@@ -64,12 +65,13 @@ def effective_damage(hits: DataFrame, rounds: DataFrame, markers: DataFrame) ->
     )
 
 
-def _merge_bursts(pieces: DataFrame, scope: str, max_gap: int) -> DataFrame:
+def _merge_bursts(pieces: DataFrame, scope: str, max_gap: int, tasks: int) -> DataFrame:
     """Merge the pieces of one pair and ``scope`` that follow closely. A death joins the burst before it."""
     in_order = f"PARTITION BY {', '.join(_PAIR)}, scope ORDER BY first_tick, hits DESC"
     last_hit = f"max(last_tick) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         pieces.selectExpr("*", f"{scope} AS scope")
+        .repartition(tasks, *_PAIR, "scope")
         .selectExpr("*", f"hits > 0 AND (first_tick - {last_hit} <= {max_gap}) IS NOT TRUE AS opens")
         .selectExpr("*", f"count_if(opens) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS burst")
         .groupBy(*_PAIR, "scope", "burst")
@@ -93,11 +95,12 @@ def engagements(
         *_PAIR, *named(first_tick="tick", last_tick="tick", hits="1"), cap_damage("dmg_health").alias("damage")
     )
     kills = between_players(deaths).selectExpr(*_PAIR, "tick AS first_tick", "0 AS hits", "tick AS death_tick")
-    in_blocks = _merge_bursts(union_all(live_hits, kills), tick_block("first_tick"), max_gap)
+    tasks = task_count(hits.select(*_PAIR, "tick", "dmg_health"), deaths.select(*_PAIR, "tick"))
+    in_blocks = _merge_bursts(union_all(live_hits, kills), tick_block("first_tick"), max_gap, tasks)
     reach_back = tick_block(f"first_tick - {max_gap}")
     reach_ahead = tick_block(f"coalesce(last_tick + {max_gap}, first_tick)")
     return (
-        _merge_bursts(in_blocks, f"if({reach_back} = {reach_ahead}, first_tick, NULL)", max_gap)
+        _merge_bursts(in_blocks, f"if({reach_back} = {reach_ahead}, first_tick, NULL)", max_gap, tasks)
         .where("hits > 0")
         .selectExpr(*_PAIR, "first_tick", "last_tick", "hits", "damage", "(death_tick <= last_tick) IS TRUE AS fatal")
     )
