@@ -86,3 +86,8 @@ def test_bursts_are_merged_in_small_tasks(spark):
     bursts = damage.engagements(hits, hits.where("tick > 1500"), markers)
     assert sorted(bursts.groupBy("hits", "fatal").count().collect()) == [(1, False, 1500), (1, True, 1500)]
     assert largest_task(bursts) < TASK_ROWS
+
+
+def test_fields_are_profiled_in_small_tasks(spark, many_logs, tmp_path, monkeypatch):
+    sizes = watch(monkeypatch, profiles, "field_verdicts")
+    assert_small_tasks(spark, "event_field_profile", land(tmp_path, event_log=many_logs["event_log"] * 2), sizes)

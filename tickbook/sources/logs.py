@@ -117,10 +117,12 @@ def select_events(
     if patterns and all(patterns):
         lines = lines_mentioning(lines, patterns)
         wanted = name.isin(*patterns) if match == "exact" else _any_of([name.contains(text) for text in patterns])
+    lines = lines.select(*LINE_COLUMNS)
     if only is None:
-        return parse_lines(lines.select(*LINE_COLUMNS).distinct()).where(wanted).drop("line")
+        distinct = lines.repartition(task_count(lines), "file_name", "seq").distinct()
+        return parse_lines(distinct).where(wanted).drop("line")
     # A few fields weigh far less than their line, so here repeats are dropped after parsing.
-    return parse_lines(use_all_cores(lines.select(*LINE_COLUMNS)), only).where(wanted).drop("line").distinct()
+    return parse_lines(use_all_cores(lines), only).where(wanted).drop("line").distinct()
 
 
 def select_events_containing(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
