@@ -91,3 +91,10 @@ def test_bursts_are_merged_in_small_tasks(spark):
 def test_fields_are_profiled_in_small_tasks(spark, many_logs, tmp_path, monkeypatch):
     sizes = watch(monkeypatch, profiles, "field_verdicts")
     assert_small_tasks(spark, "event_field_profile", land(tmp_path, event_log=many_logs["event_log"] * 2), sizes)
+
+
+def test_an_export_parses_lines_in_small_tasks(spark, many_logs, tmp_path, monkeypatch):
+    sizes = watch(monkeypatch, extract, "sift_lines")
+    written = extract.export_match_csv(spark, land(tmp_path, **many_logs), f"{tmp_path}/out")
+    assert sorted(written.groupBy("row_count").count().collect()) == [(1, 300), (9, 300)]
+    assert 0 < max(sizes) < TASK_ROWS

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
 from tickbook.functions.formatting import csv_line, safe_name
@@ -71,7 +72,8 @@ def _write_lines(lines: DataFrame, folder: str) -> DataFrame:
 
     # Small files cost far more than their bytes, so these partitions are not left to be merged by size.
     spread = lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
-    in_order = spread.sortWithinPartitions("path", "seq").selectExpr("path", "binary(line) AS line")
+    # All paths begin alike, so a hash settles most comparisons that would otherwise read both rows.
+    in_order = spread.sortWithinPartitions(F.xxhash64("path"), "path", "seq").selectExpr("path", "binary(line) AS line")
     return in_order.mapInArrow(write_partition, "path string, lines bigint")
 
 
