@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import awkward_documents, prose, sample, table, windows_of, words_of
 from tests.support import assert_rows, sample_dir
-from tickbook.llm import language_model
+from tickbook.llm import language_model, parcels
 from tickbook.llm.corpus import settled
 from tickbook.llm.frequency_filter import FrequencyFilter
 from tickbook.llm.language_model import (
@@ -109,6 +109,38 @@ def test_probing_a_large_model_keeps_only_a_few_bytes_per_ngram_on_disk(spark, t
     assert 0 < max(held) < 4 * sum(3 * len(tokens(text)) for _, text in rows)
 
 
+@pytest.mark.parametrize("fan_out", [3, 1024])
+def test_training_scores_its_own_rows_as_a_later_reading_of_the_filter_does(spark, tmp_path, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    docs, often_wrong = table(spark, TRAINING), FrequencyFilter(bits_per_entry=6)
+    own = train_language_model(docs, str(tmp_path), scheme=often_wrong, shard_bytes=130_000, score_own=True)
+    assert_rows(own.own_scores, score_documents(docs, own))
+
+
+@pytest.mark.parametrize("rows", [TRAINING, []])
+def test_own_scores_follow_from_exact_counts(spark, tmp_path, rows):
+    own = train_language_model(table(spark, rows), str(tmp_path), scheme=NEARLY_FAULTLESS, score_own=True)
+    assert_rows(own.own_scores.drop("revision"), trigram_scores(rows, rows, NEARLY_FAULTLESS), tolerance=1e-5)
+
+
+@pytest.mark.parametrize("rows", [[(1, "two words"), (2, None)], []])
+def test_a_large_model_is_read_only_once_for_little_text(spark, model, tmp_path, rows):
+    scores = score_documents(table(spark, rows), model, max_broadcast_bytes=0, location=str(tmp_path))
+    assert_rows(scores.drop("revision"), trigram_scores(rows, TRAINING, NEARLY_FAULTLESS), tolerance=1e-5)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_large_filter_is_read_where_it_lies(spark, tmp_path, monkeypatch):
+    large = train_language_model(table(spark, TRAINING), f"{tmp_path}/a model+", scheme=NEARLY_FAULTLESS)
+    monkeypatch.setattr(language_model, "settled", lambda result, location: result)
+    rows = [(1, "two words")]
+    scores = score_documents(table(spark, rows), large, max_broadcast_bytes=0)
+    found = [(row.doc_id, row.score) for row in scores.collect()]
+    assert_rows(found, trigram_scores(rows, TRAINING, NEARLY_FAULTLESS), tolerance=1e-5)
+    stored = large.filters.selectExpr("sum(length(bits))").first()[0]
+    assert 0 < shuffled_bytes(scores._jdf.queryExecution().executedPlan()) < stored / 100
+
+
 def test_a_model_of_nothing(spark, tmp_path):
     nothing, docs = table(spark, []), table(spark, [(1, "two words")])
     empty = train_language_model(nothing, str(tmp_path))

@@ -1,6 +1,7 @@
 """NumPy helpers for ragged data: many short sequences in one flat array, with ``offsets`` where each begins."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,27 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs[:-1]], np.diff(runs)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values among non-negative integers in ascending order, and each value's place among them.
+
+    Each value is sorted with its index in its low bits, which is several times faster than an indirect sort.
+    """
+    index_bits = len(values).bit_length()
+    lost_bits = max(int(values.max(initial=0)).bit_length() + index_bits - 63, 0)
+    ordered = (values >> lost_bits).astype(np.int64, copy=False)
+    ordered <<= index_bits
+    ordered |= np.arange(len(values), dtype=np.int32)
+    ordered.sort()
+    order = ordered & (1 << index_bits) - 1
+    ordered >>= index_bits
+    if lost_bits:
+        order = order[np.argsort(values[order], kind="stable")]
+        ordered = values[order]
+    first, places = changes(ordered), np.empty(len(values), np.int32)
+    places[order] = np.cumsum(first, dtype=np.int32) - 1
+    return ordered[first].astype(values.dtype, copy=False), places
+
+
 def windows(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of ``width`` elements within one sequence starts, and the offsets of each sequence's runs."""
     counts = np.maximum(np.diff(offsets) - width + 1, 0)
@@ -104,6 +126,22 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def compressed(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each sequence of integers as one byte string. Bytes of equal rank lie together, so small numbers shrink most."""
+    ranks, codec = values.view(np.uint8).reshape(-1, values.itemsize).T, pa.Codec("zstd")
+    parts = (ranks[:, start:end].tobytes() for start, end in pairwise(offsets.tolist()))
+    return np.array([len(part).to_bytes(4) + codec.compress(part, asbytes=True) for part in parts], object)
+
+
+def decompressed(data: bytes, kind: type) -> np.ndarray:
+    """One of the sequences that :func:`compressed` made of integers of this type."""
+    ranks = np.frombuffer(pa.decompress(data[4:], int.from_bytes(data[:4]), "zstd"), np.uint8)
+    width, values = np.dtype(kind).itemsize, np.empty_like(ranks)
+    for rank, part in enumerate(ranks.reshape(width, -1)):
+        values[rank::width] = part
+    return values.view(kind)
+
+
 def bytes_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of an Arrow column of texts or byte strings. A null is empty."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -14,6 +14,8 @@ import numpy as np
 from tickbook.llm.arrays import scaled, scramble
 
 _PATTERNS = 2**12
+# Keys are entered and probed so many at a time, which keeps the arrays of each step in the processor's cache.
+_KEYS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -56,19 +58,24 @@ class FrequencyFilter:
         """The words of a filter of distinct 32-bit keys, sized to its entries so that it always errs equally often."""
         levels = self.levels(counts)
         words = np.zeros(self.bits_per_entry * levels.sum() // 64 + 1, np.uint64)
-        for level in range(levels.max(initial=0)):
-            keys, levels = keys[levels > level], levels[levels > level]
-            np.bitwise_or.at(words, *self._entries(keys, level, len(words)))
+        for start in range(0, len(keys), _KEYS_AT_ONCE):
+            some, heights = keys[start : start + _KEYS_AT_ONCE], levels[start : start + _KEYS_AT_ONCE]
+            for level in range(heights.max()):
+                higher = np.flatnonzero(heights > level)
+                some, heights = some[higher], heights[higher]
+                np.bitwise_or.at(words, *self._entries(some, level, len(words)))
         return words
 
     def read(self, words: np.ndarray, offsets: np.ndarray, filters: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The level of each key in its own one of several filters, which lie between ``offsets`` in ``words``."""
-        levels, places, sizes = np.zeros(len(keys), np.int16), np.arange(len(keys)), np.diff(offsets).astype(np.uint64)
-        for level in range(len(self._thresholds)):
-            word, bits = self._entries(keys, level, sizes[filters])
-            present = np.flatnonzero(words[offsets[filters] + word] & bits == bits)
-            if not len(present):
-                break
-            places, filters, keys = places[present], filters[present], keys[present]
-            levels[places] = level + 1
+        levels, sizes = np.zeros(len(keys), np.int16), np.diff(offsets).astype(np.uint64)
+        for start in range(0, len(keys), _KEYS_AT_ONCE):
+            places = np.arange(start, min(start + _KEYS_AT_ONCE, len(keys)))
+            for level in range(len(self._thresholds)):
+                own = filters[places]
+                word, bits = self._entries(keys[places], level, sizes[own])
+                places = places[np.flatnonzero(words[offsets[own] + word] & bits == bits)]
+                if not len(places):
+                    break
+                levels[places] = level + 1
         return levels

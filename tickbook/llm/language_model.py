@@ -3,26 +3,32 @@
 The filter is built in shards and grows with the corpus. It is broadcast while it is small enough. Beyond that, each
 block of documents sends its distinct n-grams to the shards instead, which reads the same bits for the same scores.
 Those n-grams outweigh their texts, so the documents take turns, and each turn frees its shuffle files for the next.
+
+The documents that a model learns from have sent their n-grams to the shards already. Each shard can answer them from
+the filter that it has just built, so scoring them moves neither their n-grams again nor the filter.
 """
 
 import json
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.llm import arrays
-from tickbook.llm.blocks import arrow_schema, map_blocks, measured, shard_count
+from tickbook.llm.blocks import arrow_schema, map_blocks, measured, shard_count, text_bytes
 from tickbook.llm.corpus import held_out, read_documents, revision, row_name, settled
 from tickbook.llm.frequency_filter import FrequencyFilter
 from tickbook.llm.parcels import ADDRESS, by_shard, delivered, parcels, unpacked
 from tickbook.llm.word_counts import WORD_COUNTS, WordCounts, count_words, unigram_scores
 from tickbook.llm.words import split_words, window_hashes
 from tickbook.operators.joins import lookup, union_all
+from tickbook.sources.files import open_location
 from tickbook.storage import read_note, scratch_folder, write_note
 
 ORDER = 3
@@ -31,16 +37,17 @@ MAX_BROADCAST_BYTES = 128 * 1024**2
 # The weight of a context that was seen often against all shorter ones, and the count at which it has half of that.
 CONTEXT_WEIGHT = 0.25
 HALF_WEIGHT_COUNT = 10
-# Every turn reads the whole filter, so their number does not grow with the corpus.
+# Every turn reads the whole filter, so their number does not grow with the corpus, and little text takes fewer.
 SCORING_TURNS = 4
 
 _BLOCKS_PER_SHARD = 4
 _BEGIN, _END = arrays.scramble(np.arange(2), seed=1)
 _FILTERS = "shard int, bits binary"
-_COUNTS = f"{ADDRESS}, key array<int>, count array<int>"
 # What one block asks of one shard is one byte string. It is answered in the same order, so no n-gram needs an address.
 _QUESTIONS = f"{ADDRESS}, block array<int>, keys array<binary>"
+_COUNTS = f"{_QUESTIONS}, counts array<binary>"
 _ANSWERS = f"{ADDRESS}, origin array<int>, levels array<binary>"
+_BUILT = f"{_FILTERS}, answers array<struct<{_ANSWERS}>>"
 _SCORES = "doc_id bigint, revision int, score double"
 
 
@@ -53,10 +60,9 @@ class Smoothing:
     unigram_total: int
 
     def log_probabilities(self, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The log10 probability of each text. ``levels_of`` is asked once, for the distinct n-grams in sorted order."""
+        """The log10 probability of each text. ``levels_of`` is asked once, with the hashes of all their n-grams."""
         hashes, ends, offsets = _ngrams(texts, self.order)
-        distinct, inverse = np.unique(hashes, return_inverse=True)
-        found = np.split(self.scheme.counts(levels_of(distinct))[inverse], np.cumsum([len(each) for each in ends]))
+        found = np.split(self.scheme.counts(levels_of(hashes)), np.cumsum([len(each) for each in ends]))
         shorter = found[0]
         probability = (shorter + 1) / self.unigram_total
         for last, counts in zip(ends[1:], found[1:]):
@@ -72,12 +78,16 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored filter as ``shard, bits``, how to read it, and the exact word counts of its corpus."""
+    """A stored filter as ``shard, bits``, how to read it, and the exact word counts of its corpus.
+
+    ``own_scores`` is what :func:`score_documents` gives for that corpus, if training was asked for it.
+    """
 
     filters: DataFrame
     shards: int
     smoothing: Smoothing
     words: WordCounts
+    own_scores: DataFrame | None = None
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -92,9 +102,54 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray],
     return hashes, [first + width - 1 for width, first in starts.items()], offsets
 
 
-def _addresses(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's shard, which ascends with its hash, and its key within the shard."""
-    return arrays.scaled(hashes, shards), hashes.astype(np.int32)
+def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """For each n-gram a number with its shard in the high half, and its key within the shard in the low half."""
+    return arrays.scaled(hashes, shards) << 32 | hashes.astype(np.uint32)
+
+
+def _questions(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shards of ascending addresses, the keys of each as compressed gaps, and the offsets of each one's keys."""
+    keys, runs = addresses.astype(np.uint32), arrays.run_offsets(addresses >> 32)
+    gaps = np.diff(keys, prepend=np.uint32(0))
+    gaps[runs[:-1]] = keys[runs[:-1]]
+    return addresses[runs[:-1]] >> 32, arrays.compressed(gaps, runs), runs
+
+
+def _asked_keys(questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in the questions of several blocks, and the offsets of each block's keys."""
+    parts = [np.cumsum(arrays.decompressed(gaps, np.uint32), dtype=np.uint32) for gaps in questions]
+    return np.concatenate([np.zeros(0, np.uint32), *parts]), arrays.offsets_of([len(part) for part in parts])
+
+
+def _probe(scheme: FrequencyFilter, bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return scheme.read(bits, np.array([0, len(bits)]), np.zeros(len(keys), np.intp), keys.view(np.int32))
+
+
+def _answers(shard: int, senders: np.ndarray, blocks: int, levels: np.ndarray, runs: np.ndarray) -> dict:
+    """The parcels that take a shard's levels back to the blocks that asked."""
+    origin = np.full(len(senders), shard, np.int32)
+    return parcels(senders, blocks, origin=origin, levels=arrays.compressed(levels, runs))
+
+
+def _in_blocks(rows: DataFrame, blocks: int) -> GroupedData:
+    """Rows in numbered blocks, which are the same however the rows are read."""
+    return by_shard(rows.withColumn("shard", F.pmod(F.hash("doc_id", "revision"), blocks)), blocks)
+
+
+def _score_answered(texts: GroupedData, answers: GroupedData, smoothing: Smoothing, shards: int) -> DataFrame:
+    schema = arrow_schema(_SCORES)
+
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        origin, levels = unpacked(answered).values()
+        level = np.concatenate([arrays.decompressed(run, np.int16) for run in levels[np.argsort(origin)]])
+
+        def levels_of(hashes: np.ndarray) -> np.ndarray:
+            return level[arrays.distinct(_addresses(hashes, shards))[1]]
+
+        scores = smoothing.log_probabilities(block["text"], levels_of)
+        return pa.table({"doc_id": block["doc_id"], "revision": block["revision"], "score": scores}, schema)
+
+    return texts.cogroup(answers).applyInArrow(score, _SCORES)
 
 
 def train_language_model(
@@ -103,33 +158,56 @@ def train_language_model(
     order: int = ORDER,
     scheme: FrequencyFilter = FrequencyFilter(),
     shard_bytes: int = SHARD_BYTES,
+    score_own: bool = False,
 ) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in all rows, and store the model in a new folder.
 
     Tokens are the words, with A-Z in lower case, and an end. The default filter takes every n-gram, also one
     that occurs only once, at every size of corpus. A repeated row counts again, and a null text as empty.
+    With ``score_own``, the rows need a ``doc_id``, and the model comes with their scores.
     """
-    texts = docs.select("text")
-    shards = shard_count(texts, shard_bytes)
-
-    def count_block(block: pa.RecordBatch) -> dict:
-        hashes, counts = arrays.tally(_ngrams(block["text"], order)[0])
-        shard, key = _addresses(hashes, shards)
-        return parcels(shard, shards, key=key, count=counts.astype(np.int32))
-
-    def build_filter(table: pa.Table) -> pa.Table:
-        received = unpacked(table)
-        pairs = np.sort(received["key"].astype(np.int64) << 32 | received["count"])
-        runs = arrays.run_offsets(pairs >> 32)
-        bits = scheme.build((pairs[runs[:-1]] >> 32).astype(np.int32), arrays.sums(pairs & 0xFFFFFFFF, runs))
-        return pa.table({"shard": table["shard"][:1], "bits": [bits.tobytes()]})
-
-    counts = map_blocks(texts, count_block, _COUNTS, shard_bytes // _BLOCKS_PER_SHARD)
-    settled(delivered(counts, shards).applyInArrow(build_filter, _FILTERS), f"{location}/filters")
+    texts, block_bytes = docs.select("text"), shard_bytes // _BLOCKS_PER_SHARD
+    size = text_bytes(texts)
+    shards, blocks = shard_count(texts, shard_bytes, size), shard_count(texts, block_bytes, size)
+    count_schema, answer_schema, built_schema = map(arrow_schema, (_COUNTS, _ANSWERS, _BUILT))
+
+    def count_block(block: pa.RecordBatch | pa.Table, number: int = 0) -> dict:
+        addresses, counts = arrays.tally(_addresses(_ngrams(block["text"], order)[0], shards))
+        targets, keys, runs = _questions(addresses)
+        sender, counts = np.full(len(keys), number, np.int32), arrays.compressed(counts.astype(np.int32), runs)
+        return parcels(targets, shards, block=sender, keys=keys, counts=counts)
+
+    def count_numbered_block(number: tuple, block: pa.Table) -> pa.Table:
+        return pa.table(count_block(block, number[0].as_py()), count_schema)
+
+    def build_filter(number: tuple, table: pa.Table) -> pa.Table:
+        senders, questions, counts = unpacked(table).values()
+        keys, runs = _asked_keys(questions)
+        keys, places = arrays.distinct(keys)
+        totals = np.zeros(len(keys), np.int64)
+        for own, count in zip(np.split(places, runs[1:]), counts):
+            totals[own] += arrays.decompressed(count, np.int32)
+        bits, answers = scheme.build(keys.view(np.int32), totals), [None]
+        if score_own:
+            sent = _answers(number[0].as_py(), senders, blocks, _probe(scheme, bits, keys)[places], runs)
+            sent = pa.RecordBatch.from_pydict(sent, answer_schema).to_struct_array()
+            answers = arrays.lists([0, len(sent)], sent)
+        return pa.table({"shard": table["shard"][:1], "bits": [bits.tobytes()], "answers": answers}, built_schema)
+
+    if score_own:
+        numbered = _in_blocks(docs.select("doc_id", revision(), "text"), blocks)
+        counts = numbered.applyInArrow(count_numbered_block, _COUNTS)
+    else:
+        counts = map_blocks(texts, count_block, _COUNTS, block_bytes)
+    built = settled(delivered(counts, shards).applyInArrow(build_filter, _BUILT), f"{location}/filters")
     words = count_words(texts, f"{location}/words")
     facts = {"order": order, "shards": shards, "scheme": asdict(scheme), "tokens": words.tokens, "types": words.types}
     write_note(docs.sparkSession, f"{location}/model.json", json.dumps(facts))
-    return open_language_model(docs.sparkSession, location)
+    model = open_language_model(docs.sparkSession, location)
+    if not score_own:
+        return model
+    scores = _score_answered(numbered, delivered(built.select(F.inline("answers")), blocks), model.smoothing, shards)
+    return replace(model, own_scores=settled(scores, f"{location}/own_scores"))
 
 
 def open_language_model(spark: SparkSession, location: str) -> LanguageModel:
@@ -152,48 +230,47 @@ def _score_by_broadcast(rows: DataFrame, model: LanguageModel) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(_laid_out(model.filters.toArrow(), range(shards)))
 
     def levels_of(hashes: np.ndarray) -> np.ndarray:
-        return smoothing.scheme.read(*shared.value, *_addresses(hashes, shards))
+        addresses, places = arrays.distinct(_addresses(hashes, shards))
+        return smoothing.scheme.read(*shared.value, addresses >> 32, addresses.astype(np.int32))[places]
 
     scored = measured(lambda texts: {"score": smoothing.log_probabilities(texts, levels_of)}, "score double")
     return rows.select("doc_id", "revision", scored["score"].alias("score"))
 
 
-def _packed(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each stretch of numbers between two offsets as one byte string."""
-    return arrays.byte_strings(values, offsets * values.itemsize).to_numpy(zero_copy_only=False)
+def _stored_bits(files: list[str], shard: int) -> np.ndarray:
+    """One shard's filter, from the file that holds it. A shard that received nothing has no file."""
+    if not files:
+        return np.zeros(1, np.uint64)
+    file_system, path = open_location(unquote(files[0]))
+    with file_system.open_input_file(path) as source:
+        return _laid_out(pq.ParquetFile(source).read(["shard", "bits"], use_threads=False), [shard])[0]
 
 
 def _score_by_shuffle(rows: DataFrame, model: LanguageModel, blocks: int) -> DataFrame:
     smoothing, shards = model.smoothing, model.shards
     # Where there is more to score than there was to learn from, several copies of each shard share the questions.
     copies = math.ceil(blocks / (_BLOCKS_PER_SHARD * shards))
-    question_schema, answer_schema, score_schema = map(arrow_schema, (_QUESTIONS, _ANSWERS, _SCORES))
+    question_schema, answer_schema = map(arrow_schema, (_QUESTIONS, _ANSWERS))
 
     def ask(number: tuple, block: pa.Table) -> pa.Table:
-        shard, key = _addresses(arrays.tally(_ngrams(block["text"], smoothing.order)[0])[0], shards)
-        runs = arrays.run_offsets(shard)
-        sender = np.full(len(runs) - 1, number[0].as_py(), np.int32)
-        targets = shard[runs[:-1]] * copies + sender % copies
-        return pa.table(parcels(targets, shards * copies, block=sender, keys=_packed(key, runs)), question_schema)
-
-    def answer(number: tuple, asked: pa.Table, filters: pa.Table) -> pa.Table:
-        block, keys = unpacked(asked).values()
-        key, origin = np.frombuffer(b"".join(keys), np.int32), np.full(len(block), number[0].as_py(), np.int32)
-        level = smoothing.scheme.read(*_laid_out(filters, [number[0].as_py()]), np.zeros(len(key), np.int8), key)
-        runs = arrays.offsets_of([len(run) // key.itemsize for run in keys])
-        return pa.table(parcels(block, blocks, origin=origin, levels=_packed(level, runs)), answer_schema)
-
-    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        origin, levels = unpacked(answered).values()
-        level = np.frombuffer(b"".join(levels[np.argsort(origin)]), np.int16)
-        scores = smoothing.log_probabilities(block["text"], lambda _: level)
-        return pa.table({"doc_id": block["doc_id"], "revision": block["revision"], "score": scores}, score_schema)
-
-    texts = by_shard(rows.withColumn("shard", F.pmod(F.hash("doc_id", "revision"), blocks)), blocks)
-    copied = model.filters.selectExpr(f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1)) shard", "bits")
+        shard, keys, _ = _questions(arrays.tally(_addresses(_ngrams(block["text"], smoothing.order)[0], shards))[0])
+        sender = np.full(len(keys), number[0].as_py(), np.int32)
+        targets = shard * copies + sender % copies
+        return pa.table(parcels(targets, shards * copies, block=sender, keys=keys), question_schema)
+
+    def answer(number: tuple, asked: pa.Table, stored: pa.Table) -> pa.Table:
+        senders, questions = unpacked(asked).values()
+        keys, runs = _asked_keys(questions)
+        levels = _probe(smoothing.scheme, _stored_bits(stored["file"].to_pylist(), number[0].as_py() // copies), keys)
+        return pa.table(_answers(number[0].as_py(), senders, blocks, levels, runs), answer_schema)
+
+    texts = _in_blocks(rows, blocks)
+    # A filter does not compress, and may far outweigh the questions, so tasks get only the name of its file.
+    every_copy = f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1)) AS shard"
+    copied = model.filters.selectExpr("shard", "_metadata.file_path AS file").selectExpr(every_copy, "file")
     asked = delivered(texts.applyInArrow(ask, _QUESTIONS), shards * copies)
     answered = asked.cogroup(by_shard(copied, shards * copies)).applyInArrow(answer, _ANSWERS)
-    return texts.cogroup(delivered(answered, blocks)).applyInArrow(score, _SCORES)
+    return _score_answered(texts, delivered(answered, blocks), smoothing, shards)
 
 
 def score_documents(
@@ -213,22 +290,24 @@ def score_documents(
     size = model.filters.agg(F.sum(F.length("bits"))).first()[0] or 0
     if size + 8 * model.shards <= max_broadcast_bytes:
         return _score_by_broadcast(rows, model)
-    blocks = shard_count(rows, block_bytes * SCORING_TURNS)
+    text_size = text_bytes(rows)
+    turns = min(SCORING_TURNS, 1 + 2 * text_size // max(size, 1))
+    blocks = shard_count(rows, block_bytes * turns, text_size)
 
     def score_turn(turn: int) -> DataFrame:
-        share = rows.where(F.pmod(F.xxhash64("doc_id", "revision"), SCORING_TURNS) == turn)
+        share = rows.where(F.pmod(F.xxhash64("doc_id", "revision"), turns) == turn)
         return settled(_score_by_shuffle(share, model, blocks), location and f"{location}/{turn}")
 
-    return union_all(*map(score_turn, range(SCORING_TURNS)))
+    return union_all(*map(score_turn, range(turns)))
 
 
 def language_model_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a unigram and a trigram model, learned from six sevenths of them."""
     docs = read_documents(spark, data_dir)
     with scratch_folder(spark, "language-model") as scratch:
-        model = train_language_model(docs.where(~held_out(7)), scratch)
-        scores = score_documents(docs, model, location=f"{scratch}/turns")
-        scores = settled(scores, f"{scratch}/scores").select(row_name(), "score")
+        model = train_language_model(docs.where(~held_out(7)), scratch, score_own=True)
+        unseen = score_documents(docs.where(held_out(7)), model, location=f"{scratch}/turns")
+        scores = settled(union_all(model.own_scores, unseen), f"{scratch}/scores").select(row_name(), "score")
         base = unigram_scores(docs, model.words, f"{scratch}/rare").withColumn("name", row_name())
         both = lookup(base, scores.dropDuplicates(["name"]), ["name"])
         learned_from = F.lit(model.words.tokens).cast("bigint").alias("train_tokens")
