@@ -1,5 +1,6 @@
 """Streams end in the batch result however their input is split, stopped and replayed."""
 
+from datetime import datetime
 from itertools import count
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.by_hand import reports_from_logs
-from tests.support import assert_matches_sql, assert_rows, event, land, logged, match_id_of
+from tests.support import assert_matches_sql, assert_rows, event, land, logged, match_id_of, table
 from tickbook.plans.extract import log_store
 from tickbook.session import temporary_settings
 from tickbook.sinks import keyed_table
@@ -150,6 +151,51 @@ def test_ingest_adopts_an_orphan_without_a_new_line_and_reads_no_other_match(spa
     assert set(shared.glob("tickbook-*")) == staged
 
 
+def test_ingest_reads_a_batch_twice_and_shuffles_it_once(spark, tmp_path, monkeypatch, capsys):
+    # The log is made up for the test.
+    log = logged("a.dem", b"a", [event("parse_header"), *(event("round_end", tick=tick) for tick in range(9))])
+    steps = ingest._Ingest(spark, land(tmp_path, **log), f"{tmp_path}/out")
+    steps.notice_recordings(str(tmp_path))
+    rows_read, sift_lines = spark.sparkContext.accumulator(0), ingest.sift_lines
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def explained(tagged):
+        tagged.explain()
+        return sift_lines(tagged)
+
+    monkeypatch.setattr(ingest, "sift_lines", explained)
+    for batch_id, rows in enumerate([log["event_log"][::2], log["event_log"]]):
+        lines, before = table(spark, "event_log", rows), rows_read.value
+        steps.take_in_lines(lines.mapInArrow(counted, lines.schema), batch_id)
+        assert rows_read.value - before == 2 * len(rows)
+        assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 1
+    assert_rows(steps.store.all_rows().select("seq"), [(seq,) for seq in range(10)])
+
+
+def test_ingest_leaves_out_only_the_lines_whose_place_is_stored(spark, tmp_path):
+    def deliver(*lines):
+        land(tmp_path, event_log=[(*line, datetime(2024, 1, 1)) for line in lines])
+        return ingested(spark, tmp_path)
+
+    # The lines, with their gaps and clashes, are made up for the test.
+    log, far, end, start = "a.dem.jsonl", 2**40, event("round_end"), event("round_start")
+    land(tmp_path, **logged("a.dem", b"a", [event("parse_header")]))
+    placeless = [(log, None, "junk"), (None, 1, "junk")]
+    assert deliver((log, 2, end), (log, 5, None), (log, far, end), *placeless * 2) == {match_id_of(b"a"): 3}
+    taken, clashing = [(log, seq, start) for seq in (2, 5, far)], [(log, 3, line) for line in (end, start, None)]
+    assert deliver(*taken, *clashing * 2, *placeless) == {match_id_of(b"a"): 5}
+    assert deliver() == {match_id_of(b"a"): 5}
+
+    store = log_store(spark, f"{tmp_path}/out")
+    assert_rows(store.table("round_start").select("seq"), [(3,)])
+    set_aside = [(log, 3, None), (log, 5, None), *placeless * 2]
+    assert_rows(store.quarantine().select("file_name", "seq", "line"), set_aside)
+
+
 def test_ingest_from_a_folder_takes_new_and_grown_files(spark, tmp_path):
     def put(name, text):
         (tmp_path / f"{name}.dem.jsonl").write_text(text)

incremental_ingest: scan each micro-batch twice, not five times

Symptom: A run read its new lines four or five times, and shuffled them three times once their logs had stored rows.
Evidence: Log names, stretches and task sizes each took their own scan, the stored places were scanned just to be counted, and the anti join against them repeated the shuffle; at 10 times sf0.1 that made 29,056,944 rows read and 427 MB of shuffle.
Fix: One small summary per stretch of a log now gives names, stretches and sizes, and bounds the stored places, which meet the new lines in their one shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2193 -> 2230 s, shuffle 5.70 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.04 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 404 -> 186 MB; at 6 GB of input CPU 9176 -> 8159 s, shuffle 33.80 -> 10.80 GB, spill 0.55 -> 0.44 GB, read 42.63 -> 23.62 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 906 -> 1007 MB; with hot keys, at 1 GB of input CPU 2647 -> 2146 s, shuffle 5.70 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.04 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 404 -> 186 MB.

@@ -15,18 +15,26 @@ TASK_BYTES = 48 * 1024**2
 _SMALL_TASK_BYTES = 4 * 1024**2
 # What a sort or a hash table spends on a row, and on each of its columns, besides the text in them.
 _ROW_BYTES, _COLUMN_BYTES = 48, 8
+# In a summary, the column with the bytes of all the rows that one row stands for.
+WEIGHT = "_weight"
 
 
-def _memory_bytes(rows: DataFrame) -> int:
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for what a row of a flat table weighs in memory."""
     texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row = " + ".join([f"{_ROW_BYTES + _COLUMN_BYTES * len(rows.columns)}L", *texts])
+    return " + ".join([f"{_ROW_BYTES + _COLUMN_BYTES * len(rows.columns)}L", *texts])
+
+
+def _memory_bytes(rows: DataFrame) -> int:
+    row = WEIGHT if WEIGHT in rows.columns else row_bytes(rows)
     return rows.selectExpr(f"sum({row})").first()[0] or 0
 
 
 def task_count(*tables: DataFrame) -> int:
     """Enough tasks for each to get about ``TASK_BYTES`` of some flat tables at most, in full waves over the cores.
 
-    This scans the text columns of the tables, so they should be cheap to read.
+    This scans the text columns of the tables, so they should be cheap to read. A summary with a ``WEIGHT`` column
+    can stand in for its table.
     """
     size, cores = sum(map(_memory_bytes, tables)), tables[0].sparkSession.sparkContext.defaultParallelism
     needed = math.ceil(size / TASK_BYTES)

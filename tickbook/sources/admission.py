@@ -50,9 +50,11 @@ def read_tagged(logs: Logs, admission: DataFrame) -> DataFrame:
     return tagged.select(*LINE_COLUMNS, "match_id", "match_date", "status")
 
 
-def tag_match_id(lines: DataFrame, admission: DataFrame) -> DataFrame:
-    """:func:`read_tagged` for a table of lines."""
-    return read_tagged(logs_in_table(lines), admission)
+def tag_match_id(
+    lines: DataFrame, admission: DataFrame, stretches: DataFrame | None = None, held: DataFrame | None = None
+) -> DataFrame:
+    """:func:`read_tagged` for a table of lines. ``stretches`` and ``held`` are passed on to :func:`logs_in_table`."""
+    return read_tagged(logs_in_table(lines, stretches, held), admission)
 
 
 @contextmanager

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tickbook.functions.expressions import named
 from tickbook.functions.parsing import json_objects, lone_object, typed_fields, typed_value
 from tickbook.operators.columns import drop_null_columns, drop_zero_columns
-from tickbook.operators.joins import lookup
-from tickbook.operators.sizing import task_count
+from tickbook.operators.joins import lookup, union_all
+from tickbook.operators.sizing import WEIGHT, row_bytes, task_count
 from tickbook.schemas import EVENT_FIELDS, HEADER, ROSTER, Fields, ddl
 from tickbook.session import use_all_cores
 from tickbook.sources.files import list_folder, read_lines
@@ -27,6 +27,7 @@ RECORDING_NAME = f"left(file_name, length(file_name) - {len(LOG_SUFFIX)})"
 TICK = typed_value("fields['tick']", "bigint")
 # A stretch of a log has at most 65,536 lines.
 _STRETCH_BITS = 16
+_STRETCH = ["file_name", "_stretch"]
 
 
 @dataclass(frozen=True)
@@ -40,21 +41,57 @@ class Logs:
     read: Callable[[DataFrame], DataFrame]
 
 
-def logs_in_table(lines: DataFrame) -> Logs:
+def _in_stretches(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.selectExpr(*columns, f"shiftright(seq, {_STRETCH_BITS}) AS _stretch")
+
+
+def log_stretches(lines: DataFrame) -> DataFrame:
+    """One row per stretch of a log, with the ``first_seq``, the ``last_seq`` and the weight of its lines."""
+    placed = _in_stretches(lines, *LINE_COLUMNS)
+    summary = {"first_seq": "min(seq)", "last_seq": "max(seq)", WEIGHT: f"sum({row_bytes(placed)})"}
+    return placed.groupBy(*_STRETCH).agg(*named(**summary))
+
+
+def _distinct_unless_held(placed: DataFrame, stretches: DataFrame, held: DataFrame) -> DataFrame:
+    """Only a place within the range of a stretch's lines can match one, which bounds the places without a count."""
+    in_range = F.expr(
+        "held.file_name = new.file_name AND held._stretch = new._stretch AND seq BETWEEN first_seq AND last_seq"
+    )
+    places = _in_stretches(held, "file_name", "seq", "true AS _held").alias("held")
+    places = places.join(stretches.alias("new"), in_range, "left_semi")
+    weights = stretches.selectExpr(f"{WEIGHT} + (last_seq - first_seq + 1) * ({row_bytes(places)}) AS {WEIGHT}")
+    at_place = "OVER (PARTITION BY file_name, _stretch, seq ORDER BY _held NULLS LAST, line)"
+    # The struct tells a null line from no line at all.
+    is_new = f"first(_held) {at_place} IS NULL AND lag(struct(line)) {at_place} IS DISTINCT FROM struct(line)"
+    # Spark would move an anti join below this shuffle, and shuffle the lines once more for it.
+    return (
+        union_all(placed, places)
+        .repartition(task_count(weights), *_STRETCH)
+        .selectExpr("*", f"{is_new} AS _new")
+        .where("_new")
+        .select(*placed.columns)
+    )
+
+
+def logs_in_table(lines: DataFrame, stretches: DataFrame | None = None, held: DataFrame | None = None) -> Logs:
     """Lines that may be repeated. They are shuffled once, by stretches of their log.
 
     That serves both to drop repeats and to join, keeps an ordinary match together, and spreads an endless one.
-    More lines make more tasks, not larger ones.
+    More lines make more tasks, not larger ones. Given their stored :func:`log_stretches`, the lines are also read
+    only once. Those whose ``file_name`` and ``seq`` are in ``held`` are left out, in the same shuffle.
     """
-    stretch = ["file_name", "_stretch"]
-    placed = lines.selectExpr(*LINE_COLUMNS, f"shiftright(seq, {_STRETCH_BITS}) AS _stretch")
+    placed = _in_stretches(lines, *LINE_COLUMNS)
+    summary = log_stretches(lines) if stretches is None else stretches
 
     def read(parts: DataFrame) -> DataFrame:
-        distinct = placed.repartition(task_count(placed), *stretch).distinct()
+        if held is None:
+            distinct = placed.repartition(task_count(placed if stretches is None else stretches), *_STRETCH).distinct()
+        else:
+            distinct = _distinct_unless_held(placed, summary, held)
         # Lines compress so well that, in an inner join, Spark may take them for the small side and broadcast them.
-        return distinct.join(parts, stretch, "left")
+        return distinct.join(parts, _STRETCH, "left")
 
-    return Logs(placed.select(*stretch).distinct(), read)
+    return Logs(summary.select(*_STRETCH), read)
 
 
 def logs_in_folder(spark: SparkSession, folder: str) -> Logs:

@@ -1,17 +1,18 @@
 """Taking in logs as they land, into the same tables and reports as the batch job."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.analytics.reports import standard_reports
 from tickbook.functions.expressions import named
 from tickbook.operators.joins import lookup, union_all
-from tickbook.operators.sizing import task_count
 from tickbook.plans.extract import log_sources, log_store, sift_lines
 from tickbook.plans.reporting import deliver_reports, logged_matches, read_reports
 from tickbook.schemas import HEADER
 from tickbook.sinks.keyed_table import KeyedTable
 from tickbook.sources.admission import ADMISSION_FIELDS, log_admission, read_tagged, tag_match_id
-from tickbook.sources.logs import LOG_SUFFIX, logs_in_folder
+from tickbook.sources.logs import LOG_SUFFIX, log_stretches, logs_in_folder
 from tickbook.sources.recordings import FINGERPRINT_FIELDS, read_archive, read_fingerprints
 from tickbook.sources.tables import has_table, read_table, stream_table
 from tickbook.storage import scratch_folder, stage
@@ -30,6 +31,17 @@ def _of_logs(rows: DataFrame, logs: DataFrame) -> DataFrame:
     return lookup(rows, logs.select("file_name"), ["file_name"], "left_semi")
 
 
+class _Batch(NamedTuple):
+    """Lines, and a stored summary that tells their logs and their size without another scan."""
+
+    lines: DataFrame
+    stretches: DataFrame
+
+
+def _batch_of(lines: DataFrame, scratch: str) -> _Batch:
+    return _Batch(lines, stage(log_stretches(lines), f"{scratch}/stretches"))
+
+
 class _Ingest:
     """The steps of one run. Each records its effect last, and so can be done again after a stop."""
 
@@ -56,7 +68,9 @@ class _Ingest:
 
     def take_in_lines(self, lines: DataFrame, batch_id: int) -> None:
         """Add a micro-batch of the landing table."""
-        self._take_in_arrivals(lines.select("file_name").distinct(), lines)
+        with scratch_folder(self.spark, "batch") as scratch:
+            batch = _batch_of(lines, scratch)
+            self._take_in_arrivals(batch.stretches.select("file_name"), batch)
 
     def take_in_files(self) -> None:
         """Add the files of the landing folder that are new, and take in afresh those that have changed."""
@@ -68,15 +82,15 @@ class _Ingest:
                 self._take_in_arrivals(landed.select("file_name"))
                 LANDED_FILES.merge(landed, None, self.output_dir)
 
-    def _take_in_arrivals(self, names: DataFrame, lines: DataFrame | None = None) -> None:
+    def _take_in_arrivals(self, names: DataFrame, batch: _Batch | None = None) -> None:
         fingerprints = FINGERPRINTS.read(self.spark, self.output_dir)
         arrivals = names.join(fingerprints.selectExpr(_LOG_NAME, "match_id"), "file_name", "left")
-        self._take_in(arrivals.selectExpr("*", "true AS arrived"), fingerprints, lines)
+        self._take_in(arrivals.selectExpr("*", "true AS arrived"), fingerprints, batch)
 
     def _touched_logs(self, news: DataFrame, fingerprints: DataFrame, scratch: str) -> DataFrame:
         """The admission of the logs that have ``arrived``, and of those whose earlier admission is ``revised``.
 
-        Only logs that share a name or a match id with the news are looked at again.
+        Only logs that share a name or a match id with the news are looked at again. The news may repeat a log.
         """
         news, known = stage(news, f"{scratch}/news"), LOGS.read(self.spark, self.output_dir)
         mentions = union_all(
@@ -90,12 +104,12 @@ class _Ingest:
         touched = admission.join(logs, "file_name").selectExpr("*", revised).where("arrived OR revised")
         return stage(touched.select(*ADMISSION_FIELDS, "revised"), f"{scratch}/touched")
 
-    def _take_in(self, news: DataFrame, fingerprints: DataFrame, lines: DataFrame | None = None) -> None:
+    def _take_in(self, news: DataFrame, fingerprints: DataFrame, batch: _Batch | None = None) -> None:
         with scratch_folder(self.spark, "ingest") as scratch:
             touched = self._touched_logs(news, fingerprints, scratch)
             if touched.isEmpty():
                 return
-            loads = self._store_lines(touched, lines) if self.from_table else self._store_files(touched)
+            loads = self._store_lines(touched, batch, scratch) if self.from_table else self._store_files(touched)
             matches = logged_matches(lambda name: _of_logs(self.store.table(name, loads), touched))
             deliver_reports(standard_reports(matches), self.output_dir)
             facts = named(event_rows="count(*)", has_header=f"bool_or(table_name = '{HEADER}')")
@@ -110,22 +124,18 @@ class _Ingest:
         tagged = read_tagged(logs_in_folder(self.spark, self.landing_dir), touched)
         return [self.store.append(sift_lines(tagged), log_sources(touched))]
 
-    def _store_lines(self, touched: DataFrame, lines: DataFrame | None) -> list[str]:
+    def _store_lines(self, touched: DataFrame, batch: _Batch | None, scratch: str) -> list[str]:
         """Add the lines that the store does not hold yet. Returns all loads with rows of the touched logs."""
         revised = touched.where("revised")
         if not revised.isEmpty():
             self._forget(revised)
             again = _of_logs(read_table(self.spark, self.landing_dir, "event_log"), revised)
-            lines = again if lines is None else lines.unionByName(again)
+            batch = _batch_of(again if batch is None else batch.lines.unionByName(again), scratch)
         loads, place = self.store.loads_of(touched), ["file_name", "seq"]
-        unseen = tag_match_id(lines, touched)
+        held = None
         if loads:
             held = union_all(self.store.all_rows(loads).select(*place), self.store.quarantine(loads).select(*place))
-            held = _of_logs(held, touched)
-            tasks = task_count(lines, held)
-            # The stored places compress so well that Spark would broadcast millions of them to every task.
-            held = held.repartition(tasks, *place).hint("merge")
-            unseen = unseen.repartition(tasks, *place).join(held, place, "left_anti")
+        unseen = tag_match_id(batch.lines, touched, batch.stretches, held)
         return [*loads, self.store.append(sift_lines(unseen), log_sources(touched))]
 
 
