@@ -1,9 +1,12 @@
 """Round, duel and grenade statistics on rows worked out by hand, at the edges of their rules."""
 
+import re
+
 import pytest
 
 from tests.support import assert_rows, land
 from tickbook import catalog
+from tickbook.analytics import clutches
 from tickbook.operators.ordered import BLOCK_TICKS
 from tickbook.schemas import EVENTS_BY_TABLE, MATCH_START
 
@@ -92,6 +95,42 @@ def test_a_clutch_begins_when_one_member_is_left_against_somebody(run):
     assert_rows(result, [(end, T, 3, BLOCK_TICKS, 2, True), (end, CT, 6, end, 1, False)])
 
 
+@pytest.mark.parametrize("tickless_end", [False, True])
+def test_clutches_among_repeated_and_unknown_values(run, tickless_end):
+    teams = [joined(0, steamid, T if steamid < 4 else CT) for steamid in range(1, 7)] + [joined(0, None, T)]
+    first = [(None, 4, 1), (None, 4, 2), (10, 4, None), (10, 4, 0), (20, 3, 4), (30, 3, 9)]
+    second = [(110, 1, 4), (120, 1, 5), (130, 1, 4)]
+    rounds = [(100, None), (200, CT)] + [(None, T)] * tickless_end
+    result = run("clutch_situations", player_death=(first + second) * 2, player_events=teams * 2, round_end=rounds * 2)
+    assert_rows(result, [(200, CT, 6, 120, 3, True)] + [(100, T, 3, 20, 3, False)] * (not tickless_end))
+
+
+def test_no_clutches_without_rows(run):
+    assert_rows(run("clutch_situations"), [])
+
+
+def test_a_clutch_counts_a_player_once_however_many_blocks_they_die_in(run):
+    teams = [joined(0, steamid, T if steamid < 4 else CT) for steamid in range(1, 7)]
+    deaths = [(block * BLOCK_TICKS + tick, 4, 1) for block in range(3) for tick in (5, 6)] + [(BLOCK_TICKS, 4, 2)]
+    end = 2 * BLOCK_TICKS + 9
+    result = run("clutch_situations", player_death=deaths, player_events=teams, round_end=[(end, T)])
+    assert_rows(result, [(end, T, 3, BLOCK_TICKS, 3, True)])
+
+
+def test_clutches_do_not_shuffle_the_losses_of_a_round_by_tick_or_by_block(run, monkeypatch, capsys):
+    checkpoint = clutches.checkpoint
+
+    def explained(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr(clutches, "checkpoint", explained)
+    run("clutch_situations", player_death=[(5, 4, 1)], player_events=[joined(0, 1, T)], round_end=[(9, T)]).explain()
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", capsys.readouterr().out)
+    by_round = [keys for keys in shuffle_keys if "end_tick" in keys]
+    assert by_round and not any("death_tick" in keys or "block" in keys for keys in by_round)
+
+
 def test_what_follows_a_plant_must_come_later_and_in_its_round(run):
     first = [(30, "planted", None), (36, "planted", 8), (36, "planted", 7), (36, "defused", 7), (100, "exploded", 8)]
     second = [(150, "planted", 9), (272, "planted", 7), (273, "defused", None), (401, "exploded", 7)]

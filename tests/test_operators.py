@@ -40,8 +40,9 @@ def points(spark):
     return spark.createDataFrame(rows, "id int, key string, tick bigint, value int")
 
 
-def test_running_totals_equal_one_window(points):
-    totals = ordered.running_totals(points, TIMELINE, number="1", total="nvl(value, 0)")
+@pytest.mark.parametrize("timeline", [TIMELINE, TIMELINE._replace(block=None)])
+def test_running_totals_equal_one_window(points, timeline):
+    totals = ordered.running_totals(points, timeline, number="1", total="nvl(value, 0)")
     assert_rows(totals, points.selectExpr("*", f"count(*) OVER ({IN_ORDER})", f"sum(nvl(value, 0)) OVER ({IN_ORDER})"))
 
 

clutch_situations: shuffle the deaths three times, not seven

Symptom: On 0.02 GB of input the query wrote and read 232 MB of shuffle.
Evidence: Seven shuffles of 15 to 41 MB each carried most of the deaths, since first deaths, losses per tick, their running totals and the join to the line-ups all used different keys.
Fix: First deaths are picked in the order that the team lookup leaves, and one shuffle by round serves the running totals, the join and the result; the earlier blocks of a very long round are still thinned out first.
Effect: at 1 GB of input CPU 886 -> 682 s, shuffle 2.61 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 245 MB; at 6 GB of input CPU 2901 -> 1724 s, shuffle 16.04 -> 5.63 GB, spill 0.36 -> 0.00 GB, read 2.23 -> 2.23 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 818 -> 689 s, shuffle 1.85 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 191 MB.

@@ -6,6 +6,7 @@ left of the second sum is the survivor's id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
 from tickbook.functions.rules import CT, T
@@ -47,24 +48,35 @@ def _line_ups(player_events: DataFrame, rounds: DataFrame) -> DataFrame:
 def _losses(deaths: DataFrame, player_events: DataFrame, rounds: DataFrame, markers: DataFrame) -> DataFrame:
     """Each team member's first death in a round, with the team that they belong to when it ends."""
     victims = deaths.where("player_steamid != 0").selectExpr("match_id", "tick", "player_steamid AS steamid")
-    first_deaths = (
-        in_rounds(victims, rounds, markers)
-        .groupBy(*_ROUND, "winner", "steamid")
-        .agg(*named(death_tick="min(tick)"))
-        .selectExpr("*", "end_tick AS tick")
+    placed = checkpoint(in_rounds(victims, rounds, markers)).withColumnRenamed("tick", "death_tick")
+    # Only the deaths of a round's earlier blocks are thinned out beforehand, so that an endless round fills no task.
+    in_last_block = F.expr(f"{tick_block('death_tick')} <=> {tick_block('end_tick')}")
+    earlier = placed.where(~in_last_block).groupBy(*_ROUND, "winner", "steamid")
+    candidates = union_all(placed.where(in_last_block), earlier.agg(*named(death_tick="min(death_tick)")))
+    # Finding the team lines up each player's deaths by round, so the first one takes no further shuffle or sort.
+    one_player = "PARTITION BY match_id, steamid, block"
+    return (
+        attach_team(candidates.withColumnRenamed("end_tick", "tick"), player_events, keep_block=True)
+        .where("team IS NOT NULL")
+        .withColumn("death_tick", F.expr(f"min(death_tick) OVER ({one_player}, tick)"))
+        .withColumn("repeated", F.expr(f"lag(tick) OVER ({one_player} ORDER BY tick) <=> tick"))
+        .where("NOT repeated")
+        .selectExpr("match_id", "tick AS end_tick", "winner", "steamid", "team", "death_tick")
     )
-    return attach_team(checkpoint(first_deaths), player_events).where("team IS NOT NULL")
 
 
 def clutch_situations(deaths: DataFrame, player_events: DataFrame, rounds: DataFrame, markers: DataFrame) -> DataFrame:
     """For each round and team that got there: the last player alive, when, against how many, and who won."""
     fallen = _membership("team")
-    by_tick = _losses(deaths, player_events, rounds, markers).groupBy(*_ROUND, "winner", "death_tick")
+    # However long a round lasts, it has one loss per player at most. One shuffle by round serves all that follows.
+    one_round = Timeline(_ROUND, "death_tick, steamid", block=None)
+    # Players who die on one tick die together. The struct tells a null tick from no further loss.
+    last_of_tick = f"lead(struct(death_tick)) OVER ({one_round.window()}) IS DISTINCT FROM struct(death_tick)"
     lost = running_totals(
-        checkpoint(by_tick.agg(*named(**{f"new_{name}": f"sum({term})" for name, term in fallen.items()}))),
-        Timeline(_ROUND, "death_tick", tick_block("death_tick")),
-        **{f"lost_{name}": f"new_{name}" for name in fallen},
-    )
+        _losses(deaths, player_events, rounds, markers).selectExpr("*", f"{last_of_tick} AS last_of_tick"),
+        one_round,
+        **{f"lost_{name}": term for name, term in fallen.items()},
+    ).where("last_of_tick")
     alive = (f"{name} - lost_{name} AS {name}" for name in fallen)
     both_teams = f"""stack(2,
         {T}, t_players, t_ids, ct_players,

@@ -27,16 +27,17 @@ def tick_block(tick: str = "tick") -> str:
 class Timeline(NamedTuple):
     """How rows line up: one sequence per value of ``keys``, sorted by ``order``.
 
-    ``block`` is an expression whose value never falls along that order.
+    ``block`` is an expression whose value never falls along that order. For :func:`running_totals` it may be None,
+    where a key's rows are already a summary, such as one per player.
     """
 
     keys: Sequence[str]
     order: str
-    block: str = tick_block()
+    block: str | None = tick_block()
 
-    def window(self, within: str) -> str:
-        """SQL for the rows that share the keys and the column ``within``, in order."""
-        return f"PARTITION BY {', '.join(self.keys)}, {within} ORDER BY {self.order}"
+    def window(self, *within: str) -> str:
+        """SQL for the rows that share the keys and the columns ``within``, in order."""
+        return f"PARTITION BY {', '.join([*self.keys, *within])} ORDER BY {self.order}"
 
 
 class Nearby(NamedTuple):
@@ -47,18 +48,20 @@ class Nearby(NamedTuple):
     last: int
 
 
-def last_mark(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:
+def last_mark(rows: DataFrame, marks: DataFrame, keys: Sequence[str], keep_block: bool = False) -> DataFrame:
     """As-of join looking back: add the greatest ``mark`` among the key's marks at or before each row's tick.
 
     ``marks`` has the keys, ``tick`` and ``mark``. A mark that is, or starts with, its own tick makes the
-    greatest one the latest.
+    greatest one the latest. ``keep_block`` also adds each row's ``block``: a window over the keys and that
+    column needs no shuffle of its own.
     """
-    return _as_of(rows, marks, keys, "max", "ASC")
+    marked = _as_of(rows, marks, keys, "max", "ASC")
+    return marked.withColumnRenamed("_block", "block") if keep_block else marked.drop("_block")
 
 
 def next_mark(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As-of join looking ahead: add the least ``mark`` among the key's marks at or after each row's tick."""
-    return _as_of(rows, marks, keys, "min", "DESC")
+    return _as_of(rows, marks, keys, "min", "DESC").drop("_block")
 
 
 def _as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], pick: str, direction: str) -> DataFrame:
@@ -81,7 +84,7 @@ def _as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], pick: str, di
         union_all(probes, marks, inherited)
         .withColumn("mark", best_so_far(by_block, f"tick {direction} NULLS FIRST, _probe NULLS FIRST"))
         .where("_probe")
-        .drop("_block", "_probe")
+        .drop("_probe")
     )
 
 
@@ -95,6 +98,9 @@ def running_totals(rows: DataFrame, timeline: Timeline, **terms: str) -> DataFra
 
     Neither the keys, the block nor the terms may be null.
     """
+    if timeline.block is None:
+        so_far = f"{timeline.window()} ROWS UNBOUNDED PRECEDING"
+        return rows.selectExpr("*", *(f"sum({term}) OVER ({so_far}) AS {name}" for name, term in terms.items()))
     by_block = [*timeline.keys, "_block"]
     earlier_blocks = (
         f"PARTITION BY {', '.join(timeline.keys)} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

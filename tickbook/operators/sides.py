@@ -68,9 +68,12 @@ def team_changes(player_events: DataFrame) -> DataFrame:
     )
 
 
-def attach_team(rows: DataFrame, player_events: DataFrame) -> DataFrame:
-    """Add ``team``, the code of the side that ``steamid`` held at the row's tick; null before joining one."""
-    marked = last_mark(rows, team_changes(player_events), ["match_id", "steamid"])
+def attach_team(rows: DataFrame, player_events: DataFrame, keep_block: bool = False) -> DataFrame:
+    """Add ``team``, the code of the side that ``steamid`` held at the row's tick; null before joining one.
+
+    With ``keep_block``, a window over ``match_id, steamid, block`` can follow without another shuffle.
+    """
+    marked = last_mark(rows, team_changes(player_events), ["match_id", "steamid"], keep_block)
     return marked.withColumn("team", F.col("mark.team")).drop("mark")
 
 
