@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_rows, sample_dir, table
 from tickbook.analytics import damage, scoreboard, scores, timeline, weapons
+from tickbook.operators import filters
 from tickbook.schemas import MATCH_START
 from tickbook.session import temporary_settings
 from tickbook.sources.tables import read_tables
@@ -115,6 +116,37 @@ def test_each_hit_is_capped_and_missing_damage_adds_nothing(spark, markers):
     assert_rows(damage.armor_damage(hits, markers), [("m", 1, 110), ("m", 2, 0), ("m", 3, 4)])
 
 
+def test_hits_are_summed_before_they_are_joined_to_their_start(spark, markers, monkeypatch):
+    joined = []
+
+    def counted(events, starts):
+        joined.append(events.count())
+        return filters.after_warmup(events, starts)
+
+    monkeypatch.setattr(damage, "after_warmup", counted)
+    hits = table(spark, "player_hurt", [("m", tick, 1 + tick % 2, 3, "ak47", 1, 2, 1) for tick in range(1, 301)])
+    assert_rows(damage.damage_totals(hits, markers), [("m", 1, 200, 100), ("m", 2, 200, 100)])
+    assert joined == [2]
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 1024])
+def test_damage_goes_by_a_match_s_own_start_whatever_shares_its_bucket(spark, monkeypatch, buckets):
+    monkeypatch.setattr(filters, "START_BUCKETS", buckets)
+    last_tick = 2**63 - 1
+    starts = [("early", 10), ("early", 25), ("late", 30), ("late", 30), ("last", last_tick), ("odd", None), (None, 0)]
+    markers = table(spark, "round_markers", [(*start, MATCH_START) for start in starts])
+    hits = [
+        (match_id, tick, attacker, 2, "ak47", 1, 150, None)
+        for match_id in ("early", "late", "last", "odd", "never", None)
+        for tick in (None, 9, 10, 11, 30, 31, 31, last_tick)
+        for attacker in (1, 0, None)
+    ]
+    hits = table(spark, "player_hurt", hits)
+    for known in (markers, markers.where("match_id != 'last'")):
+        assert_rows(damage.damage_totals(hits, known), [("early", 1, 500, 0), ("late", 1, 300, 0)])
+    assert_rows(damage.damage_totals(hits, markers.limit(0)), [])
+
+
 def test_labels_swap_at_half_time(spark):
     winners = [2] * 9 + [3] * 6 + [3, 3, 2, 1, None]
     rounds = table(spark, "round_end", [("m", tick, winner) for tick, winner in enumerate(winners)])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.functions.expressions import named, totals
 from tickbook.functions.rules import FULL_HEALTH, TICKS_PER_SECOND, cap_damage
-from tickbook.operators.filters import after_warmup, between_players
+from tickbook.operators.filters import after_warmup, between_players, merge_live_ticks
 from tickbook.operators.joins import union_all
 from tickbook.operators.ordered import Timeline, running_totals, tick_block
 from tickbook.operators.rounds import in_rounds
@@ -21,12 +21,15 @@ def damage_totals(hits: DataFrame, markers: DataFrame) -> DataFrame:
 
     Each hit counts for at most 100, whatever the victim had left. Harm to teammates and to oneself counts too.
     """
-    return (
-        after_warmup(hits.where("attacker_steamid != 0"), markers)
+    sums = totals("tot_dmg_health", "tot_dmg_armor")
+    # Hits are summed where they are read, so that only subtotals are shuffled to meet their match's start.
+    subtotals = (
+        merge_live_ticks(hits.where("attacker_steamid != 0"), markers)
         .withColumns({"tot_dmg_health": cap_damage("dmg_health"), "tot_dmg_armor": cap_damage("dmg_armor")})
-        .groupBy("match_id", "attacker_steamid")
-        .agg(*totals("tot_dmg_health", "tot_dmg_armor"))
+        .groupBy("match_id", "attacker_steamid", "tick")
+        .agg(*sums)
     )
+    return after_warmup(subtotals, markers).groupBy("match_id", "attacker_steamid").agg(*sums)
 
 
 def health_damage(hits: DataFrame, markers: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Which events count: those after the warm-up, and those with somebody behind them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickbook.functions.expressions import named
 from tickbook.operators.joins import lookup
 from tickbook.schemas import MATCH_START
 
+# A power of two. However many matches there are, the ranges of their starts are broadcast as this many rows at most.
+START_BUCKETS = 16_384
+
 
 def match_start_tick(markers: DataFrame) -> DataFrame:
     """``start_tick`` of each match that was announced. A restart does not move it."""
@@ -18,6 +22,25 @@ def after_warmup(events: DataFrame, markers: DataFrame) -> DataFrame:
     return with_start.where("tick > start_tick").drop("start_tick")
 
 
+def merge_live_ticks(events: DataFrame, markers: DataFrame) -> DataFrame:
+    """Give most live events of a match one tick, so that they can be summed up ahead of :func:`after_warmup`.
+
+    Matches are hashed into buckets. Events up to their bucket's first start are dropped, and those after its last
+    start share a tick. The ones between keep their own, so :func:`after_warmup` finds the same events as without this.
+    """
+    bucket = f"hash(string(match_id)) & {START_BUCKETS - 1} AS _bucket"
+    # With the same filter as the join in after_warmup, Spark scans the markers once for both.
+    starts = match_start_tick(markers).where("match_id IS NOT NULL").selectExpr(bucket, "start_tick")
+    ranges = starts.groupBy("_bucket").agg(*named(_first_start="min(start_tick)", _last_start="max(start_tick)"))
+    return (
+        events.selectExpr("*", bucket)
+        .join(F.broadcast(ranges), "_bucket")
+        .where("tick > _first_start")
+        .withColumn("tick", F.expr("if(tick > _last_start, _last_start + 1, tick)"))
+        .select(*events.columns)
+    )
+
+
 def with_attacker(events: DataFrame) -> DataFrame:
     """Drop what the world or a bot did (attacker 0). An unknown attacker is not known to be either, so it stays."""
     return events.where("attacker_steamid IS DISTINCT FROM 0")
