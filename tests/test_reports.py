@@ -8,9 +8,11 @@ import pytest
 
 from tests.by_hand import reports_from_csv, reports_from_logs
 from tests.support import assert_matches_sql, assert_rows, land, sample_dir
+from tickbook.analytics.reports import standard_reports, stored_matches
 from tickbook.plans import reporting
 from tickbook.plans.extract import extract_event_tables
 from tickbook.plans.match_tables import build_match_tables
+from tickbook.schemas import EVENTS_BY_TABLE, MATCH_START
 from tickbook.sinks import documents
 
 
@@ -29,6 +31,23 @@ def test_tables_built_from_logs_give_the_same_statistics(spark, tmp_path):
     assert_rows(reports.drop("score_first_half", "score_second_half"), expected)
 
 
+def test_reports_carry_no_roster_columns_that_they_do_not_use(spark, odd_dir, capsys):
+    standard_reports(stored_matches(spark, odd_dir)).explain()
+    plan = capsys.readouterr().out
+    assert not [name for name in ("entity_id", "rank_id", "rank_name", "comp_wins", "crosshair_code") if name in plan]
+
+
+def test_roster_rows_that_differ_only_in_unused_columns_are_all_reported(spark, tmp_path):
+    tables = dict.fromkeys(EVENTS_BY_TABLE, ()) | {
+        "parse_header": [("m",)],
+        "parse_players": [("m", 1, 11, None, "T", entity) for entity in (5, 5, 6, None)] + [("m", None, None)],
+        "player_death": [("m", 9, 1, 2)],
+        "round_markers": [("m", 0, MATCH_START)],
+    }
+    (report,) = standard_reports(stored_matches(spark, land(tmp_path, **tables))).where("data != '[]'").collect()
+    assert [(row["steamid"], row["kills"]) for row in json.loads(report.data)] == [(1, 1)] * 4 + [(None, None)]
+
+
 def test_csv_folders_to_reports(spark, data_dir):
     expected = reports_from_csv(data_dir)
     assert expected

@@ -64,7 +64,9 @@ def match_report(tables: MatchTables, *statistics: DataFrame) -> DataFrame:
 def standard_reports(tables: MatchTables) -> DataFrame:
     """Three reports per match: ``scoreboard``, ``health_damage`` and ``armor_damage``."""
     roster_order = [name for name in ("steamid", "user_id", "seq") if name in tables.roster.columns]
-    board = records_json(scored_roster(tables.deaths, tables.roster, tables.markers), roster_order, SCOREBOARD_FIELDS)
+    # Scoring groups by every column of the roster, so Spark cannot leave out by itself those that no report shows.
+    roster = tables.roster.select("match_id", *roster_order, "name", "starting_side")
+    board = records_json(scored_roster(tables.deaths, roster, tables.markers), roster_order, SCOREBOARD_FIELDS)
     damage = (
         damage_totals(tables.hits, tables.markers)
         .groupBy("match_id")
